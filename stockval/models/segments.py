@@ -31,7 +31,8 @@ def segment_histories(priced_receipts: DataFrame, segments: int, seed: int) -> D
         )
     )
     described = ("unit_id", "item_id", "line_count")
-    if histories.isEmpty():
+    varies = " OR ".join(f"min({feature}) < max({feature})" for feature in _FEATURES)
+    if not histories.selectExpr(varies).first()[0]:
         return histories.selectExpr(*described, "0 AS segment")
 
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="unscaled").transform(histories)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ class StreamJob:
 
     A micro-batch's number is committed together with its changes. When Spark replays it after a
     stop, it is therefore either applied for the first time or recognised and skipped.
+
+    ``prepare`` is for work that ``changes`` would otherwise repeat: its result is cached and passed
+    on in place of the micro-batch.
     """
 
     name: str
@@ -25,6 +29,7 @@ class StreamJob:
     rows: DataFrame
     changes: Callable[[DataFrame], Mapping[str, Change]]
     output_mode: str = "append"
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` such as "1 minute"."""
@@ -49,13 +54,13 @@ class StreamJob:
             # Stateful operators rebuild their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
-        try:
-            # Filling the cache first tells Spark the batch's size before it plans the joins.
-            batch.count()
+        with ExitStack() as cleanup:
+            if self.prepare:
+                batch = self.prepare(batch).persist()
+                cleanup.callback(batch.unpersist)
+                # Filling the cache first tells Spark the batch's size before it plans with it.
+                batch.count()
             self.warehouse.commit(self.changes(batch), progress={self.name: number})
-        finally:
-            batch.unpersist()
 
 
 def unless_superseded(

@@ -101,6 +101,9 @@ def stocktake_revaluation(
     earlier_headers = headers.where(F.col("business_date") < count_date)
     history = list(HISTORY)
 
+    def counted_purchases(batch: DataFrame) -> DataFrame:
+        return batch.join(earlier_headers, "purchase_header_id").join(counts, history, "left_semi")
+
     def changes(batch: DataFrame) -> dict[str, Change]:
         layers = batch
         touched = batch.select(*history).distinct()
@@ -115,5 +118,4 @@ def stocktake_revaluation(
         )
         return {STOCKTAKE_LAYERS: Append(batch), STOCKTAKE_COSTS: Upsert(costs, history)}
 
-    purchases = lines.join(earlier_headers, "purchase_header_id").join(counts, history, "left_semi")
-    return StreamJob("stocktake_revaluation", warehouse, purchases, changes)
+    return StreamJob("stocktake_revaluation", warehouse, lines, changes, prepare=counted_purchases)

@@ -11,9 +11,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stockval.plans.sql import definition
-from stockval.schema import FEEDS, STORED_TABLES, VALUATION_REQUEST, WORKLIST_FEED
+from tests.tables import INPUT_TABLES
 
-INPUT_TABLES = (*STORED_TABLES, *FEEDS, WORKLIST_FEED, VALUATION_REQUEST)
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
