@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockval.functions.money import bookable_cost
 from stockval.ledger import Ledger
 from stockval.operators.flows import line_tiers, missing_opening_counts
+from stockval.operators.rows import matching
 from stockval.operators.valuation import value_counts
 from stockval.schema import COUNT_KEY, INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, Table
 from stockval.sources.scratch import materialize
@@ -60,7 +61,7 @@ def restate_costs(warehouse: Warehouse, ledger: Ledger, documents: DataFrame) ->
     The items on these documents are revalued. Only costs that differ are written; they are also
     logged in ``restated_cost``, and returned.
     """
-    lines = ledger.lines.join(documents.distinct(), "purchase_header_id", "left_semi")
+    lines = matching(ledger.lines, documents, ["purchase_header_id"])
     items = materialize(lines.select("item_id").distinct())
     current = value_counts(ledger.narrowed_to(items)).selectExpr(*COUNT_KEY, "fifo AS new_fifo")
     stored = warehouse.read(COUNT_COSTS).withColumnRenamed("fifo", "old_fifo")

@@ -7,19 +7,28 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockval.operators.admission import BATCH, conform_once, judge_batches, with_kind
+from stockval.operators.admission import (
+    BATCH,
+    conform_once,
+    describe_batches,
+    in_batches,
+    judge_batches,
+)
 from stockval.operators.feeds import conform, malformed, parse, quarantined
-from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist
-from stockval.operators.rows import first_per_key, union_all
+from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
+from stockval.operators.quality import constraint_audit
+from stockval.operators.rows import as_lookup, first_per_key, matching, union_all
 from stockval.schema import (
     COST_WORKLIST,
     COUNT_FEED,
-    DELIVERY_TYPES,
     INVENTORY,
     LEDGER_TABLES,
+    PURCHASE_HEADER,
+    STORED_TABLES,
     Feed,
     Table,
 )
+from stockval.session import run_each
 from stockval.sources.scratch import materialize
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
@@ -65,41 +74,23 @@ def load_batches(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
     ``batch_log`` records every verdict with a fingerprint of the batch's rows. A batch found there
     is skipped, so a rerun adds nothing. One that has gained rows since is judged again as a whole.
     """
-    if BATCH_LOG in warehouse:
-        unseen = _fingerprints(raw).join(warehouse.read(BATCH_LOG), [*BATCH, "fingerprint"], "anti")
-        unseen = materialize(unseen)
-        raw = {feed: _in_batches(rows, feed, unseen) for feed, rows in raw.items()}
-
     conformed = conform_once(raw)
-    verdicts = judge_batches(conformed, {feed.target: warehouse.read(feed.target) for feed in raw})
-    verdicts = materialize(verdicts)
-    accepted = verdicts.where("verdict = 'accepted'")
-    refused = verdicts.where("verdict != 'accepted'")
+    if BATCH_LOG in warehouse:
+        judged = warehouse.read(BATCH_LOG)
+        unseen = describe_batches(conformed).join(judged, [*BATCH, "fingerprint"], "left_anti")
+        conformed = in_batches(conformed, materialize(unseen.select(*BATCH)))
 
+    stored = {feed.target: warehouse.read(feed.target) for feed in raw}
+    verdicts = materialize(judge_batches(conformed, stored))
     appends = {
-        feed.target.name: Append(_in_batches(rows, feed, accepted).select(*feed.target.columns))
-        for feed, rows in conformed.items()
+        feed.target.name: Append(rows.select(*feed.target.columns))
+        for feed, rows in in_batches(conformed, verdicts.where("verdict = 'accepted'")).items()
     }
-    refused_rows = union_all(
-        quarantined(conform(with_kind(rows, feed).join(refused, BATCH), feed), F.col("verdict"))
-        for feed, rows in raw.items()
-    )
-    log = Append(verdicts.join(_fingerprints(raw), BATCH))
-    warehouse.commit({**appends, **set_aside(warehouse, refused_rows), BATCH_LOG: log})
-
-
-def _in_batches(rows: DataFrame, feed: Feed, batches: DataFrame) -> DataFrame:
-    return with_kind(rows, feed).join(batches, BATCH, "left_semi").select(*rows.columns)
-
-
-def _fingerprints(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per batch, a hash of which rows it consists of."""
-    deliveries = union_all(
-        with_kind(rows, feed).selectExpr("kind", *DELIVERY_TYPES, f"'{feed.name}' AS feed")
-        for feed, rows in raw.items()
+    refused = union_all(
+        quarantined(conform(rows, feed), F.col("verdict"))
+        for feed, rows in in_batches(raw, verdicts.where("verdict != 'accepted'")).items()
     )
-    fingerprint = F.expr("bit_xor(xxhash64(feed, feed_id, received_at)) AS fingerprint")
-    return deliveries.distinct().groupBy(*BATCH).agg(fingerprint)
+    warehouse.commit({**appends, **set_aside(warehouse, refused), BATCH_LOG: Append(verdicts)})
 
 
 def latest_counts(raw: DataFrame) -> DataFrame:
@@ -126,15 +117,21 @@ def upsert_counts(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return changes
 
 
-def worklist_merge(warehouse: Warehouse, offered: DataFrame) -> dict[str, Change]:
-    """The change that adds every offered row whose item the worklist lacks.
+def _unlisted(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
+    offered = offered.select("item_id")
+    if COST_WORKLIST.name not in warehouse:
+        return offered
+    return offered.join(as_lookup(warehouse.read(COST_WORKLIST).distinct()), "item_id", "left_anti")
+
+
+def merge_worklist(
+    warehouse: Warehouse, offered: DataFrame, progress: Mapping[str, int] | None = None
+) -> None:
+    """Add every offered row whose item the worklist lacks.
 
     As in a SQL merge, repeats of a new item are all added, and so is every null.
     """
-    offered = offered.select("item_id")
-    if COST_WORKLIST.name in warehouse:
-        offered = offered.join(warehouse.read(COST_WORKLIST).distinct(), "item_id", "left_anti")
-    return {COST_WORKLIST.name: Append(offered)}
+    warehouse.commit({COST_WORKLIST.name: Append(_unlisted(warehouse, offered))}, progress)
 
 
 def merge_worklist_once(warehouse: Warehouse, offered: DataFrame) -> None:
@@ -142,7 +139,23 @@ def merge_worklist_once(warehouse: Warehouse, offered: DataFrame) -> None:
     content = "xxhash64(count(*), sum(CAST(xxhash64(item_id) AS decimal(20,0))))"
     fingerprint = offered.selectExpr(content).first()[0]
     if warehouse.progress(COST_WORKLIST.name) != fingerprint:
-        warehouse.commit(worklist_merge(warehouse, offered), {COST_WORKLIST.name: fingerprint})
+        merge_worklist(warehouse, offered, progress={COST_WORKLIST.name: fingerprint})
+
+
+def import_tables(warehouse: Warehouse, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Replace the ledger and worklist with those of an outside source, if its constraints hold.
+
+    The source is read once, so that what is checked is what is stored. Returns the audit.
+    """
+    tables = run_each(warehouse.spark, lambda table: materialize(read(table)), STORED_TABLES)
+    audit = materialize(union_all(constraint_audit(tables[table], table) for table in LEDGER_TABLES))
+    if broken := audit.where("incomplete_rows > 0 OR surplus_rows > 0").first():
+        raise ValueError(
+            f"{broken.table_name} has {broken.incomplete_rows} rows with a null"
+            f" and {broken.surplus_rows} that repeat a key"
+        )
+    warehouse.commit({table.name: Replace(rows) for table, rows in tables.items()})
+    return audit
 
 
 def seed(warehouse: Warehouse, units: DataFrame, spec: SeedSpec) -> None:
@@ -150,10 +163,9 @@ def seed(warehouse: Warehouse, units: DataFrame, spec: SeedSpec) -> None:
 
     The units must be new to the warehouse, which keeps the generated keys apart from stored ones.
     """
-    for table in LEDGER_TABLES:
-        if table.name in warehouse and "unit_id" in table.columns:
-            if not warehouse.read(table).join(units, "unit_id", "left_semi").isEmpty():
-                raise ValueError(f"{table.name} already holds rows of a unit that is to be seeded")
-    generated = generate_ledger(units, spec).tables
-    worklist = worklist_merge(warehouse, generate_worklist(warehouse.spark, spec))
-    warehouse.commit({**{table.name: Append(rows) for table, rows in generated.items()}, **worklist})
+    for name in (PURCHASE_HEADER.name, INVENTORY.name):
+        if name in warehouse and not matching(units, warehouse.read(name), ["unit_id"]).isEmpty():
+            raise ValueError(f"{name} already holds rows of a unit that is to be seeded")
+    items = _unlisted(warehouse, generate_worklist(warehouse.spark, spec))
+    generated = {**generate_ledger(units, spec).tables, COST_WORKLIST: shuffled(items, spec.seed)}
+    warehouse.commit({table.name: Append(rows) for table, rows in generated.items()})

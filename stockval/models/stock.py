@@ -17,11 +17,12 @@ from stockval.models.linear import fit_linear
 from stockval.operators.lookups import as_counts, counts_on, timeline
 from stockval.operators.ordered import RunningSum, rank_overall
 from stockval.operators.purchase_reports import daily_purchases
+from stockval.operators.valuation import value_new_counts
 from stockval.schema import COUNT_KEY, HISTORY
 from stockval.sources.scratch import materialize
 
-# ln(1 + quantity) of the largest quantity that the ledger can hold.
-HIGHEST_LEVEL = 23.03
+# No prediction exceeds what the ledger's quantity type can hold.
+LARGEST_QUANTITY = 9_999_999_999
 
 
 def _level(quantity: str) -> str:
@@ -29,7 +30,7 @@ def _level(quantity: str) -> str:
 
 
 def _quantity(level: str) -> str:
-    return f"expm1(greatest(0D, least({HIGHEST_LEVEL}D, {level})))"
+    return f"least(expm1(greatest({level}, 0)), {LARGEST_QUANTITY})"
 
 
 # What is known before a count is taken.
@@ -127,6 +128,17 @@ def estimate_stock(ledger: Ledger, count_date: date) -> DataFrame:
     )
 
 
+def value_missed_stock(ledger: Ledger, count_date: date) -> DataFrame:
+    """The histories that a stocktake missed, priced as if it had found their estimated quantity."""
+    counts = (
+        estimate_stock(ledger, count_date)
+        .where("counted_quantity IS NULL")
+        .selectExpr(*HISTORY, "CAST(predicted_quantity AS decimal(12,2)) AS base_quantity")
+        .withColumn("count_date", F.lit(count_date))
+    )
+    return value_new_counts(ledger.at_start_of(count_date), counts)
+
+
 def estimate_error(estimates: DataFrame) -> DataFrame:
     """One row: the root mean square log error of the model, and of repeating the previous count."""
 

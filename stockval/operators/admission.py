@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.operators.feeds import conform, key_clashes, key_text
-from stockval.operators.rows import union_all
+from stockval.operators.rows import as_lookup, union_all
 from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, Feed, Table
 from stockval.session import run_each
 from stockval.sources.scratch import materialize
@@ -39,6 +39,11 @@ def with_kind(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumn("kind", F.lit(BATCH_KINDS[feed]))
 
 
+def in_batches(feeds: Mapping[Feed, DataFrame], batches: DataFrame) -> dict[Feed, DataFrame]:
+    """Each feed's rows that belong to one of ``batches``, with that batch's other columns."""
+    return {feed: with_kind(rows, feed).join(batches, BATCH) for feed, rows in feeds.items()}
+
+
 def conform_once(raw: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
     """Conform and materialize the feeds, which judging and loading read several times."""
 
@@ -48,36 +53,48 @@ def conform_once(raw: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
     return run_each(next(iter(raw.values())).sparkSession, typed, raw)
 
 
+def describe_batches(conformed: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Each batch's ``row_count``, a ``fingerprint`` of its rows, and whether all are ``well_formed``."""
+    rows = union_all(
+        with_kind(feed_rows, feed).selectExpr(
+            *BATCH, "well_formed", f"xxhash64('{feed.name}', feed_id, received_at) AS delivery"
+        )
+        for feed, feed_rows in conformed.items()
+    )
+    return rows.groupBy(*BATCH).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("bit_xor(delivery) AS fingerprint"),
+        F.expr("bool_and(well_formed) AS well_formed"),
+    )
+
+
 def judge_batches(
     conformed: Mapping[Feed, DataFrame], stored: Mapping[Table, DataFrame]
 ) -> DataFrame:
-    """One row per batch with its ``row_count`` and the first ``verdict`` that applies:
+    """One row per batch with its ``row_count``, ``fingerprint`` and the first ``verdict`` that applies:
 
     ``malformed``, ``repeated_key`` (within the batch), ``stored_key``, ``earlier_batch`` (an accepted
     batch took one of its keys) or ``accepted``.
     """
-    rows = union_all(
-        with_kind(feed_rows, feed).select(*BATCH, "well_formed")
-        for feed, feed_rows in conformed.items()
-    )
     claims = materialize(
         union_all(
-            _clashing_claims(feed_rows, feed, stored[feed.target])
-            for feed, feed_rows in conformed.items()
+            _clashing_claims(rows, feed, stored[feed.target]) for feed, rows in conformed.items()
         )
     )
-    own_fault = """CASE WHEN NOT bool_and(well_formed) THEN 'malformed'
-        WHEN max(copies) > 1 THEN 'repeated_key' WHEN max(stored_rows) > 0 THEN 'stored_key' END"""
-    batches = (
-        union_all([rows, claims])
-        .groupBy(*BATCH)
-        .agg(F.expr("count(well_formed) AS row_count"), F.expr(f"{own_fault} AS own_fault"))
+    clashes = claims.groupBy(*BATCH).agg(
+        F.expr("max(copies) > 1 AS repeats_a_key"), F.expr("max(stored_rows) > 0 AS has_stored_key")
+    )
+    own_fault = """CASE WHEN NOT well_formed THEN 'malformed'
+        WHEN repeats_a_key THEN 'repeated_key' WHEN has_stored_key THEN 'stored_key' END"""
+    batches = materialize(
+        describe_batches(conformed)
+        .join(clashes, BATCH, "left")
+        .selectExpr(*BATCH, "row_count", "fingerprint", f"{own_fault} AS verdict")
     )
-    faulty = batches.where("own_fault IS NOT NULL")
-    beaten = beaten_batches(claims.join(faulty, BATCH, "left_anti").select(*BATCH, *_KEY))
-    return batches.join(
-        beaten.selectExpr("*", "'earlier_batch' AS lost_to"), BATCH, "left"
-    ).selectExpr(*BATCH, "row_count", "coalesce(own_fault, lost_to, 'accepted') AS verdict")
+    sound_claims = claims.join(batches.where("verdict IS NULL"), BATCH, "left_semi")
+    beaten = beaten_batches(sound_claims.select(*BATCH, *_KEY)).selectExpr("*", "true AS beaten")
+    verdict = F.expr("coalesce(verdict, IF(beaten, 'earlier_batch', 'accepted'))")
+    return batches.join(beaten, BATCH, "left").withColumn("verdict", verdict).drop("beaten")
 
 
 def _clashing_claims(conformed: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:
@@ -85,7 +102,7 @@ def _clashing_claims(conformed: DataFrame, feed: Feed, stored: DataFrame) -> Dat
     table = feed.target
     return (
         with_kind(conformed, feed)
-        .join(key_clashes(conformed, stored, table), list(table.key))
+        .join(as_lookup(key_clashes(conformed, stored, table)), list(table.key))
         .groupBy(*BATCH, F.lit(table.name).alias("table_name"), key_text(table), "stored_rows")
         .agg(F.expr("count(*) AS copies"))
     )
@@ -97,18 +114,18 @@ def beaten_batches(claims: DataFrame) -> DataFrame:
     Each pass finds batches that are sure to win, and removes them and their rivals. A beaten batch
     blocks nothing, so its removal can let later ones win in the next pass.
     """
-    claims = materialize(claims)
     beaten = [claims.select(*BATCH).limit(0)]
     for finished_passes in count():
         if claims.groupBy(*_KEY).count().where("count > 1").isEmpty():
             break
-        winners = _first_for_all_keys(claims)
+        winners = as_lookup(_first_for_all_keys(claims))
         if finished_passes >= PARALLEL_PASSES:
             winners = materialize(winners.unionByName(_walk_earliest(claims)))
         taken_keys = claims.join(winners, BATCH, "left_semi").select(*_KEY)
         others = claims.join(winners, BATCH, "left_anti")
         losers = others.join(taken_keys, _KEY, "left_semi").select(*BATCH).distinct()
-        others = materialize(others.join(losers.selectExpr("*", "true AS lost"), BATCH, "left"))
+        losers = as_lookup(losers.selectExpr("*", "true AS lost"))
+        others = materialize(others.join(losers, BATCH, "left"))
         beaten.append(others.where("lost").select(*BATCH))
         claims = others.where("lost IS NULL").drop("lost")
     return union_all(beaten).distinct()
@@ -118,7 +135,7 @@ def _first_for_all_keys(claims: DataFrame) -> DataFrame:
     """The batches that are the earliest claimant of every one of their keys."""
     earliest = claims.groupBy(*_KEY).agg(F.expr("min(batch_id) AS earliest"))
     return (
-        claims.join(earliest, _KEY)
+        claims.join(as_lookup(earliest), _KEY)
         .groupBy(*BATCH)
         .agg(F.expr("bool_and(batch_id = earliest) AS wins"))
         .where("wins")

@@ -1,9 +1,14 @@
 """Pair purchases with the counts they matter to, without comparing all with all.
 
 Laid end to end, a history's purchases occupy stretches of a quantity axis, and each count marks a
-point or a stretch on the same axis. The axis is divided into bands a few purchases wide, and a
-purchase meets only the counts that touch one of its own bands. The bands of a sliced history are
-spread over the cluster like any other key.
+point or a stretch on the same axis. The axis is divided into bands, and a purchase meets only the
+counts that touch one of its own bands. The bands of a sliced history spread over the cluster like
+any other key.
+
+A few absurd quantities must not crowd all the others into one band. So the width follows the
+*typical* quantity, the square of the mean square root, and band numbers wrap around. A history of
+n purchases has at most 4 sqrt(n) bands. Whatever its quantities, it then becomes at most 6 n rows,
+and usually little more than n.
 """
 
 from __future__ import annotations
@@ -15,20 +20,27 @@ from pyspark.sql import functions as F
 
 from stockval.operators.ordered import GroupSum, Measure
 
-PURCHASES_PER_BAND = 4
-# The bands of a very long history are widened, which bounds the copies made of any one row.
-MAX_BANDS = 16_384
+# Bounds the copies made of any one row, however long its history.
+MAX_BANDS = 65_536
 
-# What a scan must add to a timeline for its band width to be known.
+# What a scan must add to a timeline for its bands to be known.
 BAND_MEASURES: Mapping[str, Measure] = {
-    "_moved_quantity": GroupSum("abs(double(quantity))"),
-    "_moves": GroupSum("int(NOT is_count)"),
+    "_root_sum": GroupSum("sqrt(abs(double(quantity)))"),
+    "_purchases": GroupSum("int(NOT is_count)"),
 }
 
+_BANDS = f"int(greatest(1, least(_purchases / 4, 4 * sqrt(_purchases), {MAX_BANDS})))"
+_WIDTH = f"greatest(try_divide(_root_sum * _root_sum, _purchases * {_BANDS}), 0.01D)"
+
+
+def _unwrapped_band(position: str) -> str:
+    # Floating point is safe here: all that matters is that it keeps positions in order.
+    return f"floor(double({position}) / _width)"
+
 
 def band_of(position: str) -> str:
-    """SQL for the band that holds ``position``. Floating point is safe here: it keeps order."""
-    return f"floor(double({position}) / _band_width)"
+    """SQL for the band that holds ``position``, on a result of ``meet_in_bands``."""
+    return f"pmod({_unwrapped_band(position)}, _bands)"
 
 
 def meet_in_bands(
@@ -39,14 +51,17 @@ def meet_in_bands(
     ``start`` and ``end`` are SQL for a row's stretch, and ``mark`` for the struct that a count
     hands to the purchases it meets. The result has the new columns ``band`` and ``mark``. Counts
     stay in it, once per band and with their own mark; one whose stretch is null meets nothing.
+    Sharing a band does not prove that two stretches touch, so callers filter the pairs exactly.
     """
-    bands = f"least(_moves / {PURCHASES_PER_BAND}, {MAX_BANDS})"
-    width = f"greatest(try_divide(_moved_quantity, {bands}), 0.01D)"
-    # A band typically holds one count, and never more than its history's one count per day.
-    marks = F.expr("collect_list(IF(band IS NULL, NULL, _own_mark))")
+    first = "least(_start, _end)"
+    touched = f"sequence({first}, {first} + least(abs(_end - _start), _bands - 1))"
+    # A band typically holds a count or two, and never more than its history's one per day.
+    marks = F.expr(f"collect_list(IF(is_count AND band IS NOT NULL, {mark}, NULL))")
     return (
-        rows.selectExpr("*", f"{width} AS _band_width", f"IF(is_count, {mark}, NULL) AS _own_mark")
-        .selectExpr("*", f"explode_outer(sequence({band_of(start)}, {band_of(end)})) AS band")
+        rows.selectExpr("*", f"{_BANDS} AS _bands", f"{_WIDTH} AS _width")
+        .selectExpr("*", f"{_unwrapped_band(start)} AS _start", f"{_unwrapped_band(end)} AS _end")
+        .selectExpr("*", f"explode_outer({touched}) AS _unwrapped")
+        .selectExpr("*", "pmod(_unwrapped, _bands) AS band")
         .withColumn("_marks", marks.over(Window.partitionBy(*keys, "band")))
-        .selectExpr("*", "explode(IF(is_count, array(_own_mark), _marks)) AS mark")
+        .selectExpr("*", f"explode(IF(is_count, array({mark}), _marks)) AS mark")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from stockval.functions.money import as_value
 from stockval.functions.parsing import is_amount, parse_field
+from stockval.operators.rows import union_all
 from stockval.schema import DELIVERY_TYPES, Feed, Table
 
 
@@ -77,15 +78,14 @@ def key_clashes(conformed: DataFrame, stored: DataFrame, table: Table) -> DataFr
     The table is first cut down to the feed's keys, so a small feed never makes it shuffle.
     """
     key = list(table.key)
-    offered = conformed.select(*key).dropna()
+    offered = conformed.dropna(subset=key).groupBy(*key).agg(F.expr("count(*) AS feed_rows"))
     held = stored.select(*key).join(offered, key, "left_semi")
     return (
-        offered.selectExpr("*", "false AS is_stored")
-        .unionByName(held.selectExpr("*", "true AS is_stored"))
+        union_all([offered, held])
         .groupBy(*key)
         .agg(
-            F.expr("count_if(is_stored) AS stored_rows"),
-            F.expr("count_if(NOT is_stored) AS feed_rows"),
+            F.expr("count_if(feed_rows IS NULL) AS stored_rows"),
+            F.expr("sum(feed_rows) AS feed_rows"),
         )
         .where("stored_rows + feed_rows > 1")
     )

@@ -11,9 +11,9 @@ from stockval.functions.money import as_quantity, as_value
 from stockval.ledger import Ledger
 from stockval.operators.bands import band_of, meet_in_bands
 from stockval.operators.lookups import as_counts
-from stockval.operators.ordered import EarlierMax, GroupMin, GroupSum, RunningSum
+from stockval.operators.ordered import EarlierMax, GroupMin, GroupSum, OrderedGroups, RunningSum
 from stockval.operators.totals import accumulate
-from stockval.schema import HISTORY, LAYER_COLUMNS, PURCHASE_LINE
+from stockval.schema import HISTORY, PURCHASE_LINE
 
 
 def consumed_layers(ledger: Ledger) -> DataFrame:
@@ -23,9 +23,13 @@ def consumed_layers(ledger: Ledger) -> DataFrame:
     a later count that finds more only pauses it.
     """
     ledger = ledger.receipts_only()
-    rows = accumulate(ledger.histories, ledger.purchases, as_counts(ledger.inventory))
+    return ledger.histories.apart(_consumed_layers, ledger.purchases, as_counts(ledger.inventory))
+
+
+def _consumed_layers(histories: OrderedGroups, receipts: DataFrame, counts: DataFrame) -> DataFrame:
+    rows = accumulate(histories, receipts, counts)
     rows = rows.selectExpr("*", "IF(is_count, least(level, bought_quantity), NULL) AS used_to")
-    rows = ledger.histories.scan(rows, used_from=EarlierMax("used_to"))
+    rows = histories.scan(rows, used_from=EarlierMax("used_to"))
     rows = rows.withColumn("used_from", F.expr("greatest(used_from, 0)"))
     met = meet_in_bands(
         rows.where("NOT is_count OR used_from < used_to"),
@@ -57,10 +61,8 @@ def net_of_returns(ledger: Ledger) -> DataFrame:
     rows = histories.scan(ledger.purchases, descending=True, newer=RunningSum("quantity"))
     rows = histories.scan(rows, descending=True, peak=EarlierMax("newer"))
     open_returns = "greatest(peak, 0) - (newer - quantity)"
-    return rows.where("quantity > 0").selectExpr(
-        *LAYER_COLUMNS,
-        f"CAST(greatest(quantity - ({open_returns}), 0) AS decimal(12,2)) AS net_quantity",
-    )
+    net_quantity = f"CAST(greatest(quantity - ({open_returns}), 0) AS decimal(12,2))"
+    return rows.where("quantity > 0").withColumn("net_quantity", F.expr(net_quantity))
 
 
 def line_tiers(ledger: Ledger, cutoff: date) -> DataFrame:

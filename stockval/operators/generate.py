@@ -87,6 +87,10 @@ def generate_ledger(units: DataFrame, spec: SeedSpec) -> Ledger:
 
 
 def generate_worklist(spark: SparkSession, spec: SeedSpec) -> DataFrame:
-    """Every item once, in shuffled order."""
-    items = spark.range(1, spec.item_count + 1).toDF("item_id")
-    return items.orderBy(draw_hash(spec.seed, "worklist", "item_id"))
+    """Every item once."""
+    return spark.range(1, spec.item_count + 1).toDF("item_id")
+
+
+def shuffled(items: DataFrame, seed: int) -> DataFrame:
+    """A list of items in random order, so that a load test cannot profit from a sorted one."""
+    return items.orderBy(draw_hash(seed, "worklist", "item_id"))

@@ -15,6 +15,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -113,12 +114,19 @@ class GroupMin(Measure):
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered, without ties, by ``order`` (nulls lowest)."""
+    """Rows grouped by non-null ``keys`` and ordered, without ties, by ``order`` (nulls lowest).
+
+    ``cuts`` has one row per sliced group: its keys, and the ascending positions ``_cuts``. They are
+    held as values, so that every use sees the same ones, also after a task is retried.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: pa.Table | None = None
+
+    @property
+    def most_cuts(self) -> int:
+        return 0 if self.cuts is None else max(len(points) for points in self.cuts["_cuts"])
 
     def cut_for(
         self, rows: DataFrame, locate: Callable[[DataFrame], DataFrame] = lambda drawn: drawn
@@ -128,20 +136,19 @@ class OrderedGroups:
         If ``rows`` lack the key or order columns, ``locate`` adds them to the few rows drawn, which
         is far cheaper than drawing from the result of a large join.
         """
-        spark = rows.sparkSession
-        slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        settings = rows.sparkSession.conf
+        slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         if estimated_bytes(rows) < slice_rows * SMALL_INPUT_BYTES_PER_ROW:
             return self
 
         step = min(DRAWS_PER_SLICE, slice_rows)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
         drawn = (
             rows.sample(fraction=step / slice_rows, seed=0)
             .orderBy(F.xxhash64(*rows.columns))
             .limit(step * min(MAX_SLICES, SLICES_PER_PARTITION * partitions))
         )
         every_step = f"transform(sequence({step}, size(drawn) - 1, {step}), i -> drawn[i])"
-        # Fetched once, so that every use of the cuts sees the same ones, also after a task retry.
         cuts = (
             locate(drawn)
             .groupBy(*self.keys)
@@ -150,10 +157,7 @@ class OrderedGroups:
             .selectExpr(*self.keys, f"{every_step} AS _cuts")
             .toArrow()
         )
-        if cuts.num_rows == 0:
-            return self
-        most_cuts = max(len(points) for points in cuts["_cuts"])
-        return replace(self, cuts=spark.createDataFrame(cuts), most_cuts=most_cuts)
+        return replace(self, cuts=cuts) if cuts.num_rows else self
 
     def scan(self, rows: DataFrame, *, descending: bool = False, **measures: Measure) -> DataFrame:
         """Add one column per measure. A scan of the result reuses this one's partitioning."""
@@ -177,14 +181,35 @@ class OrderedGroups:
             .drop("_carried")
         )
 
+    def apart(self, operator: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
+        """``operator(groups, *frames)``, run on the whole groups and the sliced ones separately.
+
+        For an operator that regroups its rows after a scan. Whole groups then stay where they are,
+        and only the rows of sliced groups are shuffled again.
+        """
+        if self.cuts is None:
+            return operator(self, *frames)
+        whole = (self._join_cuts(rows, "left_anti") for rows in frames)
+        sliced = (self._join_cuts(self._near_cuts(rows), "left_semi") for rows in frames)
+        return operator(replace(self, cuts=None), *whole).unionByName(operator(self, *sliced))
+
     @property
     def _position(self) -> str:
         return f"struct({', '.join(self.order)})"
 
+    def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+        cuts = rows.sparkSession.createDataFrame(self.cuts)
+        return rows.join(F.broadcast(cuts), list(self.keys), how)
+
+    def _near_cuts(self, rows: DataFrame) -> DataFrame:
+        """A superset of the sliced groups' rows, by filters that Spark pushes down to the files."""
+        for key in self.keys:
+            rows = rows.where(F.col(key).isin(self.cuts[key].unique().to_pylist()))
+        return rows
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by binary search among its group's cuts; 0 if it has none."""
-        rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
-        rows = rows.withColumn("_slice", F.lit(0))
+        rows = self._join_cuts(rows, "left").withColumn("_slice", F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = f"try_element_at(_cuts, _slice + {2**bit}) <= {self._position}"
             rows = rows.withColumn("_slice", F.expr(f"IF({passed}, _slice + {2**bit}, _slice)"))
@@ -193,13 +218,14 @@ class OrderedGroups:
     def _carried(
         self, rows: DataFrame, measures: Mapping[str, Measure], descending: bool
     ) -> DataFrame:
-        """One row per slice of the groups that are cut, with what it takes over from the others."""
+        """One row per slice of the sliced groups, with what it takes over from the others."""
         direction = F.desc if descending else F.asc
         slices = Window.partitionBy(*self.keys).orderBy(direction("_slice"))
         summaries = [m.summary(self._position, descending).alias(n) for n, m in measures.items()]
         carried = [m.carried(name, slices).alias(name) for name, m in measures.items()]
         return (
-            rows.where("_is_cut")
+            self._near_cuts(rows)
+            .where("_is_cut")
             .groupBy(*self.keys, "_slice")
             .agg(*summaries)
             .select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))

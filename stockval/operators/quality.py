@@ -10,10 +10,28 @@ from stockval.ledger import Ledger
 from stockval.operators.lookups import as_counts
 from stockval.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from stockval.operators.purchase_reports import daily_purchases
-from stockval.operators.rows import union_all
-from stockval.operators.totals import kept_totals
+from stockval.operators.rows import as_lookup, union_all
+from stockval.operators.totals import kept_totals, stored_count_totals
 from stockval.operators.valuation import value_counts_with_periods
-from stockval.schema import COUNT_KEY, HISTORY
+from stockval.schema import COUNT_KEY, HISTORY, Table
+
+
+def constraint_audit(rows: DataFrame, table: Table) -> DataFrame:
+    """One row: how many ``rows`` there are, how many hold a null, and how many repeat a key.
+
+    Parquet enforces neither NOT NULL nor a primary key, and every valuation relies on both.
+    """
+    has_null = " OR ".join(f"{column} IS NULL" for column in table.columns)
+    return (
+        rows.groupBy(*table.key)
+        .agg(F.expr("count(*) AS copies"), F.expr(f"count_if({has_null}) AS incomplete"))
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            "coalesce(sum(copies), 0) AS row_count",
+            "coalesce(sum(incomplete), 0) AS incomplete_rows",
+            "coalesce(sum(copies - 1), 0) AS surplus_rows",
+        )
+    )
 
 
 def integrity_findings(ledger: Ledger) -> DataFrame:
@@ -27,11 +45,11 @@ def integrity_findings(ledger: Ledger) -> DataFrame:
         lines.groupBy(*document_item).agg(F.expr("min(cost) < max(cost) AS differs")).where("differs")
     )
     line_findings = {
-        "orphan_line": lines.join(missing_headers, "purchase_header_id", "left_semi"),
+        "orphan_line": lines.join(as_lookup(missing_headers), "purchase_header_id", "left_semi"),
         "negative_quantity": lines.where("quantity < 0"),
         "zero_quantity": lines.where("quantity = 0"),
         "nonpositive_cost": lines.where("cost <= 0"),
-        "conflicting_cost": lines.join(conflicts, document_item, "left_semi"),
+        "conflicting_cost": lines.join(as_lookup(conflicts), document_item, "left_semi"),
     }
 
     def report(finding: str, rows: DataFrame, id_column: str) -> DataFrame:
@@ -70,7 +88,7 @@ def duplicate_documents(ledger: Ledger) -> DataFrame:
         .agg(F.expr("min(purchase_header_id) AS group_id"), F.expr("count(*) AS group_size"))
         .where("group_size > 1")
     )
-    return documents.join(groups, content).select(
+    return documents.join(as_lookup(groups), content).select(
         "purchase_header_id", "group_id", "group_size", "line_count", "document_value"
     )
 
@@ -87,7 +105,7 @@ def cost_outliers(lines: DataFrame, factor: int) -> DataFrame:
     )
     medians = ranked.where("2 * rank >= total AND 2 * (rank - lines) < total")
     return (
-        priced.join(medians.selectExpr("item_id", "cost AS median_cost"), "item_id")
+        priced.join(as_lookup(medians.selectExpr("item_id", "cost AS median_cost")), "item_id")
         .where(f"cost > {factor:d} * median_cost OR {factor:d} * cost < median_cost")
         .select("purchase_line_id", "item_id", "cost", "median_cost")
     )
@@ -95,7 +113,7 @@ def cost_outliers(lines: DataFrame, factor: int) -> DataFrame:
 
 def over_allocations(ledger: Ledger) -> DataFrame:
     """Counts whose kept layers exceed them, because a return let older layers back in."""
-    totals = kept_totals(ledger.histories, ledger.purchases, as_counts(ledger.inventory))
+    totals = stored_count_totals(ledger)
     return totals.where("total_quantity > base_quantity").select(
         *COUNT_KEY,
         "base_quantity",

@@ -20,6 +20,21 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """A summary per key, prepared for a join with rows among which one key may be very frequent.
+
+    Spark would run that join in the tasks that finish the summary, where it can neither measure the
+    summary nor split a hot key. After a shuffle of its own, adaptive execution can do both.
+    """
+    return summary.hint("rebalance")
+
+
+def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. Either side may repeat a key any number of times."""
+    keys = as_lookup(others.select(*key).distinct())
+    return rows.join(keys, list(key), "left_semi").select(*rows.columns)
+
+
 def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` with ``changes`` replacing those of the same key, or added where there is none."""
     unchanged = rows.join(changes.select(*key), list(key), "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockval.functions.money import as_quantity
 from stockval.ledger import Ledger
 from stockval.operators.bands import BAND_MEASURES, meet_in_bands
-from stockval.operators.lookups import as_counts, timeline
+from stockval.operators.lookups import as_counts, timeline, with_previous_count
 from stockval.operators.ordered import EarlierMax, LastSeen, OrderedGroups, RunningSum
 
 
@@ -53,9 +53,22 @@ def kept_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFram
     ``total_quantity`` and ``total_cost`` are null if it keeps none or its ``base_quantity`` is null.
     ``bought_quantity``, ``bought_value`` and ``last_cost`` describe all purchases before it.
     """
+    return histories.apart(_kept_totals, purchases, counts)
+
+
+def stored_count_totals(ledger: Ledger) -> DataFrame:
+    """``kept_totals`` of every stored count, each with its previous count."""
+
+    def totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
+        return with_previous_count(_kept_totals(histories, purchases, counts))
+
+    return ledger.histories.apart(totals, ledger.purchases, as_counts(ledger.inventory))
+
+
+def _kept_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
     keys = histories.keys
     met = meet_in_bands(
-        accumulate(histories, purchases, counts),
+        accumulate(histories, purchases, counts).where("is_count OR quantity != 0"),
         keys,
         start="IF(is_count, level, bought_before)",
         end="IF(is_count, level, bought_quantity)",
@@ -93,14 +106,18 @@ def kept_layers(ledger: Ledger) -> DataFrame:
     A count reaches from its level to the highest point before it, so the pairs looked at are about
     as many as the pairs returned.
     """
-    rows = ledger.histories.scan(
-        accumulate(ledger.histories, ledger.purchases, as_counts(ledger.inventory)),
+    return ledger.histories.apart(_kept_layers, ledger.purchases, as_counts(ledger.inventory))
+
+
+def _kept_layers(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
+    rows = histories.scan(
+        accumulate(histories, purchases, counts),
         peak=EarlierMax("bought_quantity"),
         depth=EarlierMax("-bought_quantity"),
     )
     met = meet_in_bands(
         rows.where("NOT is_count OR level < peak"),
-        ledger.histories.keys,
+        histories.keys,
         start="IF(is_count, greatest(level, -depth), bought_quantity)",
         end="IF(is_count, peak, bought_quantity)",
         mark="struct(count_date, level)",

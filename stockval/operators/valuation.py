@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.ledger import Ledger
-from stockval.operators.layers import period_totals, stack_totals, stocktake_layers
-from stockval.operators.lookups import (
-    as_counts,
-    distinct_requests,
-    with_previous_count,
-    with_stored_counts,
-)
+from stockval.operators.flows import net_of_returns
+from stockval.operators.layers import period_totals, stack_layers, stack_totals, stocktake_layers
+from stockval.operators.lookups import counts_on, distinct_requests, with_stored_counts
 from stockval.operators.pricing import price, price_since_count
-from stockval.operators.totals import kept_totals
-from stockval.schema import COUNT_KEY
+from stockval.operators.totals import kept_totals, stored_count_totals
+from stockval.schema import COUNT_KEY, HISTORY, LAYER_ORDER
 
 
 def _worklist_totals(
@@ -55,10 +51,18 @@ def value_stocktake(ledger: Ledger, count_date: date) -> DataFrame:
     return price(stack_totals(stocktake_layers(ledger, count_date)))
 
 
+def value_stocktake_net(ledger: Ledger, count_date: date) -> DataFrame:
+    """The counts of ``count_date``, priced from the receipts that earlier returns have left."""
+    ledger = ledger.at_start_of(count_date)
+    left = net_of_returns(ledger).where("net_quantity > 0")
+    left = left.selectExpr(*HISTORY, *LAYER_ORDER, "net_quantity AS quantity", "cost")
+    layers = stack_layers(ledger.histories, left, counts_on(ledger.inventory, count_date))
+    return price(stack_totals(layers)).where("base_quantity IS NOT NULL")
+
+
 def value_counts(ledger: Ledger) -> DataFrame:
     """Every stored count with its layer totals, its previous count and its price."""
-    totals = kept_totals(ledger.histories, ledger.purchases, as_counts(ledger.inventory))
-    return price(with_previous_count(totals))
+    return price(stored_count_totals(ledger))
 
 
 def _request_totals(ledger: Ledger, requests: DataFrame) -> DataFrame:

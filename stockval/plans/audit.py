@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockval.functions.money import as_quantity, as_value, unit_cost
 from stockval.operators import flows, layers, lookups, totals, valuation
 from stockval.plans.inputs import STOCKTAKE_DATE, open_ledger, open_tables
-from stockval.schema import COUNT_KEY, INVENTORY, VALUATION_REQUEST
+from stockval.schema import COUNT_KEY, INVENTORY, LAYER_COLUMNS, VALUATION_REQUEST
 
 
 def running_quantity(
@@ -98,4 +98,4 @@ def consumption_layer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_return_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts with later returns cancelled against them: layers that cannot over-allocate."""
-    return flows.net_of_returns(open_ledger(spark, data_dir))
+    return flows.net_of_returns(open_ledger(spark, data_dir)).select(*LAYER_COLUMNS, "net_quantity")

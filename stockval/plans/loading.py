@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockval.ledger import Ledger
 from stockval.maintenance import closing, loading
 from stockval.operators.feeds import parse
-from stockval.operators.rows import union_all
+from stockval.operators.rows import matching, union_all
 from stockval.operators.valuation import value_counts
 from stockval.plans.inputs import (
     STOCKTAKE_DATE,
@@ -78,7 +78,7 @@ def upsert_recounts(
 def merge_worklist(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Add the offered items that the worklist lacks, changing no stored row. Returns the worklist."""
     store = working_copy(spark, data_dir, warehouse, COST_WORKLIST)
-    store.commit(loading.worklist_merge(store, open_tables(spark, data_dir)(WORKLIST_FEED)))
+    loading.merge_worklist(store, open_tables(spark, data_dir)(WORKLIST_FEED))
     return store.read(COST_WORKLIST)
 
 
@@ -92,12 +92,9 @@ def load_and_value(spark: SparkSession, data_dir: str, *, warehouse: str | None
     loading.load_batches(store, open_feeds(spark, data_dir, *FEEDS))
     loading.merge_worklist_once(store, open_tables(spark, data_dir)(WORKLIST_FEED))
     worklist = store.read(COST_WORKLIST)
-    valued = (
-        value_counts(Ledger.from_reader(store.read).narrowed_to(worklist))
-        .join(worklist.distinct(), "item_id", "left_semi")
-        .selectExpr(*COUNT_KEY, "base_quantity AS quantity", "fifo")
-    )
-    return publish(store, "worklist_valuation", valued)
+    valued = value_counts(Ledger.from_reader(store.read).narrowed_to(worklist))
+    valued = valued.selectExpr(*COUNT_KEY, "base_quantity AS quantity", "fifo")
+    return publish(store, "worklist_valuation", matching(valued, worklist, ["item_id"]))
 
 
 def backdated_restatement(

@@ -30,6 +30,7 @@ def purchase_cost_forecast(
 
     The model's and a baseline's error on that month are logged and stored in ``cost_forecast_error``.
     """
+    month = month.replace(day=1)
     receipts = open_ledger(spark, data_dir).priced_receipts
     forecast = prices.forecast_costs(receipts, month)
     _report(prices.forecast_error(forecast, receipts, month), warehouse, "cost_forecast_error")
@@ -52,6 +53,15 @@ def count_quantity_estimate(
     return estimates
 
 
+def missed_stock_valuation(
+    spark: SparkSession, data_dir: str, *, count_date: date = STOCKTAKE_DATE
+) -> DataFrame:
+    """Value the items that a stocktake missed, by FIFO on their estimated quantity."""
+    return stock.value_missed_stock(open_ledger(spark, data_dir), count_date).selectExpr(
+        "unit_id", "item_id", "base_quantity AS estimated_quantity", "method", "fifo", "stock_value"
+    )
+
+
 def miscount_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all counts by how far they depart from normal stock movement, to be recounted in order."""
     return stock.score_miscounts(open_ledger(spark, data_dir))

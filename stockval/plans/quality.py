@@ -34,7 +34,8 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: which batches would be accepted, and why the others would not."""
     conformed = admission.conform_once(open_feeds(spark, data_dir, *FEEDS))
-    return admission.judge_batches(conformed, open_ledger(spark, data_dir).tables)
+    verdicts = admission.judge_batches(conformed, open_ledger(spark, data_dir).tables)
+    return verdicts.drop("fingerprint")
 
 
 def feed_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,12 @@ def feed_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.reconcile_lines(feeds.conform(read(LINE_FEED), LINE_FEED), read(PURCHASE_LINE))
 
 
+def ledger_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger table, how many rows hold a null or repeat a primary key. Both should be 0."""
+    tables = open_ledger(spark, data_dir).tables
+    return union_all(quality.constraint_audit(rows, table) for table, rows in tables.items())
+
+
 def ledger_integrity_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty documents, and lines without a header or with a suspect quantity or cost."""
     return quality.integrity_findings(open_ledger(spark, data_dir))

@@ -18,7 +18,8 @@ EXACT_QUOTIENT = f"""((sign(dividend) * sign(divisor)
     * ((2 * abs({_DIVIDEND}) + abs({_DIVISOR})) // (2 * abs({_DIVISOR}))))::DECIMAL(31,0)
     * 0.000001)::DECIMAL(38,6)"""
 
-_SHARED = ("shared_valuation", "shared_feeds")
+# Named subqueries that every statement may use, each group in a file ``shared_NAME.sql``.
+_SHARED = ("valuation", "returns", "feeds")
 
 
 def _text(name: str) -> str:
@@ -29,21 +30,23 @@ def defined_jobs() -> list[str]:
     """The names of the jobs that have a definition."""
     files = (file.name for file in resources.files(__name__).iterdir())
     names = (name.removesuffix(".sql") for name in files if name.endswith(".sql"))
-    return sorted(name for name in names if name not in _SHARED)
+    return sorted(name for name in names if not name.startswith("shared_"))
 
 
 def definition(job: str) -> str:
     """A job's statement, over views named like the tables.
 
-    ``$quotient`` in a file stands for ``EXACT_QUOTIENT``. ``$valuation`` repeats the shared valuation
-    steps, for a statement that applies them to a ledger of its own.
+    ``$quotient`` in a file stands for ``EXACT_QUOTIENT``. ``$valuation`` and ``$returns`` repeat
+    those shared subqueries, for a statement that applies them to a ledger of its own.
     """
-    valuation, feeds = (Template(_text(name)).substitute(quotient=EXACT_QUOTIENT) for name in _SHARED)
-    body = Template(_text(job)).substitute(quotient=EXACT_QUOTIENT, valuation=valuation)
+
+    def expanded(name: str, **parts: str) -> str:
+        return Template(_text(name)).substitute(quotient=EXACT_QUOTIENT, **parts)
+
+    shared = {name: expanded(f"shared_{name}") for name in _SHARED}
     return f"""WITH
 purchase AS (FROM purchase_line JOIN purchase_header USING (purchase_header_id)),
 stock_count AS (FROM inventory),
-{valuation},
-{feeds}
+{", ".join(shared.values())}
 FROM (
-{body})"""
+{expanded(job, **shared)})"""

@@ -1,15 +1,2 @@
--- The open layers form a stack. A layer keeps what lies below the stack's lowest later height.
-WITH summed AS (
-    SELECT *, row_number() OVER oldest_first AS place, sum(quantity) OVER oldest_first AS total
-    FROM purchase
-    WINDOW oldest_first AS (PARTITION BY unit_id, item_id
-                            ORDER BY business_date, purchase_header_id, purchase_line_id)
-), stacked AS (
-    SELECT *, total - least(0, min(total) OVER (PARTITION BY unit_id, item_id ORDER BY place)) AS height
-    FROM summed
-)
-SELECT purchase_line_id, unit_id, item_id, business_date, quantity, cost,
-       greatest(0, min(height) OVER (PARTITION BY unit_id, item_id ORDER BY place DESC)
-                   - (height - quantity))::DECIMAL(12,2) AS net_quantity
-FROM stacked
-QUALIFY quantity > 0
+SELECT purchase_line_id, unit_id, item_id, business_date, quantity, cost, net_quantity
+FROM net_receipt

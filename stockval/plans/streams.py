@@ -108,7 +108,9 @@ def stream_last_purchase_cost(
     store = open_warehouse(spark, warehouse)
     lines = stream_table(spark, data_dir, PURCHASE_LINE, files_per_batch)
     valuation.last_prices(store, open_tables(spark, data_dir)(PURCHASE_HEADER), lines).catch_up()
-    return store.read(valuation.LAST_PRICES)
+    return store.read(valuation.LAST_PRICES).select(
+        "unit_id", "item_id", "purchase_line_id", "business_date", "cost", "line_count"
+    )
 
 
 def stream_fifo_revaluation(

@@ -90,6 +90,15 @@ def fifo_cost_detail(
     )
 
 
+def fifo_cost_net_of_returns(
+    spark: SparkSession, data_dir: str, *, count_date: date = STOCKTAKE_DATE
+) -> DataFrame:
+    """Value a stocktake after cancelling returns against receipts, so that nothing over-allocates."""
+    return valuation.value_stocktake_net(open_ledger(spark, data_dir), count_date).selectExpr(
+        "unit_id", "item_id", "base_quantity AS quantity", "method", "fifo", "stock_value"
+    )
+
+
 def fifo_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count's cost from its whole history next to its cost from its own period alone."""
     return valuation.compare_methods(open_ledger(spark, data_dir))

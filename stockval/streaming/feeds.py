@@ -11,7 +11,7 @@ from stockval.functions.money import as_value
 from stockval.functions.parsing import parse_guid
 from stockval.maintenance.loading import set_aside
 from stockval.operators.feeds import conform, malformed, parse
-from stockval.operators.rows import first_per_key, overlay, union_all
+from stockval.operators.rows import as_lookup, first_per_key, matching, overlay, union_all
 from stockval.schema import HEADER_FEED, LINE_FEED, Feed
 from stockval.sources.warehouse import Append, Change, Upsert, Warehouse
 from stockval.streaming.sink import StreamJob, unless_superseded
@@ -54,9 +54,10 @@ def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame)
         affected = first_deliveries(batch, LINE_FEED, RECEIVED_PURCHASES)
         if RECEIVED_PURCHASES in warehouse:
             all_headers = overlay(warehouse.read(RECEIVED_HEADERS), new_headers, _HEADER_ID)
-            held = warehouse.read(RECEIVED_PURCHASES).join(new_headers, _HEADER_ID, "left_semi")
+            held = matching(warehouse.read(RECEIVED_PURCHASES), new_headers, _HEADER_ID)
             affected = overlay(held.select(*LINE_FEED.columns), affected, _LINE_ID)
-        purchases = affected.join(all_headers.select(*HEADER_FEED.target.columns), _HEADER_ID, "left")
+        documents = as_lookup(all_headers.select(*HEADER_FEED.target.columns))
+        purchases = affected.join(documents, _HEADER_ID, "left")
         rejects = union_all(
             malformed(conform(_one_feed(batch, feed), feed)) for feed in (HEADER_FEED, LINE_FEED)
         )
@@ -98,7 +99,7 @@ def with_header_match(lines: DataFrame, arrivals: DataFrame, tolerance: timedelt
     matched = f"coalesce({received} <= covered_until OR {received} >= covered_from, false)"
     return (
         lines.selectExpr("*", f"{own_slot} AS slot")
-        .join(bounds, [*_HEADER_ID, "slot"], "left")
+        .join(as_lookup(bounds), [*_HEADER_ID, "slot"], "left")
         .selectExpr(*lines.columns, f"{matched} AS matched")
     )
 
@@ -125,10 +126,10 @@ def unmatched_line_alerts(
         to_judge = batch.where(f"feed = '{LINE_FEED.name}'").select(*line_columns).distinct()
         to_judge = to_judge.selectExpr("*", "false AS alerted")
         if LINE_ALERTS in warehouse:
-            reopened = open_alerts(warehouse).join(new_arrivals, _HEADER_ID, "left_semi")
+            reopened = matching(open_alerts(warehouse), new_headers, _HEADER_ID)
             reopened = reopened.selectExpr(*line_columns, "true AS alerted")
             to_judge = overlay(to_judge, reopened, ["feed_id"])
-            earlier = warehouse.read(HEADER_ARRIVALS).join(batch, _HEADER_ID, "left_semi")
+            earlier = matching(warehouse.read(HEADER_ARRIVALS), batch, _HEADER_ID)
             arrivals = earlier.unionByName(new_arrivals)
         alerts = (
             with_header_match(to_judge, arrivals, tolerance)

@@ -13,6 +13,7 @@ from stockval.operators.feeds import conform, malformed
 from stockval.operators.layers import stack_layers, stack_totals
 from stockval.operators.lookups import as_counts, counts_on
 from stockval.operators.pricing import price
+from stockval.operators.rows import matching
 from stockval.operators.valuation import value_new_counts, value_requests
 from stockval.schema import COUNT_FEED, COUNT_KEY, HISTORY, LAYER_ORDER
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
@@ -51,26 +52,29 @@ def request_answers(warehouse: Warehouse, ledger: Ledger, requests: DataFrame) -
 
 
 def last_prices(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> StreamJob:
-    """Keep each history's newest purchase and number of lines. The state is one row per history."""
-    newest = F.max(F.struct(*LAYER_ORDER, "cost")).alias("newest")
-    prices = (
-        lines.join(headers, "purchase_header_id")
-        .groupBy("unit_id", "item_id")
-        .agg(newest, F.expr("count(*) AS line_count"))
-        .select(
-            "unit_id",
-            "item_id",
-            "newest.purchase_line_id",
-            "newest.business_date",
-            "newest.cost",
-            "line_count",
+    """Keep each history's newest purchase and its number of lines.
+
+    The table is the only state. With a streaming aggregation, Spark would turn adaptive execution
+    off, and the join would then send all lines of a huge document to one task.
+    """
+
+    def newest(purchases: DataFrame) -> DataFrame:
+        return (
+            purchases.groupBy(*HISTORY)
+            .agg(
+                F.max(F.struct(*LAYER_ORDER, "cost")).alias("newest"),
+                F.expr("sum(line_count) AS line_count"),
+            )
+            .select(*HISTORY, "newest.*", "line_count")
         )
-    )
 
-    def changes(updated: DataFrame) -> dict[str, Change]:
-        return {LAST_PRICES: Upsert(updated, HISTORY)}
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        prices = newest(batch.join(headers, "purchase_header_id").withColumn("line_count", F.lit(1)))
+        if LAST_PRICES in warehouse:
+            prices = newest(matching(warehouse.read(LAST_PRICES), prices, HISTORY).union(prices))
+        return {LAST_PRICES: Upsert(prices, HISTORY)}
 
-    return StreamJob("last_prices", warehouse, prices, changes, output_mode="update")
+    return StreamJob("last_prices", warehouse, lines, changes)
 
 
 def stocktake_revaluation(
@@ -99,23 +103,19 @@ def stocktake_revaluation(
         raise ValueError(f"{warehouse.root} already follows the stocktake of another date")
     counts = warehouse.read(STOCKTAKE_COUNTS)
     earlier_headers = headers.where(F.col("business_date") < count_date)
-    history = list(HISTORY)
 
     def counted_purchases(batch: DataFrame) -> DataFrame:
-        return batch.join(earlier_headers, "purchase_header_id").join(counts, history, "left_semi")
+        purchases = batch.join(earlier_headers, "purchase_header_id")
+        return purchases.join(counts, list(HISTORY), "left_semi")
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         layers = batch
-        touched = batch.select(*history).distinct()
         if STOCKTAKE_LAYERS in warehouse:
-            retained = warehouse.read(STOCKTAKE_LAYERS).join(touched, history, "left_semi")
-            layers = retained.unionByName(batch)
-        stacked = stack_layers(
-            HISTORIES.cut_for(layers), layers, counts.join(touched, history, "left_semi")
-        )
+            layers = matching(warehouse.read(STOCKTAKE_LAYERS), batch, HISTORY).unionByName(batch)
+        stacked = stack_layers(HISTORIES.cut_for(layers), layers, matching(counts, batch, HISTORY))
         costs = price(stack_totals(stacked)).selectExpr(
             "unit_id", "item_id", "base_quantity AS quantity", "fifo"
         )
-        return {STOCKTAKE_LAYERS: Append(batch), STOCKTAKE_COSTS: Upsert(costs, history)}
+        return {STOCKTAKE_LAYERS: Append(batch), STOCKTAKE_COSTS: Upsert(costs, HISTORY)}
 
     return StreamJob("stocktake_revaluation", warehouse, lines, changes, prepare=counted_purchases)

@@ -17,7 +17,9 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "2",
+        # Checksum files would double the cost of every small write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -39,6 +41,7 @@ def slicing_spark(spark: SparkSession) -> SparkSession:
     """A session that slices groups of a few dozen rows, as it would slice huge ones."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     return session
 
 

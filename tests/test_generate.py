@@ -11,7 +11,13 @@ import pytest
 
 from stockval import Warehouse
 from stockval.functions.draws import ValueRange
-from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, unit_range
+from stockval.operators.generate import (
+    SeedSpec,
+    generate_ledger,
+    generate_worklist,
+    shuffled,
+    unit_range,
+)
 from stockval.plans import storage, valuation
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import LedgerBuilder, write_tables
@@ -63,7 +69,7 @@ def test_quantity_and_cost_have_their_own_precision(spark):
 
 
 def test_the_worklist_is_shuffled(spark):
-    items = [row.item_id for row in generate_worklist(spark, SPEC).collect()]
+    items = [row.item_id for row in shuffled(generate_worklist(spark, SPEC), seed=0).collect()]
     assert items != sorted(items) == list(range(1, 21))
 
 

@@ -17,7 +17,10 @@ from stockval.models.prices import forecast_costs
 from stockval.models.stock import estimate_stock, score_miscounts
 from stockval.plans import models
 from stockval.plans.inputs import STOCKTAKE_DATE, open_ledger
-from tests.tables import LedgerBuilder, write_tables
+from stockval.schema import INVENTORY
+from tests.awkward import awkward_tables
+from tests.compare import assert_same_rows, defined_result, rows_of
+from tests.tables import LedgerBuilder, deliver, write_tables
 
 DECEMBER = date(2023, 12, 1)
 
@@ -73,6 +76,19 @@ def test_stock_estimate(spark, sample_dir, tmp_path):
     assert again == pytest.approx(by_history(estimates, "predicted_quantity"), rel=1e-9)
 
 
+def test_missed_stock_is_valued_as_if_counted(spark, tmp_path):
+    tables = awkward_tables(seed=3)
+    missed = rows_of(models.missed_stock_valuation(spark, write_tables(tmp_path, tables)))
+
+    earlier = {(unit, item) for unit, day, item, *_ in tables[INVENTORY] if day < STOCKTAKE_DATE}
+    counted = {(unit, item) for unit, day, item, *_ in tables[INVENTORY] if day == STOCKTAKE_DATE}
+    deliver(tmp_path, INVENTORY, [(row[0], STOCKTAKE_DATE, *row[1:3], 0) for row in missed])
+    _, valued = defined_result("count_valuation", str(tmp_path))
+    stocktake = [(unit, *rest) for unit, day, *rest in valued if day == STOCKTAKE_DATE]
+    assert len(missed) == len(earlier - counted) > 0
+    assert_same_rows(missed, [row for row in stocktake if row[:2] in earlier - counted])
+
+
 def test_planted_miscounts_rank_first(slicing_spark):
     random, built, planted = Random(11), LedgerBuilder(), set()
     for item in range(40):

@@ -14,15 +14,15 @@ from pyspark.errors import AnalysisException
 
 from stockval import Warehouse
 from stockval.maintenance.closing import CLUSTERING
-from stockval.plans import storage
+from stockval.plans import storage, valuation
 from stockval.schema import COST_WORKLIST, INVENTORY, PURCHASE_HEADER
 from stockval.sources.catalog import CatalogTables
 from stockval.sources.delimited import read_delimited, write_delimited
 from stockval.sources.external import from_rows
 from stockval.sources.jdbc import embedded_database
 from stockval.sources.scratch import fresh_folder
-from tests.compare import assert_same_rows, rows_of
-from tests.tables import frame, guid
+from tests.compare import assert_as_defined, assert_same_rows, rows_of
+from tests.tables import frame, guid, write_tables
 
 
 def test_literal_rows_are_coerced(spark):
@@ -63,6 +63,23 @@ def test_database_ranges_miss_no_row_and_tables_are_not_overwritten(spark):
         assert rows_of(database.read(spark, COST_WORKLIST)) == [(None,)]
 
 
+def test_an_imported_ledger_is_valued_like_the_original(spark, tiny_dir, tmp_path):
+    with embedded_database(spark) as database:
+        storage.ledger_database_transfer(spark, tiny_dir, database=database)
+        storage.import_ledger(spark, str(tmp_path), database=database)
+    assert_as_defined(valuation.fifo_cost(spark, str(tmp_path)), "fifo_cost", tiny_dir)
+
+
+def test_an_import_that_breaks_a_constraint_stores_nothing(spark, tmp_path):
+    headers = [(guid(1), 1, date(2023, 1, 1)), (guid(1), 2, None), (guid(1), 3, date(2023, 1, 1))]
+    source = write_tables(tmp_path / "source", {PURCHASE_HEADER: headers})
+    files, root = str(tmp_path / "files"), str(tmp_path / "warehouse")
+    storage.ledger_file_exchange(spark, source, folder=files)
+    with pytest.raises(ValueError, match="purchase_header has 1 rows with a null and 2 that repeat"):
+        storage.import_ledger(spark, root, folder=files)
+    assert "purchase_header" not in Warehouse(spark, root)
+
+
 def test_a_dropped_catalog_table_comes_back_empty(spark, tmp_path):
     catalog = CatalogTables(spark, "dropped_and_created", str(tmp_path / "it's here"))
     catalog.create()
@@ -79,6 +96,7 @@ def test_a_dropped_catalog_table_comes_back_empty(spark, tmp_path):
 def test_clustered_files_are_sorted_and_do_not_overlap(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     storage.clustered_ledger_write(session, awkward_dir, warehouse=str(tmp_path))
 
     def keys_in(file, order):
