@@ -77,16 +77,19 @@ class Ledger:
         return replace(self, lines=self.lines.where("quantity > 0"))
 
     def narrowed_to(self, wanted: DataFrame) -> Ledger:
-        """A ledger that holds at least the items named in ``wanted``.
+        """A ledger that holds at least the items, in the units if any, that ``wanted`` names.
 
-        A short list filters the lines before they are shuffled. A long one would cost a shuffle of
-        its own, so the ledger is then left whole.
+        A short list filters the tables before they are shuffled. A long one would cost a shuffle
+        of its own, so the ledger is then left whole.
         """
-        items = wanted.select("item_id")
-        if estimated_bytes(items) > SHORT_LIST_BYTES:
+        lists = {column: wanted.select(column) for column in HISTORY if column in wanted.columns}
+        if any(estimated_bytes(ids) > SHORT_LIST_BYTES for ids in lists.values()):
             return self
-        return replace(
-            self,
-            lines=self.lines.join(items, "item_id", "left_semi"),
-            inventory=self.inventory.join(items, "item_id", "left_semi"),
-        )
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            for column, ids in lists.items():
+                if column in rows.columns:
+                    rows = rows.join(ids, column, "left_semi")
+            return rows
+
+        return Ledger(*map(narrowed, self.tables.values()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from stockval.ledger import Ledger
 from stockval.operators.flows import line_tiers, missing_opening_counts
 from stockval.operators.rows import matching
 from stockval.operators.valuation import value_counts
-from stockval.schema import COUNT_KEY, INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, Table
+from stockval.schema import COUNT_KEY, HISTORY, INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, Table
 from stockval.sources.scratch import materialize
 from stockval.sources.warehouse import Append, Replace, Upsert, Warehouse
 
@@ -58,12 +59,12 @@ def store_costs(warehouse: Warehouse, ledger: Ledger) -> None:
 def restate_costs(warehouse: Warehouse, ledger: Ledger, documents: DataFrame) -> DataFrame:
     """Bring ``count_cost`` up to date after ``documents`` gained their header or lines in ``ledger``.
 
-    The items on these documents are revalued. Only costs that differ are written; they are also
-    logged in ``restated_cost``, and returned.
+    The histories on these documents are revalued. Only costs that differ are written; they are
+    also logged in ``restated_cost``, and returned.
     """
-    lines = matching(ledger.lines, documents, ["purchase_header_id"])
-    items = materialize(lines.select("item_id").distinct())
-    current = value_counts(ledger.narrowed_to(items)).selectExpr(*COUNT_KEY, "fifo AS new_fifo")
+    touched = replace(ledger, headers=matching(ledger.headers, documents, ["purchase_header_id"]))
+    histories = materialize(touched.purchases.select(*HISTORY).distinct())
+    current = value_counts(ledger.narrowed_to(histories)).selectExpr(*COUNT_KEY, "fifo AS new_fifo")
     stored = warehouse.read(COUNT_COSTS).withColumnRenamed("fifo", "old_fifo")
     restated = materialize(
         stored.join(current, list(COUNT_KEY)).where("old_fifo IS DISTINCT FROM new_fifo")

@@ -57,11 +57,14 @@ def meet_in_bands(
     touched = f"sequence({first}, {first} + least(abs(_end - _start), _bands - 1))"
     # A band typically holds a count or two, and never more than its history's one per day.
     marks = F.expr(f"collect_list(IF(is_count AND band IS NOT NULL, {mark}, NULL))")
+    # Counts sort first. A purchase's frame then holds them all, and a count's frame is empty.
+    counts_first = Window.partitionBy(*keys, "band").orderBy(F.expr("int(NOT is_count)"))
+    counts_in_band = counts_first.rangeBetween(Window.unboundedPreceding, -1)
     return (
         rows.selectExpr("*", f"{_BANDS} AS _bands", f"{_WIDTH} AS _width")
         .selectExpr("*", f"{_unwrapped_band(start)} AS _start", f"{_unwrapped_band(end)} AS _end")
         .selectExpr("*", f"explode_outer({touched}) AS _unwrapped")
         .selectExpr("*", "pmod(_unwrapped, _bands) AS band")
-        .withColumn("_marks", marks.over(Window.partitionBy(*keys, "band")))
+        .withColumn("_marks", marks.over(counts_in_band))
         .selectExpr("*", f"explode(IF(is_count, array({mark}), _marks)) AS mark")
     )

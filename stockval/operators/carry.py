@@ -21,6 +21,9 @@ from stockval.operators.purchase_reports import daily_purchases
 from stockval.operators.valuation import value_counts
 from stockval.schema import COUNT_KEY, HISTORY
 
+# Appending to an array copies it, so long histories are folded in blocks of this many counts.
+BLOCK = 128
+
 
 def _carry_forward(
     counts: DataFrame,
@@ -35,7 +38,13 @@ def _carry_forward(
         result = step(F.try_element_at(results, F.lit(-1)), count)
         return F.concat(results, F.array(result.cast(result_type)))
 
-    results = F.aggregate("counts", F.array().cast(f"array<{result_type}>"), extend)
+    def extend_by_block(results: Column, start: Column) -> Column:
+        previous = F.array(F.try_element_at(results, F.lit(-1)))
+        block = F.aggregate(F.slice("counts", start, BLOCK), previous, extend)
+        return F.concat(results, F.slice(block, 2, BLOCK))
+
+    starts = F.expr(f"sequence(1, size(counts), {BLOCK})")
+    results = F.aggregate(starts, F.array().cast(f"array<{result_type}>"), extend_by_block)
     return (
         counts.groupBy(*HISTORY)
         .agg(F.sort_array(F.collect_list(F.struct("count_date", *inputs))).alias("counts"))

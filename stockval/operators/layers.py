@@ -4,8 +4,8 @@ Under FIFO the oldest goods leave first, so the stock that a count finds is the
 from the count, a purchase (a *layer*) is kept while the newer ones total less than the counted
 quantity, and the last one kept gives only what is still missing.
 
-This direct reading serves wherever a purchase answers to one count: a stocktake on a single date,
-or the period between two counts. ``stockval.operators.totals`` serves many overlapping counts.
+This direct reading serves a stocktake, where each history has one count. For many counts whose
+layers overlap, see ``stockval.operators.totals``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockval.functions.money import as_quantity, as_value
 from stockval.ledger import Ledger
-from stockval.operators.lookups import as_counts, counts_on, timeline, with_previous_count
+from stockval.operators.lookups import counts_on, timeline
 from stockval.operators.ordered import LastSeen, OrderedGroups, RunningSum
 from stockval.schema import HISTORY, LAYER_COLUMNS
 
@@ -30,13 +30,6 @@ _SCOPES = {
 }
 
 
-def _with_taken_quantity(layers: DataFrame) -> DataFrame:
-    missing = "base_quantity - (running_quantity - quantity)"
-    return layers.selectExpr("*", f"{missing} AS missing_quantity").selectExpr(
-        "*", "IF(missing_quantity > 0, least(quantity, missing_quantity), NULL) AS taken_quantity"
-    )
-
-
 def _scoped_totals() -> list[Column]:
     totals = []
     for scope, condition in _SCOPES.items():
@@ -73,7 +66,9 @@ def stack_layers(histories: OrderedGroups, purchases: DataFrame, counts: DataFra
         base_quantity=LastSeen("base_quantity"),
         previous_date=LastSeen("previous_date"),
     )
-    return _with_taken_quantity(layers)
+    missing = "base_quantity - (running_quantity - quantity)"
+    taken = F.expr(f"IF({missing} > 0, least(quantity, {missing}), NULL)")
+    return layers.withColumn("taken_quantity", taken)
 
 
 def stocktake_layers(ledger: Ledger, count_date: date) -> DataFrame:
@@ -98,30 +93,6 @@ def stack_totals(layers: DataFrame) -> DataFrame:
     )
 
 
-def period_totals(ledger: Ledger) -> DataFrame:
-    """For every count, the totals of the layers that it keeps from its own period.
-
-    ``since_*`` leave out the purchases made on the previous count's day, ``inclusive_*`` do not.
-    """
-    counts = with_previous_count(as_counts(ledger.inventory))
-    rows = timeline(ledger.purchases, counts)
-    rows = ledger.histories.scan(rows, descending=True, newer=RunningSum("quantity"))
-    closing_count = "IF(is_count, struct(count_date, base_quantity, previous_date, newer), NULL)"
-    rows = ledger.histories.scan(rows, descending=True, closing=LastSeen(closing_count))
-    layers = rows.where("closing IS NOT NULL").selectExpr(
-        *HISTORY,
-        "business_date",
-        "quantity",
-        "cost",
-        "closing.count_date",
-        "closing.base_quantity",
-        "closing.previous_date",
-        "newer - closing.newer AS running_quantity",
-    )
-    totals = _with_taken_quantity(layers).groupBy(*HISTORY, "count_date").agg(*_scoped_totals())
-    return totals.drop("total_quantity", "total_cost")
-
-
 def audit_trail(layers: DataFrame) -> DataFrame:
     """Every layer of the counted histories in ``stack_layers``, used or not."""
     return layers.where("NOT is_count AND base_quantity IS NOT NULL").select(

@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from stockval.session import estimated_bytes
 
-# Session setting: the number of rows below which a slice is not worth a task of its own.
-MIN_SLICE_ROWS_SETTING = "spark.stockval.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 16_000
-# An input below this many bytes per row of a minimal slice (8 MB by default) is never cut.
-SMALL_INPUT_BYTES_PER_ROW = 512
-
-# Bounds all that this module broadcasts: the draws, one cut and one summary row per slice.
+# Session setting that fixes the rows per slice. By default they follow the input and the cluster.
+SLICE_ROWS_SETTING = "spark.stockval.sliceRows"
+SMALL_INPUT_BYTES = 8 * 2**20
+MIN_SLICE_ROWS = 16_000
+MAX_SLICE_ROWS = 2_000_000
+SLICES_PER_CORE = 6
+
+# Bounds all that this module broadcasts: per slice its draws, one cut and one summary row.
 MAX_SLICES = 20_000
-SLICES_PER_PARTITION = 4
 DRAWS_PER_SLICE = 16
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -112,6 +112,18 @@ class GroupMin(Measure):
         return f"least({carried}, {own})"
 
 
+def _slice_rows(rows: DataFrame) -> float | None:
+    """How many of ``rows`` a slice should hold; None if one task could easily take them all."""
+    spark = rows.sparkSession
+    fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
+    if fixed is None and estimated_bytes(rows) < SMALL_INPUT_BYTES:
+        return None
+    total = rows.count()
+    fair_share = total / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    wanted = int(fixed) if fixed else min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    return max(wanted, total / MAX_SLICES)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by non-null ``keys`` and ordered, without ties, by ``order`` (nulls lowest).
@@ -131,23 +143,18 @@ class OrderedGroups:
     def cut_for(
         self, rows: DataFrame, locate: Callable[[DataFrame], DataFrame] = lambda drawn: drawn
     ) -> OrderedGroups:
-        """Slice every group that would fill more than about half of a shuffle partition.
+        """Find cuts for every group among ``rows`` that would fill two slices or more.
 
         If ``rows`` lack the key or order columns, ``locate`` adds them to the few rows drawn, which
         is far cheaper than drawing from the result of a large join.
         """
-        settings = rows.sparkSession.conf
-        slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        if estimated_bytes(rows) < slice_rows * SMALL_INPUT_BYTES_PER_ROW:
+        slice_rows = _slice_rows(rows)
+        if slice_rows is None:
             return self
 
-        step = min(DRAWS_PER_SLICE, slice_rows)
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        drawn = (
-            rows.sample(fraction=step / slice_rows, seed=0)
-            .orderBy(F.xxhash64(*rows.columns))
-            .limit(step * min(MAX_SLICES, SLICES_PER_PARTITION * partitions))
-        )
+        step = int(min(DRAWS_PER_SLICE, slice_rows))
+        # The limit is twice the most draws to be expected. It turns that expectation into a bound.
+        drawn = rows.sample(fraction=step / slice_rows, seed=0).limit(2 * step * MAX_SLICES)
         every_step = f"transform(sequence({step}, size(drawn) - 1, {step}), i -> drawn[i])"
         cuts = (
             locate(drawn)

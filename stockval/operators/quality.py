@@ -9,10 +9,10 @@ from stockval.functions.money import as_quantity, as_value
 from stockval.ledger import Ledger
 from stockval.operators.lookups import as_counts
 from stockval.operators.ordered import GroupSum, OrderedGroups, RunningSum
+from stockval.operators.pricing import price
 from stockval.operators.purchase_reports import daily_purchases
 from stockval.operators.rows import as_lookup, union_all
-from stockval.operators.totals import kept_totals, stored_count_totals
-from stockval.operators.valuation import value_counts_with_periods
+from stockval.operators.totals import kept_totals, period_totals, stored_count_totals
 from stockval.schema import COUNT_KEY, HISTORY, Table
 
 
@@ -155,10 +155,10 @@ def tie_sensitivity(ledger: Ledger) -> DataFrame:
 
 def double_counting(ledger: Ledger) -> DataFrame:
     """Counts topped up from the previous count although they also keep layers older than it."""
-    old_quantity = as_quantity("total_quantity - coalesce(inclusive_quantity, 0)")
-    old_value = as_value("total_cost - coalesce(inclusive_cost, 0)")
+    old_quantity = as_quantity("total_quantity - inclusive_quantity")
+    old_value = as_value("total_cost - inclusive_cost")
     return (
-        value_counts_with_periods(ledger)
+        price(period_totals(ledger))
         .select(
             *COUNT_KEY,
             "previous_date",

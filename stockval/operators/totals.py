@@ -5,31 +5,53 @@ accumulate oldest first, and call a count's *level* what had been bought before
 found. The count keeps exactly those earlier layers that end above its level.
 
 Kept layers therefore come in unbroken runs, and a run's total is a difference of two cumulative
-sums. Only the layers that cross the level are needed: a purchase that rises through it opens a run,
-a return that falls through it closes one, and the count itself closes the last. Without returns
-that is a single layer per count, however many it keeps.
+sums. Only the layers that cross the level are needed: a purchase that rises through it opens a
+run, a return that falls through it closes one, and the count itself closes the last. Without
+returns that is a single layer per count, however many it keeps.
+
+For example, after buying 10 at 1.00, 20 at 2.00 and 5 at 3.00, the cumulative quantities are 10,
+30 and 35 and the values 10, 50 and 65. A count of 12 has the level 23. The second purchase crosses
+it where the value stands at 50 - 7 * 2.00 = 36, so the stock cost 65 - 36 = 29.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.functions.money import as_quantity
 from stockval.ledger import Ledger
 from stockval.operators.bands import BAND_MEASURES, meet_in_bands
-from stockval.operators.lookups import as_counts, timeline, with_previous_count
+from stockval.operators.lookups import as_counts, timeline, with_previous, with_previous_count
 from stockval.operators.ordered import EarlierMax, LastSeen, OrderedGroups, RunningSum
 
+# What a count or a crossing layer adds to the count's totals: a cumulative figure where a run ends,
+# and its negative where one begins.
+_RUN_LAYERS = """CASE
+    WHEN is_count THEN IF(base_quantity > 0, bought_layers, 0)
+    WHEN quantity > 0 THEN -(bought_layers - 1)
+    ELSE bought_layers - 1 END"""
+_RUN_QUANTITY = """CASE
+    WHEN is_count THEN IF(base_quantity > 0, bought_quantity, 0)
+    WHEN quantity > 0 THEN -mark.level
+    ELSE bought_before END"""
+_RUN_COST = """CASE
+    WHEN is_count THEN IF(base_quantity > 0, bought_value, 0)
+    WHEN quantity > 0 THEN -(bought_value - (bought_quantity - mark.level) * cost)
+    ELSE bought_value - quantity * cost END"""
+
 
 def accumulate(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
-    """The timeline, oldest first, with what has been bought up to each row and each count's level."""
+    """The timeline, oldest first, with what was bought up to each row and each count's level."""
     rows = histories.scan(
         timeline(purchases, counts),
         bought_layers=RunningSum("int(NOT is_count)"),
         bought_quantity=RunningSum("quantity"),
         bought_value=RunningSum("quantity * cost"),
         last_cost=LastSeen("cost"),
+        last_count_date=EarlierMax("count_date"),
         **BAND_MEASURES,
     )
     return rows.selectExpr(
@@ -39,23 +61,54 @@ def accumulate(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame
     )
 
 
-def _over_runs(*, at_count: str, at_opening: str, at_closing: str) -> str:
-    """SQL that adds a cumulative figure where a run ends and subtracts it where one begins."""
-    return f"""sum(CASE
-        WHEN is_count THEN IF(base_quantity > 0, {at_count}, 0)
-        WHEN quantity > 0 THEN -({at_opening})
-        ELSE {at_closing} END)"""
+def _total_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    count_columns: Sequence[str],
+    *,
+    mark: str = "struct(count_date, level)",
+    subtotals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Reduce an accumulated timeline to its counts, each with ``count_columns`` and its totals.
+
+    Each of ``subtotals`` names a further pair of sums, over the run ends that meet its condition.
+    """
+    met = meet_in_bands(
+        rows.where("is_count OR quantity != 0"),
+        keys,
+        start="IF(is_count, level, bought_before)",
+        end="IF(is_count, level, bought_quantity)",
+        mark=mark,
+    )
+    crosses = "(bought_before > mark.level) != (bought_quantity > mark.level)"
+    own = [name for name in count_columns if name not in (*keys, "count_date")]
+    own += ["bought_quantity", "bought_value", "last_cost"]
+    figures = [f"max({name}) FILTER (WHERE is_count) AS {name}" for name in own]
+    for figure, part in {"quantity": _RUN_QUANTITY, "cost": _RUN_COST}.items():
+        figures.append(f"IF(sum({_RUN_LAYERS}) > 0, sum({part}), NULL) AS total_{figure}")
+        for name, condition in (subtotals or {}).items():
+            figures.append(f"sum({part}) FILTER (WHERE {condition}) AS {name}_{figure}")
+    return (
+        met.where(f"is_count OR (business_date < mark.count_date AND {crosses})")
+        .groupBy(*keys, "band", "mark.count_date")
+        .agg(*map(F.expr, figures))
+        .drop("band")
+    )
 
 
 def kept_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
     """Add to each of the distinct ``counts`` the totals of the layers that it keeps.
 
-    ``total_quantity`` and ``total_cost`` are null if it keeps none or its ``base_quantity`` is null.
+    ``total_quantity`` and ``total_cost`` are null if it keeps none or has no ``base_quantity``.
     ``bought_quantity``, ``bought_value`` and ``last_cost`` describe all purchases before it.
     """
     return histories.apart(_kept_totals, purchases, counts)
 
 
+def _kept_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
+    return _total_runs(accumulate(histories, purchases, counts), histories.keys, counts.columns)
+
+
 def stored_count_totals(ledger: Ledger) -> DataFrame:
     """``kept_totals`` of every stored count, each with its previous count."""
 
@@ -65,38 +118,54 @@ def stored_count_totals(ledger: Ledger) -> DataFrame:
     return ledger.histories.apart(totals, ledger.purchases, as_counts(ledger.inventory))
 
 
-def _kept_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
-    keys = histories.keys
-    met = meet_in_bands(
-        accumulate(histories, purchases, counts).where("is_count OR quantity != 0"),
-        keys,
-        start="IF(is_count, level, bought_before)",
-        end="IF(is_count, level, bought_quantity)",
-        mark="struct(count_date, level)",
-    )
-    crosses = "(bought_before > mark.level) != (bought_quantity > mark.level)"
-    layers = _over_runs(
-        at_count="bought_layers", at_opening="bought_layers - 1", at_closing="bought_layers - 1"
+def period_totals(ledger: Ledger) -> DataFrame:
+    """``stored_count_totals``, and the part of them that was bought in each count's own period.
+
+    ``since_quantity`` and ``since_cost`` leave out the purchases made on the previous count's day;
+    ``inclusive_quantity`` and ``inclusive_cost`` do not.
+    """
+    return ledger.histories.apart(_period_totals, ledger.purchases, as_counts(ledger.inventory))
+
+
+def _period_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
+    on_count_day = "business_date = last_count_date"
+    rows = histories.scan(
+        accumulate(histories, purchases, counts),
+        count_day_quantity=RunningSum(f"IF({on_count_day}, quantity, 0)"),
+        count_day_value=RunningSum(f"IF({on_count_day}, quantity * cost, 0)"),
     )
-    quantity = _over_runs(
-        at_count="bought_quantity", at_opening="mark.level", at_closing="bought_before"
+    totals = _total_runs(
+        rows,
+        histories.keys,
+        [*counts.columns, "level", "count_day_quantity", "count_day_value"],
+        mark="struct(count_date, level, last_count_date)",
+        subtotals={
+            "inclusive": "mark.last_count_date IS NULL OR business_date >= mark.last_count_date",
+            "since": "mark.last_count_date IS NULL OR business_date > mark.last_count_date",
+        },
     )
-    cost = _over_runs(
-        at_count="bought_value",
-        at_opening="bought_value - (bought_quantity - mark.level) * cost",
-        at_closing="bought_value - quantity * cost",
+    totals = with_previous(
+        with_previous_count(totals),
+        earlier_quantity="bought_quantity",
+        earlier_value="bought_value",
+        earlier_day_quantity="count_day_quantity",
+        earlier_day_value="count_day_value",
     )
-    own_columns = [column for column in counts.columns if column not in (*keys, "count_date")]
-    own_columns += ["bought_quantity", "bought_value", "last_cost"]
-    return (
-        met.where(f"is_count OR (business_date < mark.count_date AND {crosses})")
-        .groupBy(*keys, "band", "mark.count_date")
-        .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE is_count) AS {name}") for name in own_columns),
-            F.expr(f"IF({layers} > 0, {quantity}, NULL) AS total_quantity"),
-            F.expr(f"IF({layers} > 0, {cost}, NULL) AS total_cost"),
-        )
-        .drop("band")
+    # The cumulative quantity and value where each kind of period starts.
+    starts = {
+        "inclusive": ("earlier_quantity", "earlier_value"),
+        "since": (
+            "earlier_quantity + (count_day_quantity - earlier_day_quantity)",
+            "earlier_value + (count_day_value - earlier_day_value)",
+        ),
+    }
+    # A run that is already open at that point begins, for the period, right there.
+    return totals.withColumns(
+        {
+            name: F.expr(f"{name} - IF({quantity} > level, {start}, 0)")
+            for period, (quantity, value) in starts.items()
+            for name, start in {f"{period}_quantity": quantity, f"{period}_cost": value}.items()
+        }
     )
 
 

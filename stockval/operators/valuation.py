@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from stockval.ledger import Ledger
 from stockval.operators.flows import net_of_returns
-from stockval.operators.layers import period_totals, stack_layers, stack_totals, stocktake_layers
+from stockval.operators.layers import stack_layers, stack_totals, stocktake_layers
 from stockval.operators.lookups import counts_on, distinct_requests, with_stored_counts
 from stockval.operators.pricing import price, price_since_count
-from stockval.operators.totals import kept_totals, stored_count_totals
+from stockval.operators.totals import kept_totals, period_totals, stored_count_totals
 from stockval.schema import COUNT_KEY, HISTORY, LAYER_ORDER
 
 
@@ -95,15 +95,10 @@ def value_new_counts(ledger: Ledger, counts: DataFrame) -> DataFrame:
     return price(kept_totals(ledger.histories, ledger.purchases, counts))
 
 
-def value_counts_with_periods(ledger: Ledger) -> DataFrame:
-    """``value_counts`` together with the totals of each count's own period."""
-    return value_counts(ledger).join(period_totals(ledger), list(COUNT_KEY))
-
-
 def compare_methods(ledger: Ledger) -> DataFrame:
     """Every count's cost from its whole history and from its own period, without and with the
     purchases made on the previous count's day."""
-    valued = value_counts_with_periods(ledger).withColumnRenamed("fifo", "full_fifo")
+    valued = price(period_totals(ledger)).withColumnRenamed("fifo", "full_fifo")
     valued = price_since_count(valued).withColumnRenamed("fifo", "since_count_fifo")
     valued = price_since_count(valued, include_count_day=True)
     return valued.select(

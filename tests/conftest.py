@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from stockval.operators.ordered import MIN_SLICE_ROWS_SETTING
+from stockval.operators.ordered import SLICE_ROWS_SETTING
 from stockval.session import build_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -40,8 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def slicing_spark(spark: SparkSession) -> SparkSession:
     """A session that slices groups of a few dozen rows, as it would slice huge ones."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "1")
-    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set(SLICE_ROWS_SETTING, "12")
     return session
 
 

@@ -61,10 +61,15 @@ def test_a_history_on_a_single_document_is_split(slicing_spark):
     scanned = ledger.histories.scan(ledger.purchases, number=RunningSum("1"))
     slices = scanned.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("number").alias("last"))
     largest, last_number = slices.selectExpr("max(rows)", "max(last)").first()
-    assert largest < 3000 / 4
+    assert largest == 12
     assert last_number == 3000
 
 
+def test_only_the_large_groups_of_a_large_input_are_sliced(spark):
+    large = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, id % 1000, -1) AS key", "id AS place")
+    assert GROUPS.cut_for(large).cuts["key"].to_pylist() == [-1]
+
+
 def test_the_awkward_data_is_sliced(slicing_spark, awkward_dir):
     assert open_ledger(slicing_spark, awkward_dir).histories.most_cuts > 4
 
