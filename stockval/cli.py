@@ -71,10 +71,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
         command.add_argument(
-            "--output", metavar="FOLDER", help="a new folder for the result; default: show its start"
+            "--output", metavar="FOLDER", help="a new folder for the result; default: show 20 rows"
         )
         _add_options(command, job)
     return parser

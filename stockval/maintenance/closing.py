@@ -32,7 +32,7 @@ CLUSTERING: Mapping[Table, tuple[str, ...]] = {
 
 
 def book_costs(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
-    """Replace placeholder costs in the stored counts with their FIFO cost; return the changed rows."""
+    """Replace the stored counts' placeholder costs with their FIFO cost; return those counts."""
     booked = materialize(
         value_counts(ledger)
         .where("booked_cost = 0")
@@ -57,7 +57,7 @@ def store_costs(warehouse: Warehouse, ledger: Ledger) -> None:
 
 
 def restate_costs(warehouse: Warehouse, ledger: Ledger, documents: DataFrame) -> DataFrame:
-    """Bring ``count_cost`` up to date after ``documents`` gained their header or lines in ``ledger``.
+    """Update ``count_cost`` after ``documents`` gained their header or lines in ``ledger``.
 
     The histories on these documents are revalued. Only costs that differ are written; they are
     also logged in ``restated_cost``, and returned.

@@ -18,16 +18,7 @@ from stockval.operators.feeds import conform, malformed, parse, quarantined
 from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
 from stockval.operators.quality import constraint_audit
 from stockval.operators.rows import as_lookup, first_per_key, matching, union_all
-from stockval.schema import (
-    COST_WORKLIST,
-    COUNT_FEED,
-    INVENTORY,
-    LEDGER_TABLES,
-    PURCHASE_HEADER,
-    STORED_TABLES,
-    Feed,
-    Table,
-)
+from stockval.schema import COST_WORKLIST, COUNT_FEED, INVENTORY, PURCHASE_HEADER, Feed, Table
 from stockval.session import run_each
 from stockval.sources.scratch import materialize
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
@@ -142,20 +133,33 @@ def merge_worklist_once(warehouse: Warehouse, offered: DataFrame) -> None:
         merge_worklist(warehouse, offered, progress={COST_WORKLIST.name: fingerprint})
 
 
-def import_tables(warehouse: Warehouse, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Replace the ledger and worklist with those of an outside source, if its constraints hold.
+def insert_rows(warehouse: Warehouse, new_rows: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add typed rows to their tables like one database transaction, and count them per table.
 
-    The source is read once, so that what is checked is what is stored. Returns the audit.
+    A null in a ledger table, or a key that is repeated or already stored, raises ``ValueError`` and
+    nothing is added. The rows are computed once, so what is checked is what is stored.
     """
-    tables = run_each(warehouse.spark, lambda table: materialize(read(table)), STORED_TABLES)
-    audit = materialize(union_all(constraint_audit(tables[table], table) for table in LEDGER_TABLES))
-    if broken := audit.where("incomplete_rows > 0 OR surplus_rows > 0").first():
-        raise ValueError(
-            f"{broken.table_name} has {broken.incomplete_rows} rows with a null"
-            f" and {broken.surplus_rows} that repeat a key"
-        )
-    warehouse.commit({table.name: Replace(rows) for table, rows in tables.items()})
-    return audit
+
+    def checked(table: Table) -> DataFrame:
+        rows = together = materialize(new_rows[table].to(table.schema))
+        if not table.key:
+            return rows
+        if table.name in warehouse:
+            together = rows.unionByName(matching(warehouse.read(table), rows, table.key))
+        audit = constraint_audit(together, table).first()
+        if audit.incomplete_rows or audit.surplus_rows:
+            raise ValueError(
+                f"{table.name} has {audit.incomplete_rows} rows with a null"
+                f" and {audit.surplus_rows} that repeat a key"
+            )
+        return rows
+
+    tables = run_each(warehouse.spark, checked, new_rows)
+    warehouse.commit({table.name: Append(rows) for table, rows in tables.items()})
+    return union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        for table, rows in tables.items()
+    )
 
 
 def seed(warehouse: Warehouse, units: DataFrame, spec: SeedSpec) -> None:

@@ -1 +1 @@
-"""Models learned from the ledger with MLlib: prices, stock on hand, miscounts and buying patterns."""
+"""Models learned with MLlib: prices, stock on hand, miscounts and buying patterns."""

@@ -1,8 +1,8 @@
 """Next month's purchase price of every unit and item.
 
-Prices hold for a while and then step, with spot prices and keying errors scattered around them. So a
-history is reduced to its monthly median log price, and one regression over all histories learns how
-the next month differs from the latest.
+Prices hold for a while and then step, with spot prices and keying errors scattered around them. So
+a history is reduced to its monthly median log price, and one regression over all histories learns
+how the next month differs from the latest.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def _limited(move: str) -> str:
 
 
 def _monthly_prices(receipts: DataFrame, month: date) -> DataFrame:
-    """One row per history and month with receipts, looking ahead to the next such or to ``month``."""
+    """One row per history and month with receipts, looking ahead to the next or to ``month``."""
     history = Window.partitionBy(*HISTORY)
     so_far = history.orderBy("month_start")
     plausible = f"IF(abs(level - usual) < {math.log(ERROR_FACTOR)}D, level, usual)"
@@ -69,7 +69,7 @@ def _monthly_prices(receipts: DataFrame, month: date) -> DataFrame:
 
 
 def forecast_costs(priced_receipts: DataFrame, month: date) -> DataFrame:
-    """Each history's ``predicted_cost`` in the month that starts on ``month``, from earlier receipts.
+    """Each history's ``predicted_cost`` in the month starting on ``month``, from earlier receipts.
 
     ``baseline_cost`` is the geometric mean of the same receipts' costs.
     """

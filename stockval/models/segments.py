@@ -17,7 +17,7 @@ _FEATURES = ["how_often", "how_much", "how_dearly"]
 
 
 def segment_histories(priced_receipts: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Each history's ``line_count`` and ``segment``; the higher its number, the more often it is bought.
+    """Each history's ``line_count`` and ``segment``. Higher segments are bought more often.
 
     Histories are compared by the standardized logarithms of their number of receipts, their mean
     quantity and their mean cost.

@@ -23,6 +23,9 @@ from stockval.sources.scratch import materialize
 
 # No prediction exceeds what the ledger's quantity type can hold.
 LARGEST_QUANTITY = 9_999_999_999
+# A feature lies at most this far above the history's usual level, a factor of about 20. Otherwise
+# a linear model would follow a single absurd receipt all the way.
+LARGEST_EXCESS = 3
 
 
 def _level(quantity: str) -> str:
@@ -33,28 +36,39 @@ def _quantity(level: str) -> str:
     return f"least(expm1(greatest({level}, 0)), {LARGEST_QUANTITY})"
 
 
+def _near(usual_level: str, **quantities: str) -> dict[str, str]:
+    ceiling = f"{usual_level} + {LARGEST_EXCESS}"
+    return {name: f"least({_level(quantity)}, {ceiling})" for name, quantity in quantities.items()}
+
+
 # What is known before a count is taken.
 _LOOKING_BACK: Mapping[str, str] = {
     "previous_level": _level("previous_quantity"),
     "usual_level": "mean_level",
     "newness": "try_divide(1, earlier_counts)",
     "usual_level_if_new": "try_divide(mean_level, earlier_counts)",
-    "received_level": _level("received"),
-    "unused_level": _level("previous_quantity + received"),
-    "projected_level": _level("previous_quantity + received - pace * days_since"),
-    "last_receipt_level": _level("last_receipt"),
-    "last_receipt_left": _level("last_receipt - pace * idle_days"),
-    "pace_level": _level("pace"),
     "gap": _level("days_since"),
     "idleness": _level("idle_days"),
+    **_near(
+        "mean_level",
+        received_level="received",
+        unused_level="previous_quantity + received",
+        projected_level="previous_quantity + received - pace * days_since",
+        last_receipt_level="last_receipt",
+        last_receipt_left="last_receipt - pace * idle_days",
+        pace_level="pace",
+    ),
 }
-# What the next count adds.
+# What is known of it from the counts that follow.
 _LOOKING_AHEAD: Mapping[str, str] = {
     "next_level": _level("next_quantity"),
     "later_level": "mean_later_level",
-    "next_received_level": _level("next_received"),
-    "implied_level": _level("next_quantity - next_received + pace * days_until"),
     "next_gap": _level("days_until"),
+    **_near(
+        "mean_later_level",
+        next_received_level="next_received",
+        implied_level="next_quantity - next_received + pace * days_until",
+    ),
 }
 
 
@@ -116,7 +130,8 @@ def estimate_stock(ledger: Ledger, count_date: date) -> DataFrame:
     columns = (*COUNT_KEY, "base_quantity")
     is_past = F.col("count_date") < count_date
     past = as_counts(ledger.inventory).where(is_past).select(*columns)
-    due = counts_on(ledger.inventory, count_date).where("previous_date IS NOT NULL").select(*columns)
+    counted = counts_on(ledger.inventory, count_date)
+    due = counted.where("previous_date IS NOT NULL").select(*columns)
     rows = _with_features(_movements(ledger, past.unionByName(due)), _LOOKING_BACK)
     model = fit_linear(rows.where(is_past), _LOOKING_BACK, "level - previous_level")
     return rows.where(~is_past).selectExpr(

@@ -1,8 +1,8 @@
 """Which incoming batches may enter the ledger.
 
-The verdicts are those of a database that saves the batches one by one in ``batch_id`` order, each in
-a transaction of its own, but they are reached for all batches at once. Most depend on nothing but
-the batch and the ledger. Only batches that claim the same key depend on one another.
+The verdicts are those of a database that saves the batches one by one in ``batch_id`` order, each
+in a transaction of its own, but they are reached for all batches at once. Most depend on nothing
+but the batch and the ledger. Only batches that claim the same key depend on one another.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def conform_once(raw: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
 
 
 def describe_batches(conformed: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Each batch's ``row_count``, a ``fingerprint`` of its rows, and whether all are ``well_formed``."""
+    """Per batch: ``row_count``, a ``fingerprint`` of its rows, and if all are ``well_formed``."""
     rows = union_all(
         with_kind(feed_rows, feed).selectExpr(
             *BATCH, "well_formed", f"xxhash64('{feed.name}', feed_id, received_at) AS delivery"
@@ -71,10 +71,10 @@ def describe_batches(conformed: Mapping[Feed, DataFrame]) -> DataFrame:
 def judge_batches(
     conformed: Mapping[Feed, DataFrame], stored: Mapping[Table, DataFrame]
 ) -> DataFrame:
-    """One row per batch with its ``row_count``, ``fingerprint`` and the first ``verdict`` that applies:
+    """Each batch's ``row_count`` and ``fingerprint``, and the first ``verdict`` that applies:
 
-    ``malformed``, ``repeated_key`` (within the batch), ``stored_key``, ``earlier_batch`` (an accepted
-    batch took one of its keys) or ``accepted``.
+    ``malformed``, ``repeated_key`` (within the batch), ``stored_key``, ``earlier_batch`` (an
+    accepted batch took one of its keys) or ``accepted``.
     """
     claims = materialize(
         union_all(
@@ -109,7 +109,7 @@ def _clashing_claims(conformed: DataFrame, feed: Feed, stored: DataFrame) -> Dat
 
 
 def beaten_batches(claims: DataFrame) -> DataFrame:
-    """Of the batches that make distinct ``claims`` on keys, those that lose one to an earlier winner.
+    """Of the batches making distinct ``claims`` on keys, those that lose one to an earlier winner.
 
     Each pass finds batches that are sure to win, and removes them and their rivals. A beaten batch
     blocks nothing, so its removal can let later ones win in the next pass.

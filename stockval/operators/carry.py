@@ -56,7 +56,8 @@ def _carry_forward(
 def settle_counts(ledger: Ledger) -> DataFrame:
     """Value the counts oldest first, topping up at the previous count's ``settled_cost``.
 
-    A count's settled cost is the one booked by hand or, if that is the placeholder 0, its FIFO cost.
+    A count's settled cost is the one booked by hand or, if that is the placeholder 0, its FIFO
+    cost.
     """
 
     def settle(previous: Column, count: Column) -> Column:

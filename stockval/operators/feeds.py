@@ -40,7 +40,9 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def quarantined(rows: DataFrame, reason: Column) -> DataFrame:
     """Parsed rows in the form in which they are set aside for their sender."""
-    return rows.select("feed", *DELIVERY_TYPES, reason.alias("reason"), "failing_columns", "raw_row")
+    return rows.select(
+        "feed", *DELIVERY_TYPES, reason.alias("reason"), "failing_columns", "raw_row"
+    )
 
 
 def malformed(rows: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def key_text(table: Table) -> Column:
 
 
 def key_clashes(conformed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The keys that a feed repeats or shares with its table, with ``stored_rows`` and ``feed_rows``.
+    """Keys that a feed repeats or shares with its table, with ``stored_rows`` and ``feed_rows``.
 
     The table is first cut down to the feed's keys, so a small feed never makes it shuffle.
     """
@@ -92,13 +94,14 @@ def key_clashes(conformed: DataFrame, stored: DataFrame, table: Table) -> DataFr
 
 
 def reconcile_lines(conformed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Whether each well-formed line of a feed is ``new``, ``identical`` to a stored one or ``changed``."""
+    """Whether each well-formed line is ``new``, ``identical`` to a stored one or ``changed``."""
     content = "struct(purchase_header_id, item_id, quantity, cost)"
     offered = conformed.where("well_formed").selectExpr(
         "feed_id", "purchase_line_id", f"{content} AS sent"
     )
     stored = lines.selectExpr("purchase_line_id", f"{content} AS held")
-    status = "CASE WHEN held IS NULL THEN 'new' WHEN held = sent THEN 'identical' ELSE 'changed' END"
+    status = """CASE WHEN held IS NULL THEN 'new'
+        WHEN held = sent THEN 'identical' ELSE 'changed' END"""
     difference = as_value("sent.quantity * sent.cost - held.quantity * held.cost")
     return offered.join(stored, "purchase_line_id", "left").select(
         "feed_id",

@@ -88,7 +88,7 @@ def line_tiers(ledger: Ledger, cutoff: date) -> DataFrame:
 
 
 def missing_opening_counts(ledger: Ledger) -> DataFrame:
-    """For each history not counted by the day after its first purchase, that purchase as a count."""
+    """The first purchase, as a count, of each history that was not counted by the next day."""
     oldest = "min(struct(business_date, purchase_header_id, purchase_line_id, quantity, cost))"
     first_purchases = ledger.purchases.groupBy(*HISTORY).agg(F.expr(f"{oldest} AS oldest"))
     first_counts = ledger.inventory.groupBy(*HISTORY).agg(F.expr("min(business_date) AS counted"))
@@ -97,6 +97,10 @@ def missing_opening_counts(ledger: Ledger) -> DataFrame:
         first_purchases.join(first_counts, list(HISTORY), "left")
         .where(f"counted IS NULL OR counted > {opening_date}")
         .selectExpr(
-            "unit_id", "item_id", f"{opening_date} AS business_date", "oldest.quantity", "oldest.cost"
+            "unit_id",
+            "item_id",
+            f"{opening_date} AS business_date",
+            "oldest.quantity",
+            "oldest.cost",
         )
     )

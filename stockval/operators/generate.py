@@ -12,6 +12,8 @@ from stockval.functions.draws import ValueRange, draw_amount, draw_guid, draw_ha
 from stockval.ledger import Ledger
 from stockval.schema import COST, INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, QUANTITY
 
+LINES_PER_TASK = 2_000_000
+
 _DOCUMENT = ("unit_id", "business_date")
 _LINE = (*_DOCUMENT, "item_id")
 
@@ -63,7 +65,7 @@ def generate_purchases(headers: DataFrame, spec: SeedSpec) -> DataFrame:
 
 
 def generate_counts(headers: DataFrame, spec: SeedSpec) -> DataFrame:
-    """Per unit and item, an opening count equal to the first purchase and an unvalued closing one."""
+    """Per unit and item: an opening count equal to the first purchase, and a closing count."""
     first_purchases = generate_purchases(headers.where(F.col("business_date") < spec.start), spec)
     opening = first_purchases.withColumn("business_date", F.lit(spec.start))
     closing = first_purchases.withColumns(
@@ -78,10 +80,11 @@ def generate_counts(headers: DataFrame, spec: SeedSpec) -> DataFrame:
 
 def generate_ledger(units: DataFrame, spec: SeedSpec) -> Ledger:
     """The ledger of the distinct ``units``."""
-    # Few headers become many lines. Left to itself, Spark would size the tasks by the headers.
-    partitions = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     headers = generate_headers(units, spec)
-    spread = headers.repartition(partitions, *_DOCUMENT)
+    # Few headers become many lines. Left to itself, Spark would size the tasks by the headers.
+    tasks = headers.count() * spec.item_count // LINES_PER_TASK
+    cores = units.sparkSession.sparkContext.defaultParallelism
+    spread = headers.repartition(max(tasks, cores), *_DOCUMENT)
     lines = generate_purchases(spread, spec).select(*PURCHASE_LINE.columns)
     return Ledger(headers, lines, generate_counts(spread, spec))
 

@@ -60,7 +60,7 @@ def with_previous_count(counts: DataFrame) -> DataFrame:
 
 
 def counts_on(inventory: DataFrame, count_date: date) -> DataFrame:
-    """Every history counted by ``count_date``: that day's quantity, if any, and the count before."""
+    """Per history counted by ``count_date``: any count on that day, and the one before."""
     earlier_date = "nullif(business_date, count_date)"
     return (
         inventory.withColumn("count_date", F.lit(count_date))
@@ -130,7 +130,7 @@ def last_purchases(ledger: Ledger, requests: DataFrame) -> DataFrame:
 
 
 def purchases_by_period(ledger: Ledger) -> DataFrame:
-    """Each purchase that lies strictly between two counts, or before the first, with their dates."""
+    """Each purchase strictly between two counts, or before the first, with their dates."""
     counts = with_previous_count(as_counts(ledger.inventory))
     placed = ledger.histories.scan(
         timeline(ledger.purchases, counts),
@@ -141,7 +141,13 @@ def purchases_by_period(ledger: Ledger) -> DataFrame:
         placed.where("NOT is_count AND period IS NOT NULL")
         .where("period.previous_date IS NULL OR period.previous_date < business_date")
         .select(
-            "purchase_line_id", "unit_id", "item_id", "period.*", "business_date", "quantity", "cost"
+            "purchase_line_id",
+            "unit_id",
+            "item_id",
+            "period.*",
+            "business_date",
+            "quantity",
+            "cost",
         )
     )
 

@@ -242,7 +242,7 @@ class OrderedGroups:
 def rank_overall(
     rows: DataFrame, score: str, tie_break: Sequence[str], **measures: Measure
 ) -> DataFrame:
-    """Scan a whole table as one group, highest ``score`` first, in as many slices as its size needs.
+    """Scan a whole table, highest ``score`` first, in as many slices as its size needs.
 
     Rows without a score are scanned apart. A large table is read three times, so pass one that is
     cheap to read.

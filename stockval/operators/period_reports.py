@@ -57,7 +57,7 @@ def value_by_month_end(valued: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def cost_of_goods(valued: DataFrame) -> DataFrame:
-    """What was used between consecutive counts: opening stock plus purchases minus closing stock."""
+    """What was used between two counts: opening stock plus purchases minus closing stock."""
     periods = with_previous(
         valued,
         opening_value="stock_value",

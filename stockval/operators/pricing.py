@@ -58,7 +58,7 @@ def price(totals: DataFrame, *, strict: bool = False) -> DataFrame:
         F.expr("coalesce(top_up_quantity, 0)"),
         F.expr("coalesce(previous_cost, 0)"),
     )
-    fifo = "CASE WHEN method = 'last_purchase' THEN last_cost WHEN null_reason IS NULL THEN fifo END"
+    fifo = "IF(method = 'last_purchase', last_cost, IF(null_reason IS NULL, fifo, NULL))"
     priced = (
         totals.withColumns({"method": F.expr(_METHOD), "top_up_quantity": F.expr(_TOP_UP_QUANTITY)})
         .withColumns({"null_reason": F.expr(_NULL_REASON), "fifo": mean_cost})

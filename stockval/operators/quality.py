@@ -42,7 +42,9 @@ def integrity_findings(ledger: Ledger) -> DataFrame:
     empty_headers = headers.join(documents, "purchase_header_id", "left_anti")
     missing_headers = documents.join(headers, "purchase_header_id", "left_anti")
     conflicts = (
-        lines.groupBy(*document_item).agg(F.expr("min(cost) < max(cost) AS differs")).where("differs")
+        lines.groupBy(*document_item)
+        .agg(F.expr("min(cost) < max(cost) AS differs"))
+        .where("differs")
     )
     line_findings = {
         "orphan_line": lines.join(as_lookup(missing_headers), "purchase_header_id", "left_semi"),
@@ -66,9 +68,9 @@ def integrity_findings(ledger: Ledger) -> DataFrame:
 def duplicate_documents(ledger: Ledger) -> DataFrame:
     """Documents that share their unit, date and lines with another, grouped under the lowest id.
 
-    Lines are compared through two sums of independent 64-bit hashes, next to their number and value.
-    Sums ignore order, respect repeats and combine map-side, so no document is ever collected, and
-    copies are grouped, never paired.
+    Lines are compared through two sums of independent 64-bit hashes, next to their number and
+    value. Sums ignore order, respect repeats and combine map-side, so no document is ever
+    collected, and copies are grouped, never paired.
     """
 
     def hash_sum(salt: int) -> str:

@@ -15,7 +15,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
-    """The first row of each key. Spark trims every key before the shuffle, so hot keys are cheap."""
+    """The first row of each key. Spark trims keys before the shuffle, so hot ones are cheap."""
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
@@ -30,7 +30,7 @@ def as_lookup(summary: DataFrame) -> DataFrame:
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. Either side may repeat a key any number of times."""
+    """The ``rows`` whose key occurs in ``others``. Either side may have hot keys."""
     keys = as_lookup(others.select(*key).distinct())
     return rows.join(keys, list(key), "left_semi").select(*rows.columns)
 

@@ -53,7 +53,7 @@ def cost_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_up_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts that purchases do not cover, what the previous count adds, and the blended cost."""
+    """Counts that purchases do not cover, what the previous count adds, and the blended cost."""
     return (
         valuation.value_counts(open_ledger(spark, data_dir))
         .where("method = 'topped_up'")

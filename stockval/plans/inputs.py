@@ -45,7 +45,7 @@ def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
 
 
 def working_copy(spark: SparkSession, data_dir: str, root: str | None, *tables: Table) -> Warehouse:
-    """The warehouse at ``root``, with those of ``tables`` that it lacks copied from ``data_dir``."""
+    """The warehouse at ``root``, with the ``tables`` that it lacks copied from ``data_dir``."""
     warehouse = open_warehouse(spark, root)
     create_missing(warehouse, tables, open_tables(spark, data_dir))
     return warehouse

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockval.functions.parsing import parse_guid
 from stockval.ledger import Ledger
 from stockval.maintenance import closing, loading
-from stockval.operators.feeds import parse
 from stockval.operators.rows import matching, union_all
 from stockval.operators.valuation import value_counts
 from stockval.plans.inputs import (
@@ -38,7 +38,8 @@ from stockval.schema import (
 
 def conform_feeds(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Type the raw feeds, staging the well-formed rows and quarantining the rest. Returns all."""
-    rows = loading.stage_feeds(open_warehouse(spark, warehouse), open_feeds(spark, data_dir, *FEEDS))
+    store = open_warehouse(spark, warehouse)
+    rows = loading.stage_feeds(store, open_feeds(spark, data_dir, *FEEDS))
     return rows.select("feed", "feed_id", *LEDGER_TYPES, "well_formed")
 
 
@@ -56,7 +57,7 @@ def append_purchases(
 
 
 def append_counts(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Load incoming count sheets, refusing any that breaks a constraint. Returns the stored counts."""
+    """Load incoming count sheets, refusing any that breaks a constraint. Returns all counts."""
     store = working_copy(spark, data_dir, warehouse, INVENTORY)
     loading.load_batches(store, open_feeds(spark, data_dir, COUNT_FEED))
     return store.read(INVENTORY)
@@ -65,7 +66,7 @@ def append_counts(spark: SparkSession, data_dir: str, *, warehouse: str | None =
 def upsert_recounts(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Merge recounts and corrections into the stored counts, and tell what happened to each count."""
+    """Merge recounts and corrections into the stored counts, and tell what happened to each."""
     store = working_copy(spark, data_dir, warehouse, INVENTORY)
     changes = loading.upsert_counts(store, open_tables(spark, data_dir)(COUNT_FEED))
     return (
@@ -75,14 +76,18 @@ def upsert_recounts(
     )
 
 
-def merge_worklist(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Add the offered items that the worklist lacks, changing no stored row. Returns the worklist."""
+def merge_worklist(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Add the offered items that the worklist lacks, changing no stored row. Returns the list."""
     store = working_copy(spark, data_dir, warehouse, COST_WORKLIST)
     loading.merge_worklist(store, open_tables(spark, data_dir)(WORKLIST_FEED))
     return store.read(COST_WORKLIST)
 
 
-def load_and_value(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+def load_and_value(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """The whole cycle: set up the tables, load all feeds, merge the worklist and value its counts.
 
     The result replaces ``worklist_valuation``. After a stop, run it again on the same warehouse:
@@ -109,7 +114,8 @@ def backdated_restatement(
         closing.store_costs(store, open_ledger(spark, data_dir, store))
     raw = open_feeds(spark, data_dir, HEADER_FEED, LINE_FEED)
     loading.load_batches(store, raw)
-    documents = union_all(parse(rows, feed).select("purchase_header_id") for feed, rows in raw.items())
+    header_id = parse_guid("purchase_header_id").alias("purchase_header_id")
+    documents = union_all(rows.select(header_id) for rows in raw.values())
     return closing.restate_costs(store, open_ledger(spark, data_dir, store), documents)
 
 
@@ -126,8 +132,10 @@ def count_cost_writeback(
     )
 
 
-def opening_counts(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Give histories that start without a count one made from their first purchase. Returns those."""
+def opening_counts(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Give each history that starts without a count one made from its first purchase."""
     store = working_copy(spark, data_dir, warehouse, INVENTORY)
     return closing.add_opening_counts(store, open_ledger(spark, data_dir, store))
 
@@ -139,7 +147,7 @@ def archive_spent_layers(
     cutoff: date = STOCKTAKE_DATE,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Archive the lines that no valuation from ``cutoff`` on reaches, and tell where each line is."""
+    """Archive lines that no valuation from ``cutoff`` on reaches. Returns each line's tier."""
     store = open_warehouse(spark, warehouse)
     closing.archive_lines(store, open_ledger(spark, data_dir, store), cutoff)
     tiers = {"live": PURCHASE_LINE.name, "archive": closing.ARCHIVED_LINES}

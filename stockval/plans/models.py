@@ -28,7 +28,7 @@ def purchase_cost_forecast(
 ) -> DataFrame:
     """Predict every unit's and item's purchase price in a month from the purchases before it.
 
-    The model's and a baseline's error on that month are logged and stored in ``cost_forecast_error``.
+    The month's error of model and baseline is logged and stored in ``cost_forecast_error``.
     """
     month = month.replace(day=1)
     receipts = open_ledger(spark, data_dir).priced_receipts
@@ -46,7 +46,7 @@ def count_quantity_estimate(
 ) -> DataFrame:
     """Estimate the stock on a stocktake's day, so that items that it missed can still be valued.
 
-    The model's and a baseline's error on that day are logged and stored in ``stock_estimate_error``.
+    That day's error of model and baseline is logged and stored in ``stock_estimate_error``.
     """
     estimates = stock.estimate_stock(open_ledger(spark, data_dir), count_date)
     _report(stock.estimate_error(estimates), warehouse, "stock_estimate_error")
@@ -63,12 +63,12 @@ def missed_stock_valuation(
 
 
 def miscount_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all counts by how far they depart from normal stock movement, to be recounted in order."""
+    """Rank all counts by how far they depart from normal stock movement, for recounting."""
     return stock.score_miscounts(open_ledger(spark, data_dir))
 
 
 def purchase_pattern_segments(
     spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Group stocked items by how often, how much and how dearly they are bought, to set count cycles."""
+    """Group items by how often, how much and how dearly a unit buys them, to set count cycles."""
     return segment_histories(open_ledger(spark, data_dir).priced_receipts, segments, seed)

@@ -1,4 +1,4 @@
-"""Jobs that check the feeds before a load, and the ledger before a valuation. None changes a table."""
+"""Jobs that check the feeds before a load, and the ledger before a valuation."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def batch_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort incoming lines into new ones, harmless replays and resends that contradict the ledger."""
+    """Sort incoming lines into new ones, harmless repeats and ones at odds with the ledger."""
     read = open_tables(spark, data_dir)
     return feeds.reconcile_lines(feeds.conform(read(LINE_FEED), LINE_FEED), read(PURCHASE_LINE))
 
@@ -71,12 +71,12 @@ def over_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tie_sensitive_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts whose value depends on how same-day purchases are ordered, and between which bounds."""
+    """Counts whose value depends on how same-day purchases are ordered, and its two extremes."""
     return quality.tie_sensitivity(open_ledger(spark, data_dir))
 
 
 def double_counted_top_ups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valuations that may use the same goods twice: as an old purchase and in the previous count."""
+    """Valuations that may use goods twice: as an old purchase and within the previous count."""
     return quality.double_counting(open_ledger(spark, data_dir))
 
 

@@ -29,7 +29,7 @@ def period_cost_of_goods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_value_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the change in value between two counts is due to quantity, and how much to cost."""
+    """How much of the change in value between two counts is due to quantity, how much to cost."""
     return period_reports.value_variance(value_counts(open_ledger(spark, data_dir)))
 
 
@@ -42,7 +42,8 @@ def stock_aging(
     spark: SparkSession, data_dir: str, *, count_date: date = STOCKTAKE_DATE
 ) -> DataFrame:
     """Each unit's stocktake, split by the age of the purchases still on hand."""
-    return layers.aging(layers.stocktake_layers(open_ledger(spark, data_dir), count_date), count_date)
+    stacked = layers.stocktake_layers(open_ledger(spark, data_dir), count_date)
+    return layers.aging(stacked, count_date)
 
 
 def replacement_cost_writedown(
@@ -86,7 +87,7 @@ def abc_item_classes(
 def stock_audit_sample(
     spark: SparkSession, data_dir: str, *, count_date: date = STOCKTAKE_DATE, points: int = 20
 ) -> DataFrame:
-    """Counts to verify physically, picked in each unit with chances in proportion to their value."""
+    """Counts to verify physically, picked per unit with chances in proportion to their value."""
     stocktake = value_stocktake(open_ledger(spark, data_dir), count_date)
     return stocktake_reports.audit_sample(stocktake, points)
 
@@ -130,5 +131,5 @@ def approx_active_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_most_bought_items(
     spark: SparkSession, data_dir: str, *, share: float = 0.002
 ) -> DataFrame:
-    """The few items that are on more than ``share`` of all purchase lines, with their line counts."""
+    """The few items that are on more than ``share`` of all lines, with their line counts."""
     return sketches.frequent_items(open_tables(spark, data_dir)(PURCHASE_LINE), share)

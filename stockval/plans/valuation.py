@@ -30,8 +30,9 @@ def fifo_cost(
     """The FIFO unit cost of every worklist item, for one unit and count date.
 
     The stock counted is taken to be the newest purchases. If they fall short, the previous count
-    makes up the rest; without a count, the last purchase price is used. ``worklist`` defaults to the
-    stored one. With ``strict``, data that cannot be valued fails the job instead of giving null.
+    makes up the rest; without a count, the last purchase price is used. ``worklist`` defaults to
+    the stored one. With ``strict``, data that cannot be valued fails the job instead of giving
+    null.
     """
     if worklist is None:
         worklist = open_tables(spark, data_dir)(COST_WORKLIST)
@@ -93,7 +94,7 @@ def fifo_cost_detail(
 def fifo_cost_net_of_returns(
     spark: SparkSession, data_dir: str, *, count_date: date = STOCKTAKE_DATE
 ) -> DataFrame:
-    """Value a stocktake after cancelling returns against receipts, so that nothing over-allocates."""
+    """Value a stocktake with returns netted off receipts, which rules out over-allocation."""
     return valuation.value_stocktake_net(open_ledger(spark, data_dir), count_date).selectExpr(
         "unit_id", "item_id", "base_quantity AS quantity", "method", "fifo", "stock_value"
     )
@@ -107,7 +108,7 @@ def fifo_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def fifo_cost_rollforward(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Close all periods in sequence, so that no top-up uses a placeholder cost that can be computed.
+    """Close all periods in sequence, so that top-ups use computed costs instead of placeholders.
 
     The counts and their settled costs replace ``settled_count``.
     """

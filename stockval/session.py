@@ -45,7 +45,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Run a Spark action for each of a few tables side by side, so small ones leave no cores idle."""
+    """Run a Spark action for a few tables side by side, so small ones leave no cores idle."""
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        in_this_job = inheritable_thread_target(spark)
+        running = {item: pool.submit(in_this_job(action), item) for item in items}
         return {item: future.result() for item, future in running.items()}

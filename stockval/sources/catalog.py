@@ -23,11 +23,15 @@ class CatalogTables:
 
     Emptying a table points it at a new folder, and dropping it removes only its catalog entry.
     Either takes effect at once and deletes no file.
+
+    With ``buckets``, headers and lines are bucketed by header id, so that they join without a
+    shuffle. That pays off unless single documents are huge.
     """
 
     spark: SparkSession
     database: str
     location: str
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if not self.database.isidentifier():
@@ -39,8 +43,10 @@ class CatalogTables:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         for table in STORED_TABLES:
             if not self.exists(table):
-                self.spark.catalog.createTable(
-                    self._name(table), self._new_folder(table), "parquet", table.schema
+                self.spark.sql(
+                    f"""CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.schema.toDDL()})
+                    USING parquet {self._layout(table)}
+                    LOCATION {_sql_text(self._new_folder(table))}"""
                 )
 
     def empty(self) -> None:
@@ -70,6 +76,11 @@ class CatalogTables:
     def _name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
 
+    def _layout(self, table: Table) -> str:
+        if self.buckets is None or "purchase_header_id" not in table.columns:
+            return ""
+        return f"CLUSTERED BY (purchase_header_id) INTO {self.buckets:d} BUCKETS"
+
     def _new_folder(self, table: Table) -> str:
         path = f"{self.location}/{table.name}-{uuid.uuid4().hex}"
         Folder(self.spark, path).create()

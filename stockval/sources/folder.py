@@ -12,6 +12,7 @@ class Folder:
     """A folder, accessed through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -39,4 +40,4 @@ class Folder:
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
         if self.holds(name) or not self._files.rename(draft, self._as_path(self._path, name)):
-            raise FileExistsError(f"{self._path}/{name} was written by another job")
+            raise FileExistsError(f"{self.path}/{name} was written by another job")

@@ -32,7 +32,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage. This cuts the lineage and outlives any executor."""
+    """Compute ``rows`` once into shared storage, which cuts lineage and outlives executors."""
     folder = fresh_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -17,15 +17,16 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockval.operators.rows import first_per_key, overlay, union_all
 from stockval.schema import Table
 from stockval.session import run_each
 from stockval.sources.folder import Folder
 
-# An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 16
+# A change writes only its own rows, to a folder of its own. So that a long-running stream does not
+# slow its readers down, a table's folders are merged when there are this many of one kind.
+MAX_UPSERT_FOLDERS = 16
+MAX_APPEND_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -90,20 +91,16 @@ class Warehouse:
         if name not in self:
             raise KeyError(f"there is no table {name} in {self.root}")
         listing = self._tables[name]
-
-        def load(*folders: str) -> DataFrame:
-            reader = self.spark.read.schema(StructType.fromJson(json.loads(listing.schema)))
-            return reader.parquet(*(f"{self.root}/data/{folder}" for folder in folders))
-
+        rows = self._load(listing, listing.folders)
         if not listing.upserts:
-            return load(*listing.folders)
+            return rows
         upserts = union_all(
-            load(folder).withColumn("_turn", F.lit(turn))
+            self._load(listing, [folder]).withColumn("_turn", F.lit(turn))
             for turn, folder in enumerate(listing.upserts)
         )
         if len(listing.upserts) > 1:
             upserts = first_per_key(upserts, listing.key, F.desc("_turn"))
-        return overlay(load(*listing.folders), upserts.drop("_turn"), listing.key)
+        return overlay(rows, upserts.drop("_turn"), listing.key)
 
     def commit(
         self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None
@@ -119,24 +116,34 @@ class Warehouse:
         self._version, self._tables, self._progress = version, tables, progress
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, for a retention job to remove."""
+        """Folders of superseded or unfinished writes, safe to remove while no job is running."""
         used = {f for listing in self._tables.values() for f in listing.folders + listing.upserts}
         present = Folder(self.spark, f"{self.root}/data").names()
         return [f"{self.root}/data/{folder}" for folder in present if folder not in used]
 
-    def _write(self, name: str, change: Change) -> _Listing:
-        listing = self._tables.get(name)
-        if listing and not isinstance(change, Replace):
-            stored = StructType.fromJson(json.loads(listing.schema)).simpleString()
-            if (given := change.rows.schema.simpleString()) != stored:
-                raise ValueError(f"{name} has the columns {stored}, not {given}")
-        if listing and isinstance(change, Upsert) and len(listing.upserts) >= MAX_PENDING_UPSERTS:
-            change = Replace(overlay(self.read(name), change.rows, change.key))
+    def _load(self, listing: _Listing, folders: Sequence[str]) -> DataFrame:
+        paths = (f"{self.root}/data/{folder}" for folder in folders)
+        return self.spark.read.schema(listing.schema).parquet(*paths)
 
+    def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
-        change.rows.write.parquet(f"{self.root}/data/{folder}")
+        rows.write.parquet(f"{self.root}/data/{folder}")
+        return folder
+
+    def _write(self, name: str, change: Change) -> _Listing:
+        listing, rows = self._tables.get(name), change.rows
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         if listing is None or isinstance(change, Replace):
-            return _Listing(change.rows.schema.json(), [folder])
+            return _Listing(schema, [self._save(name, rows)])
+        if schema != listing.schema:
+            raise ValueError(f"{name} has the columns {listing.schema}, not {schema}")
+
         if isinstance(change, Append):
-            return replace(listing, folders=[*listing.folders, folder])
-        return replace(listing, upserts=[*listing.upserts, folder], key=list(change.key))
+            first, *later = listing.folders
+            if len(later) >= MAX_APPEND_FOLDERS:
+                rows, later = self._load(listing, later).unionByName(rows), []
+            return replace(listing, folders=[first, *later, self._save(name, rows)])
+        if len(listing.upserts) >= MAX_UPSERT_FOLDERS:
+            return _Listing(schema, [self._save(name, overlay(self.read(name), rows, change.key))])
+        upserts = [*listing.upserts, self._save(name, rows)]
+        return replace(listing, upserts=upserts, key=list(change.key))

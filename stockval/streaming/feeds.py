@@ -82,8 +82,8 @@ def ingested_purchases(warehouse: Warehouse) -> DataFrame:
 def with_header_match(lines: DataFrame, arrivals: DataFrame, tolerance: timedelta) -> DataFrame:
     """Add ``matched``: whether a line's header arrived within ``tolerance`` before or after it.
 
-    Time is divided into slots as long as the tolerance. The arrivals in and next to a slot reduce to
-    two bounds, so a line joins one row however often its header was sent.
+    Time is divided into slots as long as the tolerance. The arrivals in and next to a slot reduce
+    to two bounds, so a line joins one row however often its header was sent.
     """
     span = tolerance // timedelta(microseconds=1)
     received = "unix_micros(received_at)"

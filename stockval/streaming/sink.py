@@ -32,28 +32,35 @@ class StreamJob:
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an ``interval`` such as "1 minute"."""
+        """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute"."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(self._commit)
+            .foreachBatch(self._apply_once)
             .start()
         )
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, and return."""
         self.start().awaitTermination()
+        if self.warehouse.progress(self.name) is None:
+            # Nothing has ever arrived, but readers should find the tables all the same.
+            no_rows = self.warehouse.spark.createDataFrame([], self.rows.schema)
+            self._apply(no_rows, number=-1)
 
-    def _commit(self, batch: DataFrame, number: int) -> None:
+    def _apply_once(self, batch: DataFrame, number: int) -> None:
         committed = self.warehouse.progress(self.name)
         if committed is not None and number < committed:
             raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
         if number == committed:
             # Stateful operators rebuild their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-            return
+        else:
+            self._apply(batch, number)
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
             if self.prepare:
                 batch = self.prepare(batch).persist()

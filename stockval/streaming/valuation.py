@@ -69,7 +69,8 @@ def last_prices(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> S
         )
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        prices = newest(batch.join(headers, "purchase_header_id").withColumn("line_count", F.lit(1)))
+        purchases = batch.join(headers, "purchase_header_id")
+        prices = newest(purchases.withColumn("line_count", F.lit(1)))
         if LAST_PRICES in warehouse:
             prices = newest(matching(warehouse.read(LAST_PRICES), prices, HISTORY).union(prices))
         return {LAST_PRICES: Upsert(prices, HISTORY)}
@@ -86,9 +87,9 @@ def stocktake_revaluation(
 ) -> StreamJob:
     """Keep the costs of one stocktake current while its purchase lines arrive in any order.
 
-    A late return can bring any older layer back in, so all layers are retained. They live in a table
-    and not in per-key state, where one history would have to fit into a single value. A micro-batch
-    revalues only the histories that it touches. Until then, a count's cost is null.
+    A late return can bring any older layer back in, so all layers are retained. They live in a
+    table and not in per-key state, where one history would have to fit into a single value. A
+    micro-batch revalues only the histories that it touches. Until then, a count's cost is null.
     """
     if STOCKTAKE_COSTS not in warehouse:
         counted = counts_on(inventory, count_date).where("base_quantity IS NOT NULL")

@@ -132,7 +132,8 @@ def _add_feeds(random: Random, built: LedgerBuilder) -> None:
             line_id = guid(700_000 + batch + random.randrange(8))
             new_line = (line_id, header, random.choice(ITEMS), quantity, cost)
             stored = random.choice(built.tables[PURCHASE_LINE])
-            send(LINE_FEED, batch, hours, *random.choice([new_line] * 25 + [stored, (*stored[:4], "9")]))
+            line = random.choice([new_line] * 25 + [stored, (*stored[:4], "9")])
+            send(LINE_FEED, batch, hours, *line)
         for _ in range(random.randrange(1, 4)):
             day = random.choice([date(2024, 1, 5)] * 3 + [_day(random)])
             key = (random.choice(UNITS), day, random.choice(ITEMS))

@@ -12,14 +12,13 @@ from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
+pytest_plugins = ["tests.side_by_side", "tests.stops"]
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "2",
-        # Checksum files would double the cost of every small write.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -1,4 +1,4 @@
-"""Simulating a job that is stopped around one of its commits."""
+"""Simulating a job that is stopped just before or after one of its commits."""
 
 from __future__ import annotations
 
@@ -10,19 +10,31 @@ import pytest
 
 from stockval.sources.folder import Folder
 
+STOP = "stopped by the test"
 
-@contextmanager
-def stopped_at_commit(number: int, *, published: bool) -> Iterator[None]:
-    """The enclosed job must fail at that commit, with its data written and perhaps published."""
-    publish, commits = Folder.publish, count(1)
+
+@pytest.fixture(scope="session")
+def stopped_at_commit():
+    """A context in which the job must fail at its n-th commit to the warehouse at ``root``.
+
+    That commit's data is written first, and ``published`` or not.
+    """
+    publish, planned = Folder.publish, {}
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        commits, number, published = planned.get(folder.path, (count(), None, True))
         stopping = next(commits) == number
         if published or not stopping:
             publish(folder, name, text)
         if stopping:
-            raise InterruptedError("stopped by the test")
+            raise InterruptedError(STOP)
+
+    @contextmanager
+    def stopped(root: str, number: int, *, published: bool) -> Iterator[None]:
+        planned[f"{root}/commits"] = count(1), number, published
+        with pytest.raises(Exception, match=STOP):
+            yield
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish", publish_or_stop)
-        yield
+        yield stopped

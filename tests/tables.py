@@ -83,7 +83,9 @@ class LedgerBuilder:
     def buy(self, item: int, day: date, quantity: object, cost: object, unit: int = 1) -> str:
         return self.line(self.document(unit, day), item, quantity, cost)
 
-    def count(self, item: int, day: date, quantity: object, cost: object = 0, unit: int = 1) -> None:
+    def count(
+        self, item: int, day: date, quantity: object, cost: object = 0, unit: int = 1
+    ) -> None:
         self.tables[INVENTORY].append((unit, day, item, Decimal(str(quantity)), Decimal(str(cost))))
 
     def ledger(self, spark: SparkSession) -> Ledger:

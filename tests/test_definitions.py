@@ -2,40 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from stockval.cli import JOBS
 from stockval.plans.sql import defined_jobs
 from tests.compare import assert_as_defined
 
-# Which session runs on which data. The awkward rows are sliced as finely as possible.
-SETUPS = {"sample": ("spark", "sample_dir"), "awkward": ("slicing_spark", "awkward_dir")}
-JOBS_AT_ONCE = 6
-
+pytestmark = [pytest.mark.side_by_side, pytest.mark.parametrize("job", defined_jobs())]
 
-@pytest.fixture(scope="module")
-def outcomes(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """Starts all selected comparisons, because a single small job leaves most cores idle."""
 
-    def compare(job, spark, data_dir):
-        return assert_as_defined(JOBS[job](spark, data_dir), job, data_dir)
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {
-        (case["setup"], case["job"]): pool.submit(
-            compare, case["job"], *map(request.getfixturevalue, SETUPS[case["setup"]])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+def test_on_the_sample_data(spark, sample_dir, job):
+    rows_compared = assert_as_defined(JOBS[job](spark, sample_dir), job, sample_dir)
+    assert rows_compared > 0
 
 
-@pytest.mark.parametrize("job", defined_jobs())
-@pytest.mark.parametrize("setup", SETUPS)
-def test_job_matches_its_definition(outcomes, setup, job):
-    rows_compared = outcomes[setup, job].result()
+def test_on_awkward_rows_with_slicing(slicing_spark, awkward_dir, job):
+    rows_compared = assert_as_defined(JOBS[job](slicing_spark, awkward_dir), job, awkward_dir)
     assert rows_compared > 0

@@ -31,7 +31,8 @@ def assert_parses(session, parser, accepted, refused):
 
 def test_guids(session):
     accepted = {GUID: GUID, f"  {GUID.upper()} ": GUID}
-    refused = [f"{{{GUID}}}", GUID[:-1], GUID + "0", GUID + "\n", "\t" + GUID, GUID.replace("-", "")]
+    refused = [f"{{{GUID}}}", GUID[:-1], GUID + "0", GUID.replace("-", "")]
+    refused += [GUID + "\n", "\t" + GUID]
     assert_parses(session, parse_guid("text"), accepted, refused)
 
 

@@ -13,7 +13,9 @@ from stockval import Warehouse
 from stockval.functions.draws import ValueRange
 from stockval.operators.generate import (
     SeedSpec,
+    generate_headers,
     generate_ledger,
+    generate_purchases,
     generate_worklist,
     shuffled,
     unit_range,
@@ -22,6 +24,8 @@ from stockval.plans import storage, valuation
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import LedgerBuilder, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 SPEC = SeedSpec(item_count=20, start=date(2024, 1, 1), end=date(2024, 3, 1))
 
 
@@ -51,18 +55,18 @@ def test_every_existing_unit_is_seeded(spark, tmp_path):
 
 
 def test_rows_depend_on_the_seed_and_not_on_partitioning(spark):
-    def lines(session, spec):
-        return sorted(rows_of(generate_ledger(unit_range(session, 2), spec).lines))
+    def lines(spec, partitions):
+        headers = generate_headers(unit_range(spark, 2), spec).repartition(partitions)
+        return sorted(rows_of(generate_purchases(headers, spec)))
 
-    other = spark.newSession()
-    other.conf.set("spark.sql.shuffle.partitions", "3")
-    drawn = lines(spark, SPEC)
-    assert drawn == lines(other, SPEC)
-    assert not set(drawn) & set(lines(spark, replace(SPEC, seed=1)))
+    drawn = lines(SPEC, partitions=1)
+    assert drawn == lines(SPEC, partitions=3)
+    assert not set(drawn) & set(lines(replace(SPEC, seed=1), partitions=1))
 
 
 def test_quantity_and_cost_have_their_own_precision(spark):
-    spec = replace(SPEC, quantities=ValueRange(1, 2, whole=False), costs=ValueRange(3, 4, whole=True))
+    quantities, costs = ValueRange(1, 2, whole=False), ValueRange(3, 4, whole=True)
+    spec = replace(SPEC, quantities=quantities, costs=costs)
     lines = generate_ledger(unit_range(spark, 2), spec).lines.collect()
     assert {line.quantity for line in lines} == {Decimal(cents) / 100 for cents in range(100, 201)}
     assert {line.cost for line in lines} == {3, 4}
@@ -83,7 +87,8 @@ def test_a_warehouse_can_be_seeded_in_parts_and_valued(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path)).read("cost_worklist").count() == 3
     valued = valuation.fifo_cost_detail(spark, str(tmp_path), count_date=date(2024, 1, 1))
     assert_same_rows(
-        rows_of(valued.select("unit_id", "item_id", "method")), product([1, 2], [1, 2, 3], ["covered"])
+        rows_of(valued.select("unit_id", "item_id", "method")),
+        product([1, 2], [1, 2, 3], ["covered"]),
     )
 
 

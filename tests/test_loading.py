@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from stockval import Ledger, Warehouse, value_counts
 from stockval.maintenance.closing import COUNT_COSTS
-from stockval.maintenance.loading import QUARANTINE
+from stockval.maintenance.loading import QUARANTINE, insert_rows
 from stockval.plans import loading, valuation
 from stockval.plans.inputs import STOCKTAKE_DATE, open_ledger
-from stockval.schema import COUNT_FEED, COUNT_KEY, HEADER_FEED, INVENTORY, LINE_FEED
+from stockval.schema import (
+    COUNT_FEED,
+    COUNT_KEY,
+    HEADER_FEED,
+    INVENTORY,
+    LINE_FEED,
+    PURCHASE_HEADER,
+)
+from stockval.sources.external import from_rows
 from tests.compare import assert_as_defined, assert_same_rows, defined_result, rows_of
-from tests.stops import stopped_at_commit
 from tests.tables import LedgerBuilder, deliver, guid, received, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 
 def quarantine_of(spark, root):
     rows = Warehouse(spark, root).read(QUARANTINE).collect()
@@ -46,13 +57,13 @@ def test_refused_batches_are_quarantined_whole_and_only_once(spark, tmp_path):
     assert quarantine_of(spark, root) == [*refused, ("line_feed", 4, "malformed", "")]
 
 
-def test_the_whole_cycle_resumes_after_stops(spark, awkward_dir, tmp_path):
+def test_the_whole_cycle_resumes_after_stops(spark, awkward_dir, tmp_path, stopped_at_commit):
     root = str(tmp_path)
-    with stopped_at_commit(2, published=False):
+    with stopped_at_commit(root, 2, published=False):
         loading.load_and_value(spark, awkward_dir, warehouse=root)
     given = open_ledger(spark, awkward_dir)
     assert Ledger.from_reader(Warehouse(spark, root).read).lines.count() == given.lines.count()
-    with stopped_at_commit(2, published=True):
+    with stopped_at_commit(root, 2, published=True):
         loading.load_and_value(spark, awkward_dir, warehouse=root)
 
     result = loading.load_and_value(spark, awkward_dir, warehouse=root)
@@ -61,9 +72,9 @@ def test_the_whole_cycle_resumes_after_stops(spark, awkward_dir, tmp_path):
     assert_as_defined(Warehouse(spark, root).read("inventory"), "append_counts", awkward_dir)
 
 
-def test_restated_costs_equal_a_full_recomputation(spark, awkward_dir, tmp_path):
+def test_restated_costs_equal_a_full_recomputation(spark, awkward_dir, tmp_path, stopped_at_commit):
     root = str(tmp_path)
-    with stopped_at_commit(3, published=True):
+    with stopped_at_commit(root, 3, published=True):
         loading.backdated_restatement(spark, awkward_dir, warehouse=root)
     restated = loading.backdated_restatement(spark, awkward_dir, warehouse=root)
     assert_as_defined(restated, "backdated_restatement", awkward_dir)
@@ -88,18 +99,31 @@ def test_a_second_upsert_changes_nothing(spark, tmp_path):
         assert quarantine_of(spark, root) == [("count_feed", 3, "malformed", "quantity")]
 
 
+def test_typed_rows_are_inserted_all_or_none(spark, tmp_path):
+    warehouse, day = Warehouse(spark, str(tmp_path)), date(2024, 1, 1)
+    header = {PURCHASE_HEADER: from_rows(spark, PURCHASE_HEADER, [(guid(1), 1, day)])}
+    count = {INVENTORY: from_rows(spark, INVENTORY, [(1, day, 5, 10, 0)])}
+    assert rows_of(insert_rows(warehouse, header)) == [("purchase_header", 1)]
+    with pytest.raises(ValueError, match="1 that repeat a key"):
+        insert_rows(warehouse, count | header)
+    assert INVENTORY.name not in Warehouse(spark, str(tmp_path))
+
+
 def test_every_feed_row_is_staged_or_quarantined(spark, awkward_dir, tmp_path):
     conformed = loading.conform_feeds(spark, awkward_dir, warehouse=str(tmp_path)).collect()
     set_aside = [row[:2] for row in quarantine_of(spark, str(tmp_path))]
     assert_same_rows(set_aside, [row[:2] for row in conformed if not row.well_formed])
     staged = Warehouse(spark, str(tmp_path)).read("staged_purchase_line")
     lines = [row for row in conformed if row.well_formed and row.feed == "line_feed"]
-    assert_same_rows(rows_of(staged.select("feed_id", "cost")), [(r.feed_id, r.cost) for r in lines])
+    expected = [(row.feed_id, row.cost) for row in lines]
+    assert_same_rows(rows_of(staged.select("feed_id", "cost")), expected)
 
 
-def test_archiving_leaves_current_valuations_unchanged(spark, awkward_dir, tmp_path):
+def test_archiving_leaves_current_valuations_unchanged(
+    spark, awkward_dir, tmp_path, stopped_at_commit
+):
     root = str(tmp_path)
-    with stopped_at_commit(1, published=True):
+    with stopped_at_commit(root, 1, published=True):
         loading.archive_spent_layers(spark, awkward_dir, warehouse=root)
     tiers = loading.archive_spent_layers(spark, awkward_dir, warehouse=root)
     assert_as_defined(tiers, "archive_spent_layers", awkward_dir)

@@ -22,6 +22,8 @@ from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, defined_result, rows_of
 from tests.tables import LedgerBuilder, deliver, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 DECEMBER = date(2023, 12, 1)
 
 
@@ -44,7 +46,8 @@ def test_price_forecast(spark, sample_dir, tmp_path):
     model = median(abs(math.log(predicted[history]) - cost) for history, cost in held_out)
     baseline = median(abs(fmean(earlier[history]) - cost) for history, cost in held_out)
 
-    assert by_history(forecast, "history_lines") == {key: len(costs) for key, costs in earlier.items()}
+    lines = {history: len(costs) for history, costs in earlier.items()}
+    assert by_history(forecast, "history_lines") == lines
     assert model < 0.5 * baseline
     reported = Warehouse(spark, str(tmp_path)).read("cost_forecast_error").first()
     assert tuple(reported) == pytest.approx((len(held_out), model, baseline), rel=0.02)
@@ -113,7 +116,7 @@ def test_segments_are_compact_and_well_separated(spark, sample_dir):
     segments = models.purchase_pattern_segments(spark, sample_dir).toPandas()
     receipts = open_ledger(spark, sample_dir).priced_receipts.toPandas()
     histories = receipts.astype({"quantity": float, "cost": float}).groupby(["unit_id", "item_id"])
-    described = histories.agg(lines=("cost", "size"), quantity=("quantity", "mean"), cost=("cost", "mean"))
+    described = histories[["quantity", "cost"]].mean().assign(lines=histories.size())
     segments = segments.set_index(["unit_id", "item_id"]).sort_index()
     logs = np.log(described)
     points = (logs - logs.mean()) / logs.std(ddof=0)

@@ -20,6 +20,8 @@ from stockval.plans.inputs import open_ledger
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import LedgerBuilder
 
+pytestmark = pytest.mark.side_by_side
+
 GROUPS = OrderedGroups(("key",), ("place",))
 MEASURES = {
     "so_far": RunningSum("amount"),
@@ -47,7 +49,8 @@ def test_sliced_scan_equals_plain_window(rows, descending):
     assert sliced.most_cuts > 4
 
     def scanned(groups):
-        return rows_of(groups.scan(rows, descending=descending, **MEASURES).select("place", *MEASURES))
+        measured = groups.scan(rows, descending=descending, **MEASURES)
+        return rows_of(measured.select("place", *MEASURES))
 
     assert_same_rows(scanned(sliced), scanned(GROUPS))
 
@@ -59,7 +62,9 @@ def test_a_history_on_a_single_document_is_split(slicing_spark):
         built.line(document, 1, 1, 1)
     ledger = built.ledger(slicing_spark)
     scanned = ledger.histories.scan(ledger.purchases, number=RunningSum("1"))
-    slices = scanned.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("number").alias("last"))
+    slices = scanned.groupBy("_slice").agg(
+        F.count("*").alias("rows"), F.max("number").alias("last")
+    )
     largest, last_number = slices.selectExpr("max(rows)", "max(last)").first()
     assert largest == 12
     assert last_number == 3000

@@ -5,6 +5,11 @@ from __future__ import annotations
 import pytest
 
 from stockval.cli import JOBS
+from stockval.ledger import Ledger
+from stockval.operators.totals import kept_layers
+from stockval.plans.inputs import open_ledger
+from stockval.sources.catalog import CatalogTables
+from tests.compare import assert_as_defined
 
 UNSCALABLE = ("CartesianProduct", "NestedLoop", "SinglePartition", "Python", "Pandas")
 
@@ -23,11 +28,20 @@ SHUFFLES = {
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, tiny_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return lambda job: JOBS[job](session, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+def session(spark):
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    without_broadcasts.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return without_broadcasts
+
+
+@pytest.fixture(scope="module")
+def plan_of(session, tiny_dir):
+    return lambda job: physical_plan(JOBS[job](session, tiny_dir))
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("job", SHUFFLES)
@@ -46,5 +60,15 @@ def test_unit_and_date_filters_reach_the_files(plan_of):
     assert "EqualTo(unit_id,1)" in counts and "LessThanOrEqual(business_date,2023-12-08)" in counts
 
 
+def test_bucketed_tables_are_valued_with_a_single_shuffle(session, tiny_dir, tmp_path):
+    catalog = CatalogTables(session, "bucketed", str(tmp_path), buckets=2)
+    catalog.create()
+    for table, rows in open_ledger(session, tiny_dir).tables.items():
+        catalog.insert(table, rows)
+    layers = kept_layers(Ledger.from_reader(catalog.read))
+    assert physical_plan(layers).count("Exchange ") == 1
+    assert_as_defined(layers, "cost_layers", tiny_dir)
+
+
 def test_top_items_are_trimmed_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_stock_items")

@@ -13,15 +13,19 @@ from stockval.schema import PURCHASE_HEADER, PURCHASE_LINE
 from tests.compare import rows_of
 from tests.tables import LedgerBuilder, deliver, guid, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def tables():
     """A few frequent items among thousands of rare ones, with negative costs and an orphan line."""
     random, built = Random(5), LedgerBuilder()
-    documents = [built.document(unit, date(2023, month, 28)) for unit in (1, 2**40) for month in (1, 2)]
+    days = [date(2023, 1, 31), date(2023, 2, 1)]
+    documents = [built.document(unit, day) for unit in (1, 2**40) for day in days]
     for _ in range(30_000):
         item = int(random.paretovariate(0.6)) if random.random() < 0.6 else random.randrange(2**50)
-        built.line(random.choice(documents), item, random.randint(-1, 3), random.randint(-9, 9999) / 100)
+        quantity, cost = random.randint(-1, 3), random.randint(-9, 9999) / 100
+        built.line(random.choice(documents), item, quantity, cost)
     built.line(guid(404_404), 1, 1, "999999.99")
     return built.tables
 
@@ -53,7 +57,8 @@ def test_quantiles_are_own_costs_of_nearly_the_right_rank(spark, tables, data_di
 
 
 def test_assortment_estimates_at_every_level(spark, tables, data_dir):
-    documents = {header: (unit, day.replace(day=1)) for header, unit, day in tables[PURCHASE_HEADER]}
+    headers = tables[PURCHASE_HEADER]
+    documents = {header: (unit, day.replace(day=1)) for header, unit, day in headers}
     items_of = defaultdict(list)
     for _, header, item, _, _ in tables[PURCHASE_LINE]:
         if header in documents:

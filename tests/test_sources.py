@@ -24,6 +24,8 @@ from stockval.sources.scratch import fresh_folder
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.tables import frame, guid, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_literal_rows_are_coerced(spark):
     counts = from_rows(spark, INVENTORY, [("1", "2023-12-08", 2**40, 1.005, Decimal(7))])
@@ -52,7 +54,8 @@ def test_a_faulty_text_file_fails_the_import(spark, tmp_path, content):
 
 
 def test_database_ranges_miss_no_row_and_tables_are_not_overwritten(spark):
-    on_the_bounds = ["-".join(byte * n for n in (4, 2, 2, 2, 6)) for byte in ("00", "40", "c0", "ff")]
+    repeated_bytes = ("00", "40", "c0", "ff")
+    on_the_bounds = ["-".join(byte * n for n in (4, 2, 2, 2, 6)) for byte in repeated_bytes]
     headers = [(header, -1, date(2023, 1, 1)) for header in on_the_bounds]
     with embedded_database(spark) as database:
         database.write(frame(spark, PURCHASE_HEADER, headers), PURCHASE_HEADER)
@@ -75,7 +78,8 @@ def test_an_import_that_breaks_a_constraint_stores_nothing(spark, tmp_path):
     source = write_tables(tmp_path / "source", {PURCHASE_HEADER: headers})
     files, root = str(tmp_path / "files"), str(tmp_path / "warehouse")
     storage.ledger_file_exchange(spark, source, folder=files)
-    with pytest.raises(ValueError, match="purchase_header has 1 rows with a null and 2 that repeat"):
+    complaint = "purchase_header has 1 rows with a null and 2 that repeat"
+    with pytest.raises(ValueError, match=complaint):
         storage.import_ledger(spark, root, folder=files)
     assert "purchase_header" not in Warehouse(spark, root)
 
@@ -96,7 +100,6 @@ def test_a_dropped_catalog_table_comes_back_empty(spark, tmp_path):
 def test_clustered_files_are_sorted_and_do_not_overlap(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "8")
     storage.clustered_ledger_write(session, awkward_dir, warehouse=str(tmp_path))
 
     def keys_in(file, order):

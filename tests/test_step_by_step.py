@@ -17,6 +17,8 @@ from stockval.schema import INVENTORY, PURCHASE_HEADER, PURCHASE_LINE
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import LedgerBuilder
 
+pytestmark = pytest.mark.side_by_side
+
 FIRST_DAY = date(2020, 1, 1)
 
 
@@ -65,6 +67,10 @@ def rounded(value, divisor, places):
     return Decimal(int(abs(scaled) + Fraction(1, 2)) * (1 if scaled > 0 else -1)).scaleb(-places)
 
 
+def receipts_between(purchases, since, day):
+    return [purchase for purchase in purchases if since <= purchase[0] < day and purchase[2] > 0]
+
+
 def take_newest(purchases, day, counted):
     newer = 0
     for bought, line, quantity, cost in reversed(purchases):
@@ -116,7 +122,7 @@ def test_periodic_average(ledger, histories):
     for item, (purchases, counts) in histories.items():
         average, opening, since = None, 0, date.min
         for day, counted, _ in counts:
-            stock = [(q, cost) for bought, _, q, cost in purchases if since <= bought < day and q > 0]
+            stock = [(q, cost) for _, _, q, cost in receipts_between(purchases, since, day)]
             if opening > 0 and average is not None:
                 stock.append((opening, average))
             if stock:
@@ -149,7 +155,7 @@ def test_the_oldest_receipts_are_used_first(ledger, histories):
     for purchases, counts in histories.values():
         shelf, since = deque(), date.min
         for day, counted, _ in counts:
-            shelf.extend((line, q) for bought, line, q, _ in purchases if since <= bought < day and q > 0)
+            shelf.extend((line, q) for _, line, q, _ in receipts_between(purchases, since, day))
             gone, since = sum(q for _, q in shelf) - max(counted, 0), day
             while gone > 0:
                 line, quantity = shelf.popleft()

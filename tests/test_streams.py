@@ -12,9 +12,10 @@ from stockval.maintenance.loading import QUARANTINE
 from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, PURCHASE_LINE, VALUATION_REQUEST
 from tests.awkward import awkward_tables
 from tests.compare import assert_as_defined, assert_same_rows, defined_result, rows_of
-from tests.stops import stopped_at_commit
 from tests.tables import deliver, guid, received, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 STREAMED_TABLES = {
     "stream_purchase_ingest": (HEADER_FEED, LINE_FEED),
     "stream_unmatched_lines": (HEADER_FEED, LINE_FEED),
@@ -28,7 +29,7 @@ WITH_QUARANTINE = ("stream_purchase_ingest", "stream_count_valuation")
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_deliveries_with_stops(spark, tmp_path, job):
+def test_shuffled_deliveries_with_stops(spark, tmp_path, job, stopped_at_commit):
     tables, streamed = awkward_tables(seed=2), STREAMED_TABLES[job]
     data = write_tables(tmp_path / "data", {**tables, **{t: tables[t][0::3] for t in streamed}})
     root = str(tmp_path / "warehouse")
@@ -36,9 +37,9 @@ def test_shuffled_deliveries_with_stops(spark, tmp_path, job):
 
     for table in streamed:
         deliver(data, table, tables[table][1::3])
-    with stopped_at_commit(2, published=False):
+    with stopped_at_commit(root, 2, published=False):
         run()
-    with stopped_at_commit(1, published=True):
+    with stopped_at_commit(root, 1, published=True):
         run()
     for table in streamed:
         deliver(data, table, tables[table][2::3])
@@ -57,8 +58,17 @@ def test_a_purchase_is_retracted_when_an_earlier_delivery_is_read_later(spark, t
     header = (1, 1, received(5), guid(1), 1, "2024-01-01")
     line = (1, 1, received(5), guid(11), guid(1), 5, "1", "2")
     data = write_tables(tmp_path / "data", {HEADER_FEED: [header], LINE_FEED: [line]})
-    run = partial(JOBS["stream_purchase_ingest"], spark, data, warehouse=str(tmp_path / "warehouse"))
+    run = partial(JOBS["stream_purchase_ingest"], spark, data, warehouse=str(tmp_path / "root"))
     assert run().count() == 1
 
     deliver(data, LINE_FEED, [(2, 2, received(4), guid(11), guid(404), 5, "1", "2")])
     assert run().count() == 0
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "line_feed.parquet").mkdir()
+    run = partial(JOBS["stream_feed_health"], spark, str(tmp_path), warehouse=f"{tmp_path}/root")
+    assert run().isEmpty()
+
+    deliver(tmp_path, LINE_FEED, [(1, 1, received(23.9), guid(11), guid(1), 5, "3", "2")] * 2)
+    assert rows_of(run()) == [(received(0).date(), 2, 1, 0, 6)]

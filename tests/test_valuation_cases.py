@@ -21,6 +21,8 @@ from stockval.schema import COST_WORKLIST, VALUATION_REQUEST
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import LedgerBuilder, frame, guid
 
+pytestmark = pytest.mark.side_by_side
+
 COUNT_DATE = date(2024, 3, 10)
 
 
@@ -39,7 +41,9 @@ CASES = {
     "last layer cut": Case("100", "1:40@15 2:25@20 3:45@8", "7:50@10 14:20@8", "13.8", "13.8"),
     "still short": Case("100", "1:40@15 2:25@20", "7:20@10 14:20@8", "15.294118", "15.294118"),
     "not counted": Case(None, "1:40@15 2:25@20", "7:20@10 14:20@8", "15", "15"),
-    "cut and dropped": Case("100", "1:40@15 2:25@20 3:30@20 4:45@18 5:20@17", "7:50@10", "17.9", "17.9"),
+    "cut and dropped": Case(
+        "100", "1:40@15 2:25@20 3:30@20 4:45@18 5:20@17", "7:50@10 14:20@8", "17.9", "17.9"
+    ),
     "exact fit": Case("30", "1:10@4 2:20@7 3:5@100", "", "6", "6"),
     "first layer cut": Case("5", "1:10@4", "", "4", "4"),
     "bought on the count day": Case("10", "0:10@99 2:10@3", "", "3", "3"),
@@ -113,7 +117,8 @@ def test_purchases_on_the_previous_count_day_can_be_included(spark, ledger):
 
 def test_requests_get_the_same_costs(spark, ledger):
     requests = frame(spark, VALUATION_REQUEST, [(1, COUNT_DATE, item) for item in ITEMS.values()])
-    assert dict(rows_of(value_requests(ledger, requests).select("item_id", "fifo"))) == _costs("fifo")
+    answers = value_requests(ledger, requests).select("item_id", "fifo")
+    assert dict(rows_of(answers)) == _costs("fifo")
 
 
 def test_valuing_all_counts_gives_the_same_costs(ledger):
@@ -165,8 +170,10 @@ def test_strict_requests_stop_and_name_the_item(spark, ledger):
         value_requests(ledger, requests, strict=True).collect()
 
 
-def test_strict_valuation_ignores_items_that_were_not_asked_for(spark, ledger, monkeypatch):
-    monkeypatch.setattr("stockval.ledger.SHORT_LIST_BYTES", 0)
+def test_strict_valuation_ignores_what_was_not_asked_for(spark, ledger):
     items = [1, ITEMS["never purchased"], ITEMS["short without an earlier count"]]
-    valued = value_worklist(ledger, worklist_of(spark, items), 1, COUNT_DATE, strict=True)
+    # Spark takes this list for a long one, so the ledger is not narrowed to it beforehand.
+    worklist = spark.range(10**7).toDF("item_id").where(f"item_id IN {tuple(items)}")
+    assert ledger.narrowed_to(worklist) is ledger
+    valued = value_worklist(ledger, worklist, 1, COUNT_DATE, strict=True)
     assert dict(rows_of(valued)) == {item: _costs("fifo")[item] for item in items}

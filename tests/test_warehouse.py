@@ -4,7 +4,6 @@ import pytest
 
 from stockval.sources.warehouse import Append, Replace, Upsert, Warehouse
 from tests.compare import rows_of
-from tests.stops import stopped_at_commit
 
 
 @pytest.fixture
@@ -32,7 +31,7 @@ def test_a_replacement_leaves_earlier_readers_intact(spark, warehouse):
 
 
 def test_upserts_apply_in_order_and_survive_a_rewrite(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("stockval.sources.warehouse.MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr("stockval.sources.warehouse.MAX_UPSERT_FOLDERS", 2)
     warehouse.commit({"prices": Upsert(prices(spark, 1, 4, "first"), ["id"])})
     warehouse.commit({"prices": Upsert(prices(spark, 2, 3, "second"), ["id"])})
     warehouse.commit({"prices": Append(prices(spark, 9, 10, "added"))})
@@ -44,9 +43,17 @@ def test_upserts_apply_in_order_and_survive_a_rewrite(spark, warehouse, monkeypa
     assert len(warehouse.unused_folders()) == 4
 
 
-def test_a_stopped_commit_changes_no_table(spark, warehouse):
+def test_many_appends_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("stockval.sources.warehouse.MAX_APPEND_FOLDERS", 2)
+    for number in (3, 4, 5):
+        warehouse.commit({"prices": Append(prices(spark, number, number + 1, "added"))})
+    assert labels(warehouse) == ["old"] * 3 + ["added"] * 3
+    assert len(warehouse.unused_folders()) == 2
+
+
+def test_a_stopped_commit_changes_no_table(spark, warehouse, stopped_at_commit):
     more = Append(prices(spark, 5, 6, "new"))
-    with stopped_at_commit(1, published=False):
+    with stopped_at_commit(warehouse.root, 1, published=False):
         warehouse.commit({"prices": more, "other": more})
     assert labels(warehouse) == ["old"] * 3
     assert "other" not in Warehouse(spark, warehouse.root)
