@@ -28,13 +28,6 @@ JOBS: Mapping[str, Job] = {
 }
 
 
-def value_range(text: str) -> ValueRange:
-    low, high, precision = text.split(":")
-    if precision not in ("whole", "cents"):
-        raise ValueError(precision)
-    return ValueRange(int(low), int(high), whole=precision == "whole")
-
-
 def item_list(text: str) -> list[tuple[int]]:
     return [(int(item),) for item in text.split(",")]
 
@@ -45,7 +38,7 @@ _OPTION_TYPES: Mapping[type, tuple[Callable[[str], object], str]] = {
     float: (float, "X"),
     str: (str, "FOLDER"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
-    ValueRange: (value_range, "LOW:HIGH:whole|cents"),
+    ValueRange: (ValueRange.parse, "LOW:HIGH:whole|cents"),
     DataFrame: (item_list, "ITEM,ITEM,..."),
     Database: (Database, "JDBC_URL"),
 }

@@ -21,6 +21,17 @@ class ValueRange:
         if self.low > self.high:
             raise ValueError(f"the range from {self.low} to {self.high} is empty")
 
+    def __str__(self) -> str:
+        return f"{self.low}:{self.high}:{'whole' if self.whole else 'cents'}"
+
+    @classmethod
+    def parse(cls, text: str) -> ValueRange:
+        """Read ``LOW:HIGH:whole`` or ``LOW:HIGH:cents``."""
+        low, high, precision = text.split(":")
+        if precision not in ("whole", "cents"):
+            raise ValueError(f"the precision must be whole or cents, not {precision}")
+        return cls(int(low), int(high), whole=precision == "whole")
+
 
 def draw_hash(seed: int, purpose: str, *key: str) -> Column:
     """A 64-bit number for the ``key`` columns, independent for every seed and purpose."""

@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.operators.ordered import OrderedGroups
+from stockval.operators.rows import broadcast_if_few, narrowed
 from stockval.schema import HISTORY, LAYER_ORDER, LEDGER_TABLES, Table
-from stockval.session import estimated_bytes
-
-# Up to this size Spark joins a list of items without a shuffle, at its default broadcast limit.
-SHORT_LIST_BYTES = 10 * 2**20
 
 HISTORIES = OrderedGroups(HISTORY, LAYER_ORDER)
 
@@ -57,11 +54,11 @@ class Ledger:
         return lines.join(self.headers, "purchase_header_id")
 
     def for_unit(self, unit_id: int) -> Ledger:
-        """The purchases and counts of one unit."""
+        """The purchases and counts of one unit. Other units' lines are dropped as they are read,
+        unless this one has too many documents to broadcast."""
         in_unit = F.col("unit_id") == unit_id
-        return replace(
-            self, headers=self.headers.where(in_unit), inventory=self.inventory.where(in_unit)
-        )
+        headers = broadcast_if_few(self.headers.where(in_unit))
+        return replace(self, headers=headers, inventory=self.inventory.where(in_unit))
 
     def at_start_of(self, day: date) -> Ledger:
         """The ledger as a count on ``day`` sees it: counts hold for the start of their day."""
@@ -77,19 +74,15 @@ class Ledger:
         return replace(self, lines=self.lines.where("quantity > 0"))
 
     def narrowed_to(self, wanted: DataFrame) -> Ledger:
-        """A ledger that holds at least the items, in the units if any, that ``wanted`` names.
-
-        A short list filters the tables before they are shuffled. A long one would cost a shuffle
-        of its own, so the ledger is then left whole.
-        """
-        lists = {column: wanted.select(column) for column in HISTORY if column in wanted.columns}
-        if any(estimated_bytes(ids) > SHORT_LIST_BYTES for ids in lists.values()):
-            return self
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            for column, ids in lists.items():
-                if column in rows.columns:
-                    rows = rows.join(ids, column, "left_semi")
+        """A ledger that holds at least the items, and any units, that ``wanted`` names."""
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            for column in HISTORY:
+                if column in rows.columns and column in wanted.columns:
+                    rows = narrowed(rows, wanted, column)
             return rows
 
-        return Ledger(*map(narrowed, self.tables.values()))
+        headers, lines, inventory = map(narrow, self.tables.values())
+        if headers is not self.headers:
+            headers = broadcast_if_few(headers)
+        return Ledger(headers, lines, inventory)

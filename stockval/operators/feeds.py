@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from stockval.functions.money import as_value
 from stockval.functions.parsing import is_amount, parse_field
-from stockval.operators.rows import union_all
+from stockval.operators.rows import narrowed, union_all
 from stockval.schema import DELIVERY_TYPES, Feed, Table
 
 
@@ -99,7 +99,9 @@ def reconcile_lines(conformed: DataFrame, lines: DataFrame) -> DataFrame:
     offered = conformed.where("well_formed").selectExpr(
         "feed_id", "purchase_line_id", f"{content} AS sent"
     )
-    stored = lines.selectExpr("purchase_line_id", f"{content} AS held")
+    stored = narrowed(lines, conformed, "purchase_line_id").selectExpr(
+        "purchase_line_id", f"{content} AS held"
+    )
     status = """CASE WHEN held IS NULL THEN 'new'
         WHEN held = sent THEN 'identical' ELSE 'changed' END"""
     difference = as_value("sent.quantity * sent.cost - held.quantity * held.cost")

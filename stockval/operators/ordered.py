@@ -217,9 +217,10 @@ class OrderedGroups:
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by binary search among its group's cuts; 0 if it has none."""
         rows = self._join_cuts(rows, "left").withColumn("_slice", F.lit(0))
+        # Spark's optimizer expands these steps into one another, so each names _slice sparingly.
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = f"try_element_at(_cuts, _slice + {2**bit}) <= {self._position}"
-            rows = rows.withColumn("_slice", F.expr(f"IF({passed}, _slice + {2**bit}, _slice)"))
+            rows = rows.withColumn("_slice", F.expr(f"_slice + IF({passed}, {2**bit}, 0)"))
         return rows.withColumn("_is_cut", F.expr("_cuts IS NOT NULL")).drop("_cuts")
 
     def _carried(

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockval.session import fits_broadcast
+
+MAX_BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
@@ -35,6 +39,26 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(keys, list(key), "left_semi").select(*rows.columns)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least those ``rows`` whose ``column`` occurs in ``wanted``, found without a shuffle.
+
+    A short list filters the rows as they are read. For a long one they are left as they are.
+    """
+    values = wanted.select(column)
+    return rows.join(values, column, "left_semi") if fits_broadcast(values) else rows
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count filtered ``rows`` of fixed width, and have them broadcast if they are few enough.
+
+    Spark sizes a filtered table like the whole one. It would notice the difference only after it
+    had shuffled the other side of the join.
+    """
+    if fits_broadcast(rows) or rows.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return F.broadcast(rows)
+
+
 def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` with ``changes`` replacing those of the same key, or added where there is none."""
     unchanged = rows.join(changes.select(*key), list(key), "left_anti")

@@ -11,11 +11,17 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
+def write_folder(rows: DataFrame, folder: str) -> None:
+    """Write a new Parquet folder. Zstandard halves the size of GUIDs, which Snappy cannot."""
+    rows.write.parquet(folder, compression="zstd")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table as a stream: first the files that are there, then those added to its folder."""
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark would skip a new file whose timestamp is a week behind the latest one.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may match a single file as well.

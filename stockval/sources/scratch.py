@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockval.sources.parquet import write_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,5 +36,5 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, which cuts lineage and outlives executors."""
     folder = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    write_folder(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -22,6 +22,7 @@ from stockval.operators.rows import first_per_key, overlay, union_all
 from stockval.schema import Table
 from stockval.session import run_each
 from stockval.sources.folder import Folder
+from stockval.sources.parquet import write_folder
 
 # A change writes only its own rows, to a folder of its own. So that a long-running stream does not
 # slow its readers down, a table's folders are merged when there are this many of one kind.
@@ -127,7 +128,7 @@ class Warehouse:
 
     def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/data/{folder}")
+        write_folder(rows, f"{self.root}/data/{folder}")
         return folder
 
     def _write(self, name: str, change: Change) -> _Listing:

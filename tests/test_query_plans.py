@@ -20,10 +20,12 @@ SHUFFLES = {
     "cost_layers": 3,
     "consumption_layer_matching": 3,
     "top_up_cost": 3,
+    "fifo_method_comparison": 3,
     "period_cost_of_goods": 3,
     "stock_value_by_unit": 4,
     "fifo_cost_detail": 4,
     "periodic_average_cost": 4,
+    "fifo_cost": 5,
 }
 
 
@@ -60,6 +62,12 @@ def test_unit_and_date_filters_reach_the_files(plan_of):
     assert "EqualTo(unit_id,1)" in counts and "LessThanOrEqual(business_date,2023-12-08)" in counts
 
 
+def test_lines_are_shuffled_to_their_headers_only_for_a_huge_unit(plan_of, monkeypatch):
+    assert "hashpartitioning(purchase_header_id" not in plan_of("fifo_cost")
+    monkeypatch.setattr("stockval.operators.rows.MAX_BROADCAST_ROWS", 3)
+    assert "hashpartitioning(purchase_header_id" in plan_of("fifo_cost")
+
+
 def test_bucketed_tables_are_valued_with_a_single_shuffle(session, tiny_dir, tmp_path):
     catalog = CatalogTables(session, "bucketed", str(tmp_path), buckets=2)
     catalog.create()

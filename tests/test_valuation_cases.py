@@ -174,6 +174,6 @@ def test_strict_valuation_ignores_what_was_not_asked_for(spark, ledger):
     items = [1, ITEMS["never purchased"], ITEMS["short without an earlier count"]]
     # Spark takes this list for a long one, so the ledger is not narrowed to it beforehand.
     worklist = spark.range(10**7).toDF("item_id").where(f"item_id IN {tuple(items)}")
-    assert ledger.narrowed_to(worklist) is ledger
+    assert ledger.narrowed_to(worklist).lines is ledger.lines
     valued = value_worklist(ledger, worklist, 1, COUNT_DATE, strict=True)
     assert dict(rows_of(valued)) == {item: _costs("fifo")[item] for item in items}
