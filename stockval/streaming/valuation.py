@@ -1,4 +1,7 @@
-"""Streams that value stock against a stored ledger, or keep its prices current."""
+"""Streams that value stock against a stored ledger, or keep its prices current.
+
+The stored tables are seen as they were when the stream started. Restart it after a load.
+"""
 
 from __future__ import annotations
 
