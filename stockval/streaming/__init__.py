@@ -2,4 +2,8 @@
 
 None of them sets a watermark: a purchase or a correction counts however late it arrives, and the
 tables end up the same for any order and grouping of the rows.
+
+State that can never expire is kept in those tables and not in Spark's state store. It is then
+committed together with the results, and adaptive execution, which Spark turns off for stateful
+queries, stays available to split hot keys.
 """

@@ -20,11 +20,12 @@ RECEIVED_HEADERS = "received_header"
 RECEIVED_PURCHASES = "received_purchase"
 HEADER_ARRIVALS = "header_arrival"
 LINE_ALERTS = "unmatched_line_alert"
+SEEN_LINES = "seen_line_delivery"
 FEED_HEALTH = "line_feed_health"
 
 _HEADER_ID = ["purchase_header_id"]
 _LINE_ID = ["purchase_line_id"]
-_MICROS_PER_DAY = 86_400_000_000
+_RECEIVED = "unix_micros(received_at)"
 
 
 def _both_feeds(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -36,6 +37,15 @@ def _one_feed(batch: DataFrame, feed: Feed) -> DataFrame:
     return batch.where(f"feed = '{feed.name}'").select(*feed.columns)
 
 
+def _micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
+
+def _slot(length: timedelta) -> str:
+    """SQL for the number of the time slot in which a row was received, counted from 1970 in UTC."""
+    return f"({_RECEIVED} - pmod({_RECEIVED}, {_micros(length)})) div {_micros(length)}"
+
+
 def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> StreamJob:
     """Join the first well-formed delivery of each line to that of its header, in either order.
 
@@ -50,13 +60,14 @@ def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame)
         return unless_superseded(rows, warehouse, table, feed.target.key, latest_wins=False)
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        all_headers = new_headers = first_deliveries(batch, HEADER_FEED, RECEIVED_HEADERS)
-        affected = first_deliveries(batch, LINE_FEED, RECEIVED_PURCHASES)
+        their_headers = new_headers = first_deliveries(batch, HEADER_FEED, RECEIVED_HEADERS)
+        affected = new_lines = first_deliveries(batch, LINE_FEED, RECEIVED_PURCHASES)
         if RECEIVED_PURCHASES in warehouse:
-            all_headers = overlay(warehouse.read(RECEIVED_HEADERS), new_headers, _HEADER_ID)
-            held = matching(warehouse.read(RECEIVED_PURCHASES), new_headers, _HEADER_ID)
-            affected = overlay(held.select(*LINE_FEED.columns), affected, _LINE_ID)
-        documents = as_lookup(all_headers.select(*HEADER_FEED.target.columns))
+            held_headers = matching(warehouse.read(RECEIVED_HEADERS), new_lines, _HEADER_ID)
+            held_lines = matching(warehouse.read(RECEIVED_PURCHASES), new_headers, _HEADER_ID)
+            their_headers = overlay(held_headers, new_headers, _HEADER_ID)
+            affected = overlay(held_lines.select(*LINE_FEED.columns), new_lines, _LINE_ID)
+        documents = as_lookup(their_headers.select(*HEADER_FEED.target.columns))
         purchases = affected.join(documents, _HEADER_ID, "left")
         rejects = union_all(
             malformed(conform(_one_feed(batch, feed), feed)) for feed in (HEADER_FEED, LINE_FEED)
@@ -85,20 +96,19 @@ def with_header_match(lines: DataFrame, arrivals: DataFrame, tolerance: timedelt
     Time is divided into slots as long as the tolerance. The arrivals in and next to a slot reduce
     to two bounds, so a line joins one row however often its header was sent.
     """
-    span = tolerance // timedelta(microseconds=1)
-    received = "unix_micros(received_at)"
-    own_slot = f"({received} - pmod({received}, {span})) div {span}"
+    span = _micros(tolerance)
+    # Arrivals in a slot or the one before cover it from its start; those in the next, to its end.
     bounds = (
         arrivals.selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
-        .groupBy(*_HEADER_ID, F.expr(f"{own_slot} + shift AS slot"))
+        .groupBy(*_HEADER_ID, F.expr(f"{_slot(tolerance)} + shift AS slot"))
         .agg(
-            F.expr(f"max({received} + {span}) FILTER (WHERE shift >= 0) AS covered_until"),
-            F.expr(f"min({received} - {span}) FILTER (WHERE shift < 0) AS covered_from"),
+            F.expr(f"max({_RECEIVED} + {span}) FILTER (WHERE shift >= 0) AS covered_until"),
+            F.expr(f"min({_RECEIVED} - {span}) FILTER (WHERE shift < 0) AS covered_from"),
         )
     )
-    matched = f"coalesce({received} <= covered_until OR {received} >= covered_from, false)"
+    matched = f"coalesce({_RECEIVED} <= covered_until OR {_RECEIVED} >= covered_from, false)"
     return (
-        lines.selectExpr("*", f"{own_slot} AS slot")
+        lines.selectExpr("*", f"{_slot(tolerance)} AS slot")
         .join(as_lookup(bounds), [*_HEADER_ID, "slot"], "left")
         .selectExpr(*lines.columns, f"{matched} AS matched")
     )
@@ -112,6 +122,8 @@ def unmatched_line_alerts(
     ``due_at`` is the last moment at which the header may be received. To be alerted only once it
     has passed, filter ``open_alerts`` on it.
     """
+    if tolerance <= timedelta(0):
+        raise ValueError("the tolerance must be positive")
     line_columns = ["feed_id", "batch_id", "purchase_header_id", "received_at"]
     rows = (
         _both_feeds(headers, lines)
@@ -147,28 +159,48 @@ def open_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def feed_health(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
-    """Keep the line feed's volume, repeats, bad rows and value per UTC day of receipt."""
-    received = "unix_micros(received_at)"
-    utc_day = f"int(({received} - pmod({received}, {_MICROS_PER_DAY})) div {_MICROS_PER_DAY})"
-    deliveries = parse(lines, LINE_FEED).selectExpr(
-        "feed_id",
-        f"date_from_unix_date({utc_day}) AS received_date",
-        "well_formed",
-        "IF(well_formed, quantity * cost, NULL) AS value",
-    )
-    # Every delivery enters once without details, and every distinct row once more with them.
-    daily = (
-        union_all([deliveries.select("received_date"), deliveries.dropDuplicates(["feed_id"])])
-        .groupBy("received_date")
-        .agg(
-            F.expr("count_if(feed_id IS NULL) AS delivered_rows"),
-            F.expr("count(feed_id) AS distinct_rows"),
-            F.expr("count_if(NOT well_formed) AS malformed_rows"),
-            as_value("coalesce(sum(value), 0)").alias("received_value"),
-        )
-    )
+    """Keep the line feed's volume, repeats, bad rows and value per UTC day of receipt.
 
-    def changes(days: DataFrame) -> dict[str, Change]:
-        return {FEED_HEALTH: Upsert(days, ["received_date"])}
+    Repeats are counted map-side and then looked up in a table of the rows seen so far. A streaming
+    ``dropDuplicates`` would send every copy of a row that a sender keeps retrying to one task.
+    """
+
+    def distinct_rows(batch: DataFrame) -> DataFrame:
+        rows = parse(batch, LINE_FEED).selectExpr(
+            "feed_id",
+            f"date_from_unix_date(int({_slot(timedelta(days=1))})) AS received_date",
+            "well_formed",
+            "IF(well_formed, quantity * cost, 0) AS value",
+        )
+        return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS delivered_rows"))
+
+    def changes(rows: DataFrame) -> dict[str, Change]:
+        figures = [rows.select("received_date", "delivered_rows")]
+        if SEEN_LINES in warehouse:
+            # Copies share their day of receipt, so the files of earlier days need not be read.
+            (first_day,) = rows.selectExpr("min(received_date)").first()
+            recent = F.col("received_date") >= first_day
+            figures.append(warehouse.read(FEED_HEALTH).where(recent))
+            rows = rows.join(warehouse.read(SEEN_LINES).where(recent), "feed_id", "left_anti")
+        first_deliveries = rows.selectExpr(
+            "received_date",
+            "1 AS distinct_rows",
+            "int(NOT well_formed) AS malformed_rows",
+            "value AS received_value",
+        )
+        days = (
+            union_all([*figures, first_deliveries])
+            .groupBy("received_date")
+            .agg(
+                F.expr("sum(delivered_rows) AS delivered_rows"),
+                F.expr("sum(distinct_rows) AS distinct_rows"),
+                F.expr("sum(malformed_rows) AS malformed_rows"),
+                as_value("sum(received_value)").alias("received_value"),
+            )
+        )
+        return {
+            SEEN_LINES: Append(rows.select("feed_id", "received_date")),
+            FEED_HEALTH: Upsert(days, ["received_date"]),
+        }
 
-    return StreamJob("feed_health", warehouse, daily, changes, output_mode="update")
+    return StreamJob("feed_health", warehouse, lines, changes, prepare=distinct_rows)

@@ -28,17 +28,15 @@ class StreamJob:
     warehouse: Warehouse
     rows: DataFrame
     changes: Callable[[DataFrame], Mapping[str, Change]]
-    output_mode: str = "append"
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute"."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.rows.writeStream.outputMode(self.output_mode)
+            self.rows.writeStream.foreachBatch(self._apply_once)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(self._apply_once)
             .start()
         )
 
@@ -52,13 +50,10 @@ class StreamJob:
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         committed = self.warehouse.progress(self.name)
-        if committed is not None and number < committed:
-            raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
-        if number == committed:
-            # Stateful operators rebuild their state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if committed is None or number > committed:
             self._apply(batch, number)
+        elif number < committed:
+            raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:

@@ -55,11 +55,7 @@ def request_answers(warehouse: Warehouse, ledger: Ledger, requests: DataFrame) -
 
 
 def last_prices(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> StreamJob:
-    """Keep each history's newest purchase and its number of lines.
-
-    The table is the only state. With a streaming aggregation, Spark would turn adaptive execution
-    off, and the join would then send all lines of a huge document to one task.
-    """
+    """Keep each history's newest purchase and its number of lines."""
 
     def newest(purchases: DataFrame) -> DataFrame:
         return (
