@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockval.functions.money import bookable_cost
 from stockval.ledger import Ledger
 from stockval.operators.flows import line_tiers, missing_opening_counts
-from stockval.operators.rows import matching
+from stockval.operators.rows import as_lookup, matching
 from stockval.operators.valuation import value_counts
 from stockval.schema import COUNT_KEY, HISTORY, INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, Table
 from stockval.sources.scratch import materialize
@@ -62,8 +62,8 @@ def restate_costs(warehouse: Warehouse, ledger: Ledger, documents: DataFrame) ->
     The histories on these documents are revalued. Only costs that differ are written; they are
     also logged in ``restated_cost``, and returned.
     """
-    touched = replace(ledger, headers=matching(ledger.headers, documents, ["purchase_header_id"]))
-    histories = materialize(touched.purchases.select(*HISTORY).distinct())
+    headers = as_lookup(matching(ledger.headers, documents, ["purchase_header_id"]))
+    histories = materialize(replace(ledger, headers=headers).purchases.select(*HISTORY).distinct())
     current = value_counts(ledger.narrowed_to(histories)).selectExpr(*COUNT_KEY, "fifo AS new_fifo")
     stored = warehouse.read(COUNT_COSTS).withColumnRenamed("fifo", "old_fifo")
     restated = materialize(

@@ -7,20 +7,14 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockval.operators.admission import (
-    BATCH,
-    conform_once,
-    describe_batches,
-    in_batches,
-    judge_batches,
-)
+from stockval.operators.admission import BATCH, describe_batches, in_batches, judge_batches
 from stockval.operators.feeds import conform, malformed, parse, quarantined
 from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
 from stockval.operators.quality import constraint_audit
 from stockval.operators.rows import as_lookup, first_per_key, matching, union_all
 from stockval.schema import COST_WORKLIST, COUNT_FEED, INVENTORY, PURCHASE_HEADER, Feed, Table
 from stockval.session import run_each
-from stockval.sources.scratch import materialize
+from stockval.sources.scratch import materialize, materialize_all
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
 QUARANTINE = "quarantine"
@@ -65,11 +59,11 @@ def load_batches(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
     ``batch_log`` records every verdict with a fingerprint of the batch's rows. A batch found there
     is skipped, so a rerun adds nothing. One that has gained rows since is judged again as a whole.
     """
-    conformed = conform_once(raw)
+    conformed = materialize_all({feed: conform(rows, feed) for feed, rows in raw.items()})
     if BATCH_LOG in warehouse:
         judged = warehouse.read(BATCH_LOG)
         unseen = describe_batches(conformed).join(judged, [*BATCH, "fingerprint"], "left_anti")
-        conformed = in_batches(conformed, materialize(unseen.select(*BATCH)))
+        conformed = materialize_all(in_batches(conformed, materialize(unseen.select(*BATCH))))
 
     stored = {feed.target: warehouse.read(feed.target) for feed in raw}
     verdicts = materialize(judge_batches(conformed, stored))
@@ -78,8 +72,8 @@ def load_batches(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
         for feed, rows in in_batches(conformed, verdicts.where("verdict = 'accepted'")).items()
     }
     refused = union_all(
-        quarantined(conform(rows, feed), F.col("verdict"))
-        for feed, rows in in_batches(raw, verdicts.where("verdict != 'accepted'")).items()
+        quarantined(rows, F.col("verdict"))
+        for rows in in_batches(conformed, verdicts.where("verdict != 'accepted'")).values()
     )
     warehouse.commit({**appends, **set_aside(warehouse, refused), BATCH_LOG: Append(verdicts)})
 

@@ -14,10 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockval.operators.feeds import conform, key_clashes, key_text
+from stockval.operators.feeds import key_clashes, key_text
 from stockval.operators.rows import as_lookup, union_all
 from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, Feed, Table
-from stockval.session import run_each
 from stockval.sources.scratch import materialize
 
 # Feeds of one kind share their batches: a purchase batch is a document with its lines.
@@ -44,15 +43,6 @@ def in_batches(feeds: Mapping[Feed, DataFrame], batches: DataFrame) -> dict[Feed
     return {feed: with_kind(rows, feed).join(batches, BATCH) for feed, rows in feeds.items()}
 
 
-def conform_once(raw: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-    """Conform and materialize the feeds, which judging and loading read several times."""
-
-    def typed(feed: Feed) -> DataFrame:
-        return materialize(conform(raw[feed], feed).select(*feed.columns, "well_formed"))
-
-    return run_each(next(iter(raw.values())).sparkSession, typed, raw)
-
-
 def describe_batches(conformed: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per batch: ``row_count``, a ``fingerprint`` of its rows, and if all are ``well_formed``."""
     rows = union_all(
@@ -74,7 +64,8 @@ def judge_batches(
     """Each batch's ``row_count`` and ``fingerprint``, and the first ``verdict`` that applies:
 
     ``malformed``, ``repeated_key`` (within the batch), ``stored_key``, ``earlier_batch`` (an
-    accepted batch took one of its keys) or ``accepted``.
+    accepted batch took one of its keys) or ``accepted``. The feeds are read several times, so
+    pass materialized ones.
     """
     claims = materialize(
         union_all(
@@ -114,6 +105,7 @@ def beaten_batches(claims: DataFrame) -> DataFrame:
     Each pass finds batches that are sure to win, and removes them and their rivals. A beaten batch
     blocks nothing, so its removal can let later ones win in the next pass.
     """
+    claims = materialize(claims)
     beaten = [claims.select(*BATCH).limit(0)]
     for finished_passes in count():
         if claims.groupBy(*_KEY).count().where("count > 1").isEmpty():
@@ -122,12 +114,15 @@ def beaten_batches(claims: DataFrame) -> DataFrame:
         if finished_passes >= PARALLEL_PASSES:
             winners = materialize(winners.unionByName(_walk_earliest(claims)))
         taken_keys = claims.join(winners, BATCH, "left_semi").select(*_KEY)
-        others = claims.join(winners, BATCH, "left_anti")
-        losers = others.join(taken_keys, _KEY, "left_semi").select(*BATCH).distinct()
-        losers = as_lookup(losers.selectExpr("*", "true AS lost"))
-        others = materialize(others.join(losers, BATCH, "left"))
-        beaten.append(others.where("lost").select(*BATCH))
-        claims = others.where("lost IS NULL").drop("lost")
+        claimants = claims.join(taken_keys, _KEY, "left_semi")
+        settled = (
+            union_all([claimants.select(*BATCH), winners.selectExpr("*", "true AS wins")])
+            .groupBy(*BATCH)
+            .agg(F.expr("count(wins) = 0 AS lost"))
+        )
+        outcome = materialize(claims.join(as_lookup(settled), BATCH, "left"))
+        beaten.append(outcome.where("lost").select(*BATCH))
+        claims = outcome.where("lost IS NULL").drop("lost")
     return union_all(beaten).distinct()
 
 

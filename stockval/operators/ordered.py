@@ -23,14 +23,18 @@ from stockval.session import estimated_bytes
 
 # Session setting that fixes the rows per slice. By default they follow the input and the cluster.
 SLICE_ROWS_SETTING = "spark.stockval.sliceRows"
+MIN_SLICE_ROWS = 4_000
+MAX_SLICE_ROWS = 500_000
+# Slices reach their tasks by hash, so it takes many per core to even out the load.
+SLICES_PER_CORE = 24
+
+# Slicing costs extra passes, which a small input or a group of a few slices does not repay.
 SMALL_INPUT_BYTES = 8 * 2**20
-MIN_SLICE_ROWS = 16_000
-MAX_SLICE_ROWS = 2_000_000
-SLICES_PER_CORE = 6
+MIN_SLICES_PER_GROUP = 8
 
 # Bounds all that this module broadcasts: per slice its draws, one cut and one summary row.
-MAX_SLICES = 20_000
-DRAWS_PER_SLICE = 16
+MAX_SLICES = 65_536
+DRAWS_PER_SLICE = 4
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -143,7 +147,7 @@ class OrderedGroups:
     def cut_for(
         self, rows: DataFrame, locate: Callable[[DataFrame], DataFrame] = lambda drawn: drawn
     ) -> OrderedGroups:
-        """Find cuts for every group among ``rows`` that would fill two slices or more.
+        """Find cuts for every group among ``rows`` that is too large for one task.
 
         If ``rows`` lack the key or order columns, ``locate`` adds them to the few rows drawn, which
         is far cheaper than drawing from the result of a large join.
@@ -160,7 +164,7 @@ class OrderedGroups:
             locate(drawn)
             .groupBy(*self.keys)
             .agg(F.expr(f"sort_array(collect_list({self._position})) AS drawn"))
-            .where(f"size(drawn) >= {2 * step}")
+            .where(f"size(drawn) >= {MIN_SLICES_PER_GROUP * step}")
             .selectExpr(*self.keys, f"{every_step} AS _cuts")
             .toArrow()
         )

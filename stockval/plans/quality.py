@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stockval.operators import admission, feeds, quality
 from stockval.operators.rows import union_all
 from stockval.plans.inputs import open_feeds, open_ledger, open_tables
-from stockval.schema import FEEDS, LINE_FEED, PURCHASE_LINE, Feed
+from stockval.schema import DELIVERY_TYPES, FEEDS, LINE_FEED, PURCHASE_LINE, Feed
+from stockval.sources.scratch import materialize_all
 
 
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,12 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: which batches would be accepted, and why the others would not."""
-    conformed = admission.conform_once(open_feeds(spark, data_dir, *FEEDS))
+    conformed = materialize_all(
+        {
+            feed: feeds.conform(rows, feed).select(*DELIVERY_TYPES, *feed.target.key, "well_formed")
+            for feed, rows in open_feeds(spark, data_dir, *FEEDS).items()
+        }
+    )
     verdicts = admission.judge_batches(conformed, open_ledger(spark, data_dir).tables)
     return verdicts.drop("fingerprint")
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockval.session import Item, run_each
 from stockval.sources.parquet import write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,3 +40,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, "stage")
     write_folder(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(tables: Mapping[Item, DataFrame]) -> dict[Item, DataFrame]:
+    """``materialize`` one or more DataFrames side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return run_each(spark, lambda table: materialize(tables[table]), tables)

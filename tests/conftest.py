@@ -39,7 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def slicing_spark(spark: SparkSession) -> SparkSession:
     """A session that slices groups of a few dozen rows, as it would slice huge ones."""
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "12")
+    session.conf.set(SLICE_ROWS_SETTING, "3")
     return session
 
 

@@ -66,7 +66,7 @@ def test_a_history_on_a_single_document_is_split(slicing_spark):
         F.count("*").alias("rows"), F.max("number").alias("last")
     )
     largest, last_number = slices.selectExpr("max(rows)", "max(last)").first()
-    assert largest == 12
+    assert largest == 3
     assert last_number == 3000
 
 
