@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 # The library gives the same results without these settings; they only save time.
@@ -46,10 +46,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def run_each(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+    spark: SparkSession, action: Callable[[Key], Result], tables: Iterable[Key]
+) -> dict[Key, Result]:
     """Run a Spark action for a few tables side by side, so small ones leave no cores idle."""
     with ThreadPoolExecutor() as pool:
         in_this_job = inheritable_thread_target(spark)
-        running = {item: pool.submit(in_this_job(action), item) for item in items}
-        return {item: future.result() for item, future in running.items()}
+        running = {table: pool.submit(in_this_job(action), table) for table in tables}
+        return {table: future.result() for table, future in running.items()}

@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockval.session import Item, run_each
+from stockval.session import Key, run_each
 from stockval.sources.parquet import write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_all(tables: Mapping[Item, DataFrame]) -> dict[Item, DataFrame]:
+def materialize_all(tables: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
     """``materialize`` one or more DataFrames side by side."""
     spark = next(iter(tables.values())).sparkSession
     return run_each(spark, lambda table: materialize(tables[table]), tables)
