@@ -1,0 +1,90 @@
+"""The exact search for links that a crowded region of the LSH forest may still hide.
+
+A region is crowded by many near copies, or by a passage that many unrelated documents share. The
+forest compares only neighbours there. What is left is settled by prefix filtering (Xiao et al.,
+2008): with each set ordered rarest shingle first, two similar sets must share one of their first
+few shingles. Only shingles found in more than one component matter. So a group that is already
+connected costs nothing more, and neither does a document that is mostly its own text.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockval.operators.rows import as_lookup, matching
+
+
+def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
+    """Add ``name``, the component of the id in column ``node``."""
+    roots = components.select(F.col("node").alias(node), F.col("root").alias(name))
+    return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def prefix_entries(
+    members: DataFrame, sets: DataFrame, components: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The shingles through which ``members`` of crowds could link to another component.
+
+    ``reach`` bounds the overlap if this is the rarest shingle shared: it counts the shingles from
+    here on. A shingle's ``centre`` is the entry that has the fewest before it, the best partner for
+    all others. Entries that would fail even with such a partner are left out.
+    """
+    members = with_component(members, components, "doc_id", "component")
+    unsettled = matching(members, _in_several_components(members, "crowd"), ["crowd"])
+    shingles = with_component(
+        matching(sets, unsettled, ["doc_id"]).distinct(), components, "doc_id", "component"
+    ).select("doc_id", "component", "shingles", F.size("shingles").cast("long").alias("size"))
+    shingles = shingles.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
+
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("rows"), "shingle")
+    entries = (
+        shingles.join(as_lookup(_in_several_components(shingles, "shingle")), "shingle")
+        .withColumn("reach", F.least(F.row_number().over(commonest_first), "size"))
+        .where(at_least(F.col("reach"), threshold, F.col("size")))
+    )
+    entry = F.struct((F.col("size") - F.col("reach")).alias("skipped"), "doc_id", "size", "reach")
+    centres = entries.groupBy("shingle").agg(F.min(entry).alias("centre"))
+    return (
+        entries.join(as_lookup(centres), "shingle")
+        .where(at_least(F.col("reach"), threshold, F.col("size") + F.col("centre.skipped")))
+        .select("shingle", entry.alias("entry"), "centre")
+    )
+
+
+def centre_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each entry with its shingle's centre. These links connect nearly all that can be."""
+    return _possible_pairs(entries, "entry", "centre", threshold)
+
+
+def remaining_pairs(entries: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every other possible link. One of its ends lies outside the component of the centre."""
+    placed = entries.selectExpr("*", "entry.doc_id AS own_id", "centre.doc_id AS centre_id")
+    placed = with_component(placed, components, "own_id", "component")
+    outsiders = (
+        with_component(placed, components, "centre_id", "central")
+        .where("component != central")
+        .selectExpr("shingle", "entry AS outsider", "component AS outside")
+    )
+    meetings = placed.join(outsiders, "shingle").where("component != outside")
+    return _possible_pairs(meetings, "entry", "outsider", threshold)
+
+
+def at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    """``part >= share * whole`` in whole numbers."""
+    return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
+
+
+def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one component, with their number of ``rows``."""
+    mixed = (F.min("component") != F.max("component")).alias("mixed")
+    return rows.groupBy(key).agg(F.count("*").alias("rows"), mixed).where("mixed").drop("mixed")
+
+
+def _possible_pairs(rows: DataFrame, first: str, second: str, threshold: Fraction) -> DataFrame:
+    one, other = F.col(first), F.col(second)
+    overlap, ids = F.least(one["reach"], other["reach"]), (one["doc_id"], other["doc_id"])
+    possible = rows.where(at_least(overlap, threshold, one["size"] + other["size"] - overlap))
+    return possible.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()

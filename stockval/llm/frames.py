@@ -38,6 +38,25 @@ def identified(documents: DataFrame, id_column: str, text_column: str) -> DataFr
     )
 
 
+def aside(rows: DataFrame, *visible: str) -> DataFrame:
+    """The ``visible`` columns, and all others inside ``others``, where no name can clash."""
+    hidden = (column(c).alias(f"c{i}") for i, c in enumerate(rows.columns) if c not in visible)
+    # Parquet cannot store a struct without fields.
+    others = F.struct(F.lit(True).alias("present"), *hidden)
+    return rows.select(*map(column, visible), others.alias("others"))
+
+
+def restored(rows: DataFrame, original: DataFrame, *added: str) -> DataFrame:
+    """Undo ``aside(original)``. The columns ``added`` follow, and replace any of the same name."""
+    hidden = rows.schema["others"].dataType.names
+    columns = (
+        (F.col(f"others.c{i}") if f"c{i}" in hidden else column(name)).alias(name)
+        for i, name in enumerate(original.columns)
+        if name.lower() not in added
+    )
+    return rows.select(*columns, *added)
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive whole texts of about ``block_bytes`` together, so that work arrays stay small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

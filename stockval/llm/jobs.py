@@ -8,12 +8,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockval.llm.contamination import find_contamination
+from stockval.llm.language import identify_language, train_language_model
+from stockval.llm.licenses import scan_licenses
+from stockval.llm.near_duplicates import near_duplicate_groups
+from stockval.llm.neighbours import nearest_neighbours
+from stockval.llm.packing import cut_into_pieces, pack
+from stockval.llm.quality import score_quality, train_quality_model, with_statistics
 from stockval.llm.substrings import remove_repeated_passages
 from stockval.llm.tokens import Vocabulary, count_tokens
+from stockval.llm.toxicity import score_toxicity, train_classifier_chain
+from stockval.operators.rows import broadcast_if_few
+
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_ID = 1
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,6 +37,19 @@ def load_vocabulary(tokenizer: str) -> Vocabulary:
     return Vocabulary(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
 
 
+def held_out() -> Column:
+    """Marks the quarter of the documents that no classifier learns from, to measure it on."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+
+
+def near_dedup(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
+    """Per document: its group of near duplicates, and whether it is the one to keep."""
+    documents = read(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, shingle_words=shingle_words, threshold=threshold)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str, *, window_words: int = 50) -> DataFrame:
     """Per document: how many words repeat an earlier document, and a digest of the other words."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -57,3 +82,68 @@ def token_counts(
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its most likely language, how likely it is, and whether that is too little."""
+    documents = read(spark, data_dir, "documents")
+    model = train_language_model(documents.where(~held_out()))
+    return identify_language(documents, model).select(
+        "doc_id", held_out(), "lang_pred", "score", "rejected"
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
+    """Per document: whether it is toxic, by a chain that first judges whether it is spam.
+
+    Documents labelled as poor in quality are the examples of spam.
+    """
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 AS spam", "toxic")
+    examples = documents.join(broadcast_if_few(labels.where(~held_out())), "doc_id")
+    return score_toxicity(documents, train_classifier_chain(examples, ["spam", "toxic"])).select(
+        "doc_id",
+        (F.col("toxic_score") >= threshold).alias("toxic"),
+        "toxic_score",
+        "spam_score",
+        held_out(),
+    )
+
+
+def vector_search(
+    spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """The ``k`` nearest of all embeddings, for each one whose id ``query_every`` divides."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k=k)
+
+
+def license_scan(spark: SparkSession, data_dir: str, *, min_coverage: float = 0.8) -> DataFrame:
+    """Per document: the license wordings in it, and the best of them."""
+    scanned = scan_licenses(read(spark, data_dir, "documents"), min_coverage=min_coverage)
+    return scanned.select("doc_id", "license", "coverage", "matches")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
+    """Per document: the probability that it is of good quality, and 1 if that reaches ``threshold``."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
+    # Labels meet the statistics rather than the texts, which are far too large to shuffle for it.
+    model = train_quality_model(with_statistics(documents).join(labels, "doc_id"))
+    return score_quality(documents, model).select(
+        "doc_id", held_out(), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def sequence_packing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer: str = PACKING_TOKENIZER,
+    max_tokens: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
+) -> DataFrame:
+    """Per piece of a document: a checksum of its tokens, and its place in a training sequence."""
+    documents, vocabulary = read(spark, data_dir, "documents"), load_vocabulary(tokenizer)
+    pieces = cut_into_pieces(documents, vocabulary, max_tokens=max_tokens, end_id=end_id)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)

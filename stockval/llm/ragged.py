@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -53,10 +55,26 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(boundary)
 
 
+def distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, their offsets, and how often each occurs."""
+    ordered = values.copy()
+    for start, end in pairwise(offsets.tolist()):
+        ordered[start:end].sort()
+    boundary = np.ones(len(ordered) + 1, bool)
+    boundary[1:-1] = ordered[1:] != ordered[:-1]
+    boundary[offsets] = True
+    firsts = np.flatnonzero(boundary)
+    return ordered[firsts[:-1]], np.searchsorted(firsts, offsets), np.diff(firsts)
+
+
 def to_arrow(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def matrix_to_arrow(matrix: np.ndarray) -> pa.ListArray:
+    return to_arrow(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def from_arrow(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a column of lists without nulls."""
     if isinstance(lists, pa.ChunkedArray):

@@ -67,6 +67,17 @@ def slice_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return hashes + lengths.astype(np.uint64) * _GOLDEN
 
 
+def find_hashes(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the ``hashes`` that are among the sorted ``known`` ones, and their indexes there."""
+    bits = min(24, 5 + len(known).bit_length())
+    possible, shift = np.zeros(2**bits, bool), np.uint64(64 - bits)
+    possible[known >> shift] = True
+    places = np.flatnonzero(possible[(hashes >> shift).view(np.int64)])
+    indexes = np.searchsorted(known, hashes[places])
+    found = known.take(indexes, mode="clip") == hashes[places]
+    return places[found], indexes[found]
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts one after the other, and their offsets. A null is an empty text."""
     binary = texts.cast(pa.large_binary()).fill_null(b"")
