@@ -17,6 +17,15 @@ from stockval.schema import HISTORY, LAYER_ORDER, LEDGER_TABLES, Table
 HISTORIES = OrderedGroups(HISTORY, LAYER_ORDER)
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """Some whole histories of a ledger, with the attributes that a valuation reads."""
+
+    purchases: DataFrame
+    inventory: DataFrame
+    histories: OrderedGroups
+
+
 @dataclass(frozen=True)
 class Ledger:
     """The three ledger tables, typed as ``stockval.schema`` declares them."""
@@ -47,7 +56,7 @@ class Ledger:
     @cached_property
     def histories(self) -> OrderedGroups:
         """The purchases of each unit and item in layer order, with long histories sliced."""
-        return HISTORIES.cut_for(self.lines, lambda drawn: self.with_headers(F.broadcast(drawn)))
+        return HISTORIES.cut_for(self.lines, self.with_headers)
 
     def with_headers(self, lines: DataFrame) -> DataFrame:
         """Those of ``lines`` that have a header in this ledger, with its unit and date."""

@@ -41,8 +41,10 @@ def _monthly_prices(receipts: DataFrame, month: date) -> DataFrame:
         .agg(
             F.expr("count(*) AS lines"),
             F.expr("sum(ln(cost)) AS log_costs"),
-            F.expr("median(ln(cost)) AS level"),
+            # A sketch of fixed size. For a few lines it gives the two middle costs exactly.
+            F.expr("approx_percentile(ln(cost), array(0.499D, 0.501D), 10000) AS middle"),
         )
+        .withColumn("level", F.expr("(middle[0] + middle[1]) / 2"))
         .withColumn("usual", F.median("level").over(history))
         .withColumn("level", F.expr(plausible))
         .withColumns(

@@ -2,8 +2,8 @@
 
 Laid end to end, a history's purchases occupy stretches of a quantity axis, and each count marks a
 point or a stretch on the same axis. The axis is divided into bands, and a purchase meets only the
-counts that touch one of its own bands. The bands of a sliced history spread over the cluster like
-any other key.
+counts that touch one of its own bands. Each slice of a long history has bands of its own, laid over
+the part of the axis that it reaches, and gets a copy of the counts that follow it.
 
 A few absurd quantities must not crowd all the others into one band. So the width follows the
 *typical* quantity, the square of the mean square root, and band numbers wrap around. A history of
@@ -13,24 +13,26 @@ and usually little more than n.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockval.operators.ordered import GroupSum, Measure
+from stockval.operators.ordered import OrderedGroups
 
 # Bounds the copies made of any one row, however long its history.
 MAX_BANDS = 65_536
 
-# What a scan must add to a timeline for its bands to be known.
-BAND_MEASURES: Mapping[str, Measure] = {
-    "_root_sum": GroupSum("sqrt(abs(double(quantity)))"),
-    "_purchases": GroupSum("int(NOT is_count)"),
+# What decides the bands of a history or slice.
+_EXTENT = {
+    "_root_sum": "sum(sqrt(abs(double(quantity))))",
+    "_purchases": "count(quantity)",
+    "_lowest": "min(IF(is_count, NULL, _start))",
+    "_highest": "max(IF(is_count, NULL, _end))",
 }
 
 _BANDS = f"int(greatest(1, least(_purchases / 4, 4 * sqrt(_purchases), {MAX_BANDS})))"
-_WIDTH = f"greatest(try_divide(_root_sum * _root_sum, _purchases * {_BANDS}), 0.01D)"
+# Where returns cancel purchases, the part of the axis in use is shorter than the quantities suggest.
+_LENGTH = "least(try_divide(_root_sum * _root_sum, _purchases), _highest - _lowest)"
+_WIDTH = f"greatest({_LENGTH} / {_BANDS}, 0.01D)"
 
 
 def _unwrapped_band(position: str) -> str:
@@ -44,27 +46,32 @@ def band_of(position: str) -> str:
 
 
 def meet_in_bands(
-    rows: DataFrame, keys: Sequence[str], *, start: str, end: str, mark: str
+    histories: OrderedGroups, rows: DataFrame, *, start: str, end: str, mark: str
 ) -> DataFrame:
-    """Repeat each purchase of a timeline for every band and count that it shares.
+    """Repeat each purchase of a scanned timeline for every band and count that it shares.
 
-    ``start`` and ``end`` are SQL for a row's stretch, and ``mark`` for the struct that a count
-    hands to the purchases it meets. The result has the new columns ``band`` and ``mark``. Counts
-    stay in it, once per band and with their own mark; one whose stretch is null meets nothing.
-    Sharing a band does not prove that two stretches touch, so callers filter the pairs exactly.
+    ``start`` and ``end`` are SQL for a row's ascending stretch, and ``mark`` for the struct that a
+    count hands to the purchases it meets. The result has the new columns ``band`` and ``mark``.
+    Sharing a band proves neither that two stretches touch nor that the purchase came first, so
+    callers filter the pairs exactly.
     """
-    first = "least(_start, _end)"
-    touched = f"sequence({first}, {first} + least(abs(_end - _start), _bands - 1))"
+    rows = rows.selectExpr("*", f"double({start}) AS _start", f"double({end}) AS _end")
+    together = Window.partitionBy(*histories.partition)
+    first = _unwrapped_band("greatest(_start, _lowest)")
+    last = _unwrapped_band("least(_end, _highest)")
+    touched = f"sequence(_first, least({last}, _first + _bands - 1))"
     # A band typically holds a count or two, and never more than its history's one per day.
-    marks = F.expr(f"collect_list(IF(is_count AND band IS NOT NULL, {mark}, NULL))")
+    marks = F.expr(f"collect_list(IF(is_count, {mark}, NULL))")
     # Counts sort first. A purchase's frame then holds them all, and a count's frame is empty.
-    counts_first = Window.partitionBy(*keys, "band").orderBy(F.expr("int(NOT is_count)"))
-    counts_in_band = counts_first.rangeBetween(Window.unboundedPreceding, -1)
+    counts_first = Window.partitionBy(*histories.partition, "band").orderBy(F.expr("int(NOT is_count)"))
     return (
-        rows.selectExpr("*", f"{_BANDS} AS _bands", f"{_WIDTH} AS _width")
-        .selectExpr("*", f"{_unwrapped_band(start)} AS _start", f"{_unwrapped_band(end)} AS _end")
-        .selectExpr("*", f"explode_outer({touched}) AS _unwrapped")
+        histories.share(rows, "is_count", later_too=False)
+        .withColumns({name: F.expr(figure).over(together) for name, figure in _EXTENT.items()})
+        .where("_start <= _highest AND _end >= _lowest")
+        .selectExpr("*", f"{_BANDS} AS _bands", f"{_WIDTH} AS _width")
+        .selectExpr("*", f"{first} AS _first")
+        .selectExpr("*", f"explode({touched}) AS _unwrapped")
         .selectExpr("*", "pmod(_unwrapped, _bands) AS band")
-        .withColumn("_marks", marks.over(counts_in_band))
-        .selectExpr("*", f"explode(IF(is_count, array({mark}), _marks)) AS mark")
+        .withColumn("_marks", marks.over(counts_first.rangeBetween(Window.unboundedPreceding, -1)))
+        .selectExpr("*", "explode(_marks) AS mark")
     )

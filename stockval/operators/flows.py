@@ -32,8 +32,8 @@ def _consumed_layers(histories: OrderedGroups, receipts: DataFrame, counts: Data
     rows = histories.scan(rows, used_from=EarlierMax("used_to"))
     rows = rows.withColumn("used_from", F.expr("greatest(used_from, 0)"))
     met = meet_in_bands(
+        histories,
         rows.where("NOT is_count OR used_from < used_to"),
-        HISTORY,
         start="IF(is_count, used_from, bought_before)",
         end="IF(is_count, used_to, bought_quantity)",
         mark="struct(count_date, used_from, used_to)",
@@ -41,7 +41,7 @@ def _consumed_layers(histories: OrderedGroups, receipts: DataFrame, counts: Data
     start = "greatest(bought_before, mark.used_from)"
     overlap = f"least(bought_quantity, mark.used_to) - {start}"
     # A pair that shares several bands counts only in the band where its overlap starts.
-    return met.where(f"NOT is_count AND {overlap} > 0 AND band = {band_of(start)}").select(
+    return met.where(f"{overlap} > 0 AND band = {band_of(start)}").select(
         "mark.count_date",
         "purchase_line_id",
         "unit_id",
@@ -52,17 +52,21 @@ def _consumed_layers(histories: OrderedGroups, receipts: DataFrame, counts: Data
 
 
 def net_of_returns(ledger: Ledger) -> DataFrame:
-    """Every receipt with the ``net_quantity`` that later returns leave of it.
+    """Every receipt with the ``net_quantity`` that later returns leave of it."""
+    return ledger.histories.apart(with_net_quantity, ledger.purchases).where("quantity > 0")
+
+
+def with_net_quantity(histories: OrderedGroups, rows: DataFrame) -> DataFrame:
+    """Add ``net_quantity``: what later returns leave of a receipt, and 0 on all other rows.
 
     Returns cancel the latest receipts first. So a receipt loses as much as the purchases after it
     ever sum to below zero, which is how far their newest-first total lies below its earlier peak.
     """
-    histories = ledger.histories
-    rows = histories.scan(ledger.purchases, descending=True, newer=RunningSum("quantity"))
+    rows = histories.scan(rows, descending=True, newer=RunningSum("quantity"))
     rows = histories.scan(rows, descending=True, peak=EarlierMax("newer"))
     open_returns = "greatest(peak, 0) - (newer - quantity)"
     net_quantity = f"CAST(greatest(quantity - ({open_returns}), 0) AS decimal(12,2))"
-    return rows.where("quantity > 0").withColumn("net_quantity", F.expr(net_quantity))
+    return rows.withColumn("net_quantity", F.expr(net_quantity))
 
 
 def line_tiers(ledger: Ledger, cutoff: date) -> DataFrame:
@@ -71,18 +75,21 @@ def line_tiers(ledger: Ledger, cutoff: date) -> DataFrame:
     A valuation needs the layers that it keeps, all newer ones, and the newest one as a fallback
     price. Lines still waiting for their header stay ``live`` as well.
     """
+
+    def tiers(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
+        rows = histories.scan(
+            accumulate(histories, purchases, counts),
+            peak=EarlierMax("bought_quantity"),
+            lowest_level=GroupMin("level"),
+            old_layers=GroupSum(f"int(business_date < DATE '{cutoff.isoformat()}')"),
+        )
+        needed = "bought_layers >= old_layers OR greatest(peak, bought_quantity) > lowest_level"
+        return rows.where("NOT is_count").selectExpr(
+            *PURCHASE_LINE.columns, f"IF({needed}, 'live', 'archive') AS tier"
+        )
+
     counts = as_counts(ledger.inventory).where(F.col("count_date") >= cutoff)
-    rows = accumulate(ledger.histories, ledger.purchases, counts)
-    rows = ledger.histories.scan(
-        rows.withColumn("is_old", F.col("business_date") < cutoff),
-        peak=EarlierMax("bought_quantity"),
-        lowest_level=GroupMin("level"),
-        old_layers=GroupSum("int(is_old)"),
-    )
-    needed = "bought_layers >= old_layers OR greatest(peak, bought_quantity) > lowest_level"
-    placed = rows.where("NOT is_count").selectExpr(
-        *PURCHASE_LINE.columns, f"IF({needed}, 'live', 'archive') AS tier"
-    )
+    placed = ledger.histories.apart(tiers, ledger.purchases, counts)
     waiting = ledger.lines.join(ledger.headers, "purchase_header_id", "left_anti")
     return placed.unionByName(waiting.selectExpr("*", "'live' AS tier"))
 

@@ -53,13 +53,13 @@ def running_quantities(ledger: Ledger, count_date: date) -> DataFrame:
     )
 
 
-def stack_layers(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
-    """The timeline of one count per history and the purchases before it, newest first.
+def stack_layers(histories: OrderedGroups, rows: DataFrame) -> DataFrame:
+    """Scan a timeline of one count per history and the purchases before it, newest first.
 
     ``taken_quantity`` is null on the count's own row and on layers that are not kept.
     """
     layers = histories.scan(
-        timeline(purchases, counts),
+        rows,
         descending=True,
         layer_number=RunningSum("int(NOT is_count)"),
         running_quantity=RunningSum("quantity"),
@@ -74,7 +74,8 @@ def stack_layers(histories: OrderedGroups, purchases: DataFrame, counts: DataFra
 def stocktake_layers(ledger: Ledger, count_date: date) -> DataFrame:
     """``stack_layers`` for every history bought before ``count_date`` or counted by then."""
     ledger = ledger.at_start_of(count_date)
-    return stack_layers(ledger.histories, ledger.purchases, counts_on(ledger.inventory, count_date))
+    counts = counts_on(ledger.inventory, count_date)
+    return stack_layers(ledger.histories, timeline(ledger.purchases, counts))
 
 
 def stack_totals(layers: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ the table. Here such a group is cut into consecutive *slices*. Every slice is wi
 and then continued from a one-row summary of each slice before it. A cut can fall between any two
 rows, so it does not matter whether a group is spread over years or sits on one document.
 
+The rows of sliced groups are copied out once, and all further steps read that copy. So the input
+is read twice however many scans follow: once for the copy, and once for the groups left whole.
+
 Cut points come from a small random draw. They decide only where rows are processed: every row
 is kept, and the result is the same for any cuts.
 """
@@ -16,10 +19,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockval.session import estimated_bytes
+from stockval.operators.rows import union_all
+from stockval.sources.scratch import materialize, materialize_all
 
 # Session setting that fixes the rows per slice. By default they follow the input and the cluster.
 SLICE_ROWS_SETTING = "spark.stockval.sliceRows"
@@ -28,11 +32,11 @@ MAX_SLICE_ROWS = 500_000
 # Slices reach their tasks by hash, so it takes many per core to even out the load.
 SLICES_PER_CORE = 24
 
-# Slicing costs extra passes, which a small input or a group of a few slices does not repay.
-SMALL_INPUT_BYTES = 8 * 2**20
+# Slicing costs extra passes, which a group of a few slices does not repay.
 MIN_SLICES_PER_GROUP = 8
 
-# Bounds all that this module broadcasts: per slice its draws, one cut and one summary row.
+# Bounds all that this module broadcasts: per slice its draws, one cut and one summary row. Only
+# large groups use up slices, which grow longer if those groups would need more than this many.
 MAX_SLICES = 65_536
 DRAWS_PER_SLICE = 4
 
@@ -116,16 +120,11 @@ class GroupMin(Measure):
         return f"least({carried}, {own})"
 
 
-def _slice_rows(rows: DataFrame) -> float | None:
-    """How many of ``rows`` a slice should hold; None if one task could easily take them all."""
-    spark = rows.sparkSession
+def _slice_rows(spark: SparkSession, total: int) -> float:
+    """How many of ``total`` rows a slice should hold."""
     fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
-    if fixed is None and estimated_bytes(rows) < SMALL_INPUT_BYTES:
-        return None
-    total = rows.count()
     fair_share = total / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
-    wanted = int(fixed) if fixed else min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return max(wanted, total / MAX_SLICES)
+    return int(fixed) if fixed else min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
 
 
 @dataclass(frozen=True)
@@ -133,76 +132,117 @@ class OrderedGroups:
     """Rows grouped by non-null ``keys`` and ordered, without ties, by ``order`` (nulls lowest).
 
     ``cuts`` has one row per sliced group: its keys, and the ascending positions ``_cuts``. They are
-    held as values, so that every use sees the same ones, also after a task is retried.
+    held as values, so that every use sees the same ones, also after a task is retried. ``all_sliced``
+    is set by ``apart`` for the rows that belong to those groups.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: pa.Table | None = None
+    all_sliced: bool = False
+
+    @property
+    def partition(self) -> tuple[str, ...]:
+        """Within ``apart``, the columns of a scan's result that name a whole group or a slice."""
+        return (*self.keys, "_slice") if self.all_sliced else self.keys
 
     @property
     def most_cuts(self) -> int:
         return 0 if self.cuts is None else max(len(points) for points in self.cuts["_cuts"])
 
     def cut_for(
-        self, rows: DataFrame, locate: Callable[[DataFrame], DataFrame] = lambda drawn: drawn
+        self, rows: DataFrame, locate: Callable[[DataFrame], DataFrame] | None = None
     ) -> OrderedGroups:
         """Find cuts for every group among ``rows`` that is too large for one task.
 
-        If ``rows`` lack the key or order columns, ``locate`` adds them to the few rows drawn, which
-        is far cheaper than drawing from the result of a large join.
+        If ``rows`` lack key or order columns, ``locate`` joins them to the few rows drawn, which is
+        far cheaper than drawing from the result of a large join.
         """
-        slice_rows = _slice_rows(rows)
-        if slice_rows is None:
+        sizes = rows.groupBy(*(key for key in self.keys if key in rows.columns)).count()
+        total, largest = sizes.selectExpr("sum(count)", "max(count)").fillna(0).first()
+        slice_rows = _slice_rows(rows.sparkSession, total)
+        if largest < MIN_SLICES_PER_GROUP * slice_rows:
             return self
 
         step = int(min(DRAWS_PER_SLICE, slice_rows))
+        drawn, few = rows.sample(fraction=step / slice_rows, seed=0), total <= MAX_SLICES * slice_rows
         # The limit is twice the most draws to be expected. It turns that expectation into a bound.
-        drawn = rows.sample(fraction=step / slice_rows, seed=0).limit(2 * step * MAX_SLICES)
+        limit = 2 * step * MAX_SLICES
+        if locate:
+            drawn = locate(F.broadcast(drawn.limit(limit)) if few else drawn)
+        drawn = drawn.withColumn("_draws", F.count("*").over(Window.partitionBy(*self.keys)))
+        drawn = drawn.where(F.col("_draws") >= MIN_SLICES_PER_GROUP * step)
+        if not few:
+            drawn = drawn.sample(fraction=limit / max(limit, 2 * drawn.count()), seed=1)
         every_step = f"transform(sequence({step}, size(drawn) - 1, {step}), i -> drawn[i])"
         cuts = (
-            locate(drawn)
+            drawn.limit(limit)
             .groupBy(*self.keys)
             .agg(F.expr(f"sort_array(collect_list({self._position})) AS drawn"))
-            .where(f"size(drawn) >= {MIN_SLICES_PER_GROUP * step}")
+            .where(f"size(drawn) > {step}")
             .selectExpr(*self.keys, f"{every_step} AS _cuts")
-            .toArrow()
         )
-        return replace(self, cuts=cuts) if cuts.num_rows else self
+        return self._with_cuts(cuts)
 
-    def scan(self, rows: DataFrame, *, descending: bool = False, **measures: Measure) -> DataFrame:
-        """Add one column per measure. A scan of the result reuses this one's partitioning."""
-        direction = F.desc if descending else F.asc
+    def limited_to(self, wanted: DataFrame) -> OrderedGroups:
+        """The same slices, for rows of only those groups that occur in ``wanted``."""
+        if self.cuts is None:
+            return self
+        return self._with_cuts(self._join_cuts(wanted.select(*self.keys).distinct(), "inner"))
 
-        def within(*partition: str) -> dict[str, Column]:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, self.order))
-            return {name: measure.within_slice(window) for name, measure in measures.items()}
+    def scan(self, rows: DataFrame, *, descending: bool = False, **measures: Measure) -> DataFrame:
+        """Add one column per measure. Put several scans of the same rows within one ``apart``."""
+        if self.cuts is not None and not self.all_sliced:
+            return self.apart(
+                lambda groups, own: groups.scan(own, descending=descending, **measures), rows
+            )
 
+        direction = F.desc if descending else F.asc
+        window = Window.partitionBy(*self.partition).orderBy(*map(direction, self.order))
+        within = {name: measure.within_slice(window) for name, measure in measures.items()}
         if self.cuts is None:
-            return rows.withColumns(within(*self.keys))
+            return rows.withColumns(within)
 
         if "_slice" not in rows.columns:
             rows = self._with_slice(rows)
-        carried = self._carried(rows, measures, descending)
+        carried = materialize(self._carried(rows, measures, descending))
         merged = {name: F.expr(m.merge(f"_carried.{name}", name)) for name, m in measures.items()}
         return (
-            rows.withColumns(within(*self.keys, "_is_cut", "_slice"))
-            .join(F.broadcast(carried), [*self.keys, "_slice"], "left")
+            rows.withColumns(within)
+            .join(F.broadcast(carried), list(self.partition), "left")
             .withColumns(merged)
             .drop("_carried")
         )
 
     def apart(self, operator: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
-        """``operator(groups, *frames)``, run on the whole groups and the sliced ones separately.
+        """``operator(groups, *frames)``, run on the whole groups and on a copy of the sliced ones.
 
-        For an operator that regroups its rows after a scan. Whole groups then stay where they are,
-        and only the rows of sliced groups are shuffled again.
+        Whole groups stay in the partitions of their first scan, whatever the operator goes on to do
+        with them. Only the rows of sliced groups are shuffled again.
         """
-        if self.cuts is None:
+        if self.cuts is None or self.all_sliced:
             return operator(self, *frames)
         whole = (self._join_cuts(rows, "left_anti") for rows in frames)
         sliced = (self._join_cuts(self._near_cuts(rows), "left_semi") for rows in frames)
-        return operator(replace(self, cuts=None), *whole).unionByName(operator(self, *sliced))
+        copies = materialize_all(dict(enumerate(sliced))).values()
+        return union_all(
+            [
+                operator(replace(self, cuts=None), *whole),
+                operator(replace(self, all_sliced=True), *copies),
+            ]
+        )
+
+    def share(self, rows: DataFrame, condition: str, *, later_too: bool = True) -> DataFrame:
+        """Within ``apart``, repeat the scanned rows that meet ``condition`` in other slices."""
+        if not self.all_sliced:
+            return rows
+        last = "size(_cuts)" if later_too else "_slice"
+        slices = F.expr(f"explode(IF({condition}, sequence(0, {last}), array(_slice)))")
+        return self._join_cuts(rows, "left").withColumn("_slice", slices).drop("_cuts")
+
+    def _with_cuts(self, cuts: DataFrame) -> OrderedGroups:
+        found = cuts.toArrow()
+        return replace(self, cuts=found if found.num_rows else None)
 
     @property
     def _position(self) -> str:
@@ -225,7 +265,7 @@ class OrderedGroups:
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = f"try_element_at(_cuts, _slice + {2**bit}) <= {self._position}"
             rows = rows.withColumn("_slice", F.expr(f"_slice + IF({passed}, {2**bit}, 0)"))
-        return rows.withColumn("_is_cut", F.expr("_cuts IS NOT NULL")).drop("_cuts")
+        return rows.drop("_cuts")
 
     def _carried(
         self, rows: DataFrame, measures: Mapping[str, Measure], descending: bool
@@ -236,11 +276,9 @@ class OrderedGroups:
         summaries = [m.summary(self._position, descending).alias(n) for n, m in measures.items()]
         carried = [m.carried(name, slices).alias(name) for name, m in measures.items()]
         return (
-            self._near_cuts(rows)
-            .where("_is_cut")
-            .groupBy(*self.keys, "_slice")
+            rows.groupBy(*self.partition)
             .agg(*summaries)
-            .select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
+            .select(*self.partition, F.struct(*carried).alias("_carried"))
         )
 
 
@@ -249,7 +287,7 @@ def rank_overall(
 ) -> DataFrame:
     """Scan a whole table, highest ``score`` first, in as many slices as its size needs.
 
-    Rows without a score are scanned apart. A large table is read three times, so pass one that is
+    Rows without a score are scanned apart. The table is read several times, so pass one that is
     cheap to read.
     """
     ordered = rows.selectExpr("*", f"{score} IS NULL AS _unscored", f"-{score} AS _highest_first")

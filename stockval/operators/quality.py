@@ -141,7 +141,7 @@ def tie_sensitivity(ledger: Ledger) -> DataFrame:
         F.expr("sum(quantity) AS quantity")
     )
     histories = OrderedGroups((*HISTORY, "direction"), ("business_date", "cost_rank")).cut_for(
-        ledger.lines, lambda drawn: ranked(ledger.with_headers(F.broadcast(drawn)))
+        ledger.lines, lambda drawn: ranked(ledger.with_headers(drawn))
     )
     counts = both_ways(as_counts(ledger.inventory).where("base_quantity > 0"))
     return (

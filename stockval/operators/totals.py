@@ -23,24 +23,31 @@ from pyspark.sql import functions as F
 
 from stockval.functions.money import as_quantity
 from stockval.ledger import Ledger
-from stockval.operators.bands import BAND_MEASURES, meet_in_bands
+from stockval.operators.bands import meet_in_bands
+from stockval.operators.crossings import sum_crossings
 from stockval.operators.lookups import as_counts, timeline, with_previous, with_previous_count
 from stockval.operators.ordered import EarlierMax, LastSeen, OrderedGroups, RunningSum
 
-# What a count or a crossing layer adds to the count's totals: a cumulative figure where a run ends,
-# and its negative where one begins.
-_RUN_LAYERS = """CASE
-    WHEN is_count THEN IF(base_quantity > 0, bought_layers, 0)
-    WHEN quantity > 0 THEN -(bought_layers - 1)
-    ELSE bought_layers - 1 END"""
-_RUN_QUANTITY = """CASE
-    WHEN is_count THEN IF(base_quantity > 0, bought_quantity, 0)
-    WHEN quantity > 0 THEN -mark.level
-    ELSE bought_before END"""
-_RUN_COST = """CASE
-    WHEN is_count THEN IF(base_quantity > 0, bought_value, 0)
-    WHEN quantity > 0 THEN -(bought_value - (bought_quantity - mark.level) * cost)
-    ELSE bought_value - quantity * cost END"""
+# What a crossing layer adds to a count's totals: a cumulative figure where a run ends, and its
+# negative where one begins. A purchase's part depends on the count's level, by a base and a slope.
+_CROSSING = {
+    "layers": "IF(quantity > 0, 1 - bought_layers, bought_layers - 1)",
+    "quantity_base": "IF(quantity > 0, 0, bought_before)",
+    "quantity_slope": "IF(quantity > 0, -1, 0)",
+    "cost_base": """IF(quantity > 0,
+        bought_quantity * cost - bought_value, bought_value - quantity * cost)""",
+    "cost_slope": "IF(quantity > 0, -cost, 0)",
+}
+
+
+def _run_part(closing: str, crossing: str) -> str:
+    """SQL for what a row adds. The count itself closes the last run, if it found any stock."""
+    return f"IF(own IS NULL, {crossing}, IF(own.base_quantity > 0, own.{closing}, 0))"
+
+
+_RUN_LAYERS = _run_part("bought_layers", "layers")
+_RUN_QUANTITY = _run_part("bought_quantity", "quantity_base + quantity_slope * level")
+_RUN_COST = _run_part("bought_value", "cost_base + cost_slope * level")
 
 
 def accumulate(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
@@ -52,7 +59,6 @@ def accumulate(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame
         bought_value=RunningSum("quantity * cost"),
         last_cost=LastSeen("cost"),
         last_count_date=EarlierMax("count_date"),
-        **BAND_MEASURES,
     )
     return rows.selectExpr(
         "*",
@@ -62,37 +68,27 @@ def accumulate(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame
 
 
 def _total_runs(
+    histories: OrderedGroups,
     rows: DataFrame,
-    keys: Sequence[str],
     count_columns: Sequence[str],
-    *,
-    mark: str = "struct(count_date, level)",
     subtotals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Reduce an accumulated timeline to its counts, each with ``count_columns`` and its totals.
 
-    Each of ``subtotals`` names a further pair of sums, over the run ends that meet its condition.
+    Each of ``subtotals`` names a further pair of sums, over the periods that meet its condition.
     """
-    met = meet_in_bands(
-        rows.where("is_count OR quantity != 0"),
-        keys,
-        start="IF(is_count, level, bought_before)",
-        end="IF(is_count, level, bought_quantity)",
-        mark=mark,
-    )
-    crosses = "(bought_before > mark.level) != (bought_quantity > mark.level)"
-    own = [name for name in count_columns if name not in (*keys, "count_date")]
+    own = [name for name in count_columns if name not in (*histories.keys, "count_date")]
     own += ["bought_quantity", "bought_value", "last_cost"]
-    figures = [f"max({name}) FILTER (WHERE is_count) AS {name}" for name in own]
+    figures = [f"max(own.{name}) AS {name}" for name in own]
     for figure, part in {"quantity": _RUN_QUANTITY, "cost": _RUN_COST}.items():
         figures.append(f"IF(sum({_RUN_LAYERS}) > 0, sum({part}), NULL) AS total_{figure}")
         for name, condition in (subtotals or {}).items():
-            figures.append(f"sum({part}) FILTER (WHERE {condition}) AS {name}_{figure}")
+            within = f"own IS NOT NULL OR {condition}"
+            figures.append(f"sum({part}) FILTER (WHERE {within}) AS {name}_{figure}")
     return (
-        met.where(f"is_count OR (business_date < mark.count_date AND {crosses})")
-        .groupBy(*keys, "band", "mark.count_date")
+        sum_crossings(histories, rows, _CROSSING, [*own, "bought_layers"])
+        .groupBy(*histories.keys, "count_date")
         .agg(*map(F.expr, figures))
-        .drop("band")
     )
 
 
@@ -106,7 +102,7 @@ def kept_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFram
 
 
 def _kept_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
-    return _total_runs(accumulate(histories, purchases, counts), histories.keys, counts.columns)
+    return _total_runs(histories, accumulate(histories, purchases, counts), counts.columns)
 
 
 def stored_count_totals(ledger: Ledger) -> DataFrame:
@@ -135,13 +131,12 @@ def _period_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataF
         count_day_value=RunningSum(f"IF({on_count_day}, quantity * cost, 0)"),
     )
     totals = _total_runs(
+        histories,
         rows,
-        histories.keys,
         [*counts.columns, "level", "count_day_quantity", "count_day_value"],
-        mark="struct(count_date, level, last_count_date)",
         subtotals={
-            "inclusive": "mark.last_count_date IS NULL OR business_date >= mark.last_count_date",
-            "since": "mark.last_count_date IS NULL OR business_date > mark.last_count_date",
+            "inclusive": "last_count_date IS NULL OR period >= last_count_date",
+            "since": "last_count_date IS NULL OR period > last_count_date",
         },
     )
     totals = with_previous(
@@ -179,15 +174,12 @@ def kept_layers(ledger: Ledger) -> DataFrame:
 
 
 def _kept_layers(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
-    rows = histories.scan(
-        accumulate(histories, purchases, counts),
-        peak=EarlierMax("bought_quantity"),
-        depth=EarlierMax("-bought_quantity"),
-    )
+    rows = accumulate(histories, purchases, counts)
+    rows = histories.scan(rows, peak=EarlierMax("bought_quantity"))
     met = meet_in_bands(
+        histories,
         rows.where("NOT is_count OR level < peak"),
-        histories.keys,
-        start="IF(is_count, greatest(level, -depth), bought_quantity)",
+        start="IF(is_count, level, bought_quantity)",
         end="IF(is_count, peak, bought_quantity)",
         mark="struct(count_date, level)",
     )

@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockval.ledger import Ledger
-from stockval.operators.flows import net_of_returns
+from stockval.ledger import Excerpt, Ledger
+from stockval.operators.flows import with_net_quantity
 from stockval.operators.layers import stack_layers, stack_totals, stocktake_layers
-from stockval.operators.lookups import counts_on, distinct_requests, with_stored_counts
+from stockval.operators.lookups import counts_on, distinct_requests, timeline, with_stored_counts
+from stockval.operators.ordered import OrderedGroups
 from stockval.operators.pricing import price, price_since_count
+from stockval.operators.rows import matching
 from stockval.operators.totals import kept_totals, period_totals, stored_count_totals
-from stockval.schema import COUNT_KEY, HISTORY, LAYER_ORDER
+from stockval.schema import COUNT_KEY
 
 
 def _worklist_totals(
@@ -51,12 +53,34 @@ def value_stocktake(ledger: Ledger, count_date: date) -> DataFrame:
     return price(stack_totals(stocktake_layers(ledger, count_date)))
 
 
+def value_worklist_in_all_units(
+    ledger: Ledger, worklist: DataFrame, count_date: date
+) -> DataFrame:
+    """``unit_id``, ``item_id`` and ``fifo`` for every worklist row and unit that has its item.
+
+    A unit has an item that it bought before ``count_date`` or counted on that day. A worklist row
+    whose item no unit has stays in the result, once, with a null unit.
+    """
+    held = value_stocktake(ledger.narrowed_to(worklist), count_date).where(
+        "base_quantity IS NOT NULL OR last_cost IS NOT NULL"
+    )
+    return worklist.join(held, "item_id", "left").select("unit_id", "item_id", "fifo")
+
+
 def value_stocktake_net(ledger: Ledger, count_date: date) -> DataFrame:
-    """The counts of ``count_date``, priced from the receipts that earlier returns have left."""
+    """The counts of ``count_date``, priced from the receipts that earlier returns have left.
+
+    The fallback price is that of the newest purchase as it was booked, whatever is left of it.
+    """
+
+    def net_layers(histories: OrderedGroups, rows: DataFrame) -> DataFrame:
+        # A line without a quantity is never kept, but can still be the last purchase.
+        left = F.expr("nullif(net_quantity, 0)")
+        return stack_layers(histories, with_net_quantity(histories, rows).withColumn("quantity", left))
+
     ledger = ledger.at_start_of(count_date)
-    left = net_of_returns(ledger).where("net_quantity > 0")
-    left = left.selectExpr(*HISTORY, *LAYER_ORDER, "net_quantity AS quantity", "cost")
-    layers = stack_layers(ledger.histories, left, counts_on(ledger.inventory, count_date))
+    rows = timeline(ledger.purchases, counts_on(ledger.inventory, count_date))
+    layers = ledger.histories.apart(net_layers, rows)
     return price(stack_totals(layers)).where("base_quantity IS NOT NULL")
 
 
@@ -65,8 +89,13 @@ def value_counts(ledger: Ledger) -> DataFrame:
     return price(stored_count_totals(ledger))
 
 
-def _request_totals(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    ledger = ledger.narrowed_to(requests)
+def value_listed_counts(ledger: Ledger, worklist: DataFrame) -> DataFrame:
+    """Every stored count of a worklist item, once, with its ``quantity``, ``cost`` and ``fifo``."""
+    valued = matching(value_counts(ledger.narrowed_to(worklist)), worklist, ["item_id"])
+    return valued.selectExpr(*COUNT_KEY, "base_quantity AS quantity", "booked_cost AS cost", "fifo")
+
+
+def _request_totals(ledger: Ledger | Excerpt, requests: DataFrame) -> DataFrame:
     counts = with_stored_counts(distinct_requests(requests), ledger.inventory)
     counts = counts.withColumnRenamed("stored_quantity", "base_quantity")
     totals = kept_totals(ledger.histories, ledger.purchases, counts)
@@ -75,6 +104,13 @@ def _request_totals(ledger: Ledger, requests: DataFrame) -> DataFrame:
 
 def value_requests(ledger: Ledger, requests: DataFrame, *, strict: bool = False) -> DataFrame:
     """Every request row with its ``fifo``, for any mix of units, dates and items."""
+    return answer_requests(ledger.narrowed_to(requests), requests, strict=strict)
+
+
+def answer_requests(
+    ledger: Ledger | Excerpt, requests: DataFrame, *, strict: bool = False
+) -> DataFrame:
+    """``value_requests`` from a ledger that is already narrowed to the requests."""
     return price(_request_totals(ledger, requests), strict=strict).select(*COUNT_KEY, "fifo")
 
 
@@ -85,11 +121,11 @@ def requests_without_layers(ledger: Ledger, requests: DataFrame) -> DataFrame:
         WHEN last_cost IS NULL THEN 'no_purchases'
         WHEN base_quantity IS NULL THEN 'no_count'
         ELSE 'no_stock' END"""
-    without_layers = _request_totals(ledger, requests).where("total_quantity IS NULL")
-    return without_layers.selectExpr(*COUNT_KEY, f"{reason} AS reason")
+    totals = _request_totals(ledger.narrowed_to(requests), requests)
+    return totals.where("total_quantity IS NULL").selectExpr(*COUNT_KEY, f"{reason} AS reason")
 
 
-def value_new_counts(ledger: Ledger, counts: DataFrame) -> DataFrame:
+def value_new_counts(ledger: Ledger | Excerpt, counts: DataFrame) -> DataFrame:
     """Price distinct ``counts`` that need not be stored; previous counts come from the ledger."""
     counts = with_stored_counts(counts, ledger.inventory)
     return price(kept_totals(ledger.histories, ledger.purchases, counts))

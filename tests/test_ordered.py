@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockval.operators.ordered import (
+    MAX_SLICES,
+    SLICE_ROWS_SETTING,
     EarlierMax,
     GroupMin,
     GroupSum,
@@ -75,11 +77,18 @@ def test_only_the_large_groups_of_a_large_input_are_sliced(spark):
     assert GROUPS.cut_for(large).cuts["key"].to_pylist() == [-1]
 
 
+def test_a_limited_number_of_slices_goes_to_the_large_groups(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "4")
+    rows = session.range(8 * MAX_SLICES).selectExpr("IF(id < 40, -1, id) AS key", "id AS place")
+    assert GROUPS.cut_for(rows).most_cuts == 9
+
+
 def test_the_awkward_data_is_sliced(slicing_spark, awkward_dir):
     assert open_ledger(slicing_spark, awkward_dir).histories.most_cuts > 4
 
 
-def test_small_inputs_are_not_sliced(spark):
+def test_small_groups_are_not_sliced(spark):
     small = spark.range(1000).selectExpr("0 AS key", "id AS place")
     assert GROUPS.cut_for(small).cuts is None
 

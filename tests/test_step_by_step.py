@@ -11,8 +11,12 @@ from random import Random
 import pytest
 
 from stockval.operators.carry import periodic_average, settle_counts
+from stockval.operators.crossings import sum_crossings
 from stockval.operators.flows import consumed_layers, net_of_returns
-from stockval.operators.totals import kept_layers
+from stockval.operators.lookups import as_counts
+from stockval.operators.ordered import SLICE_ROWS_SETTING
+from stockval.operators.totals import accumulate, kept_layers
+from stockval.operators.valuation import value_counts
 from stockval.schema import INVENTORY, PURCHASE_HEADER, PURCHASE_LINE
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import LedgerBuilder
@@ -105,6 +109,34 @@ def test_kept_layers(ledger, histories):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_sliced_history_whose_returns_cancel_its_purchases(spark):
+    """Nearly every line crosses every level, yet a count gets two sums per period at most."""
+    session, random, built, purchases = spark.newSession(), Random(5), LedgerBuilder(), []
+    session.conf.set(SLICE_ROWS_SETTING, "200")
+    for number in range(4000):
+        day, cost = FIRST_DAY + timedelta(days=number // 99), Decimal(random.randint(1, 9))
+        quantity = -100 if number % 2 else 100
+        purchases.append((day, built.buy(1, day, quantity, cost), quantity, cost))
+    counts = [(FIRST_DAY + timedelta(days=d), random.randint(-99, 99)) for d in range(0, 42, 3)]
+    expected, previous = [], None
+    for day, counted in counts:
+        built.count(1, day, counted, 2)
+        taken = [quantity for _, quantity, _ in take_newest(purchases, day, counted)]
+        expected.append((day, sum(taken) if taken else None, fifo(purchases, day, counted, previous)))
+        previous = counted, 2
+    ledger = built.ledger(session)
+    assert ledger.histories.most_cuts > 8
+    valued = value_counts(ledger).select("count_date", "total_quantity", "fifo")
+    assert_same_rows(rows_of(valued), expected)
+
+    def crossings(groups, *frames):
+        return sum_crossings(groups, accumulate(groups, *frames), {"lines": "1"}, [])
+
+    sums = ledger.histories.apart(crossings, ledger.purchases, as_counts(ledger.inventory))
+    rows, lines = sums.where("own IS NULL").selectExpr("count(*)", "sum(lines)").first()
+    assert rows <= len(counts) ** 2 and lines > 10_000
+
+
 def test_settled_costs(ledger, histories):
     expected = []
     for item, (purchases, counts) in histories.items():
