@@ -6,28 +6,34 @@ lines. Here a job writes new folders under ``data/`` and then publishes one smal
 
 Nothing is ever overwritten or deleted, so a DataFrame that was read before a commit stays valid.
 One job at a time may write to a warehouse; one that finds itself overtaken fails unpublished.
+
+A table that is created with a ``lookup`` key is partitioned by a hash of that key, so that Spark
+reads only the partitions of the keys that a job asks for.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockval.operators.rows import first_per_key, overlay, union_all
+from stockval.operators.rows import first_per_key, overlay, spread, union_all
 from stockval.schema import Table
 from stockval.session import run_each
 from stockval.sources.folder import Folder
 from stockval.sources.parquet import write_folder
 
+# Session setting for the partitions of a new table with a lookup key. Default: one per core.
+BUCKETS_SETTING = "spark.stockval.buckets"
+
 # A change writes only its own rows, to a folder of its own. So that a long-running stream does not
-# slow its readers down, a table's folders are merged when there are this many of one kind.
-MAX_UPSERT_FOLDERS = 16
-MAX_APPEND_FOLDERS = 64
+# slow its readers down, this many folders that were merged equally often are merged into one.
+FOLDERS_PER_MERGE = 8
+_MERGED = "-merged"
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,7 @@ class Replace:
     """The table holds exactly ``rows`` afterwards."""
 
     rows: DataFrame
+    lookup: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -42,14 +49,19 @@ class Append:
     """``rows`` are added to the table."""
 
     rows: DataFrame
+    lookup: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """``rows``, one per ``key``, replace the table's rows of the same key or are added."""
+    """``rows``, one per ``key``, replace the table's rows of the same key or are added.
+
+    Rows of the same key must agree in the ``lookup`` columns.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    lookup: Sequence[str] = ()
 
 
 Change = Replace | Append | Upsert
@@ -63,6 +75,9 @@ class _Listing:
     folders: list[str]
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    lookup: list[str] = field(default_factory=list)
+    buckets: int = 1
+    version: int = 0
 
 
 class Warehouse:
@@ -83,25 +98,30 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def version_of(self, name: str) -> int:
+        """The number of the commit that last changed a table; 0 if there is none."""
+        return self._tables[name].version if name in self else 0
+
     def progress(self, task: str) -> int | None:
         """The number last committed for ``task``, such as a stream's micro-batch."""
         return self._progress.get(task)
 
-    def read(self, table: Table | str) -> DataFrame:
+    def read(self, table: Table | str, *, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows: all, or at least those whose lookup key occurs in ``near``."""
         name = table if isinstance(table, str) else table.name
         if name not in self:
             raise KeyError(f"there is no table {name} in {self.root}")
-        listing = self._tables[name]
-        rows = self._load(listing, listing.folders)
+        listing, buckets = self._tables[name], None
+        if near is not None and listing.lookup:
+            buckets = near.select(F.collect_set(spread(listing.buckets, *listing.lookup))).first()[0]
+        rows = self._load(listing, listing.folders, buckets)
         if not listing.upserts:
             return rows
-        upserts = union_all(
-            self._load(listing, [folder]).withColumn("_turn", F.lit(turn))
-            for turn, folder in enumerate(listing.upserts)
-        )
-        if len(listing.upserts) > 1:
-            upserts = first_per_key(upserts, listing.key, F.desc("_turn"))
-        return overlay(rows, upserts.drop("_turn"), listing.key)
+        upserts = [self._load(listing, [folder], buckets) for folder in listing.upserts]
+        return overlay(rows, _latest(upserts, listing.key), listing.key)
 
     def commit(
         self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None
@@ -109,7 +129,7 @@ class Warehouse:
         """Apply all ``changes``, creating tables as needed, and record ``progress`` with them."""
         written = run_each(self.spark, lambda name: self._write(name, changes[name]), changes)
         version = self._version + 1
-        tables = {**self._tables, **written}
+        tables = self._tables | {name: replace(new, version=version) for name, new in written.items()}
         progress = {**self._progress, **(progress or {})}
         listings = {name: asdict(listing) for name, listing in tables.items()}
         content = {"version": version, "progress": progress, "tables": listings}
@@ -122,29 +142,60 @@ class Warehouse:
         present = Folder(self.spark, f"{self.root}/data").names()
         return [f"{self.root}/data/{folder}" for folder in present if folder not in used]
 
-    def _load(self, listing: _Listing, folders: Sequence[str]) -> DataFrame:
-        paths = (f"{self.root}/data/{folder}" for folder in folders)
-        return self.spark.read.schema(listing.schema).parquet(*paths)
-
-    def _save(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}-{uuid.uuid4().hex}"
-        write_folder(rows, f"{self.root}/data/{folder}")
+    def _load(
+        self, listing: _Listing, folders: Sequence[str], buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        data = f"{self.root}/data"
+        paths = [f"{data}/{folder}" for folder in folders]
+        if not listing.lookup:
+            return self.spark.read.schema(listing.schema).parquet(*paths)
+        reader = self.spark.read.schema(f"{listing.schema}, bucket int").option("basePath", data)
+        rows = reader.parquet(*paths)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.drop("folder", "bucket")
+
+    def _save(self, name: str, listing: _Listing, rows: DataFrame, merges: int = 0) -> str:
+        folder, partition = f"{name}-{uuid.uuid4().hex}{_MERGED * merges}", None
+        if listing.lookup:
+            # Named like partitions, all of a table's folders can be read in one scan.
+            folder, partition = f"folder={folder}", "bucket"
+            rows = rows.withColumn(partition, spread(listing.buckets, *listing.lookup))
+            rows = rows.hint("rebalance", partition)
+        write_folder(rows, f"{self.root}/data/{folder}", partition)
         return folder
 
     def _write(self, name: str, change: Change) -> _Listing:
         listing, rows = self._tables.get(name), change.rows
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         if listing is None or isinstance(change, Replace):
-            return _Listing(schema, [self._save(name, rows)])
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, cores)) if change.lookup else 1
+            listing = _Listing(schema, [], lookup=list(change.lookup), buckets=buckets)
+            return replace(listing, folders=[self._save(name, listing, rows)])
         if schema != listing.schema:
             raise ValueError(f"{name} has the columns {listing.schema}, not {schema}")
 
-        if isinstance(change, Append):
-            first, *later = listing.folders
-            if len(later) >= MAX_APPEND_FOLDERS:
-                rows, later = self._load(listing, later).unionByName(rows), []
-            return replace(listing, folders=[first, *later, self._save(name, rows)])
-        if len(listing.upserts) >= MAX_UPSERT_FOLDERS:
-            return _Listing(schema, [self._save(name, overlay(self.read(name), rows, change.key))])
-        upserts = [*listing.upserts, self._save(name, rows)]
-        return replace(listing, upserts=upserts, key=list(change.key))
+        appending = isinstance(change, Append)
+        kept, due, merges = _due_for_merging(listing.folders[1:] if appending else listing.upserts)
+        parts = [*(self._load(listing, [folder]) for folder in due), rows]
+        if appending:
+            new = self._save(name, listing, union_all(parts), merges)
+            return replace(listing, folders=[listing.folders[0], *kept, new])
+        new = self._save(name, listing, _latest(parts, change.key), merges)
+        return replace(listing, upserts=[*kept, new], key=list(change.key))
+
+
+def _due_for_merging(folders: list[str]) -> tuple[list[str], list[str], int]:
+    """The folders that stay, those that the next one absorbs, and how many merges that makes."""
+    kept, merges, others = folders, 0, FOLDERS_PER_MERGE - 1
+    while [folder.count(_MERGED) for folder in kept[-others:]] == [merges] * others:
+        kept, merges = kept[:-others], merges + 1
+    return kept, folders[len(kept) :], merges
+
+
+def _latest(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    if len(upserts) == 1:
+        return upserts[0]
+    rows = union_all(part.withColumn("_turn", F.lit(turn)) for turn, part in enumerate(upserts))
+    return first_per_key(rows, key, F.desc("_turn")).drop("_turn")

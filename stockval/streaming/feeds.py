@@ -18,6 +18,7 @@ from stockval.streaming.sink import StreamJob, unless_superseded
 
 RECEIVED_HEADERS = "received_header"
 RECEIVED_PURCHASES = "received_purchase"
+DOCUMENT_LINES = "received_document_line"
 HEADER_ARRIVALS = "header_arrival"
 LINE_ALERTS = "unmatched_line_alert"
 SEEN_LINES = "seen_line_delivery"
@@ -51,7 +52,8 @@ def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame)
 
     Waiting lines are held in the table, with a null unit, and not in a stream-stream join. That
     join's state could never be evicted, and it could not retract a row that an earlier delivery,
-    read later, displaces.
+    read later, displaces. Purchases are partitioned by line id, so a second table tells a late header
+    which lines to look for.
     """
 
     def first_deliveries(batch: DataFrame, feed: Feed, table: str) -> DataFrame:
@@ -63,19 +65,24 @@ def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame)
         their_headers = new_headers = first_deliveries(batch, HEADER_FEED, RECEIVED_HEADERS)
         affected = new_lines = first_deliveries(batch, LINE_FEED, RECEIVED_PURCHASES)
         if RECEIVED_PURCHASES in warehouse:
-            held_headers = matching(warehouse.read(RECEIVED_HEADERS), new_lines, _HEADER_ID)
-            held_lines = matching(warehouse.read(RECEIVED_PURCHASES), new_headers, _HEADER_ID)
+            documents = batch.select(parse_guid("purchase_header_id").alias("purchase_header_id"))
+            listed = matching(warehouse.read(DOCUMENT_LINES, near=documents), new_headers, _HEADER_ID)
+            held_headers = warehouse.read(RECEIVED_HEADERS, near=documents)
+            held_headers = matching(held_headers, new_lines, _HEADER_ID)
+            held_lines = warehouse.read(RECEIVED_PURCHASES, near=listed)
+            held_lines = matching(held_lines, new_headers, _HEADER_ID)
             their_headers = overlay(held_headers, new_headers, _HEADER_ID)
             affected = overlay(held_lines.select(*LINE_FEED.columns), new_lines, _LINE_ID)
-        documents = as_lookup(their_headers.select(*HEADER_FEED.target.columns))
-        purchases = affected.join(documents, _HEADER_ID, "left")
+        places = as_lookup(their_headers.select(*HEADER_FEED.target.columns))
+        purchases = affected.join(places, _HEADER_ID, "left")
         rejects = union_all(
             malformed(conform(_one_feed(batch, feed), feed)) for feed in (HEADER_FEED, LINE_FEED)
         )
         return {
-            RECEIVED_HEADERS: Upsert(new_headers, _HEADER_ID),
-            RECEIVED_PURCHASES: Upsert(purchases, _LINE_ID),
-            **set_aside(warehouse, rejects),
+            RECEIVED_HEADERS: Upsert(new_headers, _HEADER_ID, lookup=_HEADER_ID),
+            RECEIVED_PURCHASES: Upsert(purchases, _LINE_ID, lookup=_LINE_ID),
+            DOCUMENT_LINES: Append(new_lines.select(*_HEADER_ID, *_LINE_ID), lookup=_HEADER_ID),
+            **set_aside(warehouse, rejects, lookup=["feed_id"]),
         }
 
     return StreamJob("purchase_ingest", warehouse, _both_feeds(headers, lines), changes)
@@ -138,24 +145,27 @@ def unmatched_line_alerts(
         to_judge = batch.where(f"feed = '{LINE_FEED.name}'").select(*line_columns).distinct()
         to_judge = to_judge.selectExpr("*", "false AS alerted")
         if LINE_ALERTS in warehouse:
-            reopened = matching(open_alerts(warehouse), new_headers, _HEADER_ID)
+            reopened = matching(open_alerts(warehouse, near=new_headers), new_headers, _HEADER_ID)
             reopened = reopened.selectExpr(*line_columns, "true AS alerted")
             to_judge = overlay(to_judge, reopened, ["feed_id"])
-            earlier = matching(warehouse.read(HEADER_ARRIVALS), batch, _HEADER_ID)
+            earlier = matching(warehouse.read(HEADER_ARRIVALS, near=batch), batch, _HEADER_ID)
             arrivals = earlier.unionByName(new_arrivals)
         alerts = (
             with_header_match(to_judge, arrivals, tolerance)
             .where("alerted OR NOT matched")
             .select(*line_columns, (F.col("received_at") + tolerance).alias("due_at"), "matched")
         )
-        return {HEADER_ARRIVALS: Append(new_arrivals), LINE_ALERTS: Upsert(alerts, ["feed_id"])}
+        return {
+            HEADER_ARRIVALS: Append(new_arrivals, lookup=_HEADER_ID),
+            LINE_ALERTS: Upsert(alerts, ["feed_id"], lookup=_HEADER_ID),
+        }
 
     return StreamJob("unmatched_line_alerts", warehouse, rows, changes)
 
 
-def open_alerts(warehouse: Warehouse) -> DataFrame:
+def open_alerts(warehouse: Warehouse, *, near: DataFrame | None = None) -> DataFrame:
     """The alerts of ``unmatched_line_alerts`` that have not been withdrawn."""
-    return warehouse.read(LINE_ALERTS).where("NOT matched").drop("matched")
+    return warehouse.read(LINE_ALERTS, near=near).where("NOT matched").drop("matched")
 
 
 def feed_health(warehouse: Warehouse, lines: DataFrame) -> StreamJob:

@@ -72,7 +72,7 @@ def unless_superseded(
     if table not in warehouse:
         return rows
     arrival = F.struct("received_at", "feed_id")
-    rivals = warehouse.read(table).join(rows, list(key), "left_semi")
+    rivals = warehouse.read(table, near=rows).join(rows, list(key), "left_semi")
     compared = rows.join(rivals.select(*key, arrival.alias("rival")), list(key), "left")
     wins = arrival > F.col("rival") if latest_wins else arrival < F.col("rival")
     return compared.where(F.isnull("rival") | wins).select(*rows.columns)

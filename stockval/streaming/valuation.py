@@ -14,13 +14,15 @@ from stockval.ledger import HISTORIES, Ledger
 from stockval.maintenance.loading import latest_counts, set_aside
 from stockval.operators.feeds import conform, malformed
 from stockval.operators.layers import stack_layers, stack_totals
-from stockval.operators.lookups import as_counts, counts_on
+from stockval.operators.lookups import as_counts, counts_on, timeline
 from stockval.operators.pricing import price
 from stockval.operators.rows import matching
-from stockval.operators.valuation import value_new_counts, value_requests
+from stockval.operators.valuation import answer_requests, value_new_counts
 from stockval.schema import COUNT_FEED, COUNT_KEY, HISTORY, LAYER_ORDER
+from stockval.sources.scratch import materialize
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 from stockval.streaming.sink import StreamJob, unless_superseded
+from stockval.streaming.static import StaticLedger, StaticTable
 
 VALUED_COUNTS = "received_count_valuation"
 ANSWERED_REQUESTS = "answered_request"
@@ -32,30 +34,33 @@ STOCKTAKE_COSTS = "stocktake_cost"
 
 def count_valuation(warehouse: Warehouse, ledger: Ledger, count_feed: DataFrame) -> StreamJob:
     """Value counts as they arrive, and again whenever a later delivery corrects them."""
+    stored = StaticLedger(ledger)
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         counts = as_counts(latest_counts(batch))
         counts = unless_superseded(counts, warehouse, VALUED_COUNTS, COUNT_KEY, latest_wins=True)
-        valued = value_new_counts(ledger.narrowed_to(batch), counts).selectExpr(
+        valued = value_new_counts(stored.near(batch), counts).selectExpr(
             *COUNT_KEY, "base_quantity AS quantity", "fifo", "received_at", "feed_id"
         )
-        rejects = set_aside(warehouse, malformed(conform(batch, COUNT_FEED)))
-        return {VALUED_COUNTS: Upsert(valued, COUNT_KEY), **rejects}
+        rejects = set_aside(warehouse, malformed(conform(batch, COUNT_FEED)), lookup=["feed_id"])
+        return {VALUED_COUNTS: Upsert(valued, COUNT_KEY, lookup=COUNT_KEY), **rejects}
 
     return StreamJob("count_valuation", warehouse, count_feed, changes)
 
 
 def request_answers(warehouse: Warehouse, ledger: Ledger, requests: DataFrame) -> StreamJob:
     """Append one answer per request row."""
+    stored = StaticLedger(ledger)
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        return {ANSWERED_REQUESTS: Append(value_requests(ledger, batch))}
+        return {ANSWERED_REQUESTS: Append(answer_requests(stored.near(batch), batch))}
 
     return StreamJob("request_answers", warehouse, requests, changes)
 
 
 def last_prices(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> StreamJob:
     """Keep each history's newest purchase and its number of lines."""
+    stored_headers = StaticTable(headers, ["purchase_header_id"])
 
     def newest(purchases: DataFrame) -> DataFrame:
         return (
@@ -68,11 +73,12 @@ def last_prices(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> S
         )
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        purchases = batch.join(headers, "purchase_header_id")
+        purchases = batch.join(stored_headers.near(batch), "purchase_header_id")
         prices = newest(purchases.withColumn("line_count", F.lit(1)))
         if LAST_PRICES in warehouse:
-            prices = newest(matching(warehouse.read(LAST_PRICES), prices, HISTORY).union(prices))
-        return {LAST_PRICES: Upsert(prices, HISTORY)}
+            held = warehouse.read(LAST_PRICES, near=purchases)
+            prices = newest(matching(held, prices, HISTORY).union(prices))
+        return {LAST_PRICES: Upsert(prices, HISTORY, lookup=HISTORY)}
 
     return StreamJob("last_prices", warehouse, lines, changes)
 
@@ -96,26 +102,31 @@ def stocktake_revaluation(
             "unit_id", "item_id", "quantity", "CAST(NULL AS decimal(38,6)) AS fifo"
         )
         warehouse.commit(
-            {STOCKTAKE_COUNTS: Replace(counted), STOCKTAKE_COSTS: Replace(unvalued)},
+            {STOCKTAKE_COUNTS: Replace(counted, lookup=HISTORY), STOCKTAKE_COSTS: Replace(unvalued)},
             progress={STOCKTAKE_COUNTS: count_date.toordinal()},
         )
     if warehouse.progress(STOCKTAKE_COUNTS) != count_date.toordinal():
         raise ValueError(f"{warehouse.root} already follows the stocktake of another date")
-    counts = warehouse.read(STOCKTAKE_COUNTS)
-    earlier_headers = headers.where(F.col("business_date") < count_date)
+    earlier = headers.where(F.col("business_date") < count_date)
+    earlier_headers = StaticTable(earlier, ["purchase_header_id"])
 
-    def counted_purchases(batch: DataFrame) -> DataFrame:
-        purchases = batch.join(earlier_headers, "purchase_header_id")
-        return purchases.join(counts, list(HISTORY), "left_semi")
+    def as_purchases(batch: DataFrame) -> DataFrame:
+        return batch.join(earlier_headers.near(batch), "purchase_header_id")
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        layers = batch
+    def changes(purchases: DataFrame) -> dict[str, Change]:
+        counts = warehouse.read(STOCKTAKE_COUNTS, near=purchases)
+        layers = new_layers = purchases.join(counts, list(HISTORY), "left_semi")
         if STOCKTAKE_LAYERS in warehouse:
-            layers = matching(warehouse.read(STOCKTAKE_LAYERS), batch, HISTORY).unionByName(batch)
-        stacked = stack_layers(HISTORIES.cut_for(layers), layers, matching(counts, batch, HISTORY))
+            held = warehouse.read(STOCKTAKE_LAYERS, near=purchases)
+            layers = materialize(matching(held, purchases, HISTORY).unionByName(new_layers))
+        rows = timeline(layers, matching(counts, purchases, HISTORY))
+        stacked = stack_layers(HISTORIES.cut_for(layers), rows)
         costs = price(stack_totals(stacked)).selectExpr(
             "unit_id", "item_id", "base_quantity AS quantity", "fifo"
         )
-        return {STOCKTAKE_LAYERS: Append(batch), STOCKTAKE_COSTS: Upsert(costs, HISTORY)}
+        return {
+            STOCKTAKE_LAYERS: Append(new_layers, lookup=HISTORY),
+            STOCKTAKE_COSTS: Upsert(costs, HISTORY),
+        }
 
-    return StreamJob("stocktake_revaluation", warehouse, lines, changes, prepare=counted_purchases)
+    return StreamJob("stocktake_revaluation", warehouse, lines, changes, prepare=as_purchases)

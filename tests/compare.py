@@ -20,6 +20,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def partitions_read(frame: DataFrame) -> set[str]:
+    """The names of the innermost folders of all files that are left after partition pruning."""
+    folders, leaves = set(), frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    for scan in (leaves.apply(number) for number in range(leaves.size())):
+        if scan.nodeName().startswith("Scan parquet"):
+            tasks = scan.inputRDD().filePartitions()
+            for task in (tasks.apply(number) for number in range(tasks.size())):
+                folders |= {file.toPath().getParent().getName() for file in task.files()}
+    return folders
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The rows are equal as multisets: floats to nine digits, everything else exactly."""
     actual, expected = list(actual), list(expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -9,10 +10,13 @@ import pytest
 from stockval import Warehouse
 from stockval.cli import JOBS
 from stockval.maintenance.loading import QUARANTINE
+from stockval.plans.inputs import STOCKTAKE_DATE, open_ledger
 from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, PURCHASE_LINE, VALUATION_REQUEST
+from stockval.sources.warehouse import BUCKETS_SETTING
+from stockval.streaming import valuation
 from tests.awkward import awkward_tables
-from tests.compare import assert_as_defined, assert_same_rows, defined_result, rows_of
-from tests.tables import deliver, guid, received, write_tables
+from tests.compare import assert_as_defined, assert_same_rows, defined_result, partitions_read, rows_of
+from tests.tables import LedgerBuilder, deliver, frame, guid, received, write_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -65,6 +69,44 @@ def test_a_purchase_is_retracted_when_an_earlier_delivery_is_read_later(spark, t
     assert run().count() == 0
 
 
+@pytest.fixture(scope="module")
+def bucketing_spark(spark):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "16")
+    return session
+
+
+def forty_histories():
+    built = LedgerBuilder()
+    for item in range(40):
+        built.buy(item, date(2023, 1, 1), 10, item)
+        built.count(item, STOCKTAKE_DATE, 5)
+    return built
+
+
+def test_a_single_request_reads_only_its_own_partition(bucketing_spark, tmp_path):
+    ledger = open_ledger(bucketing_spark, write_tables(tmp_path, forty_histories().tables))
+    request = frame(bucketing_spark, VALUATION_REQUEST, [(1, STOCKTAKE_DATE, 7)])
+    job = valuation.request_answers(Warehouse(bucketing_spark, str(tmp_path)), ledger, request)
+    first, second = (job.changes(request)[valuation.ANSWERED_REQUESTS].rows for _ in range(2))
+    assert rows_of(first) == rows_of(second) == [(1, STOCKTAKE_DATE, 7, 7)]
+    (partition,) = partitions_read(second)
+    assert partition.startswith("bucket=")
+
+
+def test_a_single_line_reads_one_partition_of_headers_and_of_state(bucketing_spark, tmp_path):
+    built, warehouse = forty_histories(), Warehouse(bucketing_spark, str(tmp_path))
+    ledger = open_ledger(bucketing_spark, write_tables(tmp_path, built.tables))
+    job = valuation.last_prices(warehouse, ledger.headers, ledger.lines)
+    warehouse.commit(job.changes(ledger.lines))
+    built.line(guid(7), 7, 1, 99)
+    line = frame(bucketing_spark, PURCHASE_LINE, built.tables[PURCHASE_LINE][-1:])
+    prices = job.changes(line)[valuation.LAST_PRICES].rows
+    assert rows_of(prices.select("item_id", "cost", "line_count")) == [(7, 99, 2)]
+    partitions = partitions_read(prices)
+    assert len(partitions) <= 2 and all(name.startswith("bucket=") for name in partitions)
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "line_feed.parquet").mkdir()
     run = partial(JOBS["stream_feed_health"], spark, str(tmp_path), warehouse=f"{tmp_path}/root")

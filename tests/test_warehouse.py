@@ -2,8 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from stockval.sources.warehouse import Append, Replace, Upsert, Warehouse
-from tests.compare import rows_of
+from stockval.sources.warehouse import BUCKETS_SETTING, Append, Replace, Upsert, Warehouse
+from tests.compare import partitions_read, rows_of
 
 
 @pytest.fixture
@@ -30,8 +30,8 @@ def test_a_replacement_leaves_earlier_readers_intact(spark, warehouse):
     assert Warehouse(spark, warehouse.root).progress("task") == 7
 
 
-def test_upserts_apply_in_order_and_survive_a_rewrite(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("stockval.sources.warehouse.MAX_UPSERT_FOLDERS", 2)
+def test_upserts_apply_in_order_and_survive_a_merge(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("stockval.sources.warehouse.FOLDERS_PER_MERGE", 3)
     warehouse.commit({"prices": Upsert(prices(spark, 1, 4, "first"), ["id"])})
     warehouse.commit({"prices": Upsert(prices(spark, 2, 3, "second"), ["id"])})
     warehouse.commit({"prices": Append(prices(spark, 9, 10, "added"))})
@@ -40,17 +40,31 @@ def test_upserts_apply_in_order_and_survive_a_rewrite(spark, warehouse, monkeypa
 
     warehouse.commit({"prices": Upsert(prices(spark, 3, 4, "third"), ["id"])})
     assert labels(warehouse) == ["old", "first", "second", "third", "added"]
-    assert len(warehouse.unused_folders()) == 4
+    assert len(warehouse.unused_folders()) == 2, "only the upserts are rewritten"
 
 
 def test_many_appends_are_merged(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("stockval.sources.warehouse.MAX_APPEND_FOLDERS", 2)
+    monkeypatch.setattr("stockval.sources.warehouse.FOLDERS_PER_MERGE", 3)
     for number in (3, 4, 5):
         warehouse.commit({"prices": Append(prices(spark, number, number + 1, "added"))})
     assert labels(warehouse) == ["old"] * 3 + ["added"] * 3
     assert len(warehouse.unused_folders()) == 2
 
 
+def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockval.sources.warehouse.FOLDERS_PER_MERGE", 2)
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "10")
+    warehouse = Warehouse(session, str(tmp_path))
+    for turn in range(6):
+        changed = prices(session, 0, 100 * (turn % 5), f"turn {turn}")
+        warehouse.commit({"prices": Upsert(changed, ["id"], lookup=["id"])})
+    near = warehouse.read("prices", near=prices(session, 7, 8, ""))
+    assert (7, "turn 4") in rows_of(near)
+    assert len(partitions_read(near)) == 1
+    assert labels(warehouse) == ["turn 4"] * 400
+
+
 def test_a_stopped_commit_changes_no_table(spark, warehouse, stopped_at_commit):
     more = Append(prices(spark, 5, 6, "new"))
     with stopped_at_commit(warehouse.root, 1, published=False):
