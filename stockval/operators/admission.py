@@ -7,13 +7,14 @@ but the batch and the ledger. Only batches that claim the same key depend on one
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import count
+from collections.abc import Iterator, Mapping
+from itertools import groupby, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockval.operators.components import connected_components, with_component
 from stockval.operators.feeds import key_clashes, key_text
 from stockval.operators.rows import as_lookup, union_all
 from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, Feed, Table
@@ -28,11 +29,6 @@ BATCH_KINDS: Mapping[Feed, str] = {
 BATCH = ["kind", "batch_id"]
 _KEY = ["table_name", "key_text"]
 
-# A parallel pass shortens every chain of rival batches by two, which soon settles resends.
-# For longer chains, later passes also walk through this many of the earliest claims in one task.
-PARALLEL_PASSES = 2
-CLAIMS_PER_WALK = 500_000
-
 
 def with_kind(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumn("kind", F.lit(BATCH_KINDS[feed]))
@@ -59,13 +55,15 @@ def describe_batches(conformed: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def judge_batches(
-    conformed: Mapping[Feed, DataFrame], stored: Mapping[Table, DataFrame]
+    conformed: Mapping[Feed, DataFrame],
+    stored: Mapping[Table, DataFrame],
+    earlier_verdicts: DataFrame | None = None,
 ) -> DataFrame:
     """Each batch's ``row_count`` and ``fingerprint``, and the first ``verdict`` that applies:
 
-    ``malformed``, ``repeated_key`` (within the batch), ``stored_key``, ``earlier_batch`` (an
-    accepted batch took one of its keys) or ``accepted``. The feeds are read several times, so
-    pass materialized ones.
+    ``malformed``, ``repeated_key`` (within the batch), ``stored_key``, its refusal among
+    ``earlier_verdicts``, ``earlier_batch`` (an accepted batch took one of its keys) or ``accepted``.
+    The feeds are read several times, so pass materialized ones.
     """
     claims = materialize(
         union_all(
@@ -75,12 +73,15 @@ def judge_batches(
     clashes = claims.groupBy(*BATCH).agg(
         F.expr("max(copies) > 1 AS repeats_a_key"), F.expr("max(stored_rows) > 0 AS has_stored_key")
     )
+    batches = describe_batches(conformed).join(clashes, BATCH, "left")
     own_fault = """CASE WHEN NOT well_formed THEN 'malformed'
         WHEN repeats_a_key THEN 'repeated_key' WHEN has_stored_key THEN 'stored_key' END"""
+    if earlier_verdicts is not None:
+        refused = earlier_verdicts.where("verdict != 'accepted'").groupBy(*BATCH)
+        batches = batches.join(refused.agg(F.expr("min(verdict) AS refusal")), BATCH, "left")
+        own_fault = f"coalesce({own_fault}, refusal)"
     batches = materialize(
-        describe_batches(conformed)
-        .join(clashes, BATCH, "left")
-        .selectExpr(*BATCH, "row_count", "fingerprint", f"{own_fault} AS verdict")
+        batches.selectExpr(*BATCH, "row_count", "fingerprint", f"{own_fault} AS verdict")
     )
     sound_claims = claims.join(batches.where("verdict IS NULL"), BATCH, "left_semi")
     beaten = beaten_batches(sound_claims.select(*BATCH, *_KEY)).selectExpr("*", "true AS beaten")
@@ -102,28 +103,58 @@ def _clashing_claims(conformed: DataFrame, feed: Feed, stored: DataFrame) -> Dat
 def beaten_batches(claims: DataFrame) -> DataFrame:
     """Of the batches making distinct ``claims`` on keys, those that lose one to an earlier winner.
 
-    Each pass finds batches that are sure to win, and removes them and their rivals. A beaten batch
-    blocks nothing, so its removal can let later ones win in the next pass.
+    A batch that is the first to claim each of its keys is sure to win, and its rivals lose. That
+    settles resends, however many there are of one key. A beaten batch blocks nothing, so the
+    batches left over may still form chains in which each depends on the one before.
     """
-    claims = materialize(claims)
-    beaten = [claims.select(*BATCH).limit(0)]
-    for finished_passes in count():
-        if claims.groupBy(*_KEY).count().where("count > 1").isEmpty():
-            break
-        winners = as_lookup(_first_for_all_keys(claims))
-        if finished_passes >= PARALLEL_PASSES:
-            winners = materialize(winners.unionByName(_walk_earliest(claims)))
-        taken_keys = claims.join(winners, BATCH, "left_semi").select(*_KEY)
-        claimants = claims.join(taken_keys, _KEY, "left_semi")
-        settled = (
-            union_all([claimants.select(*BATCH), winners.selectExpr("*", "true AS wins")])
-            .groupBy(*BATCH)
-            .agg(F.expr("count(wins) = 0 AS lost"))
-        )
-        outcome = materialize(claims.join(as_lookup(settled), BATCH, "left"))
-        beaten.append(outcome.where("lost").select(*BATCH))
-        claims = outcome.where("lost IS NULL").drop("lost")
-    return union_all(beaten).distinct()
+    winners = as_lookup(_first_for_all_keys(claims))
+    taken_keys = claims.join(winners, BATCH, "left_semi").select(*_KEY)
+    claimants = claims.join(taken_keys, _KEY, "left_semi")
+    settled = (
+        union_all([claimants.select(*BATCH), winners.selectExpr("*", "true AS wins")])
+        .groupBy(*BATCH)
+        .agg(F.expr("count(wins) = 0 AS lost"))
+    )
+    outcome = materialize(claims.join(as_lookup(settled), BATCH, "left"))
+    beaten = outcome.where("lost").select(*BATCH).distinct()
+    return beaten.unionByName(beaten_in_chains(outcome.where("lost IS NULL")))
+
+
+def beaten_in_chains(claims: DataFrame) -> DataFrame:
+    """Like ``beaten_batches``, by walking through each connected group of rivals in batch order.
+
+    Groups are walked side by side. A walk streams its claims, and remembers a key only until the
+    last claim on it.
+    """
+    keys = claims.groupBy(*_KEY).agg(F.expr("max(batch_id) AS last"), F.expr("count(*) AS claims"))
+    contested_keys = keys.where("claims > 1")
+    if contested_keys.isEmpty():
+        return claims.select(*BATCH).limit(0)
+
+    def losers(rows: Iterator[dict]) -> Iterator[dict]:
+        taken: set[str] = set()
+        for batch, own in groupby(rows, lambda row: {name: row[name] for name in BATCH}):
+            is_last = {row["key"]: row["is_last"] for row in own}
+            if taken.isdisjoint(is_last):
+                taken.update(is_last)
+            else:
+                yield batch
+            taken.difference_update(filter(is_last.get, is_last))
+
+    def walk(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beaten = losers(row for portion in portions for row in portion.to_pylist())
+        while some := list(islice(beaten, 10_000)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    contested = claims.join(as_lookup(contested_keys), _KEY)
+    rivals = connected_components(contested.select("batch_id", "last"))
+    return (
+        with_component(contested, rivals, "batch_id", "chain")
+        .repartition("chain")
+        .sortWithinPartitions("chain", *BATCH)
+        .select(*BATCH, F.concat_ws(":", *_KEY).alias("key"), F.expr("batch_id = last AS is_last"))
+        .mapInArrow(walk, "kind string, batch_id bigint")
+    )
 
 
 def _first_for_all_keys(claims: DataFrame) -> DataFrame:
@@ -136,25 +167,3 @@ def _first_for_all_keys(claims: DataFrame) -> DataFrame:
         .where("wins")
         .select(*BATCH)
     )
-
-
-def _walk_earliest(claims: DataFrame) -> DataFrame:
-    """The winners among the earliest batches, found in order. Later ones wait for the next pass."""
-
-    def walk(earliest: pd.DataFrame) -> pd.DataFrame:
-        taken: set[str] = set()
-        winners = []
-        # The last batch may have been cut short by the limit, so it is left undecided.
-        for batch, keys in earliest.groupby(BATCH, sort=True)["key"].agg(set).iloc[:-1].items():
-            if taken.isdisjoint(keys):
-                taken |= keys
-                winners.append(batch)
-        return pd.DataFrame(winners, columns=BATCH)
-
-    return (
-        claims.orderBy(*BATCH)
-        .limit(CLAIMS_PER_WALK)
-        .select(*BATCH, F.concat_ws(":", *_KEY).alias("key"))
-        .groupBy()
-        .applyInPandas(walk, "kind string, batch_id bigint")
-    )

@@ -5,11 +5,15 @@ from __future__ import annotations
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 from stockval.operators import admission
 
+pytestmark = pytest.mark.side_by_side
 
-def assert_settled_in_order(spark, keys_of_batch):
+
+def assert_settled_in_order(spark, keys_of_batch, settle=admission.beaten_batches):
+    """Returns the numbers of the tasks that found a beaten batch."""
     taken, expected = set(), set()
     for batch, keys in sorted(keys_of_batch.items()):
         if taken & keys:
@@ -21,8 +25,10 @@ def assert_settled_in_order(spark, keys_of_batch):
         for batch, keys in keys_of_batch.items()
         for key in keys
     ]
-    beaten = admission.beaten_batches(spark.createDataFrame(pa.Table.from_pylist(claims)))
-    assert sorted(row.batch_id for row in beaten.collect()) == sorted(expected)
+    beaten = settle(spark.createDataFrame(pa.Table.from_pylist(claims)))
+    beaten = beaten.selectExpr("batch_id", "spark_partition_id() AS task").collect()
+    assert sorted(row.batch_id for row in beaten) == sorted(expected)
+    return {row.task for row in beaten}
 
 
 def test_a_refused_batch_blocks_nothing(spark):
@@ -37,8 +43,14 @@ def test_a_chain_of_thousands(spark):
     assert_settled_in_order(spark, {2**60 + link: {link, link + 1} for link in range(3000)})
 
 
-def test_more_claims_than_one_walk_takes(spark, monkeypatch):
-    monkeypatch.setattr(admission, "CLAIMS_PER_WALK", 250)
+def test_tangled_chains(spark):
     random = Random(3)
     tangle = {link: {link, link + 1, link + random.randrange(6)} for link in range(-100, 150)}
     assert_settled_in_order(spark, tangle)
+
+
+def test_independent_chains_are_walked_side_by_side(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chains = {batch: {batch, batch + 40} for batch in range(40 * 200)}
+    assert len(assert_settled_in_order(session, chains, admission.beaten_in_chains)) > 4
