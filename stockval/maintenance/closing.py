@@ -11,13 +11,25 @@ from pyspark.sql import functions as F
 
 from stockval.functions.money import bookable_cost
 from stockval.ledger import Ledger
+from stockval.maintenance.loading import batch_changes
 from stockval.operators.flows import line_tiers, missing_opening_counts
-from stockval.operators.rows import as_lookup, matching
+from stockval.operators.rows import as_lookup, matching, overlay
 from stockval.operators.valuation import value_counts
-from stockval.schema import COUNT_KEY, HISTORY, INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, Table
+from stockval.schema import (
+    COST,
+    COUNT_KEY,
+    HISTORY,
+    INVENTORY,
+    LEDGER_TABLES,
+    PURCHASE_HEADER,
+    PURCHASE_LINE,
+    Feed,
+    Table,
+)
 from stockval.sources.scratch import materialize
 from stockval.sources.warehouse import Append, Replace, Upsert, Warehouse
 
+COMPUTED_COSTS = "computed_cost"
 COUNT_COSTS = "count_cost"
 RESTATED_COSTS = "restated_cost"
 ARCHIVED_LINES = "purchase_line_archive"
@@ -32,15 +44,24 @@ CLUSTERING: Mapping[Table, tuple[str, ...]] = {
 
 
 def book_costs(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
-    """Replace the stored counts' placeholder costs with their FIFO cost; return those counts."""
-    booked = materialize(
-        value_counts(ledger)
+    """Replace the stored counts' placeholder costs with their FIFO cost; return those counts.
+
+    They are also listed in ``computed_cost``. A later run takes them for placeholders again, unless
+    a recount has changed them since, so a computed cost never feeds into another.
+    """
+    stored = by_hand = ledger.inventory
+    if COMPUTED_COSTS in warehouse:
+        computed = warehouse.read(COMPUTED_COSTS).join(stored, INVENTORY.columns, "left_semi")
+        by_hand = overlay(stored, computed.withColumn("cost", F.lit(0).cast(COST)), INVENTORY.key)
+    placeholders = materialize(
+        value_counts(replace(ledger, inventory=by_hand))
         .where("booked_cost = 0")
         .select(*COUNT_KEY, "base_quantity", bookable_cost(F.col("fifo")))
         .toDF(*INVENTORY.columns)
-        .where("cost != 0")
     )
-    warehouse.commit({INVENTORY.name: Upsert(booked, INVENTORY.key)})
+    booked = placeholders.where("cost != 0")
+    changed = Upsert(placeholders.join(stored, INVENTORY.columns, "left_anti"), INVENTORY.key)
+    warehouse.commit({INVENTORY.name: changed, COMPUTED_COSTS: Replace(booked)})
     return booked
 
 
@@ -51,26 +72,37 @@ def add_opening_counts(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
     return opening
 
 
-def store_costs(warehouse: Warehouse, ledger: Ledger) -> None:
-    """Write every count's FIFO cost to ``count_cost``."""
-    warehouse.commit({COUNT_COSTS: Replace(value_counts(ledger).select(*COUNT_KEY, "fifo"))})
+def refresh_costs(warehouse: Warehouse) -> None:
+    """Write every count's FIFO cost to ``count_cost``, unless that is as recent as the ledger."""
+    ledger_version = max(1, *(warehouse.version_of(table.name) for table in LEDGER_TABLES))
+    if warehouse.version_of(COUNT_COSTS) < ledger_version:
+        costs = value_counts(Ledger.from_reader(warehouse.read)).select(*COUNT_KEY, "fifo")
+        warehouse.commit({COUNT_COSTS: Replace(costs)})
 
 
-def restate_costs(warehouse: Warehouse, ledger: Ledger, documents: DataFrame) -> DataFrame:
-    """Update ``count_cost`` after ``documents`` gained their header or lines in ``ledger``.
+def load_and_restate(warehouse: Warehouse, purchase_feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Load the header and line feeds, and update ``count_cost`` in the same commit.
 
-    The histories on these documents are revalued. Only costs that differ are written; they are
-    also logged in ``restated_cost``, and returned.
+    Only the histories on the accepted documents are revalued, and only costs that differ are
+    written. They are also logged in ``restated_cost``, and returned.
     """
-    headers = as_lookup(matching(ledger.headers, documents, ["purchase_header_id"]))
-    histories = materialize(replace(ledger, headers=headers).purchases.select(*HISTORY).distinct())
-    current = value_counts(ledger.narrowed_to(histories)).selectExpr(*COUNT_KEY, "fifo AS new_fifo")
+    refresh_costs(warehouse)
+    before, load = Ledger.from_reader(warehouse.read), batch_changes(warehouse, purchase_feeds)
+    headers, lines = load[PURCHASE_HEADER.name].rows, load[PURCHASE_LINE.name].rows
+    ledger = Ledger(before.headers.union(headers), before.lines.union(lines), before.inventory)
+
+    documents = headers.select("purchase_header_id").union(lines.select("purchase_header_id"))
+    touched = as_lookup(matching(ledger.headers, documents, ["purchase_header_id"]))
+    histories = materialize(replace(ledger, headers=touched).purchases.select(*HISTORY).distinct())
+    current = matching(value_counts(ledger.narrowed_to(histories)), histories, HISTORY)
     stored = warehouse.read(COUNT_COSTS).withColumnRenamed("fifo", "old_fifo")
     restated = materialize(
-        stored.join(current, list(COUNT_KEY)).where("old_fifo IS DISTINCT FROM new_fifo")
+        current.join(stored, list(COUNT_KEY), "left")
+        .selectExpr(*COUNT_KEY, "old_fifo", "fifo AS new_fifo")
+        .where("old_fifo IS DISTINCT FROM new_fifo")
     )
     changed = Upsert(restated.selectExpr(*COUNT_KEY, "new_fifo AS fifo"), COUNT_KEY)
-    warehouse.commit({COUNT_COSTS: changed, RESTATED_COSTS: Append(restated)})
+    warehouse.commit({**load, COUNT_COSTS: changed, RESTATED_COSTS: Append(restated)})
     return restated
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehous
 
 QUARANTINE = "quarantine"
 BATCH_LOG = "batch_log"
+LOADED_ROWS = "loaded_feed_row"
+
+_FEED_ROW = ["feed", "feed_id"]
 
 
 def create_missing(
@@ -29,11 +32,13 @@ def create_missing(
         warehouse.commit({table.name: Replace(initial_rows(table)) for table in missing})
 
 
-def set_aside(warehouse: Warehouse, rows: DataFrame) -> dict[str, Change]:
+def set_aside(
+    warehouse: Warehouse, rows: DataFrame, lookup: Sequence[str] = ()
+) -> dict[str, Change]:
     """The change that adds ``rows`` to the quarantine, unless they are in it already."""
     if QUARANTINE in warehouse:
-        rows = rows.join(warehouse.read(QUARANTINE), ["feed", "feed_id"], "left_anti")
-    return {QUARANTINE: Append(rows)}
+        rows = rows.join(warehouse.read(QUARANTINE, near=rows), _FEED_ROW, "left_anti")
+    return {QUARANTINE: Append(rows, lookup)}
 
 
 def stage_feeds(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -54,28 +59,44 @@ def stage_feeds(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataFram
 
 
 def load_batches(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
-    """Append the batches that break no constraint, and quarantine all rows of the others.
+    """Append the batches that break no constraint, and quarantine the rows of the others."""
+    warehouse.commit(batch_changes(warehouse, raw))
+
+
+def batch_changes(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> dict[str, Change]:
+    """What ``load_batches`` commits. A rerun on the same rows adds nothing.
 
-    ``batch_log`` records every verdict with a fingerprint of the batch's rows. A batch found there
-    is skipped, so a rerun adds nothing. One that has gained rows since is judged again as a whole.
+    ``loaded_feed_row`` lists the rows accepted so far, and ``batch_log`` has every verdict with a
+    fingerprint of the rows judged. Rows that trail an accepted batch are judged as a batch of their
+    own. If one of them is bad, they are all refused, and what was stored before stays. A refusal is
+    final: it also holds for any rows of that batch that are still to come.
     """
-    conformed = materialize_all({feed: conform(rows, feed) for feed, rows in raw.items()})
+
+    def not_loaded(feed: Feed) -> DataFrame:
+        rows = conform(raw[feed], feed)
+        if LOADED_ROWS not in warehouse:
+            return rows
+        return rows.join(warehouse.read(LOADED_ROWS), _FEED_ROW, "left_anti")
+
+    conformed, judged = materialize_all({feed: not_loaded(feed) for feed in raw}), None
     if BATCH_LOG in warehouse:
         judged = warehouse.read(BATCH_LOG)
         unseen = describe_batches(conformed).join(judged, [*BATCH, "fingerprint"], "left_anti")
         conformed = materialize_all(in_batches(conformed, materialize(unseen.select(*BATCH))))
 
     stored = {feed.target: warehouse.read(feed.target) for feed in raw}
-    verdicts = materialize(judge_batches(conformed, stored))
-    appends = {
-        feed.target.name: Append(rows.select(*feed.target.columns))
-        for feed, rows in in_batches(conformed, verdicts.where("verdict = 'accepted'")).items()
-    }
+    verdicts = materialize(judge_batches(conformed, stored, judged))
+    accepted = in_batches(conformed, verdicts.where("verdict = 'accepted'"))
     refused = union_all(
         quarantined(rows, F.col("verdict"))
         for rows in in_batches(conformed, verdicts.where("verdict != 'accepted'")).values()
     )
-    warehouse.commit({**appends, **set_aside(warehouse, refused), BATCH_LOG: Append(verdicts)})
+    return {
+        **{f.target.name: Append(rows.select(*f.target.columns)) for f, rows in accepted.items()},
+        LOADED_ROWS: Append(union_all(rows.select(*_FEED_ROW) for rows in accepted.values())),
+        BATCH_LOG: Append(verdicts),
+        **set_aside(warehouse, refused),
+    }
 
 
 def latest_counts(raw: DataFrame) -> DataFrame:
@@ -156,6 +177,17 @@ def insert_rows(warehouse: Warehouse, new_rows: Mapping[Table, DataFrame]) -> Da
     )
 
 
+def reset(warehouse: Warehouse) -> None:
+    """Empty all tables at once and keep their schemas, so that nothing loaded so far blocks a load.
+
+    That includes results and the records of earlier loads. An empty warehouse is left untouched.
+    """
+    is_empty = run_each(warehouse.spark, lambda name: warehouse.read(name).isEmpty(), warehouse)
+    if filled := [name for name in warehouse if not is_empty[name]]:
+        emptied = {name: Replace(warehouse.read(name).limit(0)) for name in filled}
+        warehouse.commit(emptied, progress={COST_WORKLIST.name: 0})
+
+
 def seed(warehouse: Warehouse, units: DataFrame, spec: SeedSpec) -> None:
     """Add a generated ledger for the distinct ``units``, and merge its items into the worklist.
 

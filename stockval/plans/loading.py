@@ -6,11 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockval.functions.parsing import parse_guid
 from stockval.ledger import Ledger
 from stockval.maintenance import closing, loading
-from stockval.operators.rows import matching, union_all
-from stockval.operators.valuation import value_counts
+from stockval.operators.rows import union_all
+from stockval.operators.valuation import value_listed_counts
 from stockval.plans.inputs import (
     STOCKTAKE_DATE,
     open_feeds,
@@ -27,6 +26,7 @@ from stockval.schema import (
     FEEDS,
     HEADER_FEED,
     INVENTORY,
+    LEDGER_TABLES,
     LEDGER_TYPES,
     LINE_FEED,
     PURCHASE_HEADER,
@@ -96,10 +96,8 @@ def load_and_value(
     store = working_copy(spark, data_dir, warehouse, *STORED_TABLES)
     loading.load_batches(store, open_feeds(spark, data_dir, *FEEDS))
     loading.merge_worklist_once(store, open_tables(spark, data_dir)(WORKLIST_FEED))
-    worklist = store.read(COST_WORKLIST)
-    valued = value_counts(Ledger.from_reader(store.read).narrowed_to(worklist))
-    valued = valued.selectExpr(*COUNT_KEY, "base_quantity AS quantity", "fifo")
-    return publish(store, "worklist_valuation", matching(valued, worklist, ["item_id"]))
+    valued = value_listed_counts(Ledger.from_reader(store.read), store.read(COST_WORKLIST))
+    return publish(store, "worklist_valuation", valued.select(*COUNT_KEY, "quantity", "fifo"))
 
 
 def backdated_restatement(
@@ -107,22 +105,20 @@ def backdated_restatement(
 ) -> DataFrame:
     """Load late and back-dated purchases, and restate the counts whose FIFO cost they change.
 
-    ``count_cost`` holds the cost of all counts before and after. Returns the restated ones.
+    ``count_cost`` holds the cost of all counts before and after. If another job has changed the
+    ledger, that table is first brought up to date. Returns the counts that this load restated.
     """
-    store = working_copy(spark, data_dir, warehouse, PURCHASE_HEADER, PURCHASE_LINE)
-    if closing.COUNT_COSTS not in store:
-        closing.store_costs(store, open_ledger(spark, data_dir, store))
-    raw = open_feeds(spark, data_dir, HEADER_FEED, LINE_FEED)
-    loading.load_batches(store, raw)
-    header_id = parse_guid("purchase_header_id").alias("purchase_header_id")
-    documents = union_all(rows.select(header_id) for rows in raw.values())
-    return closing.restate_costs(store, open_ledger(spark, data_dir, store), documents)
+    store = working_copy(spark, data_dir, warehouse, *LEDGER_TABLES)
+    return closing.load_and_restate(store, open_feeds(spark, data_dir, HEADER_FEED, LINE_FEED))
 
 
 def count_cost_writeback(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Book the FIFO cost on counts that still hold the placeholder 0. Returns all stored counts."""
+    """Book the FIFO cost on counts that were entered with the placeholder 0.
+
+    Returns all stored counts. A rerun on an unchanged ledger stores and returns the same.
+    """
     store = working_copy(spark, data_dir, warehouse, INVENTORY)
     booked = closing.book_costs(store, open_ledger(spark, data_dir, store))
     return (

@@ -7,17 +7,20 @@ from datetime import date
 import pytest
 
 from stockval import Ledger, Warehouse, value_counts
-from stockval.maintenance.closing import COUNT_COSTS
-from stockval.maintenance.loading import QUARANTINE, insert_rows
-from stockval.plans import loading, valuation
+from stockval.maintenance.closing import COUNT_COSTS, RESTATED_COSTS
+from stockval.maintenance.loading import BATCH_LOG, QUARANTINE, insert_rows
+from stockval.plans import loading, storage, valuation
 from stockval.plans.inputs import STOCKTAKE_DATE, open_ledger
 from stockval.schema import (
+    COST_WORKLIST,
     COUNT_FEED,
     COUNT_KEY,
     HEADER_FEED,
     INVENTORY,
     LINE_FEED,
     PURCHASE_HEADER,
+    STORED_TABLES,
+    WORKLIST_FEED,
 )
 from stockval.sources.external import from_rows
 from tests.compare import assert_as_defined, assert_same_rows, defined_result, rows_of
@@ -57,6 +60,118 @@ def test_refused_batches_are_quarantined_whole_and_only_once(spark, tmp_path):
     assert quarantine_of(spark, root) == [*refused, ("line_feed", 4, "malformed", "")]
 
 
+def batch_in_two_parts():
+    first = {
+        WORKLIST_FEED: [(5,)],
+        HEADER_FEED: [(1, 1, received(0), guid(9), 1, "2024-01-01")],
+        LINE_FEED: [(1, 1, received(0), guid(11), guid(9), 5, "4", "2")],
+        COUNT_FEED: [(1, 1, received(0), 1, "2024-01-02", 5, "8", "0")],
+    }
+    second = {
+        LINE_FEED: [(2, 1, received(50), guid(12), guid(9), 5, "4", "6")],
+        COUNT_FEED: [(2, 1, received(50), 1, "2024-01-03", 5, "4", "0")],
+    }
+    return first, second
+
+
+@pytest.mark.parametrize("job", ["append_purchases", "append_counts", "load_and_value"])
+def test_a_batch_in_two_parts_loads_like_one_delivery(spark, tmp_path, job):
+    run, (first, second) = getattr(loading, job), batch_in_two_parts()
+    data = write_tables(tmp_path / "data", first)
+    run(spark, data, warehouse=f"{tmp_path}/parts")
+    write_tables(tmp_path / "data", second)
+    results = [rows_of(run(spark, data, warehouse=f"{tmp_path}/{n}")) for n in ("parts", "whole")]
+    assert_same_rows(*results)
+    assert len(results[0]) == 2
+
+    parts, whole = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("parts", "whole"))
+    for table in (table for table in STORED_TABLES if table.name in whole):
+        assert_same_rows(rows_of(parts.read(table)), rows_of(whole.read(table)))
+    assert quarantine_of(spark, parts.root) == []
+    assert parts.read(BATCH_LOG).where("verdict != 'accepted'").isEmpty()
+
+
+def test_a_bad_trailing_row_ends_its_batch_and_leaves_the_stored_part(spark, tmp_path):
+    def sheet_row(number, quantity="1"):
+        return (number, 1, received(number), 1, "2024-01-01", number, quantity, "2")
+
+    root = str(tmp_path / "warehouse")
+    parts = [sheet_row(1)], [sheet_row(1), sheet_row(2), sheet_row(3, None)], [sheet_row(4)]
+    for day, rows in enumerate(parts):
+        data = write_tables(tmp_path / str(day), {COUNT_FEED: rows})
+        stored = loading.append_counts(spark, data, warehouse=root)
+        assert rows_of(stored.select("item_id")) == [(1,)]
+    assert [row[1:3] for row in quarantine_of(spark, root)] == [(n, "malformed") for n in (2, 3, 4)]
+
+
+def test_a_reset_lets_the_same_feeds_load_again(spark, tmp_path):
+    data, root = write_tables(tmp_path / "data", batch_in_two_parts()[0]), f"{tmp_path}/ledger"
+    first = rows_of(loading.load_and_value(spark, data, warehouse=root))
+    assert dict(rows_of(storage.reset_ledger(spark, root))) == {t.name: 1 for t in STORED_TABLES}
+    emptied = Warehouse(spark, root)
+    assert all(emptied.read(table).schema == table.schema for table in STORED_TABLES)
+    assert dict(rows_of(storage.reset_ledger(spark, root))) == {t.name: 0 for t in STORED_TABLES}
+    assert Warehouse(spark, root).unused_folders() == emptied.unused_folders()
+    assert rows_of(loading.load_and_value(spark, data, warehouse=root)) == first != []
+    with pytest.raises(ValueError, match="plain Parquet"):
+        storage.reset_ledger(spark, data)
+
+
+def test_nothing_survives_the_reset_of_the_working_loop(spark, tmp_path):
+    built = LedgerBuilder()
+    built.buy(1, date(2023, 12, 30), 5000, 900, unit=4)
+    built.count(1, date(2024, 1, 1), 7, unit=4)
+    built.count(2, date(2024, 1, 1), 7, unit=4)
+    built.tables[COST_WORKLIST] = [(1,), (1,), (None,)]
+    rows = storage.reset_seed_and_value(spark, write_tables(tmp_path, built.tables)).collect()
+    before, after, purchases = (
+        [row for row in rows if row.record_type == kind] for kind in ("before", "after", "purchase")
+    )
+    assert before == [("before", 4, date(2024, 1, 1), 1, 7, 0, 900)]
+    assert (len(after), len(purchases)) == (2 * 300, 32 * 300)
+    assert all(5 <= row.fifo <= 100 and row.cost in (0, row.fifo) for row in after)
+
+
+@pytest.mark.parametrize("published", [None, False, True])
+def test_booked_costs_never_feed_into_a_rerun(spark, tmp_path, stopped_at_commit, published):
+    built, root = LedgerBuilder(), str(tmp_path / "warehouse")
+    built.buy(1, date(2024, 1, 2), 10, 0)
+    for day, quantity, cost in [(1, 10, 8), (3, 20, 0), (4, 20, 0)]:
+        built.count(1, date(2024, 1, day), quantity, cost)
+    data = write_tables(tmp_path / "data", built.tables)
+    if published is None:
+        loading.count_cost_writeback(spark, data, warehouse=root)
+    else:
+        with stopped_at_commit(root, 2, published=published):
+            loading.count_cost_writeback(spark, data, warehouse=root)
+    counts = loading.count_cost_writeback(spark, data, warehouse=root).orderBy("business_date")
+    assert rows_of(counts.select("cost", "updated")) == [(8, False), (4, True), (0, False)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_restating_catches_up_with_recounts(spark, tmp_path, broadcast_limit):
+    session, built, root = spark.newSession(), LedgerBuilder(), str(tmp_path / "warehouse")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    first, second = batch_in_two_parts()
+    day, later = date(2024, 1, 2), date(2024, 1, 3)
+    built.buy(9, date(2023, 1, 1), 10, 1)
+    built.buy(9, date(2023, 1, 2), 10, 3)
+    built.count(9, day, 10)
+    built.count(5, day, 4)
+    recounts = [(n, n, received(n), 1, str(d), 9, "20", "0") for n, d in enumerate([day, later])]
+    data = write_tables(tmp_path / "data", {**first, **built.tables, COUNT_FEED: recounts})
+
+    def restated():
+        return rows_of(loading.backdated_restatement(session, data, warehouse=root))
+
+    assert restated() == [(1, day, 5, None, 2)]
+    loading.upsert_recounts(session, data, warehouse=root)
+    deliver(data, LINE_FEED, second[LINE_FEED])
+    assert restated() == [(1, day, 5, 2, 6)]
+    stored = rows_of(Warehouse(session, root).read(COUNT_COSTS))
+    assert_same_rows(stored, [(1, day, 5, 6), (1, day, 9, 2), (1, later, 9, 2)])
+
+
 def test_the_whole_cycle_resumes_after_stops(spark, awkward_dir, tmp_path, stopped_at_commit):
     root = str(tmp_path)
     with stopped_at_commit(root, 2, published=False):
@@ -74,12 +189,15 @@ def test_the_whole_cycle_resumes_after_stops(spark, awkward_dir, tmp_path, stopp
 
 def test_restated_costs_equal_a_full_recomputation(spark, awkward_dir, tmp_path, stopped_at_commit):
     root = str(tmp_path)
-    with stopped_at_commit(root, 3, published=True):
-        loading.backdated_restatement(spark, awkward_dir, warehouse=root)
+    for commit, published in [(2, True), (1, False)]:
+        with stopped_at_commit(root, commit, published=published):
+            loading.backdated_restatement(spark, awkward_dir, warehouse=root)
     restated = loading.backdated_restatement(spark, awkward_dir, warehouse=root)
     assert_as_defined(restated, "backdated_restatement", awkward_dir)
+    assert loading.backdated_restatement(spark, awkward_dir, warehouse=root).isEmpty()
 
     warehouse = Warehouse(spark, root)
+    assert_as_defined(warehouse.read(RESTATED_COSTS), "backdated_restatement", awkward_dir)
     recomputed = value_counts(open_ledger(spark, awkward_dir, warehouse)).select(*COUNT_KEY, "fifo")
     assert_same_rows(rows_of(warehouse.read(COUNT_COSTS)), rows_of(recomputed))
 
