@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import get_args, get_type_hints
 
@@ -32,6 +33,11 @@ def item_list(text: str) -> list[tuple[int]]:
     return [(int(item),) for item in text.split(",")]
 
 
+def assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # How an option of each type is read, and how the help shows it.
 _OPTION_TYPES: Mapping[type, tuple[Callable[[str], object], str]] = {
     int: (int, "N"),
@@ -56,7 +62,11 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         read, shown_as = _OPTION_TYPES[next(iter(get_args(hints[name])), hints[name])]
         default = parameter.default
         note = None if default is None else f"default: {default}"
+        shown_as = "NAME" if name.endswith("_table") else shown_as
         command.add_argument(flag, type=read, default=default, metavar=shown_as, help=note)
+        if read is Database:
+            command.add_argument("--connections", type=int, default=Database.connections, metavar="N")
+            command.add_argument("--property", type=assignment, action="append", metavar="KEY=VALUE")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -66,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
+        command.add_argument("data_dir", help="a Parquet folder, a warehouse or catalog:DATABASE")
         command.add_argument(
             "--output", metavar="FOLDER", help="a new folder for the result; default: show 20 rows"
         )
@@ -77,6 +87,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, output = JOBS[options.pop("job")], options.pop("data_dir"), options.pop("output")
+    if "database" in options:
+        connections, properties = options.pop("connections"), dict(options.pop("property") or ())
+        if database := options["database"]:
+            options["database"] = replace(database, connections=connections, properties=properties)
     logging.basicConfig()
     logging.getLogger("stockval").setLevel(logging.INFO)
     spark = spark or build_session()

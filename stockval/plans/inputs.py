@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stockval.ledger import Ledger
 from stockval.maintenance.loading import create_missing
 from stockval.schema import Feed, Table
+from stockval.sources.catalog import read_named
 from stockval.sources.parquet import read_table
 from stockval.sources.scratch import fresh_folder
 from stockval.sources.warehouse import Replace, Warehouse
 
+# A ``data_dir`` that starts like this names a database in Spark's catalog instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
 DEFAULT_UNIT = 1
 STOCKTAKE_DATE = date(2023, 12, 8)
 
@@ -26,6 +30,9 @@ def _preferring(warehouse: Warehouse, otherwise: Reader) -> Reader:
 
 def open_tables(spark: SparkSession, data_dir: str) -> Reader:
     """A reader of the tables in ``data_dir``, each with its declared schema."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        database = data_dir.removeprefix(CATALOG_PREFIX)
+        return lambda table: read_named(spark, f"{database}.{table.name}", table)
     return _preferring(Warehouse(spark, data_dir), lambda table: read_table(spark, data_dir, table))
 
 

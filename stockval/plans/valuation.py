@@ -82,6 +82,12 @@ def count_valuation(
     return publish(open_warehouse(spark, warehouse), "count_valuation", valued)
 
 
+def listed_count_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value every stored count of the items on the worklist."""
+    worklist = open_tables(spark, data_dir)(COST_WORKLIST)
+    return valuation.value_listed_counts(open_ledger(spark, data_dir), worklist)
+
+
 def fifo_cost_detail(
     spark: SparkSession, data_dir: str, *, count_date: date = STOCKTAKE_DATE
 ) -> DataFrame:

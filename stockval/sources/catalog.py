@@ -5,18 +5,45 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockval.schema import STORED_TABLES, Table
 from stockval.sources.external import from_rows
 from stockval.sources.folder import Folder
+from stockval.sources.parquet import write_folder
 
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def read_named(spark: SparkSession, name: str, table: Table) -> DataFrame:
+    """The catalog table or view ``name`` as it stands now, with the columns of ``table``."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*table.columns).to(table.schema)
+
+
+def replace_named(rows: DataFrame, database: str, name: str) -> DataFrame:
+    """Make ``rows`` the content of a catalog table, creating it if need be, and read it back.
+
+    The rows go to a new folder of the database, and the table is then pointed at it. So readers see
+    the old or the new rows, and no file is deleted.
+    """
+    spark, table = rows.sparkSession, f"{database}.{name}"
+    exists = spark.catalog.tableExists(table)
+    if exists and spark.table(table).dtypes != rows.dtypes:
+        raise ValueError(f"{table} exists with other columns")
+    folder = f"{unquote(spark.catalog.getDatabase(database).locationUri)}/{uuid.uuid4().hex}"
+    write_folder(rows, folder)
+    if exists:
+        spark.sql(f"ALTER TABLE IDENTIFIER({_sql_text(table)}) SET LOCATION {_sql_text(folder)}")
+    else:
+        spark.catalog.createTable(table, folder, "parquet", rows.schema)
+    return spark.table(table)
+
+
 @dataclass(frozen=True)
 class CatalogTables:
     """Four external Parquet tables in ``database``, with their files under ``location``.

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from stockval.cli import JOBS, build_parser, main
+from stockval.sources.jdbc import Database
 
 
 def test_every_job_describes_itself(capsys):
@@ -19,10 +20,27 @@ def test_a_faulty_option_is_refused_before_spark_starts(capsys):
     assert "--costs" in capsys.readouterr().err
 
 
-def test_seed_then_value(spark, tmp_path):
-    ledger, output = str(tmp_path / "ledger"), str(tmp_path / "costs")
-    seeding = "--unit-count 2 --item-count 3 --start 2023-09-01 --costs 7:7:whole"
-    main(["seed_ledger", ledger, *seeding.split()], spark)
-    valuing = "--unit-id 2 --count-date 2024-01-01 --worklist 3,4 --strict"
-    main(["fifo_cost", ledger, *valuing.split(), "--output", output], spark)
-    assert dict(spark.read.parquet(output).collect()) == {3: 7, 4: None}
+def test_database_options_reach_the_job(spark, monkeypatch):
+    given = []
+
+    def job(spark, data_dir, *, database: Database | None = None):
+        """Notes its database."""
+        given.append(database)
+        return spark.range(0)
+
+    monkeypatch.setattr("stockval.cli.JOBS", {"job": job})
+    options = "--database jdbc:none --connections 9 --property fetchsize=5 --property a=b=c"
+    main(["job", "anywhere", *options.split()], spark)
+    assert given == [Database("jdbc:none", {"fetchsize": "5", "a": "b=c"}, 9)]
+
+
+def test_seed_value_reset_and_again(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    for cost in (7, 9):
+        output = str(tmp_path / f"costs-{cost}")
+        seeding = f"--unit-count 2 --item-count 3 --start 2023-09-01 --costs {cost}:{cost}:whole"
+        main(["seed_ledger", ledger, *seeding.split()], spark)
+        valuing = "--unit-id 2 --count-date 2024-01-01 --worklist 3,4 --strict"
+        main(["fifo_cost", ledger, *valuing.split(), "--output", output], spark)
+        assert dict(spark.read.parquet(output).collect()) == {3: cost, 4: None}
+        main(["reset_ledger", ledger], spark)

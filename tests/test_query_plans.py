@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from stockval.cli import JOBS
-from stockval.ledger import Ledger
-from stockval.operators.totals import kept_layers
-from stockval.plans.inputs import open_ledger
+from stockval.operators.ordered import SLICE_ROWS_SETTING
+from stockval.plans.inputs import open_tables
+from stockval.schema import STORED_TABLES
+from stockval.sources import scratch
 from stockval.sources.catalog import CatalogTables
 from tests.compare import assert_as_defined
 
@@ -25,8 +26,18 @@ SHUFFLES = {
     "stock_value_by_unit": 4,
     "fifo_cost_detail": 4,
     "periodic_average_cost": 4,
+    "fifo_cost_net_of_returns": 4,
     "fifo_cost": 5,
 }
+SLICED_JOBS = (
+    "fifo_cost",
+    "top_up_cost",
+    "net_return_layers",
+    "cost_layers",
+    "consumption_layer_matching",
+    "fifo_method_comparison",
+    "fifo_cost_net_of_returns",
+)
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +65,22 @@ def test_lines_are_read_once_and_rarely_shuffled(plan_of, job):
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
+@pytest.mark.parametrize("job", SLICED_JOBS)
+def test_slicing_reads_the_lines_only_once_more(spark, awkward_dir, monkeypatch, job):
+    session, plans, write_folder = spark.newSession(), [], scratch.write_folder
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    session.conf.set(SLICE_ROWS_SETTING, "3")
+
+    def note_and_write(rows, folder):
+        plans.append(physical_plan(rows))
+        write_folder(rows, folder)
+
+    monkeypatch.setattr(scratch, "write_folder", note_and_write)
+    plans.append(physical_plan(JOBS[job](session, awkward_dir)))
+    assert "_slice" in plans[-1]
+    assert sum(plan.count("purchase_line.parquet") for plan in plans) == 2
+
+
 def test_unit_and_date_filters_reach_the_files(plan_of):
     scans = [line for line in plan_of("fifo_cost").splitlines() if "FileScan" in line]
     (headers,) = [scan for scan in scans if "purchase_header.parquet" in scan]
@@ -71,9 +98,10 @@ def test_lines_are_shuffled_to_their_headers_only_for_a_huge_unit(plan_of, monke
 def test_bucketed_tables_are_valued_with_a_single_shuffle(session, tiny_dir, tmp_path):
     catalog = CatalogTables(session, "bucketed", str(tmp_path), buckets=2)
     catalog.create()
-    for table, rows in open_ledger(session, tiny_dir).tables.items():
-        catalog.insert(table, rows)
-    layers = kept_layers(Ledger.from_reader(catalog.read))
+    for table in STORED_TABLES:
+        catalog.insert(table, open_tables(session, tiny_dir)(table))
+    assert_as_defined(JOBS["fifo_cost"](session, "catalog:bucketed"), "fifo_cost", tiny_dir)
+    layers = JOBS["cost_layers"](session, "catalog:bucketed")
     assert physical_plan(layers).count("Exchange ") == 1
     assert_as_defined(layers, "cost_layers", tiny_dir)
 
