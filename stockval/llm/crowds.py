@@ -14,15 +14,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockval.operators.components import with_component
 from stockval.operators.rows import as_lookup, matching
 
 
-def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    """Add ``name``, the component of the id in column ``node``."""
-    roots = components.select(F.col("node").alias(node), F.col("root").alias(name))
-    return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
-
-
 def prefix_entries(
     members: DataFrame, sets: DataFrame, components: DataFrame, threshold: Fraction
 ) -> DataFrame:

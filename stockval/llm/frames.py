@@ -87,8 +87,3 @@ def described(
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     """Enough groups to hold ``per_group`` of ``total`` each, and to occupy the cluster."""
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(groups: int, *keys: Column | str) -> Column:
-    """A repeatable number below ``groups``, evenly spread over distinct ``keys``."""
-    return F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int")

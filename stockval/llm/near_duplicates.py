@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockval.llm import crowds, minhash
-from stockval.llm.components import connected_components
-from stockval.llm.crowds import at_least, with_component
+from stockval.llm.crowds import at_least
 from stockval.llm.frames import identified
+from stockval.operators.components import connected_components, with_component
 from stockval.operators.rows import as_lookup, broadcast_if_few
 from stockval.sources.scratch import materialize
 

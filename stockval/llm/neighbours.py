@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockval.llm import ragged
-from stockval.llm.frames import column, spread
+from stockval.llm.frames import column
+from stockval.operators.rows import spread
 
 # A string shares a 64-bit number with the number of its tree.
 STRING_BITS = 48

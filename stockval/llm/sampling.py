@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockval.llm.frames import spread
+from stockval.operators.rows import spread
 
 MAX_CLASSES = 1024
 

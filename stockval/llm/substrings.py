@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockval.llm import ragged
-from stockval.llm.frames import column, group_count, spread, text_of
+from stockval.llm.frames import column, group_count, text_of
 from stockval.llm.words import Words, combine, mix, window_hashes
+from stockval.operators.rows import spread
 
 # About one in a hundred single windows is overestimated by a sketch of this shape.
 SKETCH_ROWS = 3
