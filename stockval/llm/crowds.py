@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from stockval.operators.components import with_component
 from stockval.operators.rows import as_lookup, matching
 
+_KIND = "struct(entry.size, entry.reach)"
+
 
 def prefix_entries(
     members: DataFrame, sets: DataFrame, components: DataFrame, threshold: Fraction
@@ -51,20 +53,29 @@ def prefix_entries(
 
 def centre_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Each entry with its shingle's centre. These links connect nearly all that can be."""
-    return _possible_pairs(entries, "entry", "centre", threshold)
+    possible = entries.where(_could_link("entry", "centre", threshold))
+    return _as_pairs(possible, "entry.doc_id", "centre.doc_id")
 
 
 def remaining_pairs(entries: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every other possible link. One of its ends lies outside the component of the centre."""
-    placed = entries.selectExpr("*", "entry.doc_id AS own_id", "centre.doc_id AS centre_id")
+    """Every other possible link. One of its ends lies outside the component of the centre.
+
+    Such an outsider is held against the *kinds* of entries of its shingle, by size and reach, which
+    stay few however large the group. It then meets only the documents of the kinds that could link.
+    """
+    placed = entries.selectExpr(
+        "*", "entry.doc_id AS own_id", "centre.doc_id AS centre_id", f"{_KIND} AS kind"
+    )
     placed = with_component(placed, components, "own_id", "component")
-    outsiders = (
+    suitors = (
         with_component(placed, components, "centre_id", "central")
         .where("component != central")
-        .selectExpr("shingle", "entry AS outsider", "component AS outside")
+        .selectExpr("shingle", "own_id AS outsider", "kind AS own_kind", "component AS outside")
+        .join(as_lookup(entries.selectExpr("shingle", f"{_KIND} AS kind").distinct()), "shingle")
+        .where(_could_link("own_kind", "kind", threshold))
     )
-    meetings = placed.join(outsiders, "shingle").where("component != outside")
-    return _possible_pairs(meetings, "entry", "outsider", threshold)
+    meetings = placed.join(suitors, ["shingle", "kind"]).where("component != outside")
+    return _as_pairs(meetings, "own_id", "outsider")
 
 
 def at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -78,8 +89,11 @@ def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("rows"), mixed).where("mixed").drop("mixed")
 
 
-def _possible_pairs(rows: DataFrame, first: str, second: str, threshold: Fraction) -> DataFrame:
+def _could_link(first: str, second: str, threshold: Fraction) -> Column:
     one, other = F.col(first), F.col(second)
-    overlap, ids = F.least(one["reach"], other["reach"]), (one["doc_id"], other["doc_id"])
-    possible = rows.where(at_least(overlap, threshold, one["size"] + other["size"] - overlap))
-    return possible.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
+    overlap = F.least(one["reach"], other["reach"])
+    return at_least(overlap, threshold, one["size"] + other["size"] - overlap)
+
+
+def _as_pairs(rows: DataFrame, *ids: str) -> DataFrame:
+    return rows.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()

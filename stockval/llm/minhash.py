@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockval.llm import ragged
@@ -22,6 +22,8 @@ from stockval.llm.words import Words, combine, mix, window_hashes
 LABEL_SYMBOLS = 8
 # Documents whose labels agree on this many symbols form a *region*.
 REGION_DEPTH = 5
+# How many of the earlier documents that it meets only in crowds a document keeps as candidates.
+CROWD_PARTNERS = 2
 
 _SIGNATURE = "n_shingles long, digest array<long>, labels array<long>"
 
@@ -84,7 +86,8 @@ def forest_neighbours(signatures: DataFrame, leaf_size: int) -> DataFrame:
 
     Each document descends from its region until at most ``leaf_size`` share its prefix; these and
     its neighbours in the order are its candidates. A region that had to be divided, by descent or
-    because a batch of the sorted rows ends in it, is reported as a *crowd*.
+    because a batch of the sorted rows ends in it, is reported as a *crowd*. Crowds need an exact
+    search anyway, so of the pairs within them only those with the longest common prefixes are kept.
     """
     order = ("tree", "label", "doc_id")
 
@@ -92,13 +95,17 @@ def forest_neighbours(signatures: DataFrame, leaf_size: int) -> DataFrame:
         for batch in batches:
             yield from _neighbours(*(batch[name].to_numpy() for name in order), leaf_size)
 
-    return (
+    found = (
         signatures.select("doc_id", F.posexplode("labels").alias("tree", "label"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(sweep, "a long, b long, crowd long")
-        .distinct()
+        .mapInArrow(sweep, "a long, b long, crowd long, depth long, crowded boolean")
+        .groupBy("a", "b", "crowd")
+        .agg(F.sum("depth").alias("depth"), F.bool_and("crowded").alias("crowded"))
     )
+    deepest_first = Window.partitionBy(F.coalesce("b", "a")).orderBy(F.desc("depth"), "a")
+    wanted = F.isnull("b") | ~F.col("crowded") | (F.row_number().over(deepest_first) <= CROWD_PARTNERS)
+    return found.withColumn("wanted", wanted).where("wanted").select("a", "b", "crowd")
 
 
 def _neighbours(
@@ -113,16 +120,23 @@ def _neighbours(
         nodes = ragged.runs(tree, prefix(depth))
         start, end = (np.repeat(bound, np.diff(nodes)) for bound in (nodes[:-1], nodes[1:]))
         leaf_end = np.where(end - start <= leaf_size, np.maximum(end, leaf_end), leaf_end)
+    crowded = (end - start > leaf_size) | (start == 0) | (end == len(row))
 
     partners = np.minimum(leaf_end, end) - row - 1
-    one, other = np.repeat(doc_id, partners), doc_id[ragged.ranges(row + 1, partners)]
-    pairs = {"a": np.minimum(one, other), "b": np.maximum(one, other)}
-    yield pa.record_batch({**pairs, "crowd": pa.nulls(len(one), pa.int64())})
-
-    crowded = np.flatnonzero((end - start > leaf_size) | (start == 0) | (end == len(row)))
-    crowd = combine(*(part[crowded].astype(np.uint64) for part in (tree, prefix(REGION_DEPTH))))
-    members = {"a": doc_id[crowded], "b": pa.nulls(len(crowded), pa.int64())}
-    yield pa.record_batch({**members, "crowd": crowd.view(np.int64)})
+    one, other = np.repeat(row, partners), ragged.ranges(row + 1, partners)
+    pairs = {
+        "a": np.minimum(doc_id[one], doc_id[other]),
+        "b": np.maximum(doc_id[one], doc_id[other]),
+        "crowd": pa.nulls(len(one), pa.int64()),
+        "depth": sum(prefix(d + 1)[one] == prefix(d + 1)[other] for d in range(LABEL_SYMBOLS)),
+        "crowded": crowded[one],
+    }
+    yield pa.record_batch(pairs)
+
+    crowd = combine(tree.astype(np.uint64), prefix(REGION_DEPTH).astype(np.uint64)).view(np.int64)
+    nothing = pa.nulls(len(row), pa.int64())
+    members = {"a": doc_id, "b": nothing, "crowd": crowd, "depth": nothing, "crowded": crowded}
+    yield pa.record_batch(members).filter(crowded)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

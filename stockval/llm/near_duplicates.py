@@ -19,7 +19,7 @@ from stockval.llm import crowds, minhash
 from stockval.llm.crowds import at_least
 from stockval.llm.frames import identified
 from stockval.operators.components import connected_components, with_component
-from stockval.operators.rows import as_lookup, broadcast_if_few
+from stockval.operators.rows import as_lookup, broadcast_if_few, union_all
 from stockval.sources.scratch import materialize
 
 # How many of its closest candidates each component tries before all that remain are tried.
@@ -68,8 +68,9 @@ def near_duplicate_groups(
     components = pairs.selectExpr("a AS node", "b AS root").limit(0)
     components = _merge(components, _first_choices(_open(pairs, components)), sets, share)
     entries = materialize(crowds.prefix_entries(members, sets, components, share))
-    pairs = pairs.union(screen.plausible(crowds.centre_pairs(entries, share)))
-    components = _merge(components, _first_choices(_open(pairs, components)), sets, share)
+    central = _open(screen.plausible(crowds.centre_pairs(entries, share)), components)
+    second_choices = union_all([central, _first_choices(_open(pairs, components))])
+    components = _merge(components, second_choices, sets, share)
     pairs = pairs.union(screen.plausible(crowds.remaining_pairs(entries, components, share)))
     components = _merge(components, _open(pairs, components), sets, share)
 
