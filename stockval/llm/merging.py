@@ -11,8 +11,10 @@ from collections.abc import Sequence
 import numpy as np
 
 from stockval.llm import ragged
+from stockval.llm.words import mix
 
 _NO_RANK = np.iinfo(np.int32).max
+_NO_PAIR = -1
 
 
 class MergeTable:
@@ -21,8 +23,13 @@ class MergeTable:
     def __init__(self, rules: Sequence[tuple[int, int, int]]) -> None:
         left, right, self._merged = np.array(rules, np.int32).reshape(-1, 3).T
         pairs, ranks = np.unique(self._pair(left, right), return_index=True)
-        self._pairs = np.append(pairs, np.iinfo(np.int64).max)
-        self._pair_ranks = np.append(ranks, _NO_RANK).astype(np.int32)
+        # A hash table with linear probing, at most half full.
+        self._bits = 1 + len(pairs).bit_length()
+        order, turn = np.argsort(self._home(pairs)), np.arange(len(pairs))
+        slots = np.maximum.accumulate(self._home(pairs[order]) - turn) + turn
+        self._pairs = np.full(2**self._bits + len(pairs), _NO_PAIR)
+        self._ranks = np.full(len(self._pairs), _NO_RANK, np.int32)
+        self._pairs[slots], self._ranks[slots] = pairs[order], ranks[order]
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that survive in each of the non-empty sequences, and their offsets."""
@@ -59,10 +66,17 @@ class MergeTable:
     def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.astype(np.int64) << 32 | right
 
+    def _home(self, pairs: np.ndarray) -> np.ndarray:
+        return (mix(pairs.view(np.uint64)) >> np.uint64(64 - self._bits)).view(np.int64)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = self._pair(left, right)
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], np.int32(_NO_RANK))
+        slots, probing = self._home(pairs), np.arange(len(pairs))
+        while len(probing):
+            found = self._pairs[slots[probing]]
+            probing = probing[(found != pairs[probing]) & (found != _NO_PAIR)]
+            slots[probing] += 1
+        return self._ranks[slots]
 
 
 def _without_overlaps(pairs: np.ndarray) -> np.ndarray:

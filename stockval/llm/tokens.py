@@ -33,6 +33,8 @@ _SUPPORTED_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 )
+# Without U+0130, whose lower case has two characters.
+_LATIN_WORD = r"^ [!-~\x{A1}-\x{12F}\x{131}-\x{24F}]+$"
 _SPACE = byte_class(rb"[\x20\x09-\x0D]")
 # Bytes that no white-space character starts with, in UTF-8.
 _VISIBLE_START = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
@@ -88,10 +90,8 @@ class Vocabulary:
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
 
-        pre_tokens = [self._pre_tokens(chunk) for chunk in chunks.dictionary.to_pylist()]
-        per_chunk = ragged.offsets_of(np.fromiter(map(len, pre_tokens), np.int64))
-        flat = pa.array(list(chain.from_iterable(pre_tokens)), pa.large_string())
-        ids, id_offsets = self._merges.merge(*self._symbols(flat))
+        pre_tokens, numbers, per_chunk = self._split_chunks(chunks.dictionary)
+        ids, id_offsets = ragged.take(*self._merges.merge(*self._symbols(pre_tokens)), numbers)
         return EncodedTexts(
             chunks.indices.to_numpy(), np.searchsorted(cuts, offsets), ids, id_offsets[per_chunk]
         )
@@ -108,6 +108,28 @@ class Vocabulary:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
+    def _split_chunks(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct pre-tokens, and the chunks as ragged rows of their numbers.
+
+        Most chunks are a space and a Latin word. Those are split as one long text, and their
+        pre-tokens are handed back by counting visible bytes.
+        """
+        is_word = pc.match_substring_regex(chunks, _LATIN_WORD)
+        for token in self._special:
+            is_word = pc.and_not(is_word, pc.match_substring(chunks, token))
+        words = chunks.filter(is_word)
+        words = pc.utf8_lower(words) if self._lower else words
+        found = pa.array(self._pattern.findall(utf8_bytes(words)[0].decode()), chunks.type)
+        per_word = np.diff(np.searchsorted(_visible_offsets(found), _visible_offsets(words)))
+
+        others = [self._pre_tokens(chunk) for chunk in chunks.filter(pc.invert(is_word)).to_pylist()]
+        counts = np.concatenate([per_word, np.fromiter(map(len, others), np.int64)])
+        rest = pa.array(list(chain.from_iterable(others)), chunks.type)
+        encoded = pa.concat_arrays([found, rest]).dictionary_encode()
+        words_first = pc.array_sort_indices(is_word, order="descending").to_numpy()
+        rows = encoded.indices.to_numpy(), ragged.offsets_of(counts)
+        return encoded.dictionary, *ragged.take(*rows, np.argsort(words_first))
+
     def _pre_tokens(self, chunk: str) -> list[str]:
         parts = self._any_special.split(chunk)
         found = self._split(parts[0])
@@ -117,7 +139,7 @@ class Vocabulary:
 
     def _split(self, text: str) -> list[str]:
         """Beyond the Latin blocks, Unicode versions differ, so the library's own tables decide."""
-        if max(text, default="") < "ɐ":
+        if max(text, default="") < "\u0250":
             return self._pattern.findall(text.lower() if self._lower else text)
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
@@ -154,6 +176,10 @@ def count_tokens(
     return documents.withColumns(described(text, "n_tokens long", count, TOKEN_BLOCK_BYTES))
 
 
+def _visible_offsets(strings: pa.Array) -> np.ndarray:
+    return ragged.offsets_of(pc.binary_length(pc.ascii_ltrim(strings, " ")).to_numpy())
+
+
 def _byte_letters() -> list[str]:
     """How byte-level vocabularies spell each byte: as itself if visible, else from U+0100 on."""
     stand_ins = map(chr, range(256, 512))
@@ -183,7 +209,7 @@ def _split_pattern(layout: dict) -> str:
             {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": pattern}},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ]:
-            keeps_space = regex.search(r"\s", "".join(regex.findall(pattern, " a  1 \n. ")))
-            if not keeps_space and all(step in _SUPPORTED_NORMALIZERS for step in normalizers):
+            drops_spaces = "".join(regex.findall(pattern, " a  Bé 12 \n.-' ")) == "aBé12.-'"
+            if drops_spaces and all(step in _SUPPORTED_NORMALIZERS for step in normalizers):
                 return pattern
     raise ValueError("not a byte-level BPE tokenizer in one of the supported layouts")

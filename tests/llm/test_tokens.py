@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, sample_rows, table
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85    　​́",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b\u0301",
     *["  ", " ", "the", "The", "aaaa", "a", "'s", "'LL", "'", "1", "2024", "²", "...", "!", "<"],
     *["é", "É", "ß", "İ", "ΟΔΟΣ", "漢字", "🙂", "«", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
 ]
