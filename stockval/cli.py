@@ -42,7 +42,7 @@ def assignment(text: str) -> tuple[str, str]:
 _OPTION_TYPES: Mapping[type, tuple[Callable[[str], object], str]] = {
     int: (int, "N"),
     float: (float, "X"),
-    str: (str, "FOLDER"),
+    str: (str, "NAME"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     ValueRange: (ValueRange.parse, "LOW:HIGH:whole|cents"),
     DataFrame: (item_list, "ITEM,ITEM,..."),
@@ -62,17 +62,21 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         read, shown_as = _OPTION_TYPES[next(iter(get_args(hints[name])), hints[name])]
         default = parameter.default
         note = None if default is None else f"default: {default}"
-        shown_as = "NAME" if name.endswith("_table") else shown_as
+        shown_as = "FOLDER" if name in ("folder", "warehouse") else shown_as
         command.add_argument(flag, type=read, default=default, metavar=shown_as, help=note)
         if read is Database:
-            command.add_argument("--connections", type=int, default=Database.connections, metavar="N")
-            command.add_argument("--property", type=assignment, action="append", metavar="KEY=VALUE")
+            _add_connection_options(command)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _add_connection_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--connections", type=int, default=Database.connections, metavar="N")
+    command.add_argument("--property", type=assignment, action="append", metavar="KEY=VALUE")
+
+
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockval", description="FIFO stock valuation on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -84,9 +88,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, data_dir, output = JOBS[options.pop("job")], options.pop("data_dir"), options.pop("output")
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, data_dir, output = jobs[options.pop("job")], options.pop("data_dir"), options.pop("output")
     if "database" in options:
         connections, properties = options.pop("connections"), dict(options.pop("property") or ())
         if database := options["database"]:

@@ -62,8 +62,8 @@ def judge_batches(
     """Each batch's ``row_count`` and ``fingerprint``, and the first ``verdict`` that applies:
 
     ``malformed``, ``repeated_key`` (within the batch), ``stored_key``, its refusal among
-    ``earlier_verdicts``, ``earlier_batch`` (an accepted batch took one of its keys) or ``accepted``.
-    The feeds are read several times, so pass materialized ones.
+    ``earlier_verdicts``, ``earlier_batch`` (an accepted batch took one of its keys) or
+    ``accepted``. The feeds are read several times, so pass materialized ones.
     """
     claims = materialize(
         union_all(

@@ -30,7 +30,7 @@ _EXTENT = {
 }
 
 _BANDS = f"int(greatest(1, least(_purchases / 4, 4 * sqrt(_purchases), {MAX_BANDS})))"
-# Where returns cancel purchases, the part of the axis in use is shorter than the quantities suggest.
+# Where returns cancel purchases, less of the axis is in use than the quantities suggest.
 _LENGTH = "least(try_divide(_root_sum * _root_sum, _purchases), _highest - _lowest)"
 _WIDTH = f"greatest({_LENGTH} / {_BANDS}, 0.01D)"
 
@@ -63,7 +63,8 @@ def meet_in_bands(
     # A band typically holds a count or two, and never more than its history's one per day.
     marks = F.expr(f"collect_list(IF(is_count, {mark}, NULL))")
     # Counts sort first. A purchase's frame then holds them all, and a count's frame is empty.
-    counts_first = Window.partitionBy(*histories.partition, "band").orderBy(F.expr("int(NOT is_count)"))
+    one_band = Window.partitionBy(*histories.partition, "band")
+    counts_first = one_band.orderBy(F.expr("int(NOT is_count)"))
     return (
         histories.share(rows, "is_count", later_too=False)
         .withColumns({name: F.expr(figure).over(together) for name, figure in _EXTENT.items()})

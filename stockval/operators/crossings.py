@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockval.operators.ordered import OrderedGroups
 
-# The earliest date that compares with all count dates as the layer's own does; null before the first.
+# The earliest date that compares with every count date like the layer's own; null before the first.
 _PERIOD = "date_add(last_count_date, int(business_date > last_count_date))"
 _POSITION = """CASE side WHEN 0 THEN level
     WHEN 1 THEN least(bought_before, bought_quantity)
@@ -49,9 +49,8 @@ def sum_crossings(
     by_rank = Window.partitionBy(*keys, "period", F.isnull("own")).orderBy("rank")
     running = {name: F.sum(name).over(by_rank.rowsBetween(*_SO_FAR)) for name in figures}
     ranks = "IF(own IS NULL, sequence(rank + 1, next_rank), array(rank))"
-    at_levels = cells.withColumns({**running, "next_rank": F.lead("rank").over(by_rank)}).selectExpr(
-        *keys, "period", "own", *figures, f"explode({ranks}) AS rank"
-    )
+    spans = cells.withColumns({**running, "next_rank": F.lead("rank").over(by_rank)})
+    at_levels = spans.selectExpr(*keys, "period", "own", *figures, f"explode({ranks}) AS rank")
     one_level = Window.partitionBy(*keys, "rank")
     marks = {name: F.max(f"own.{name}").over(one_level) for name in _MARK_FIELDS}
     return at_levels.withColumns(marks).where("period IS NULL OR period < count_date")

@@ -132,8 +132,8 @@ class OrderedGroups:
     """Rows grouped by non-null ``keys`` and ordered, without ties, by ``order`` (nulls lowest).
 
     ``cuts`` has one row per sliced group: its keys, and the ascending positions ``_cuts``. They are
-    held as values, so that every use sees the same ones, also after a task is retried. ``all_sliced``
-    is set by ``apart`` for the rows that belong to those groups.
+    held as values, so that every use sees the same ones, also after a task is retried.
+    ``all_sliced`` is set by ``apart`` for the rows that belong to those groups.
     """
 
     keys: tuple[str, ...]
@@ -165,7 +165,8 @@ class OrderedGroups:
             return self
 
         step = int(min(DRAWS_PER_SLICE, slice_rows))
-        drawn, few = rows.sample(fraction=step / slice_rows, seed=0), total <= MAX_SLICES * slice_rows
+        drawn = rows.sample(fraction=step / slice_rows, seed=0)
+        few = total <= MAX_SLICES * slice_rows
         # The limit is twice the most draws to be expected. It turns that expectation into a bound.
         limit = 2 * step * MAX_SLICES
         if locate:

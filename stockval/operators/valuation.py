@@ -75,8 +75,8 @@ def value_stocktake_net(ledger: Ledger, count_date: date) -> DataFrame:
 
     def net_layers(histories: OrderedGroups, rows: DataFrame) -> DataFrame:
         # A line without a quantity is never kept, but can still be the last purchase.
-        left = F.expr("nullif(net_quantity, 0)")
-        return stack_layers(histories, with_net_quantity(histories, rows).withColumn("quantity", left))
+        netted, left = with_net_quantity(histories, rows), F.expr("nullif(net_quantity, 0)")
+        return stack_layers(histories, netted.withColumn("quantity", left))
 
     ledger = ledger.at_start_of(count_date)
     rows = timeline(ledger.purchases, counts_on(ledger.inventory, count_date))

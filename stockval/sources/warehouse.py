@@ -116,7 +116,7 @@ class Warehouse:
             raise KeyError(f"there is no table {name} in {self.root}")
         listing, buckets = self._tables[name], None
         if near is not None and listing.lookup:
-            buckets = near.select(F.collect_set(spread(listing.buckets, *listing.lookup))).first()[0]
+            buckets = near.agg(F.collect_set(spread(listing.buckets, *listing.lookup))).first()[0]
         rows = self._load(listing, listing.folders, buckets)
         if not listing.upserts:
             return rows
@@ -129,7 +129,8 @@ class Warehouse:
         """Apply all ``changes``, creating tables as needed, and record ``progress`` with them."""
         written = run_each(self.spark, lambda name: self._write(name, changes[name]), changes)
         version = self._version + 1
-        tables = self._tables | {name: replace(new, version=version) for name, new in written.items()}
+        written = {name: replace(listing, version=version) for name, listing in written.items()}
+        tables = {**self._tables, **written}
         progress = {**self._progress, **(progress or {})}
         listings = {name: asdict(listing) for name, listing in tables.items()}
         content = {"version": version, "progress": progress, "tables": listings}

@@ -52,8 +52,8 @@ def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame)
 
     Waiting lines are held in the table, with a null unit, and not in a stream-stream join. That
     join's state could never be evicted, and it could not retract a row that an earlier delivery,
-    read later, displaces. Purchases are partitioned by line id, so a second table tells a late header
-    which lines to look for.
+    read later, displaces. Purchases are partitioned by line id, so a second table tells a late
+    header which lines to look for.
     """
 
     def first_deliveries(batch: DataFrame, feed: Feed, table: str) -> DataFrame:
@@ -66,7 +66,8 @@ def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame)
         affected = new_lines = first_deliveries(batch, LINE_FEED, RECEIVED_PURCHASES)
         if RECEIVED_PURCHASES in warehouse:
             documents = batch.select(parse_guid("purchase_header_id").alias("purchase_header_id"))
-            listed = matching(warehouse.read(DOCUMENT_LINES, near=documents), new_headers, _HEADER_ID)
+            listed = warehouse.read(DOCUMENT_LINES, near=documents)
+            listed = matching(listed, new_headers, _HEADER_ID)
             held_headers = warehouse.read(RECEIVED_HEADERS, near=documents)
             held_headers = matching(held_headers, new_lines, _HEADER_ID)
             held_lines = warehouse.read(RECEIVED_PURCHASES, near=listed)

@@ -51,5 +51,5 @@ class StaticLedger:
         used, self._used = self._used, True
         if not used:
             return self._ledger.narrowed_to(batch)
-        purchases, inventory = (matching(t.partitions_of(batch), batch, HISTORY) for t in self._tables)
-        return Excerpt(purchases, inventory, self._ledger.histories.limited_to(batch))
+        tables = (matching(table.partitions_of(batch), batch, HISTORY) for table in self._tables)
+        return Excerpt(*tables, self._ledger.histories.limited_to(batch))

@@ -102,7 +102,7 @@ def stocktake_revaluation(
             "unit_id", "item_id", "quantity", "CAST(NULL AS decimal(38,6)) AS fifo"
         )
         warehouse.commit(
-            {STOCKTAKE_COUNTS: Replace(counted, lookup=HISTORY), STOCKTAKE_COSTS: Replace(unvalued)},
+            {STOCKTAKE_COUNTS: Replace(counted, HISTORY), STOCKTAKE_COSTS: Replace(unvalued)},
             progress={STOCKTAKE_COUNTS: count_date.toordinal()},
         )
     if warehouse.progress(STOCKTAKE_COUNTS) != count_date.toordinal():

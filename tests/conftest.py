@@ -45,7 +45,7 @@ def slicing_spark(spark: SparkSession) -> SparkSession:
 
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit(f"set TEST_DATA_DIR to the folder that holds {name}", pytest.ExitCode.USAGE_ERROR)
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds {name}")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -20,7 +20,7 @@ def test_a_faulty_option_is_refused_before_spark_starts(capsys):
     assert "--costs" in capsys.readouterr().err
 
 
-def test_database_options_reach_the_job(spark, monkeypatch):
+def test_database_options_reach_the_job(spark):
     given = []
 
     def job(spark, data_dir, *, database: Database | None = None):
@@ -28,9 +28,8 @@ def test_database_options_reach_the_job(spark, monkeypatch):
         given.append(database)
         return spark.range(0)
 
-    monkeypatch.setattr("stockval.cli.JOBS", {"job": job})
     options = "--database jdbc:none --connections 9 --property fetchsize=5 --property a=b=c"
-    main(["job", "anywhere", *options.split()], spark)
+    main(["job", "anywhere", *options.split()], spark, {"job": job})
     assert given == [Database("jdbc:none", {"fetchsize": "5", "a": "b=c"}, 9)]
 
 

@@ -122,7 +122,8 @@ def test_a_sliced_history_whose_returns_cancel_its_purchases(spark):
     for day, counted in counts:
         built.count(1, day, counted, 2)
         taken = [quantity for _, quantity, _ in take_newest(purchases, day, counted)]
-        expected.append((day, sum(taken) if taken else None, fifo(purchases, day, counted, previous)))
+        total = sum(taken) if taken else None
+        expected.append((day, total, fifo(purchases, day, counted, previous)))
         previous = counted, 2
     ledger = built.ledger(session)
     assert ledger.histories.most_cuts > 8

@@ -15,7 +15,13 @@ from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, PURCHASE_LINE, V
 from stockval.sources.warehouse import BUCKETS_SETTING
 from stockval.streaming import valuation
 from tests.awkward import awkward_tables
-from tests.compare import assert_as_defined, assert_same_rows, defined_result, partitions_read, rows_of
+from tests.compare import (
+    assert_as_defined,
+    assert_same_rows,
+    defined_result,
+    partitions_read,
+    rows_of,
+)
 from tests.tables import LedgerBuilder, deliver, frame, guid, received, write_tables
 
 pytestmark = pytest.mark.side_by_side
