@@ -51,7 +51,7 @@ def find_contamination(
     key = F.struct(column(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
     texts = documents.select(key.alias("key"), text.alias("text"))
     windows = materialize(_item_windows(benchmark, item_id_column, item_text_column, window_words))
-    spans = sorted(row.span for row in windows.select("span").distinct().collect()) or [window_words]
+    spans = sorted(windows.agg(F.collect_set("span")).first()[0]) or [window_words]
 
     hits = materialize(_fingerprint_hits(texts, _window_fingerprints(windows, spans), spans))
     found = _extended(texts, hits.where(F.size("hits") > 0), windows)
@@ -130,7 +130,7 @@ def _winnowed(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
 
 
 def _window_fingerprints(windows: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """Per fingerprint and window ``length``, the least and most words that precede it in a window."""
+    """Per fingerprint its ``uses``: by window length, the least and most words before it."""
     leading = windows.select(
         "span", F.size("words").alias("length"), F.slice("words", 1, F.col("span")).alias("words")
     )
@@ -140,26 +140,31 @@ def _window_fingerprints(windows: DataFrame, spans: Sequence[int]) -> DataFrame:
         .where("pick.span = span")
         .groupBy("fingerprint", "length")
         .agg(F.min(lead).alias("least_lead"), F.max(lead).alias("most_lead"))
+        .groupBy("fingerprint")
+        .agg(F.collect_list(F.struct("length", "least_lead", "most_lead")).alias("uses"))
     )
 
 
 def _fingerprint_hits(texts: DataFrame, fingerprints: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """One row per text, with its ``hits``: ranges of places where a window may start."""
-    position = F.col("pick.position")
-    hit = F.struct(
-        (position - F.col("most_lead")).alias("first"),
-        (position - F.col("least_lead")).alias("last"),
-        "length",
-    )
-    is_hit, stands_for_row = F.col("length").isNotNull(), F.coalesce("number", F.lit(0)) == 0
+    """One row per text, with its ``hits``: ranges of places where a window may start.
+
+    Of rows that repeat both id and text, the first carries the hits for all.
+    """
+
+    def starts(use: Column) -> Column:
+        first, last = (F.col("pick.position") - use[lead] for lead in ("most_lead", "least_lead"))
+        return F.struct(first.alias("first"), last.alias("last"), use["length"].alias("length"))
+
+    is_hit, stands_for_row = F.col("uses").isNotNull(), F.coalesce("number", F.lit(0)) == 0
+    copies = F.count_if(stands_for_row).alias("copies")
     return (
         _winnowed(texts.select("key", _words(F.col("text")).alias("words")), spans)
-        .select("key", F.size("words").cast("long").alias("n_words"), "number", "pick", "fingerprint")
+        .selectExpr("key", "bigint(size(words)) AS n_words", "number", "pick", "fingerprint")
         .join(broadcast_if_few(fingerprints), "fingerprint", "left")
         .where(is_hit | stands_for_row)
         .groupBy("key", "n_words")
-        .agg(F.collect_set(F.when(is_hit, hit)).alias("hits"), F.count_if(stands_for_row).alias("n"))
-        .withColumn("copy", F.explode(_positions(F.col("n"))))
+        .agg(F.flatten(F.collect_list(F.transform("uses", starts))).alias("hits"), copies)
+        .withColumn("copy", F.explode(_positions(F.col("copies"))))
         .select("key", "n_words", F.expr("IF(copy = 1, hits, array()) AS hits"))
     )
 

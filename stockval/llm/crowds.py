@@ -31,10 +31,10 @@ def prefix_entries(
     """
     members = with_component(members, components, "doc_id", "component")
     unsettled = matching(members, _in_several_components(members, "crowd"), ["crowd"])
-    shingles = with_component(
+    sets = with_component(
         matching(sets, unsettled, ["doc_id"]).distinct(), components, "doc_id", "component"
     ).select("doc_id", "component", "shingles", F.size("shingles").cast("long").alias("size"))
-    shingles = shingles.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
 
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("rows"), "shingle")
     entries = (
@@ -84,7 +84,7 @@ def at_least(part: Column, share: Fraction, whole: Column) -> Column:
 
 
 def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in more than one component, with their number of ``rows``."""
+    """The values of ``key`` found in more than one component, with their number of ``rows``."""
     mixed = (F.min("component") != F.max("component")).alias("mixed")
     return rows.groupBy(key).agg(F.count("*").alias("rows"), mixed).where("mixed").drop("mixed")
 

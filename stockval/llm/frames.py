@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,12 +37,13 @@ def identified(documents: DataFrame, id_column: str, text_column: str) -> DataFr
     )
 
 
-def aside(rows: DataFrame, *visible: str) -> DataFrame:
-    """The ``visible`` columns, and all others inside ``others``, where no name can clash."""
+def aside(rows: DataFrame, *visible: str, **derived: Column) -> DataFrame:
+    """The ``visible`` and ``derived`` columns, and the rest in ``others``, safe from clashes."""
     hidden = (column(c).alias(f"c{i}") for i, c in enumerate(rows.columns) if c not in visible)
     # Parquet cannot store a struct without fields.
     others = F.struct(F.lit(True).alias("present"), *hidden)
-    return rows.select(*map(column, visible), others.alias("others"))
+    named = (value.alias(name) for name, value in {**derived, "others": others}.items())
+    return rows.select(*map(column, visible), *named)
 
 
 def restored(rows: DataFrame, original: DataFrame, *added: str) -> DataFrame:

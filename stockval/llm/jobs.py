@@ -125,7 +125,7 @@ def license_scan(spark: SparkSession, data_dir: str, *, min_coverage: float = 0.
 
 
 def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
-    """Per document: the probability that it is of good quality, and 1 if that reaches ``threshold``."""
+    """Per document: the probability of good quality, and 1 if that reaches ``threshold``."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
     # Labels meet the statistics rather than the texts, which are far too large to shuffle for it.
@@ -147,3 +147,20 @@ def sequence_packing(
     documents, vocabulary = read(spark, data_dir, "documents"), load_vocabulary(tokenizer)
     pieces = cut_into_pieces(documents, vocabulary, max_tokens=max_tokens, end_id=end_id)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_dedup,
+        substring_dedup,
+        decontamination,
+        token_counts,
+        language_id,
+        toxicity,
+        vector_search,
+        license_scan,
+        quality_scores,
+        sequence_packing,
+    )
+}

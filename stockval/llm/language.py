@@ -7,6 +7,7 @@ text deserves less of than a long one, and to find the score below which to reje
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
@@ -30,6 +31,7 @@ CALIBRATION_STRIDE = 5
 # Whatever the calibration finds, a language that is less likely than not is rejected.
 MIN_SCORE = 0.5
 
+_STRETCH_BYTES = 2**17
 _ANY_LETTER = r"\pL"
 _LETTERS_OR_SPACE = bytes(value if LETTERS[value] else 0x20 for value in range(256))
 # The prime nearest to 2**32 divided by the golden ratio, for multiplicative hashing.
@@ -52,9 +54,10 @@ class LanguageModel:
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The uncalibrated logits of the texts, and their numbers of subwords."""
-        buckets, offsets = _subwords(texts)
-        totals = np.column_stack([ragged.sums(votes[buckets], offsets) for votes in self.votes])
-        sizes = np.diff(offsets)[:, None]
+        totals, sizes = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        for buckets, offsets in _subwords(texts):
+            totals += np.column_stack([ragged.sums(own[buckets], offsets) for own in self.votes])
+            sizes[:, 0] += np.diff(offsets)
         return totals / np.maximum(sizes, 1), sizes
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -122,35 +125,40 @@ def identify_language(
         return {"lang_pred": names, "score": scores, "rejected": scores < model.reject_below}
 
     schema = "lang_pred string, score double, rejected boolean"
-    return documents.withColumns(described(text_of(text_column), schema, predict, 2**18))
+    return documents.withColumns(described(text_of(text_column), schema, predict))
 
 
-def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all n-grams of the texts' words, which are framed by spaces, and their offsets."""
-    words = Words.split(texts, LETTERS, lower=True)
-    size, longest = len(words.data), max(SUBWORD_BYTES)
+def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of the n-grams of all words, framed by spaces, with their offsets by text.
+
+    They come one stretch of bytes at a time, since they take many times the space of their text.
+    """
+    words, longest = Words.split(texts, LETTERS, lower=True), max(SUBWORD_BYTES)
     data = words.data.translate(_LETTERS_OR_SPACE) + b" " * longest
-    is_letter = np.frombuffer(data, np.uint8) != 0x20
-    following = np.ndarray(size, "<u4", data, strides=(1,))
-
-    buckets = np.empty((size, len(SUBWORD_BYTES)), np.uint32)
-    within_word = np.empty(buckets.shape, bool)
-    for place, length in enumerate(SUBWORD_BYTES):
-        hashed = (following & np.uint32(256**length - 1)) * _MULTIPLIER
-        buckets[:, place] = (hashed ^ hashed >> 15) * _MULTIPLIER >> 32 - BUCKET_BITS
-        inner = [is_letter[shift : size + shift] for shift in range(1, length - 1)]
-        touches = is_letter[:size] | is_letter[1 : size + 1]
-        within_word[:, place] = np.logical_and.reduce([touches, *inner])
-    chosen = np.flatnonzero(within_word)
-    offsets = np.searchsorted(chosen, (words.text_starts - 1) * len(SUBWORD_BYTES))
-    return buckets.ravel()[chosen].astype(np.int64), offsets
+    for start in range(0, len(words.data), _STRETCH_BYTES):
+        stretch = data[start : start + _STRETCH_BYTES + longest]
+        size, is_letter = len(stretch) - longest, np.frombuffer(stretch, np.uint8) != 0x20
+        following = np.ndarray(size, "<u4", stretch, strides=(1,))
+
+        buckets = np.empty((size, len(SUBWORD_BYTES)), np.uint32)
+        within_word = np.empty(buckets.shape, bool)
+        for place, length in enumerate(SUBWORD_BYTES):
+            hashed = (following & np.uint32(256**length - 1)) * _MULTIPLIER
+            buckets[:, place] = ((hashed ^ (hashed >> 15)) * _MULTIPLIER) >> (32 - BUCKET_BITS)
+            inner = [is_letter[shift : size + shift] for shift in range(1, length - 1)]
+            touches = is_letter[:size] | is_letter[1 : size + 1]
+            within_word[:, place] = np.logical_and.reduce([touches, *inner])
+        chosen = np.flatnonzero(within_word)
+        offsets = np.searchsorted(chosen, (words.text_starts - 1 - start) * len(SUBWORD_BYTES))
+        yield buckets.ravel()[chosen].astype(np.int64), offsets
 
 
 def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per text its distinct buckets, and the share of its subwords in each."""
     bags = []
     for block in blocks(texts):
-        buckets, offsets, counts = ragged.distinct(*_subwords(texts[block]))
+        parts, offsets = zip(*_subwords(texts[block]))
+        buckets, offsets, counts = ragged.distinct(np.concatenate(parts), sum(offsets))
         for start, end in pairwise(offsets):
             shares = counts[start:end] / counts[start:end].sum()
             bags.append((buckets[start:end].astype(np.int32), shares.astype(np.float32)))

@@ -55,7 +55,7 @@ class _Matcher:
         self._license, self.words = template.license, hashes[:size]
         self._essential = set(hashes[size:].tolist())
         if not size or not self._essential <= set(self.words.tolist()):
-            raise ValueError(f"a template of {template.license} is empty or lacks an essential word")
+            raise ValueError(f"a {template.license} template is empty or lacks an essential word")
         self._needed = math.ceil(round(min_coverage * size, 6))
         self._span = math.floor(round(size / min_coverage, 6))
         # A match has every essential word, and one of any more words than it may leave out.
@@ -118,7 +118,7 @@ def scan_licenses(
     place, then to the earlier template.
 
     Every row is kept and nothing is shuffled. Without a match, as for a null or empty text, the
-    license is null, the coverage 0 and the list empty. Input columns of the three names are replaced.
+    license is null, the coverage 0 and the list empty. Input columns of these names are replaced.
     """
     matchers = [_Matcher(template, min_coverage) for template in templates]
     vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *(m.words for m in matchers)]))

@@ -29,7 +29,7 @@ _SIGNATURE = "n_shingles long, digest array<long>, labels array<long>"
 
 
 def trees_needed(similarity: float, miss_rate: float) -> int:
-    """Enough trees that sets this similar share no region with a chance of at most ``miss_rate``."""
+    """The trees it takes for sets this similar to share a region, but for ``miss_rate``."""
     apart = 1 - similarity**REGION_DEPTH
     return math.ceil(math.log(miss_rate, apart)) if apart else 1
 
@@ -41,7 +41,7 @@ def label_distance(first: Column | str, second: Column | str) -> Column:
 
 
 def distance_limit(similarity: float, trees: int, miss_rate: float) -> int:
-    """The ``label_distance`` that sets this similar exceed with a chance of at most ``miss_rate``."""
+    """The ``label_distance`` that sets this similar stay within, but for ``miss_rate``."""
     per_symbol = (1 - similarity) * np.array([math.comb(8, bits) / 256 for bits in range(9)])
     per_symbol[0] += similarity
     chances = np.polynomial.polynomial.polypow(per_symbol, trees * LABEL_SYMBOLS)
@@ -61,7 +61,8 @@ def with_shingles(documents: DataFrame, width: int) -> DataFrame:
 
 def with_signatures(documents: DataFrame, width: int, trees: int) -> DataFrame:
     """Replace ``text`` by its set's size ``n_shingles``, 128-bit ``digest`` and ``labels``."""
-    multipliers = mix(np.arange(1, trees * LABEL_SYMBOLS + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    seeds = np.arange(1, trees * LABEL_SYMBOLS + 1, dtype=np.uint64)
+    multipliers = mix(seeds).astype(np.uint32) | 1
 
     def describe(texts: pa.Array) -> dict[str, object]:
         shingles, offsets = _shingle_sets(texts, width)
@@ -104,15 +105,18 @@ def forest_neighbours(signatures: DataFrame, leaf_size: int) -> DataFrame:
         .agg(F.sum("depth").alias("depth"), F.bool_and("crowded").alias("crowded"))
     )
     deepest_first = Window.partitionBy(F.coalesce("b", "a")).orderBy(F.desc("depth"), "a")
-    wanted = F.isnull("b") | ~F.col("crowded") | (F.row_number().over(deepest_first) <= CROWD_PARTNERS)
-    return found.withColumn("wanted", wanted).where("wanted").select("a", "b", "crowd")
+    return (
+        found.withColumn("choice", F.row_number().over(deepest_first))
+        .where(f"b IS NULL OR NOT crowded OR choice <= {CROWD_PARTNERS}")
+        .select("a", "b", "crowd")
+    )
 
 
 def _neighbours(
     tree: np.ndarray, label: np.ndarray, doc_id: np.ndarray, leaf_size: int
 ) -> Iterator[pa.RecordBatch]:
     def prefix(depth: int) -> np.ndarray:
-        return label >> 8 * (LABEL_SYMBOLS - depth)
+        return label >> (8 * (LABEL_SYMBOLS - depth))
 
     row = np.arange(len(label))
     leaf_end = row + 2

@@ -39,9 +39,9 @@ def near_duplicate_groups(
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are what lies between ASCII white space, with A to Z lower-cased. Documents are linked if
-    the Jaccard similarity of their sets of word shingles is at least ``threshold``. ``component_id``
-    is the smallest id reachable over links, and its document is the one ``kept``. No link is false,
-    and one exactly at the threshold is overlooked with a chance of at most ``miss_rate``.
+    the Jaccard similarity of their word shingles is at least ``threshold``. ``component_id`` is the
+    smallest id reachable over links, and its document is the one ``kept``. No link is false, and
+    one exactly at the threshold is overlooked with a chance of at most ``miss_rate``.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and stays alone.
     Rows without an id are left out. Rows with the same id are all returned, in one component, which
@@ -49,8 +49,8 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    texts, share = identified(documents, id_column, text_column), Fraction(threshold)
-    share = share.limit_denominator()
+    texts = identified(documents, id_column, text_column)
+    share = Fraction(threshold).limit_denominator()
     trees = minhash.trees_needed(threshold, miss_rate / 2)
     signatures = materialize(minhash.with_signatures(texts, shingle_words, trees))
     filled = signatures.where("n_shingles > 0")

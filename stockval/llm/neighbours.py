@@ -54,20 +54,20 @@ class PrefixForest:
         seen, best, scores = excluded.copy(), np.empty(0, np.int64), np.empty(0)
         full_score = self._radius * np.linalg.norm(query)
         while True:
-            nearest_outside = np.minimum(self._strings[low - 1] ^ strings, self._strings[high] ^ strings)
-            dropped = int(nearest_outside.min()).bit_length()
-            if dropped > STRING_BITS:
-                return best, scores
-            searched_depth = STRING_BITS - dropped + 1
-            if len(best) >= k and self._missed(scores.min() / full_score, searched_depth) < 1 - recall:
+            # The strings just outside the searched ranges tell the next level with anything new.
+            outside = np.minimum(self._strings[low - 1] ^ strings, self._strings[high] ^ strings)
+            dropped = int(outside.min()).bit_length()
+            depth = max(0, STRING_BITS - dropped + 1)
+            sure = len(best) >= k and self._missed(scores.min() / full_score, depth) < 1 - recall
+            if sure or dropped > STRING_BITS:
                 return best, scores
 
             prefixes = strings >> dropped
             wider_low = np.searchsorted(self._strings, prefixes << dropped)
-            wider_high = np.searchsorted(self._strings, prefixes + 1 << dropped)
-            starts = np.concatenate([wider_low, high])
+            wider_high = np.searchsorted(self._strings, (prefixes + 1) << dropped)
+            starts, ends = np.concatenate([wider_low, high]), np.concatenate([low, wider_high])
             met = np.zeros_like(seen)
-            met[self._rows[ragged.ranges(starts, np.concatenate([low, wider_high]) - starts)]] = True
+            met[self._rows[ragged.ranges(starts, ends - starts)]] = True
             new = np.flatnonzero(met & ~seen)
             low, high, seen = wider_low, wider_high, seen | met
 
@@ -101,8 +101,8 @@ def nearest_neighbours(
     Scores are exact, in double precision. Ranks start at 1, and ties go to the smaller id.
 
     A query never finds a row with its own id, or one of another length. Rows without an id take no
-    part, nor do vectors that are null, zero, or hold a null or non-finite number. Rows with the same
-    id count as one, with their best score. Other columns are ignored.
+    part, nor do vectors that are null, zero, or hold a null or non-finite number. Rows with the
+    same id count as one, with their best score. Other columns are ignored.
     """
     queries, corpus = (_usable(rows, id_column, vector_column) for rows in (queries, corpus))
     shards = max(1, math.ceil(corpus.count() / shard_rows))

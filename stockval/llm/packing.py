@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockval.llm import ragged
-from stockval.llm.frames import aside, blocks, identified, restored
+from stockval.llm.frames import aside, blocks, column, identified, restored
 from stockval.llm.tokens import TOKEN_BLOCK_BYTES, Vocabulary
 from stockval.operators.rows import union_all
 from stockval.sources.scratch import materialize
@@ -44,11 +44,12 @@ def cut_into_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Each text's tokens followed by ``end_id``, in pieces of ``max_tokens`` and a shorter last one.
+    """Each text's tokens and then ``end_id``, in pieces of ``max_tokens`` and a shorter last one.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
-    and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is its end token alone.
-    Rows without an id are left out, repeated rows give repeated pieces, and other columns are ignored.
+    and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is just ``end_id``.
+    Rows without an id are left out, and repeated rows give repeated pieces. Other columns are
+    ignored.
     """
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -58,13 +59,14 @@ def cut_into_pieces(
         row, piece = np.repeat(np.arange(len(counts)), counts), ragged.ranges(0, counts)
         length = np.minimum(lengths[row] - piece * max_tokens, max_tokens)
         buffers = [None, pa.py_buffer(ragged.offsets_of(length * ID_BYTES)), pa.py_buffer(ids)]
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
         return pa.record_batch(
             {
                 "doc_id": doc_ids.take(row),
                 "piece": piece.astype(np.int32),
                 "start": piece * max_tokens,
                 "length": length,
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast(pa.binary()),
+                "ids": encoded.cast(pa.binary()),
             }
         )
 
@@ -84,10 +86,8 @@ def pack(pieces: DataFrame, capacity: int, *, length_column: str = "length") ->
     repeated one, and equal lengths are served in the order read. Both columns are null where the
     length is null, below 1 or above ``capacity``. Input columns of these names are replaced.
     """
-    size = F.col(f"others.c{pieces.columns.index(length_column)}").cast("long")
-    numbered = materialize(
-        aside(pieces).withColumns({"id": F.monotonically_increasing_id(), "size": size})
-    )
+    size = column(length_column).cast("long")
+    numbered = materialize(aside(pieces, id=F.monotonically_increasing_id(), size=size))
     placed = _place(numbered.where(F.col("size").between(1, capacity)), capacity)
     filled = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id")
     places = placed.select(
@@ -97,8 +97,9 @@ def pack(pieces: DataFrame, capacity: int, *, length_column: str = "length") ->
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per packed sequence: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
@@ -106,7 +107,7 @@ def assemble(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 Each class is a Gaussian over a few statistics of the whole text, transformed to even out their
 spread. Good prose forms a tight cloud and junk strays from it in many directions, which a linear
-boundary could not enclose. The class moments are sums over all labelled rows, so nothing is sampled.
+boundary could not enclose. The class moments are sums over all labelled rows, not a sample.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import column, described, text_of
@@ -37,6 +36,8 @@ STATISTICS = (
     "repeated_pairs",
 )
 
+# Added to a text's size, so that the shares of a very short one are not extreme.
+_CUSHION_WORDS, _CUSHION_BYTES = 4, 24
 # Keeps a covariance invertible when a statistic never varies.
 _MIN_VARIANCE = 1e-6
 
@@ -55,8 +56,9 @@ class Gaussian:
         return cls(mean, np.linalg.inv(factor), np.log(prior) - np.log(np.diag(factor)).sum())
 
     def log_density(self, points: np.ndarray) -> np.ndarray:
-        mahalanobis = np.square(np.einsum("ij,kj->ik", points - self.mean, self.whitener)).sum(axis=1)
-        return self.log_scale - mahalanobis / 2
+        """Up to a constant. The length of a whitened point is its Mahalanobis distance."""
+        whitened = np.einsum("ij,kj->ik", points - self.mean, self.whitener)
+        return self.log_scale - np.square(whitened).sum(axis=1) / 2
 
 
 @dataclass(frozen=True)
@@ -131,9 +133,9 @@ def score_quality(
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of ``STATISTICS`` per text: sizes as logarithms, shares as arcsines of their roots."""
+    """Each text's ``STATISTICS``: sizes as logarithms, shares as arcsines of their roots."""
     words = Words.split(texts)
-    counts, hashes = words.counts, words.hashes()
+    counts, sizes, hashes = words.counts, np.diff(words.text_starts), words.hashes()
     _, vocabulary, uses = ragged.distinct(hashes, words.offsets)
     first_words, pair_offsets = words.windows(2)
     pairs = combine(hashes[first_words], hashes[first_words + 1])
@@ -143,7 +145,6 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         places = np.flatnonzero(np.frombuffer(words.data.translate(kind), bool))
         return np.diff(np.searchsorted(places, words.text_starts))
 
-    # A few made-up ordinary words keep the shares of a very short text from being extreme.
     def share(part: np.ndarray, whole: np.ndarray, cushion: int) -> np.ndarray:
         return np.arcsin(np.sqrt(part / (whole + cushion)))
 
@@ -157,8 +158,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         [
             np.log1p(counts),
             np.log1p(ragged.sums(words.lengths, words.offsets) / np.maximum(counts, 1)),
-            *(share(bytes_of(kind), np.diff(words.text_starts), 24) for kind in _BYTE_KINDS.values()),
-            *(share(part, counts, 4) for part in word_parts),
+            *(share(bytes_of(kind), sizes, _CUSHION_BYTES) for kind in _BYTE_KINDS.values()),
+            *(share(part, counts, _CUSHION_WORDS) for part in word_parts),
         ]
     )
 

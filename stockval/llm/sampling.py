@@ -14,7 +14,7 @@ _DRAWS = 2**31 - 1
 
 
 def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Distinct whole rows ``(text, label)`` in random order, as equal in number per label as can be.
+    """Distinct whole rows ``(text, label)`` in random order, about as many of each label.
 
     There are at most ``max_rows``, and the draw ends with the text that reaches ``max_bytes``. The
     added ``weight`` is the number of examples that a row stands for. The sample depends on the

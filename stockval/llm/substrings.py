@@ -97,7 +97,7 @@ def remove_repeated_passages(
 class _BlockWindows:
     """The distinct windows of a block, numbered in key order, which its row order cannot change.
 
-    Per distinct window: its key ``high`` and ``low``, and its ``owner``, the smallest id that has it.
+    ``high`` and ``low`` are their keys, and ``owners`` the smallest ids that have them.
     """
 
     def __init__(self, block: pa.Table, width: int) -> None:
@@ -117,7 +117,7 @@ class _BlockWindows:
         self.owners = ragged.reduce_rows(np.minimum, self._doc_ids, self._runs)
 
     def repeats(self, owned_elsewhere: np.ndarray) -> np.ndarray:
-        """The sorted first words of all occurrences that are not in a window's earliest document."""
+        """The sorted first words of all occurrences outside a window's earliest document."""
         foreign = np.zeros(len(self.owners), bool)
         foreign[owned_elsewhere] = True
         sizes = np.diff(self._runs)

@@ -79,8 +79,8 @@ class Vocabulary:
         self._last_byte_ids = np.array([ids[letter + suffix] for letter in _byte_letters()])
 
         self._special = {token["content"]: token["id"] for token in layout["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._any_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        longest_first = map(regex.escape, sorted(self._special, key=len, reverse=True))
+        self._any_special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
         """Special strings inside a text become their tokens; none are added."""
@@ -122,7 +122,7 @@ class Vocabulary:
         found = pa.array(self._pattern.findall(utf8_bytes(words)[0].decode()), chunks.type)
         per_word = np.diff(np.searchsorted(_visible_offsets(found), _visible_offsets(words)))
 
-        others = [self._pre_tokens(chunk) for chunk in chunks.filter(pc.invert(is_word)).to_pylist()]
+        others = list(map(self._pre_tokens, chunks.filter(pc.invert(is_word)).to_pylist()))
         counts = np.concatenate([per_word, np.fromiter(map(len, others), np.int64)])
         rest = pa.array(list(chain.from_iterable(others)), chunks.type)
         encoded = pa.concat_arrays([found, rest]).dictionary_encode()

@@ -2,9 +2,9 @@
 
 Each *link* of the chain is a sparse logistic regression for one category. It sees which terms a
 text contains, and the probabilities that the earlier links gave. While a link is trained, those
-probabilities are out-of-fold predictions, so that it learns how far they can be trusted on new text.
+probabilities are out-of-fold predictions, so that it learns how far to trust them on new text.
 
-Terms count by presence, not frequency, so one insult weighs as much in a long text as in a short one.
+Terms count by presence, not frequency, so a long text does not dilute an insult.
 """
 
 from __future__ import annotations
@@ -125,8 +125,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``CATEGORY_score`` for each category, its probability given the whole text.
 
-    Every row is kept and nothing is shuffled. A null or empty text scores like one without any known
-    term. Input columns of the same names are replaced.
+    Every row is kept and nothing is shuffled. A null or empty text scores like one without any
+    known term. Input columns of the same names are replaced.
     """
     fields = [f"p{number}" for number in range(len(chain.links))]
     scores = described(
@@ -194,7 +194,8 @@ def _telling_terms(sets: TermSets, targets: np.ndarray) -> np.ndarray:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, marks = Words.split(texts, LETTERS_AND_DIGITS, lower=True), Words.split(texts, _PUNCTUATION)
+    words = Words.split(texts, LETTERS_AND_DIGITS, lower=True)
+    marks = Words.split(texts, _PUNCTUATION)
     kinds = [(words.hashes(), words.offsets), (marks.hashes(), marks.offsets)]
     for length in STEM_BYTES:
         longer = np.flatnonzero(words.lengths > length)

@@ -19,7 +19,7 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def byte_class(pattern: bytes) -> bytes:
-    """A table for ``bytes.translate`` that maps the bytes matching ``pattern`` to 1, others to 0."""
+    """A table for ``bytes.translate`` that maps bytes matching ``pattern`` to 1, others to 0."""
     return bytes(bool(re.match(pattern, bytes([value]))) for value in range(256))
 
 
@@ -68,7 +68,7 @@ def slice_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 
 
 def find_hashes(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the ``hashes`` that are among the sorted ``known`` ones, and their indexes there."""
+    """The places of the ``hashes`` found among the sorted ``known`` ones, and their indexes."""
     bits = min(24, 5 + len(known).bit_length())
     possible, shift = np.zeros(2**bits, bool), np.uint64(64 - bits)
     possible[known >> shift] = True
@@ -121,6 +121,6 @@ class Words:
         return slice_hashes(self.data, self.starts, self.lengths)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words that begin ``width`` consecutive words of one text, and their offsets by text."""
+        """The words that begin ``width`` consecutive words of a text, and their offsets."""
         counts = np.maximum(self.counts - width + 1, 0)
         return ragged.ranges(self.offsets[:-1], counts), ragged.offsets_of(counts)

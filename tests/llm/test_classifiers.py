@@ -11,7 +11,12 @@ import pytest
 
 from stockval.llm import jobs
 from stockval.llm.language import identify_language, train_language_model
-from stockval.llm.quality import score_quality, text_statistics, train_quality_model, with_statistics
+from stockval.llm.quality import (
+    score_quality,
+    text_statistics,
+    train_quality_model,
+    with_statistics,
+)
 from stockval.llm.sampling import balanced_sample
 from stockval.llm.toxicity import score_toxicity, train_classifier_chain
 from tests.compare import rows_of
@@ -59,8 +64,8 @@ def test_languages_of_the_sample_documents(spark, sample_dir):
 def test_unknown_scripts_and_odd_texts_are_rejected(spark):
     random, alphabets = Random(0), {"aa": "abcdef", "bb": "defghi", "cc": "àéîöüß"}
     rows = [(babble(random, letters, 30), name) for name, letters in [*alphabets.items()] * 40]
-    labelled = table(spark, [*rows, ("abc", None), (None, "dd"), ("1", "dd")], "text string, lang string")
-    model = train_language_model(labelled)
+    rows += [("abc", None), (None, "dd"), ("1", "dd")]
+    model = train_language_model(table(spark, rows, "text string, lang string"))
     assert model.languages == ("aa", "bb", "cc")
     unseen = table(spark, enumerate(babble(random, letters, 30) for letters in ("ABCDEF", "жщюя")))
     known, foreign = identify_language(unseen, model).orderBy("doc_id").collect()
@@ -85,7 +90,7 @@ def test_toxicity_of_the_sample_documents(spark, sample_dir):
 
 
 def test_a_later_link_learns_from_the_earlier_ones(spark):
-    """The abusive words are made up. ``toxic`` is labelled on so few rows that it sees few of them."""
+    """The abusive words are made up. The few rows labelled ``toxic`` show few of them."""
     random = Random(1)
 
     def example(knows_toxic):
@@ -111,7 +116,7 @@ def test_toxicity_of_odd_rows_and_without_examples(spark):
     rows = [(f"text {n} {'grumph' * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(80)]
     labelled = table(spark, [*rows, (None, 0), ("grumph", None)], "text string, toxic int")
     chain = train_classifier_chain(labelled, ["toxic"])
-    assert all(row.toxic_score < 0.2 for row in score_toxicity(odd_documents(spark), chain).collect())
+    assert score_toxicity(odd_documents(spark), chain).where("toxic_score < 0.2").count() == 16
     buried = table(spark, [(1, "calm " * 100_000 + "GRUMPH!")]).selectExpr("*", "0 AS toxic_score")
     assert score_toxicity(buried, chain).first().toxic_score > 0.8
     assert score_toxicity(table(spark, []), chain).collect() == []
@@ -122,7 +127,8 @@ def test_toxicity_of_odd_rows_and_without_examples(spark):
 def test_quality_of_the_sample_documents(spark, sample_dir):
     pairs = held_out_with(jobs.quality_scores(spark, sample_dir), sample_dir, "labels")
     for label in (0, 1):
-        assert mean(row.predicted == label for row, known in pairs if known["quality"] == label) >= 0.95
+        predictions = [row.predicted for row, known in pairs if known["quality"] == label]
+        assert predictions.count(label) >= 0.95 * len(predictions) > 0
 
 
 def test_quality_scores_are_the_posteriors_of_two_gaussians(spark):

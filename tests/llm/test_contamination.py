@@ -48,11 +48,14 @@ def test_against_all_windows(spark, vocabulary, shortest):
     random = Random(vocabulary)
     item_words = [prose(random, length, vocabulary) for length in range(shortest, 30)]
     items = [(number, " ".join(words)) for number, words in enumerate(item_words)]
-    items += [items[-1], (None, "no id"), (100, None), (101, "?!"), (102, "Éa b"), (5, "other text")]
-    texts = [*ODD_TEXTS, "No, ID!", "éa b", "ÉA-B", "other_text", " ".join(prose(random, 30_000, 50))]
+    items += [items[-1], (None, "no id"), (100, None), (101, "?!"), (102, "Éa b")]
+    items += [(5, "other text"), (103, "p q"), (104, "p q r")]
+    texts = [*ODD_TEXTS, "No, ID!", "éa b", "ÉA-B", "other_text", "p q r"]
+    texts.append(" ".join(prose(random, 30_000, 50)))
     for _ in range(300):
         quoted = random.choice(item_words)[random.choice([0, 0, 3]) :][: random.randint(11, 16)]
-        words = prose(random, random.randrange(9), vocabulary) + quoted + prose(random, random.randrange(2))
+        words = prose(random, random.randrange(9), vocabulary) + quoted
+        words += prose(random, random.randrange(2))
         texts.append(random.choice([" ", ", ", "\n"]).join(words).upper())
     rows = [*enumerate(texts), (None, texts[-1]), (20, texts[20]), (21, texts[22])]
 

@@ -89,7 +89,8 @@ def test_edited_repeated_and_misleading_wordings(spark):
 def test_own_templates_odd_rows_and_no_rows(spark):
     (row,) = scanned(spark, ["do what you like"], [Template("Own", "Do what you really like.")])
     assert (row.license, row.coverage) == ("Own", 0.8)
-    documents = table(spark, [(None, text) for text in ODD_TEXTS * 2]).selectExpr("*", "1 AS license")
+    documents = table(spark, [(None, text) for text in ODD_TEXTS * 2])
+    documents = documents.selectExpr("*", "1 AS license")
     assert rows_of(scan_licenses(documents).drop("text")) == [(None, None, 0, [])] * 16
     assert scan_licenses(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="essential"):

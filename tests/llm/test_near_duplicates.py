@@ -84,7 +84,8 @@ def test_the_forest_proposes_a_bounded_number_of_partners(spark):
     random = Random(3)
     base = prose(random, 200)
     documents = table(spark, numbered(random, [edited(random, base, 1) for _ in range(2000)]))
-    proposed = minhash.forest_neighbours(minhash.with_signatures(documents, 3, trees=4), leaf_size=8)
+    signatures = minhash.with_signatures(documents, 3, trees=4)
+    proposed = minhash.forest_neighbours(signatures, leaf_size=8)
     assert 2000 < proposed.where("b IS NOT NULL").count() < 2000 * 4 * 8 / 2
 
 

@@ -65,7 +65,8 @@ def test_sequences_give_back_every_token_of_odd_documents(spark):
     documents = table(spark, rows).selectExpr("*", "0 AS length", "0 AS ids")
     vocabulary, reference = jobs.load_vocabulary("word_bpe_49k.json"), library("word_bpe_49k.json")
     packed = pack(cut_into_pieces(documents, vocabulary, max_tokens=64, end_id=1), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()}
+    assembled = assemble(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     found, expected = defaultdict(list), defaultdict(list)
     for piece in packed.orderBy("start").collect():
         found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()

@@ -53,7 +53,8 @@ def test_against_all_windows(spark, width):
 
 
 def test_spacing_and_other_columns_are_kept(spark):
-    rows = [(1, "a b c", "x", 7, 0), (2, " p\n\nq a  b\tc r\ns a b c ", None, 8, 0), (3, None, "", 9, 0)]
+    rows = [(1, "a b c", "x", 7, 0), (2, " p\n\nq a  b\tc r\ns a b c ", None, 8, 0)]
+    rows.append((3, None, "", 9, 0))
     documents = table(spark, rows, "key long, body string, text string, `a.b` int, n_words int")
     cut = remove_repeated_passages(documents, window_words=3, id_column="key", text_column="body")
     assert cut.columns == [*documents.columns, "n_removed", "removed", "kept_text"]

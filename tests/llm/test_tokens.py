@@ -18,7 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, sample_rows, table
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b\u0301",
     *["  ", " ", "the", "The", "aaaa", "a", "'s", "'LL", "'", "1", "2024", "²", "...", "!", "<"],
-    *["é", "É", "ß", "İ", "ΟΔΟΣ", "漢字", "🙂", "«", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
+    *["é", "É", "ß", "İ", "ΟΔΟΣ", "漢字", "🙂", "«"],
+    *["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
 ]
 
 
@@ -65,7 +66,8 @@ def test_the_sample_documents(spark, sample_dir):
 @pytest.mark.side_by_side
 def test_odd_rows_and_no_rows(spark):
     vocabulary, reference = jobs.load_vocabulary("byte_bpe_50k.json"), library("byte_bpe_50k.json")
-    documents = table(spark, [(None, text) for text in ODD_TEXTS * 2]).selectExpr("*", "'' n_tokens")
+    documents = table(spark, [(None, text) for text in ODD_TEXTS * 2])
+    documents = documents.selectExpr("*", "'' AS n_tokens")
     expected = [(None, text, len(reference.encode(text or ""))) for text in ODD_TEXTS * 2]
     assert_same_rows(rows_of(count_tokens(documents, vocabulary)), expected)
     assert count_tokens(table(spark, []), vocabulary).collect() == []
