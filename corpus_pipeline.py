@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text, with all rows of their id."""
+    """Drop all rows of each document of which a twentieth or more is benchmark text."""
     findings = find_contamination(docs, jobs.read(spark, sf_dir, "benchmark"))
     dropped = broadcast_if_few(materialize(findings.where("contaminated").select("doc_id")))
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
@@ -60,7 +60,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
     vocabulary = jobs.load_vocabulary(jobs.PACKING_TOKENIZER)
     pieces = cut_into_pieces(docs, vocabulary, max_tokens=jobs.SEQUENCE_TOKENS, end_id=jobs.END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS)
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
