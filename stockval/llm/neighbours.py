@@ -34,6 +34,9 @@ class PrefixForest:
         self._vectors = vectors
         norms = np.linalg.norm(vectors, axis=1)
         self._radius = norms.max()
+        # Candidates are compared in single precision, which halves the memory that they touch.
+        self._coarse = (vectors / self._radius).astype(np.float32)
+        self._tolerance = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
         # One more coordinate puts all rows on a sphere, where angles order inner products.
         lifted = np.column_stack([vectors, np.sqrt(self._radius**2 - norms**2)])
         shape = (trees, lifted.shape[1], STRING_BITS)
@@ -48,34 +51,36 @@ class PrefixForest:
     def search(
         self, query: np.ndarray, excluded: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` rows met, and all that tie with the last, with their exact scores."""
+        """The best ``k`` rows met, and any that may tie with the last, with their exact scores."""
         strings = _bit_strings(query @ self._planes[:, :-1]) + self._tree_numbers
         low = high = np.searchsorted(self._strings, strings)
-        seen, best, scores = excluded.copy(), np.empty(0, np.int64), np.empty(0)
-        full_score = self._radius * np.linalg.norm(query)
+        unseen, best, cosines = ~excluded, np.empty(0, np.int64), np.empty(0, np.float32)
+        direction = (query / np.linalg.norm(query)).astype(np.float32)
         while True:
-            # The strings just outside the searched ranges tell the next level with anything new.
+            # The strings just outside the searched ranges tell how deep all trees are searched.
             outside = np.minimum(self._strings[low - 1] ^ strings, self._strings[high] ^ strings)
-            dropped = int(outside.min()).bit_length()
-            depth = max(0, STRING_BITS - dropped + 1)
-            sure = len(best) >= k and self._missed(scores.min() / full_score, depth) < 1 - recall
-            if sure or dropped > STRING_BITS:
-                return best, scores
+            outside.sort()
+            depth = STRING_BITS + 1 - int(outside[0]).bit_length()
+            if depth <= 0 or len(best) >= k and self._missed(cosines.min(), depth) < 1 - recall:
+                return best, np.einsum("ij,j->i", self._vectors[best], query)
 
+            # Ascend to the next level at which half of the trees have something new.
+            dropped = min(STRING_BITS, int(outside[len(outside) // 2]).bit_length())
             prefixes = strings >> dropped
             wider_low = np.searchsorted(self._strings, prefixes << dropped)
             wider_high = np.searchsorted(self._strings, (prefixes + 1) << dropped)
             starts, ends = np.concatenate([wider_low, high]), np.concatenate([low, wider_high])
-            met = np.zeros_like(seen)
+            met = np.zeros_like(unseen)
             met[self._rows[ragged.ranges(starts, ends - starts)]] = True
-            new = np.flatnonzero(met & ~seen)
-            low, high, seen = wider_low, wider_high, seen | met
+            met &= unseen
+            new = np.flatnonzero(met)
+            low, high, unseen = wider_low, wider_high, unseen ^ met
 
             best = np.concatenate([best, new])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors[new], query)])
+            cosines = np.concatenate([cosines, self._coarse.take(new, axis=0) @ direction])
             if len(best) > k:
-                top = scores >= np.partition(scores, -k)[-k]
-                best, scores = best[top], scores[top]
+                top = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k] - self._tolerance)
+                best, cosines = best[top], cosines[top]
 
     def _missed(self, cosine: float, depth: int) -> float:
         """The chance that a row at this angle shares ``depth`` bits with the query in no tree."""
@@ -166,4 +171,4 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _bit_strings(projections: np.ndarray) -> np.ndarray:
-    return (projections > 0) @ (1 << np.arange(STRING_BITS))
+    return ((projections > 0) @ 2.0 ** np.arange(STRING_BITS)).astype(np.int64)
