@@ -21,7 +21,6 @@ from stockval.llm.quality import score_quality, train_quality_model, with_statis
 from stockval.llm.substrings import remove_repeated_passages
 from stockval.llm.tokens import Vocabulary, count_tokens
 from stockval.llm.toxicity import score_toxicity, train_classifier_chain
-from stockval.operators.rows import broadcast_if_few
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -100,8 +99,8 @@ def toxicity(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> D
     """
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 AS spam", "toxic")
-    examples = documents.join(broadcast_if_few(labels.where(~held_out())), "doc_id")
-    return score_toxicity(documents, train_classifier_chain(examples, ["spam", "toxic"])).select(
+    chain = train_classifier_chain(documents, labels.where(~held_out()), ["spam", "toxic"])
+    return score_toxicity(documents, chain).select(
         "doc_id",
         (F.col("toxic_score") >= threshold).alias("toxic"),
         "toxic_score",

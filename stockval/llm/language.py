@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import blocks, column, described, text_of
-from stockval.llm.sampling import balanced_sample
+from stockval.llm.sampling import balanced_draw, collect_sample
 from stockval.llm.words import LETTERS, Words
 
 UNDETERMINED = "und"
@@ -87,7 +87,7 @@ def train_language_model(
         text_of(text_column).alias("text"), column(label_column).cast("string").alias("label")
     )
     usable = F.col("label").isNotNull() & F.col("text").rlike(_ANY_LETTER)
-    sample = balanced_sample(examples.where(usable), max_rows, max_bytes)
+    sample = collect_sample(balanced_draw(examples.where(usable), "text", max_rows), max_bytes)
     texts = sample["text"].combine_chunks()
     languages, targets = np.unique(sample["label"].to_numpy(), return_inverse=True)
 

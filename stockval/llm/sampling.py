@@ -13,14 +13,13 @@ MAX_CLASSES = 1024
 _DRAWS = 2**31 - 1
 
 
-def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Distinct whole rows ``(text, label)`` in random order, about as many of each label.
+def balanced_draw(rows: DataFrame, by: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, about as many of each ``label``, by a hash of ``by``.
 
-    There are at most ``max_rows``, and the draw ends with the text that reaches ``max_bytes``. The
-    added ``weight`` is the number of examples that a row stands for. The sample depends on the
-    rows alone, not on their order or partitioning.
+    The added ``weight`` is the number of rows that one stands for. The draw depends on the rows
+    alone, not on their order or partitioning.
     """
-    counted = examples.groupBy("label").count().orderBy("count", "label").limit(MAX_CLASSES + 1)
+    counted = rows.groupBy("label").count().orderBy("count", "label").limit(MAX_CLASSES + 1)
     classes = counted.toArrow()
     if classes.num_rows > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} different labels")
@@ -33,19 +32,24 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
         room -= quota
     weighted = classes.select(["label"]).append_column("weight", pa.array(weights, pa.float64()))
 
-    order = ("draw", "label", "text")
-    size = F.octet_length("text")
-    drawn = (
-        examples.join(F.broadcast(examples.sparkSession.createDataFrame(weighted)), "label")
-        .withColumn("draw", spread(_DRAWS, "text") * F.col("weight"))
+    return (
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(weighted)), "label")
+        .withColumn("draw", spread(_DRAWS, by) * F.col("weight"))
         .where(F.col("draw") < _DRAWS)
         .distinct()
-        .orderBy(*order)
+        .orderBy("draw", *rows.columns)
         .limit(max_rows)
     )
+
+
+def collect_sample(drawn: DataFrame, max_bytes: int) -> pa.Table:
+    """The distinct drawn ``(text, label, weight)``, shuffled, until they fill ``max_bytes``."""
+    size, shuffled = F.octet_length("text"), Window.orderBy(F.crc32("text"), "label", "text")
     return (
-        drawn.withColumn("bytes_before", F.sum(size).over(Window.orderBy(*order)) - size)
+        drawn.select("text", "label", "weight")
+        .distinct()
+        .withColumn("bytes_before", F.sum(size).over(shuffled) - size)
         .where(F.col("bytes_before") < max_bytes)
-        .select("text", "label", "weight")
+        .drop("bytes_before")
         .toArrow()
     )

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.llm import ragged
-from stockval.llm.frames import blocks, column, described, text_of
-from stockval.llm.sampling import balanced_sample
+from stockval.llm.frames import blocks, column, described, identified, text_of
+from stockval.llm.sampling import balanced_draw, collect_sample
 from stockval.llm.words import LETTERS_AND_DIGITS, Words, byte_class, find_hashes, slice_hashes
 
 # Terms are words, their stems of these lengths in bytes, and runs of ASCII punctuation.
@@ -79,9 +79,11 @@ class ClassifierChain:
 
 
 def train_classifier_chain(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     categories: Sequence[str],
     *,
+    id_column: str = "doc_id",
     text_column: str = "text",
     max_rows: int = 6_000,
     max_bytes: int = 32 * 2**20,
@@ -90,21 +92,25 @@ def train_classifier_chain(
 ) -> ClassifierChain:
     """Fit a chain to a sample of at most ``max_rows`` whole texts and about ``max_bytes``.
 
-    ``categories`` names the label columns (0/1 or boolean), in the order of the chain. Rare
-    combinations of labels are sampled more densely and weighted back. ``penalty`` is the L1 penalty
-    on terms. A null label leaves its row out of that link only, and repeated rows count once. A
-    category without any labelled row is predicted never to apply.
+    ``categories`` names columns of ``labels`` (0/1 or boolean), in the order of the chain. The
+    sample is drawn from the labels, so that no other text is shuffled. Rare combinations of labels
+    are drawn more densely and weighted back. ``penalty`` is the L1 penalty on terms.
+
+    A null label leaves its row out of that link only. Repeated rows count once, and rows without an
+    id not at all. A category without any labelled row is predicted never to apply.
     """
     marks = (column(name).cast("boolean").cast("int") for name in categories)
     label = F.array(*(F.coalesce(mark, F.lit(_UNKNOWN)) for mark in marks))
-    examples = labelled.select(text_of(text_column).alias("text"), label.alias("label"))
-    sample = balanced_sample(examples.where(F.array_max("label") != _UNKNOWN), max_rows, max_bytes)
+    known = labels.select(column(id_column).cast("long").alias("doc_id"), label.alias("label"))
+    drawn = balanced_draw(known.where(F.array_max("label") != _UNKNOWN), "doc_id", max_rows)
+    texts = identified(documents, id_column, text_column)
+    sample = collect_sample(texts.join(F.broadcast(drawn), "doc_id"), max_bytes)
     sets, weights = TermSets.of(sample["text"].combine_chunks()), sample["weight"].to_numpy()
-    labels = ragged.from_arrow(sample["label"])[0].reshape(-1, len(categories))
+    answers = ragged.from_arrow(sample["label"])[0].reshape(-1, len(categories))
     fold = np.arange(sample.num_rows) % folds
 
     links, earlier = [], np.empty((sample.num_rows, 0))
-    for targets in labels.T:
+    for targets in answers.T:
 
         def fit(allowed: np.ndarray | bool) -> Link:
             rows = np.flatnonzero(allowed & (targets != _UNKNOWN))

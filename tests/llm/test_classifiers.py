@@ -17,7 +17,7 @@ from stockval.llm.quality import (
     train_quality_model,
     with_statistics,
 )
-from stockval.llm.sampling import balanced_sample
+from stockval.llm.sampling import balanced_draw, collect_sample
 from stockval.llm.toxicity import score_toxicity, train_classifier_chain
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, sample_rows, table
@@ -45,12 +45,13 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     examples = spark.range(5000).selectExpr(
         "IF(id % 3 = 0, 'copy', string(id)) AS text", "IF(id % 300 = 1, 'rare', 'common') AS label"
     )
-    sample = balanced_sample(examples, 100, 10**6)
+    drawn = balanced_draw(examples, "text", 100)
+    sample = collect_sample(drawn, 10**6)
     weights = dict(zip(sample["label"].to_pylist(), sample["weight"].to_pylist()))
     assert 50 < len(set(sample["text"].to_pylist())) == sample.num_rows <= 100
     assert weights == {"rare": 1, "common": pytest.approx(4983 / 83)}
-    assert balanced_sample(examples.repartition(5), 100, 10**6) == sample
-    assert balanced_sample(examples, 100, 1).num_rows == 1
+    assert collect_sample(balanced_draw(examples.repartition(5), "text", 100), 10**6) == sample
+    assert collect_sample(drawn, 1).num_rows == 1
 
 
 def test_languages_of_the_sample_documents(spark, sample_dir):
@@ -93,18 +94,19 @@ def test_a_later_link_learns_from_the_earlier_ones(spark):
     """The abusive words are made up. The few rows labelled ``toxic`` show few of them."""
     random = Random(1)
 
-    def example(knows_toxic):
+    def example(number, knows_toxic):
         insult, threat = random.random() < 0.25, random.random() < 0.25
         abuse = [f"i{random.randrange(40)}"] * insult + [f"t{random.randrange(40)}"] * threat
         text = " ".join(prose(random, 30, 99) + abuse)
-        return text, insult, threat, (insult or threat) if knows_toxic else None
+        return number, text, insult, threat, (insult or threat) if knows_toxic else None
 
-    schema = "text string, insult boolean, threat boolean, toxic boolean"
-    labelled = table(spark, [example(number < 80) for number in range(3000)], schema)
-    unseen = table(spark, [example(True) for _ in range(400)], schema)
+    schema = "doc_id long, text string, insult boolean, threat boolean, toxic boolean"
+    labelled = table(spark, [example(number, number < 80) for number in range(3000)], schema)
+    unseen = table(spark, [example(number, True) for number in range(400)], schema)
 
     def accuracy(*categories):
-        scored = score_toxicity(unseen, train_classifier_chain(labelled, categories)).collect()
+        chain = train_classifier_chain(labelled, labelled, categories)
+        scored = score_toxicity(unseen, chain).collect()
         return mean((row.toxic_score >= 0.5) == row.toxic for row in scored)
 
     assert accuracy("insult", "threat", "toxic") >= 0.97
@@ -113,14 +115,15 @@ def test_a_later_link_learns_from_the_earlier_ones(spark):
 
 def test_toxicity_of_odd_rows_and_without_examples(spark):
     # "grumph" is a made-up insult.
-    rows = [(f"text {n} {'grumph' * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(80)]
-    labelled = table(spark, [*rows, (None, 0), ("grumph", None)], "text string, toxic int")
-    chain = train_classifier_chain(labelled, ["toxic"])
+    rows = [(n, f"text {n} {'grumph' * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(80)]
+    rows += [rows[0], (80, None, 0), (81, "grumph", None), (None, "calm", 1)]
+    labelled = table(spark, rows, "doc_id long, text string, toxic int")
+    chain = train_classifier_chain(labelled, labelled, ["toxic"])
     assert score_toxicity(odd_documents(spark), chain).where("toxic_score < 0.2").count() == 16
     buried = table(spark, [(1, "calm " * 100_000 + "GRUMPH!")]).selectExpr("*", "0 AS toxic_score")
     assert score_toxicity(buried, chain).first().toxic_score > 0.8
     assert score_toxicity(table(spark, []), chain).collect() == []
-    untrained = train_classifier_chain(labelled.limit(0), ["toxic"])
+    untrained = train_classifier_chain(labelled, labelled.limit(0), ["toxic"])
     assert score_toxicity(buried, untrained).first().toxic_score == 0
 
 
