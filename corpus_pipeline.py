@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the documents that they keep, with the columns that they were given.
+but the last return the documents that they keep, with the columns that they were given. Extra
+columns pass through whatever their names. A null text counts as an empty one, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -41,11 +43,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows a shortened text. All other documents stay exactly as they are.
     """
-    cut = remove_repeated_passages(aside(docs, "doc_id", "text", "n_chars"))
-    shortened = {
-        "text": F.expr("IF(n_removed > 0, kept_text, text)"),
-        "n_chars": F.expr("IF(n_removed > 0, length(kept_text), n_chars)"),
-    }
+    shortened = {"text": F.expr("IF(n_removed > 0, kept_text, text)")}
+    if "n_chars" in docs.columns:
+        shortened["n_chars"] = F.expr("IF(n_removed > 0, length(kept_text), n_chars)")
+    cut = remove_repeated_passages(aside(docs, "doc_id", *shortened))
     return restored(cut.where("n_removed = 0 OR n_removed < n_words").withColumns(shortened), docs)
 
 
