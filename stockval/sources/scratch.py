@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -22,7 +24,10 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="stockval-")
+    """A new folder for a local session that names none. It goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="stockval-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
