@@ -21,6 +21,9 @@ from stockval.sources.scratch import materialize
 # Digits, lower-case letters and everything beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Longer k-grams hit less often by chance, but more of them are kept.
+MAX_GRAM_WORDS = 5
+
 _POSITION_BITS = 2**31 - 1
 
 
@@ -98,7 +101,7 @@ def _item_windows(benchmark: DataFrame, id_column: str, text_column: str, width:
 
 def _with_picks(rows: DataFrame, span: int) -> DataFrame:
     """Append to ``picks`` the k-grams of ``words`` that are the smallest of some stretch."""
-    gram = min(span, max(2, min(5, span // 2 + 1)))
+    gram = min(MAX_GRAM_WORDS, span // 2 + 1)
 
     # The position rides in the low bits, so that the minimum brings it along and ties go left.
     def placed_hash(position: Column) -> Column:

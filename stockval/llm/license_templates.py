@@ -101,7 +101,7 @@ def _commons(short: str, long: str) -> tuple[Template, Template]:
     return _notice(license_id, license_id, license_id), Template(license_id, name, name)
 
 
-DEFAULT_TEMPLATES = (
+_WORDINGS = (
     *_STANDARD_TEXTS,
     Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
     Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse"),
@@ -110,5 +110,11 @@ DEFAULT_TEMPLATES = (
     *(template for entry in _GNU_LICENSES for template in _gnu(*entry)),
     *(template for entry in _COMMONS_TERMS.items() for template in _commons(*entry)),
     _notice("CC0-1.0", "CC0 1.0", "CC0"),
+)
+_TAGS = {own.license: f"SPDX-License-Identifier: {own.license}" for own in _WORDINGS}
+
+DEFAULT_TEMPLATES = (
+    *_WORDINGS,
+    *(Template(license_id, tag, tag) for license_id, tag in _TAGS.items()),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )

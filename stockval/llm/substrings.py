@@ -59,7 +59,8 @@ def remove_repeated_passages(
     Words are what lies between ASCII white space, compared as they are. Adds ``n_words``,
     ``n_removed``, ``removed`` (the runs of removed words, numbered from 0) and ``kept_text``, in
     which the remaining words keep their spacing. Input columns of these names are replaced. A task
-    needs about twenty times ``block_bytes`` of memory.
+    needs about twenty times ``block_bytes`` of memory. ``documents`` must give the same rows each
+    time that it is read, in any order.
 
     A null text is an empty one. A text shorter than a window stays, as do repeats within one
     document. Rows with the same id are all returned and take nothing from each other. A null id
