@@ -31,7 +31,7 @@ CALIBRATION_STRIDE = 5
 # Whatever the calibration finds, a language that is less likely than not is rejected.
 MIN_SCORE = 0.5
 
-_STRETCH_BYTES = 2**17
+_STRETCH_BYTES = 2**16
 _ANY_LETTER = r"\pL"
 _LETTERS_OR_SPACE = bytes(value if LETTERS[value] else 0x20 for value in range(256))
 # The prime nearest to 2**32 divided by the golden ratio, for multiplicative hashing.
@@ -88,7 +88,7 @@ def train_language_model(
     )
     usable = F.col("label").isNotNull() & F.col("text").rlike(_ANY_LETTER)
     sample = collect_sample(balanced_draw(examples.where(usable), "text", max_rows), max_bytes)
-    texts = sample["text"].combine_chunks()
+    texts = sample["text"]
     languages, targets = np.unique(sample["label"].to_numpy(), return_inverse=True)
 
     set_aside = np.zeros(len(targets), bool)
@@ -97,7 +97,7 @@ def train_language_model(
         set_aside[own[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE]] = True
     rng = np.random.default_rng(seed)
     output = rng.normal(0, dimensions**-0.5, (len(languages), dimensions)).astype(np.float32)
-    bags = _bags(texts.filter(~set_aside))
+    bags = [bag for bag, spared in zip(_bags(texts), set_aside) if not spared]
     votes = _descend(bags, targets[~set_aside], output, epochs, learning_rate, rng)
     model = LanguageModel(tuple(languages), votes)
     if not set_aside.any():
@@ -153,16 +153,14 @@ def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield buckets.ravel()[chosen].astype(np.int64), offsets
 
 
-def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text its distinct buckets, and the share of its subwords in each."""
-    bags = []
-    for block in blocks(texts):
+def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text its distinct buckets and their counts, in the smallest types that hold them."""
+    for block in blocks(texts, _STRETCH_BYTES):
         parts, offsets = zip(*_subwords(texts[block]))
         buckets, offsets, counts = ragged.distinct(np.concatenate(parts), sum(offsets))
         for start, end in pairwise(offsets):
-            shares = counts[start:end] / counts[start:end].sum()
-            bags.append((buckets[start:end].astype(np.int32), shares.astype(np.float32)))
-    return bags
+            compact = np.min_scalar_type(counts[start:end].max())
+            yield buckets[start:end].astype(np.int32), counts[start:end].astype(compact)
 
 
 def _descend(
@@ -178,7 +176,8 @@ def _descend(
     turns = np.concatenate([rng.permutation(len(bags)) for _ in range(epochs)])
     for step, row in enumerate(turns):
         rate = learning_rate * (1 - step / len(turns))
-        buckets, shares = bags[row]
+        buckets, counts = bags[row]
+        shares = counts / counts.sum(dtype=np.float32)
         used = embeddings.take(buckets, axis=0)
         mean = shares @ used
         error = _softmax(output @ mean)

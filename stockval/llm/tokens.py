@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -66,14 +67,16 @@ class Vocabulary:
     """
 
     def __init__(self, path: str) -> None:
-        library = Tokenizer.from_file(path)
-        layout = json.loads(library.to_str())
+        layout = json.loads(Path(path).read_bytes())
         self._pattern = regex.compile(_split_pattern(layout))
         self._lower = {"type": "Lowercase"} in _steps(layout["normalizer"], "normalizers")
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        library = Tokenizer.from_str(json.dumps(layout | {"model": no_model, "added_tokens": []}))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
 
-        ids, merges = layout["model"]["vocab"], layout["model"]["merges"]
-        suffix = layout["model"]["end_of_word_suffix"] or ""
+        model = layout["model"]
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in merges])
         self._byte_ids = np.array([ids[letter] for letter in _byte_letters()], np.int32)
         self._last_byte_ids = np.array([ids[letter + suffix] for letter in _byte_letters()])
@@ -197,7 +200,7 @@ def _split_pattern(layout: dict) -> str:
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip", *["normalized"] * bool(normalizers))
     plain = (
-        model["type"] == "BPE"
+        "merges" in model
         and not any(model.get(option) for option in model_options)
         and not any(token[option] for token in layout["added_tokens"] for option in token_options)
     )
