@@ -102,11 +102,12 @@ def stocktake_revaluation(
             "unit_id", "item_id", "quantity", "CAST(NULL AS decimal(38,6)) AS fifo"
         )
         warehouse.commit(
-            {STOCKTAKE_COUNTS: Replace(counted, HISTORY), STOCKTAKE_COSTS: Replace(unvalued)},
+            {STOCKTAKE_COUNTS: Replace(counted), STOCKTAKE_COSTS: Replace(unvalued)},
             progress={STOCKTAKE_COUNTS: count_date.toordinal()},
         )
     if warehouse.progress(STOCKTAKE_COUNTS) != count_date.toordinal():
         raise ValueError(f"{warehouse.root} already follows the stocktake of another date")
+    stored_counts = StaticTable(warehouse.read(STOCKTAKE_COUNTS), HISTORY)
     earlier = headers.where(F.col("business_date") < count_date)
     earlier_headers = StaticTable(earlier, ["purchase_header_id"])
 
@@ -114,14 +115,14 @@ def stocktake_revaluation(
         return batch.join(earlier_headers.near(batch), "purchase_header_id")
 
     def changes(purchases: DataFrame) -> dict[str, Change]:
-        counts = warehouse.read(STOCKTAKE_COUNTS, near=purchases)
-        layers = new_layers = purchases.join(counts, list(HISTORY), "left_semi")
+        layers, counts = purchases, stored_counts.near(purchases)
+        new_layers = purchases.join(counts, list(HISTORY), "left_semi")
         if STOCKTAKE_LAYERS in warehouse:
             held = warehouse.read(STOCKTAKE_LAYERS, near=purchases)
             layers = materialize(matching(held, purchases, HISTORY).unionByName(new_layers))
         rows = timeline(layers, matching(counts, purchases, HISTORY))
-        stacked = stack_layers(HISTORIES.cut_for(layers), rows)
-        costs = price(stack_totals(stacked)).selectExpr(
+        totals = stack_totals(stack_layers(HISTORIES.cut_for(layers), rows))
+        costs = price(totals.where("base_quantity IS NOT NULL")).selectExpr(
             "unit_id", "item_id", "base_quantity AS quantity", "fifo"
         )
         return {
