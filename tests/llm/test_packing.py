@@ -37,9 +37,9 @@ def best_fit_decreasing(lengths, capacity):
 
 
 def test_the_sample_documents(spark, sample_dir):
-    reference, expected = library(jobs.PACKING_TOKENIZER), []
+    tokenizer, expected = library(jobs.PACKING_TOKENIZER), []
     for row in sample_rows(sample_dir, "documents"):
-        ids = np.array([*reference.encode(row["text"], add_special_tokens=False).ids, 1], "<u4")
+        ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), 4096)):
             part = ids[start : start + 4096]
             expected.append((row["doc_id"], piece, start, len(part), zlib.crc32(part)))
@@ -63,7 +63,7 @@ def test_nearly_as_few_sequences_as_one_piece_at_a_time(spark, choices):
 def test_sequences_give_back_every_token_of_odd_documents(spark):
     rows = [*enumerate(ODD_TEXTS), (20, "a " * 63), (21, "a " * 64), (3, "x"), (None, "left out")]
     documents = table(spark, rows).selectExpr("*", "0 AS length", "0 AS ids")
-    vocabulary, reference = jobs.load_vocabulary("word_bpe_49k.json"), library("word_bpe_49k.json")
+    vocabulary, tokenizer = jobs.load_vocabulary("word_bpe_49k.json"), library("word_bpe_49k.json")
     packed = pack(cut_into_pieces(documents, vocabulary, max_tokens=64, end_id=1), 64)
     assembled = assemble(packed).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
@@ -71,7 +71,7 @@ def test_sequences_give_back_every_token_of_odd_documents(spark):
     for piece in packed.orderBy("start").collect():
         found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
     for doc_id, text in rows[:-1]:
-        expected[doc_id] += [*reference.encode(text or "", add_special_tokens=False).ids, 1]
+        expected[doc_id] += [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     assert found == expected
 
 

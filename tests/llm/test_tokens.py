@@ -29,14 +29,14 @@ def library(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_library(name):
-    random, vocabulary, reference = Random(0), jobs.load_vocabulary(name), library(name)
+    random, vocabulary, tokenizer = Random(0), jobs.load_vocabulary(name), library(name)
     texts = ["".join(random.choices(FRAGMENTS, k=random.randrange(12))) for _ in range(5000)]
     characters = map(chr, [*range(0x400), *random.sample(range(0xE000, 0x20000), 2000)])
     texts += [f"a{c}b {c}{c} 1{c}.{c}  {c}" for c in characters]
     for block in (texts + ODD_TEXTS, [""], [None, "a"], ["<|endoftext|>"]):
         ids, offsets = vocabulary.encode(pa.array(block, pa.string())).ids()
         for text, own in zip(block, np.split(ids, offsets[1:-1]), strict=True):
-            assert own.tolist() == reference.encode(text or "", add_special_tokens=False).ids, text
+            assert own.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_each_sequence_applies_its_own_lowest_rank_from_the_left():
@@ -56,18 +56,18 @@ def test_an_unsupported_tokenizer_is_refused(tmp_path):
 
 @pytest.mark.side_by_side
 def test_the_sample_documents(spark, sample_dir):
-    reference, expected = library("byte_bpe_50k.json"), []
+    tokenizer, expected = library("byte_bpe_50k.json"), []
     for row in sample_rows(sample_dir, "documents"):
-        count = len(reference.encode(row["text"], add_special_tokens=False))
+        count = len(tokenizer.encode(row["text"], add_special_tokens=False))
         expected.append((row["doc_id"], len(row["text"].encode()), count, count > 512))
     assert_same_rows(rows_of(jobs.token_counts(spark, sample_dir)), expected)
 
 
 @pytest.mark.side_by_side
 def test_odd_rows_and_no_rows(spark):
-    vocabulary, reference = jobs.load_vocabulary("byte_bpe_50k.json"), library("byte_bpe_50k.json")
+    vocabulary, tokenizer = jobs.load_vocabulary("byte_bpe_50k.json"), library("byte_bpe_50k.json")
     documents = table(spark, [(None, text) for text in ODD_TEXTS * 2])
     documents = documents.selectExpr("*", "'' AS n_tokens")
-    expected = [(None, text, len(reference.encode(text or ""))) for text in ODD_TEXTS * 2]
+    expected = [(None, text, len(tokenizer.encode(text or ""))) for text in ODD_TEXTS * 2]
     assert_same_rows(rows_of(count_tokens(documents, vocabulary)), expected)
     assert count_tokens(table(spark, []), vocabulary).collect() == []
