@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import blocks, column, described, text_of
-from stockval.llm.sampling import balanced_draw, collect_sample
+from stockval.llm.sampling import balanced_draw, bounded_sample, fit_in_task
 from stockval.llm.words import LETTERS, Words
 
 UNDETERMINED = "und"
@@ -87,7 +87,22 @@ def train_language_model(
         text_of(text_column).alias("text"), column(label_column).cast("string").alias("label")
     )
     usable = F.col("label").isNotNull() & F.col("text").rlike(_ANY_LETTER)
-    sample = collect_sample(balanced_draw(examples.where(usable), "text", max_rows), max_bytes)
+    sample = bounded_sample(balanced_draw(examples.where(usable), "text", max_rows), max_bytes)
+
+    def fit(rows: pa.Table) -> dict:
+        return vars(_fit(rows, dimensions, epochs, learning_rate, precision, seed))
+
+    return LanguageModel(**fit_in_task(sample, fit))
+
+
+def _fit(
+    sample: pa.Table,
+    dimensions: int,
+    epochs: int,
+    learning_rate: float,
+    precision: float,
+    seed: int,
+) -> LanguageModel:
     texts = sample["text"]
     languages, targets = np.unique(sample["label"].to_numpy(), return_inverse=True)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +45,7 @@ def balanced_draw(rows: DataFrame, by: str, max_rows: int) -> DataFrame:
     )
 
 
-def collect_sample(drawn: DataFrame, max_bytes: int) -> pa.Table:
+def bounded_sample(drawn: DataFrame, max_bytes: int) -> DataFrame:
     """The distinct drawn ``(text, label, weight)``, shuffled, until they fill ``max_bytes``."""
     size, shuffled = F.octet_length("text"), Window.orderBy(F.crc32("text"), "label", "text")
     return (
@@ -51,5 +54,15 @@ def collect_sample(drawn: DataFrame, max_bytes: int) -> pa.Table:
         .withColumn("bytes_before", F.sum(size).over(shuffled) - size)
         .where(F.col("bytes_before") < max_bytes)
         .drop("bytes_before")
-        .toArrow()
     )
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], dict]) -> dict:
+    """The plain values that ``fit`` makes of a bounded sample, computed on an executor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            yield pa.record_batch({"values": [pickle.dumps(fit(pa.Table.from_batches(parts)))]})
+
+    fitted = sample.coalesce(1).mapInArrow(run, "values binary").collect()
+    return pickle.loads(fitted[0][0]) if fitted else fit(sample.limit(0).toArrow())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import blocks, column, described, identified, text_of
-from stockval.llm.sampling import balanced_draw, collect_sample
+from stockval.llm.sampling import balanced_draw, bounded_sample
 from stockval.llm.words import LETTERS_AND_DIGITS, Words, byte_class, find_hashes, slice_hashes
 
 # Terms are words, their stems of these lengths in bytes, and runs of ASCII punctuation.
@@ -104,7 +104,7 @@ def train_classifier_chain(
     known = labels.select(column(id_column).cast("long").alias("doc_id"), label.alias("label"))
     drawn = balanced_draw(known.where(F.array_max("label") != _UNKNOWN), "doc_id", max_rows)
     texts = identified(documents, id_column, text_column)
-    sample = collect_sample(texts.join(F.broadcast(drawn), "doc_id"), max_bytes)
+    sample = bounded_sample(texts.join(F.broadcast(drawn), "doc_id"), max_bytes).toArrow()
     sets, weights = TermSets.of(sample["text"].combine_chunks()), sample["weight"].to_numpy()
     answers = ragged.from_arrow(sample["label"])[0].reshape(-1, len(categories))
     fold = np.arange(sample.num_rows) % folds

@@ -17,7 +17,7 @@ from stockval.llm.quality import (
     train_quality_model,
     with_statistics,
 )
-from stockval.llm.sampling import balanced_draw, collect_sample
+from stockval.llm.sampling import balanced_draw, bounded_sample
 from stockval.llm.toxicity import score_toxicity, train_classifier_chain
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, sample_rows, table
@@ -46,12 +46,13 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
         "IF(id % 3 = 0, 'copy', string(id)) AS text", "IF(id % 300 = 1, 'rare', 'common') AS label"
     )
     drawn = balanced_draw(examples, "text", 100)
-    sample = collect_sample(drawn, 10**6)
+    sample = bounded_sample(drawn, 10**6).toArrow()
     weights = dict(zip(sample["label"].to_pylist(), sample["weight"].to_pylist()))
     assert 50 < len(set(sample["text"].to_pylist())) == sample.num_rows <= 100
     assert weights == {"rare": 1, "common": pytest.approx(4983 / 83)}
-    assert collect_sample(balanced_draw(examples.repartition(5), "text", 100), 10**6) == sample
-    assert collect_sample(drawn, 1).num_rows == 1
+    drawn_again = balanced_draw(examples.repartition(5), "text", 100)
+    assert bounded_sample(drawn_again, 10**6).toArrow() == sample
+    assert bounded_sample(drawn, 1).count() == 1
 
 
 def test_languages_of_the_sample_documents(spark, sample_dir):
