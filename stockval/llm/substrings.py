@@ -13,7 +13,8 @@ proves that for four bytes each, so that only the rest need an exact grouping:
 4. Blocks cut these windows, and those repeated within the block, out of their texts.
 
 A block speaks of each window once, so a passage in a third of all documents makes no hot key. The
-texts are shuffled once; the three passes over the blocks read the same shuffle files.
+texts are shuffled once; the three passes over the blocks read the same shuffle files. Rows that
+repeat an id and text often enough to overfill a block send only one of them there.
 """
 
 from __future__ import annotations
@@ -29,12 +30,17 @@ from pyspark.sql.types import StructType
 from stockval.llm import ragged
 from stockval.llm.frames import column, group_count, text_of
 from stockval.llm.words import Words, combine, mix, window_hashes
-from stockval.operators.rows import spread
+from stockval.operators.rows import broadcast_if_few, spread
+from stockval.sources.scratch import materialize
 
 # About one in a hundred single windows is overestimated by a sketch of this shape.
 SKETCH_ROWS = 3
 COUNTERS_PER_WINDOW = 4
 
+# What a row counts for in a block besides its text, so that empty texts fill blocks too.
+ROW_BYTES = 32
+
+_SAME_ROW = ["doc_id", "text_hash"]
 _MARKS = "shard int, block int, first int, marks array<int>"
 _SUSPECTS = (
     "shard int, block int, numbers array<int>,"
@@ -72,27 +78,48 @@ def remove_repeated_passages(
         doc_id.alias("doc_id"),
         F.when(column(text_column).isNotNull(), text_of(text_column)).alias("text"),
         F.struct(*(column(name).alias(f"c{i}") for i, name in enumerate(others))).alias("others"),
-    )
-    corpus_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = group_count(documents.sparkSession, corpus_bytes, block_bytes)
-    blocks = rows.withColumn("block", spread(groups, "doc_id", "text")).groupBy("block")
+    ).withColumn("text_hash", F.xxhash64("text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+    sizes = rows.groupBy(*_SAME_ROW, size.alias("size")).count()
+    overfull = (F.col("count") - 1) * F.col("size") > block_bytes
+    sent = F.col("size") * F.when(overfull, 1).otherwise(F.col("count"))
+    corpus_bytes, any_overfull = sizes.agg(F.sum(sent), F.bool_or(overfull)).first()
+    groups = group_count(documents.sparkSession, corpus_bytes or 0, block_bytes)
+    if any_overfull:
+        frequent = materialize(sizes.where(overfull).select(_SAME_ROW))
+        cut = _cut_with_stand_ins(rows, broadcast_if_few(frequent), window_words, groups)
+    else:
+        cut = _cut_in_blocks(rows, window_words, groups)
+
+    added = StructType.fromDDL(_RESULT).names
+    inputs = {name: F.col(f"others.c{i}") for i, name in enumerate(others)}
+    inputs[text_column] = F.col("text")
+    unchanged = (name for name in documents.columns if name.lower() not in added)
+    return cut.select(*(inputs[name].alias(name) for name in unchanged), *added)
 
-    marks = blocks.applyInArrow(lambda block: _sketch(block, window_words, groups), _MARKS)
+
+def _cut_in_blocks(rows: DataFrame, width: int, groups: int) -> DataFrame:
+    """``rows`` with the columns of the result, by way of ``groups`` blocks and as many shards."""
+    blocks = rows.withColumn("block", spread(groups, *_SAME_ROW)).groupBy("block")
+    marks = blocks.applyInArrow(lambda block: _sketch(block, width, groups), _MARKS)
     estimated = marks.groupBy("shard").applyInArrow(_estimated_repeats, _REPLY)
     suspects = blocks.cogroup(estimated.groupBy("block")).applyInArrow(
-        lambda block, replies: _suspects(block, replies, window_words, groups), _SUSPECTS
+        lambda block, replies: _suspects(block, replies, width, groups), _SUSPECTS
     )
     copied = suspects.groupBy("shard").applyInArrow(_owned_elsewhere, _REPLY)
-    added = StructType.fromDDL(_RESULT)
-    cut = blocks.cogroup(copied.groupBy("block")).applyInArrow(
-        lambda block, replies: _cut(block, replies, window_words),
-        StructType([rows.schema["text"], rows.schema["others"], *added]),
+    return blocks.cogroup(copied.groupBy("block")).applyInArrow(
+        lambda block, replies: _cut(block, replies, width),
+        StructType([*rows.schema, *StructType.fromDDL(_RESULT)]),
     )
 
-    inputs = {name: F.col(f"others.c{i}") for i, name in enumerate(others)}
-    inputs[text_column] = F.col("text")
-    unchanged = (name for name in documents.columns if name.lower() not in added.names)
-    return cut.select(*(inputs[name].alias(name) for name in unchanged), *added.names)
+
+def _cut_with_stand_ins(rows: DataFrame, frequent: DataFrame, width: int, groups: int) -> DataFrame:
+    """The same, but one row of each ``frequent`` id and text gets the result for all of them."""
+    repeated, ordinary = (rows.join(frequent, _SAME_ROW, how) for how in ("semi", "anti"))
+    sent = ordinary.unionByName(repeated.dropDuplicates(_SAME_ROW))
+    cut = materialize(_cut_in_blocks(sent, width, groups))
+    shared = cut.join(frequent, _SAME_ROW, "semi").drop("text", "others")
+    return cut.join(frequent, _SAME_ROW, "anti").unionByName(repeated.join(shared, _SAME_ROW))
 
 
 class _BlockWindows:
@@ -162,8 +189,7 @@ def _cut(block: pa.Table, copied: pa.Table, width: int) -> pa.Table:
     removed = pa.StructArray.from_arrays(spans, ["start", "length"])
     return pa.table(
         {
-            "text": block["text"],
-            "others": block["others"],
+            **{name: block[name] for name in block.column_names if name != "block"},
             "n_words": words.counts,
             "n_removed": ragged.sums(ends - starts, per_row),
             "removed": ragged.to_arrow(removed, per_row),

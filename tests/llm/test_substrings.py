@@ -52,6 +52,26 @@ def test_against_all_windows(spark, width):
     assert_same_rows(found, by_all_windows(rows, width))
 
 
+def test_rows_that_would_overfill_a_block_share_one_result(spark):
+    random = Random(5)
+    passage = prose(random, 20)
+    rows = [(i, " ".join(prose(random, 9) + passage[: i % 20])) for i in range(100)]
+    rows += [rows[59]] * 300 + [(None, rows[19][1])] * 300 + [(59, None), (59, "")] * 200
+    numbered = [(*row, number) for number, row in enumerate(rows)]
+    documents = table(spark, numbered, "doc_id long, text string, text_hash int")
+    cut = remove_repeated_passages(documents, window_words=5, block_bytes=5_000).collect()
+    assert_same_rows([row[:3] for row in cut], numbered)
+    found = [(r.doc_id, r.n_words, r.n_removed, tuple(spaced_words(r.kept_text))) for r in cut]
+    assert_same_rows(found, by_all_windows(rows, 5))
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    cut = remove_repeated_passages(jobs.read(spark, sample_dir, "documents")).select("n_removed")
+    cut.collect()
+    final_plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 def test_spacing_and_other_columns_are_kept(spark):
     rows = [(1, "a b c", "x", 7, 0), (2, " p\n\nq a  b\tc r\ns a b c ", None, 8, 0)]
     rows.append((3, None, "", 9, 0))
