@@ -32,7 +32,7 @@ def prefix_entries(
     members = with_component(members, components, "doc_id", "component")
     unsettled = matching(members, _in_several_components(members, "crowd"), ["crowd"])
     sets = with_component(
-        matching(sets, unsettled, ["doc_id"]).distinct(), components, "doc_id", "component"
+        matching(sets, unsettled, ["doc_id"]), components, "doc_id", "component"
     ).select("doc_id", "component", "shingles", F.size("shingles").cast("long").alias("size"))
     shingles = sets.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
 

@@ -63,7 +63,8 @@ def near_duplicate_groups(
     pairs = materialize(screen.plausible(proposed.where("b IS NOT NULL")))
     members = proposed.where("b IS NULL").selectExpr("crowd", "a AS doc_id")
     involved = _only(texts, _ids(pairs).union(members.select("doc_id")))
-    sets = materialize(minhash.with_shingles(involved, shingle_words))
+    # A pair would otherwise be compared once for every combination of its repeated rows.
+    sets = materialize(minhash.with_shingles(involved, shingle_words).distinct())
 
     components = pairs.selectExpr("a AS node", "b AS root").limit(0)
     components = _merge(components, _first_choices(_open(pairs, components)), sets, share)

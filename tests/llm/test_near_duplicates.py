@@ -89,5 +89,13 @@ def test_the_forest_proposes_a_bounded_number_of_partners(spark):
     assert 2000 < proposed.where("b IS NOT NULL").count() < 2000 * 4 * 8 / 2
 
 
+def test_two_frequent_rows_are_compared_once(spark):
+    """Comparing each repeat of the one with each of the other would take 400 million pairs."""
+    text = " ".join(prose(Random(4), 40))
+    documents = spark.range(40_000).selectExpr("id % 2 AS doc_id", f"'{text} ' || id % 2 AS text")
+    counted = near_duplicate_groups(documents).groupBy("doc_id", "component_id").count()
+    assert_same_rows(rows_of(counted), [(0, 0, 20_000), (1, 0, 20_000)])
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
