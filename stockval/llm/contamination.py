@@ -57,9 +57,9 @@ def find_contamination(
     spans = sorted(windows.agg(F.collect_set("span")).first()[0]) or [window_words]
 
     hits = materialize(_fingerprint_hits(texts, _window_fingerprints(windows, spans), spans))
-    found = _extended(texts, hits.where(F.size("hits") > 0), windows)
-    n_hit = F.coalesce("n_hit", F.lit(0))
-    return hits.join(found, "key", "left").select(
+    found = _extended(texts, hits.where("starts IS NOT NULL"), windows)
+    rows, n_hit = hits.where("stands_for_row"), F.coalesce("n_hit", F.lit(0))
+    return rows.join(as_lookup(found), "key", "left").select(
         "key.doc_id",
         "n_words",
         n_hit.alias("n_hit"),
@@ -149,33 +149,32 @@ def _window_fingerprints(windows: DataFrame, spans: Sequence[int]) -> DataFrame:
 
 
 def _fingerprint_hits(texts: DataFrame, fingerprints: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """One row per text, with its ``hits``: ranges of places where a window may start.
+    """One row per pick that an item shares, with ``starts``: ranges where a window may start.
 
-    Of rows that repeat both id and text, the first carries the hits for all.
+    The first pick of each text is always returned, since it ``stands_for_row``.
     """
 
     def starts(use: Column) -> Column:
         first, last = (F.col("pick.position") - use[lead] for lead in ("most_lead", "least_lead"))
         return F.struct(first.alias("first"), last.alias("last"), use["length"].alias("length"))
 
-    is_hit, stands_for_row = F.col("uses").isNotNull(), F.coalesce("number", F.lit(0)) == 0
-    copies = F.count_if(stands_for_row).alias("copies")
+    stands_for_row = (F.coalesce("number", F.lit(0)) == 0).alias("stands_for_row")
     return (
         _winnowed(texts.select("key", _words(F.col("text")).alias("words")), spans)
         .selectExpr("key", "bigint(size(words)) AS n_words", "number", "pick", "fingerprint")
         .join(broadcast_if_few(fingerprints), "fingerprint", "left")
-        .where(is_hit | stands_for_row)
-        .groupBy("key", "n_words")
-        .agg(F.flatten(F.collect_list(F.transform("uses", starts))).alias("hits"), copies)
-        .withColumn("copy", F.explode(_positions(F.col("copies"))))
-        .select("key", "n_words", F.expr("IF(copy = 1, hits, array()) AS hits"))
+        .select("key", "n_words", stands_for_row, "pick", "uses")
+        .where("stands_for_row OR uses IS NOT NULL")
+        .select("key", "n_words", "stands_for_row", F.transform("uses", starts).alias("starts"))
     )
 
 
 def _extended(texts: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFrame:
-    """The windows that really occur around the hits, gathered per text."""
+    """The windows that really occur around the hits, gathered once per id and text."""
+    hits = hits.groupBy("key").agg(F.flatten(F.collect_set("starts")).alias("hits"))
     candidates = (
         texts.join(broadcast_if_few(hits.select("key")), "key", "left_semi")
+        .dropDuplicates(["key"])
         .join(hits, "key")
         .select("key", "hits", _words(F.col("text")).alias("words"))
         .select("key", "words", F.inline("hits"))

@@ -77,6 +77,16 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     ]
 
 
+def test_every_repeat_of_a_frequent_row_is_returned(spark):
+    item = " ".join(prose(Random(0), 40))
+    documents = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", f"IF(id % 3 = 0, 'see {item}', 'clean') AS text"
+    )
+    found = find_contamination(documents, table(spark, [(9, item)], ITEMS))
+    counted = found.groupBy("n_words", "n_hit", "contaminated").count()
+    assert_same_rows(rows_of(counted), [(41, 40, True, 10_000), (1, 0, False, 20_000)])
+
+
 def test_empty_tables(spark):
     clean = find_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS))
     assert rows_of(clean) == [(1, 2, 0, [], [], False)]
