@@ -9,7 +9,7 @@ hit is then extended to the windows around it, and those are compared word for w
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from stockval.llm.frames import column, text_of
 from stockval.operators.rows import as_lookup, broadcast_if_few
 from stockval.sources.scratch import materialize
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, lower-case letters and everything beyond ASCII. Written as a negated class, the same
+# pattern splits texts several times slower.
+WORD_PATTERN = r"[0-9a-z\x80-\x{10FFFF}]+"
 
 # Longer k-grams hit less often by chance, but more of them are kept.
 MAX_GRAM_WORDS = 5
@@ -99,26 +100,34 @@ def _item_windows(benchmark: DataFrame, id_column: str, text_column: str, width:
     )
 
 
+def _sliding(rows: DataFrame, width: int, merge: Callable[..., Column]) -> DataFrame:
+    """Merge every ``width`` consecutive ``hashes`` into one, by doubling the width covered."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        count = F.greatest(F.size("hashes") - step, F.lit(0))
+        earlier, later = (F.slice("hashes", first, count) for first in (1, 1 + step))
+        rows = rows.withColumn("hashes", F.zip_with(earlier, later, lambda a, b: merge(a, b)))
+        covered += step
+    return rows
+
+
 def _with_picks(rows: DataFrame, span: int) -> DataFrame:
     """Append to ``picks`` the k-grams of ``words`` that are the smallest of some stretch."""
     gram = min(MAX_GRAM_WORDS, span // 2 + 1)
 
     # The position rides in the low bits, so that the minimum brings it along and ties go left.
-    def placed_hash(position: Column) -> Column:
-        hashed = F.xxhash64(F.slice("words", position, gram))
-        return hashed.bitwiseAND(~_POSITION_BITS).bitwiseOR(position)
+    def placed_hash(hashed: Column, index: Column) -> Column:
+        return hashed.bitwiseAND(~_POSITION_BITS).bitwiseOR(index + 1)
 
     def pick(placed: Column) -> Column:
         position = placed.bitwiseAND(_POSITION_BITS).cast("int").alias("position")
         return F.struct(F.lit(span).alias("span"), F.lit(gram).alias("gram"), position)
 
-    grams = F.transform(_positions(F.size("words") - (gram - 1)), placed_hash)
-    smallest = F.transform(
-        _positions(F.size("grams") - (span - gram)),
-        lambda position: F.array_min(F.slice("grams", position, span - gram + 1)),
-    )
-    picks = F.concat("picks", F.transform(F.array_distinct(smallest), pick))
-    return rows.withColumn("grams", grams).withColumn("picks", picks).drop("grams")
+    rows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    rows = _sliding(rows, gram, F.xxhash64).withColumn("hashes", F.transform("hashes", placed_hash))
+    picks = F.concat("picks", F.transform(F.array_distinct("hashes"), pick))
+    return _sliding(rows, span - gram + 1, F.least).withColumn("picks", picks).drop("hashes")
 
 
 def _winnowed(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
