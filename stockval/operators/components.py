@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stockval.operators.rows import as_lookup, spread
-from stockval.sources.scratch import materialize
+from stockval.sources.scratch import leaves_only_result, materialize
 
 
+@leaves_only_result
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``root``, the smallest id reachable, for all linked nodes except the roots.
 

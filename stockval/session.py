@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,5 +52,7 @@ def run_each(
     """Run a Spark action for a few tables side by side, so small ones leave no cores idle."""
     with ThreadPoolExecutor() as pool:
         in_this_job = inheritable_thread_target(spark)
-        running = {table: pool.submit(in_this_job(action), table) for table in tables}
+        running = {
+            table: pool.submit(copy_context().run, in_this_job(action), table) for table in tables
+        }
         return {table: future.result() for table, future in running.items()}

@@ -6,16 +6,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
-from functools import cache
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockval.session import Key, run_each
+from stockval.sources.folder import Folder
 from stockval.sources.parquet import write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -40,14 +46,58 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/stockval/{purpose}-{uuid.uuid4().hex}"
 
 
+class _Stage(Folder):
+    """An intermediate result. It names its own new folder, so it can remove nothing else."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        super().__init__(rows.sparkSession, fresh_folder(rows.sparkSession, "stage"))
+        write_folder(rows, self.path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+_TEMPORARY_STAGES: ContextVar[list[_Stage]] = ContextVar("temporary_stages")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, which cuts lineage and outlives executors."""
-    folder = fresh_folder(rows.sparkSession, "stage")
-    write_folder(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stage = _Stage(rows)
+    _TEMPORARY_STAGES.get([]).append(stage)
+    return stage.rows
 
 
 def materialize_all(tables: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
     """``materialize`` one or more DataFrames side by side."""
     spark = next(iter(tables.values())).sparkSession
     return run_each(spark, lambda table: materialize(tables[table]), tables)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """A block at whose end everything that was materialized within it is removed again."""
+    stages: list[_Stage] = []
+    entered = _TEMPORARY_STAGES.set(stages)
+    try:
+        yield
+    finally:
+        _TEMPORARY_STAGES.reset(entered)
+        for stage in stages:
+            stage.remove()
+
+
+def leaves_only_result(step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Have a step's result materialized, and the stages that led up to it removed."""
+
+    @wraps(step)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        outer = _TEMPORARY_STAGES.get([])
+        with temporary_stages():
+            result, own = step(*arguments, **options), _TEMPORARY_STAGES.get()
+            kept = next((stage for stage in own if stage.rows is result), None) or _Stage(result)
+            own[:] = [stage for stage in own if stage is not kept]
+        outer.append(kept)
+        return kept.rows
+
+    return run
