@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from stockval.llm import ragged
 
@@ -84,6 +84,19 @@ def described(
     return {name: result[name] for name in result_type.names}
 
 
+def per_row(function: Callable[..., object], result_type: str) -> Callable[..., Column]:
+    """A function of plain values as a function of columns, whose rows travel in Arrow batches."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    @F.arrow_udf(spark_type)
+    def for_each_row(*columns: pa.Array) -> pa.Array:
+        rows = ((value.as_py() for value in row) for row in zip(*columns))
+        return pa.array([function(*row) for row in rows], arrow_type)
+
+    return for_each_row
+
+
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     """Enough groups to hold ``per_group`` of ``total`` each, and to occupy the cluster."""
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,7 +1,8 @@
 """The operators applied to a folder of tables, each as a function of ``(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels``
-(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding), each stored as ``NAME.parquet``.
+(doc_id, quality, toxic), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn,
+role, text), each stored as ``NAME.parquet``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockval.llm.contamination import find_contamination
+from stockval.llm.conversations import repair_conversations
+from stockval.llm.jaccard import jaccard_groups
 from stockval.llm.language import identify_language, train_language_model
 from stockval.llm.licenses import scan_licenses
 from stockval.llm.near_duplicates import near_duplicate_groups
@@ -21,6 +24,8 @@ from stockval.llm.quality import score_quality, train_quality_model, with_statis
 from stockval.llm.substrings import remove_repeated_passages
 from stockval.llm.tokens import Vocabulary, count_tokens
 from stockval.llm.toxicity import score_toxicity, train_classifier_chain
+from stockval.llm.whitening import fit_whitening, identity_error, is_usable, whiten
+from stockval.sources.scratch import materialize, temporary_stages
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -148,6 +153,60 @@ def sequence_packing(
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
 
 
+def embedding_whitening(
+    spark: SparkSession, data_dir: str, *, components: int = 4, grid: int = 256
+) -> DataFrame:
+    """Per usable embedding and leading component: its whitened coordinate, and how good the fit is.
+
+    Entries are rounded down to whole steps of ``1 / grid``, and vectors that then coincide are
+    fitted once, so that copies do not tilt the components. ``deviation`` is the squared distance
+    from the mean of the ``n`` fitted vectors times ``n`` squared: exact, or null beyond 64 bits.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * grid))
+    usable = read(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    rounded = usable.select("vec_id", steps.alias("embedding"))
+    with temporary_stages():
+        fitted = materialize(rounded.select("embedding").distinct())
+        model = fit_whitening(fitted, components=components)
+        error = identity_error(fitted, model)
+
+    def square(entry: Column, total: Column) -> Column:
+        away = F.try_subtract(F.try_multiply(entry, F.col("n")), total.try_cast("long"))
+        return F.try_multiply(away, away)
+
+    sums, shares = (F.lit(v.tolist()).cast("array<double>") for v in (model.sums, model.explained))
+    squares = F.zip_with("embedding", sums, square)
+    return (
+        whiten(rounded, model)
+        .withColumn("n", F.lit(model.count).cast("long"))
+        .withColumn("deviation", F.aggregate(squares, F.expr("0L"), lambda a, b: F.try_add(a, b)))
+        .select("vec_id", "n", "deviation", F.posexplode_outer("whitened"))
+        .where("pos IS NOT NULL")
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            "n",
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(shares, "pos").alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, or part of a long one: its faults, and its turns as cheaply repaired."""
+    return repair_conversations(read(spark, data_dir, "conversations"))
+
+
+def jaccard_join(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Per document: its group under an exact join on the similarity of word n-grams."""
+    documents = read(spark, data_dir, "documents")
+    return jaccard_groups(documents, shingle_words=shingle_words, threshold=threshold)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -161,5 +220,8 @@ JOBS = {
         license_scan,
         quality_scores,
         sequence_packing,
+        embedding_whitening,
+        conversation_repair,
+        jaccard_join,
     )
 }

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import described
-from stockval.llm.words import Words, combine, mix, window_hashes
+from stockval.llm.shingles import set_digests, shingle_sets
+from stockval.llm.words import combine, mix
 
 LABEL_SYMBOLS = 8
 # Documents whose labels agree on this many symbols form a *region*.
@@ -48,34 +49,22 @@ def distance_limit(similarity: float, trees: int, miss_rate: float) -> int:
     return int(np.count_nonzero(np.cumsum(chances[::-1]) > miss_rate)) - 1
 
 
-def with_shingles(documents: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by ``shingles``, its set as 64-bit hashes."""
-
-    def describe(texts: pa.Array) -> dict[str, pa.Array]:
-        shingles, offsets = _shingle_sets(texts, width)
-        return {"shingles": ragged.to_arrow(shingles.view(np.int64), offsets)}
-
-    sets = described(F.col("text"), "shingles array<long>", describe)
-    return documents.withColumns(sets).drop("text")
-
-
 def with_signatures(documents: DataFrame, width: int, trees: int) -> DataFrame:
     """Replace ``text`` by its set's size ``n_shingles``, 128-bit ``digest`` and ``labels``."""
     seeds = np.arange(1, trees * LABEL_SYMBOLS + 1, dtype=np.uint64)
     multipliers = mix(seeds).astype(np.uint32) | 1
 
     def describe(texts: pa.Array) -> dict[str, object]:
-        shingles, offsets = _shingle_sets(texts, width)
+        shingles, offsets = shingle_sets(texts, width)
         points, filled = shingles.astype(np.uint32) | 1, np.flatnonzero(np.diff(offsets))
         starts, permuted = offsets[filled], np.empty_like(points)
         minima = np.zeros((len(texts), len(multipliers)), np.uint64)
         for symbol, multiplier in enumerate(multipliers):
             np.multiply(points, multiplier, out=permuted)
             minima[filled, symbol] = np.minimum.reduceat(permuted, starts)
-        digest = [ragged.sums(values, offsets) for values in (shingles, mix(shingles))]
         return {
             "n_shingles": np.diff(offsets),
-            "digest": ragged.matrix_to_arrow(np.column_stack(digest).view(np.int64)),
+            "digest": set_digests(shingles, offsets),
             "labels": ragged.matrix_to_arrow(mix(minima).astype(np.uint8).view(np.int64)),
         }
 
@@ -141,16 +130,3 @@ def _neighbours(
     nothing = pa.nulls(len(row), pa.int64())
     members = {"a": doc_id, "b": nothing, "crowd": crowd, "depth": nothing, "crowded": crowded}
     yield pa.record_batch(members).filter(crowded)
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, and their offsets."""
-    words = Words.split(texts, lower=True)
-    # Zeros between the texts make a text shorter than a shingle into one of its own.
-    starts = words.offsets[:-1] + np.arange(len(texts)) * (width - 1)
-    padded = np.zeros(words.offsets[-1] + len(texts) * (width - 1), np.uint64)
-    padded[ragged.ranges(starts, words.counts)] = words.hashes()
-    counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    shingles = window_hashes(padded, width)[ragged.ranges(starts, counts)]
-    distinct, offsets, _ = ragged.distinct(shingles, ragged.offsets_of(counts))
-    return distinct, offsets

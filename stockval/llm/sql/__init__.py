@@ -1,4 +1,4 @@
-"""What three of the jobs return with their default options, stated in plain DuckDB SQL.
+"""What four of the jobs return with their default options, stated in plain DuckDB SQL.
 
 The statements compare all with all, which makes them easy to verify and unfit for large data. The
 tests hold the jobs to them; the jobs themselves never use them.
@@ -11,3 +11,4 @@ _FILES = resources.files(__name__)
 NEAR_DUPLICATE_GROUPS = (_FILES / "near_duplicate_groups.sql").read_text()
 REPEATED_PASSAGES = (_FILES / "repeated_passages.sql").read_text()
 BENCHMARK_OVERLAP = (_FILES / "benchmark_overlap.sql").read_text()
+JACCARD_GROUPS = (_FILES / "jaccard_groups.sql").read_text()

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations
 from random import Random
 
 import pytest
@@ -10,27 +9,12 @@ from stockval.llm import jobs, minhash
 from stockval.llm.near_duplicates import near_duplicate_groups
 from stockval.llm.sql import NEAR_DUPLICATE_GROUPS
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, assert_as_in_sql, prose, spaced_words, table
+from tests.llm.corpus import ODD_TEXTS, assert_as_in_sql, prose, table
+from tests.llm.similar import by_all_pairs, edited, numbered
 
 pytestmark = pytest.mark.side_by_side
 
 
-def by_all_pairs(rows, width, threshold):
-    def shingles(text):
-        words = spaced_words(ascii_lower(text))
-        starts = range(max(len(words) - width + 1, min(len(words), 1)))
-        return {tuple(words[start : start + width]) for start in starts}
-
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows if doc_id is not None]
-    groups = {doc_id: {doc_id} for doc_id, _ in sets}
-    for (a, first), (b, second) in combinations(sets, 2):
-        if b not in groups[a] and (shared := len(first & second)):
-            if shared >= threshold * (len(first) + len(second) - shared):
-                merged = groups[a] | groups[b]
-                groups.update(dict.fromkeys(merged, merged))
-    return [(i, len(own), min(groups[i]), i == min(groups[i])) for i, own in sets]
-
-
 def assert_as_by_all_pairs(spark, rows, width=3, threshold="0.85", **options):
     documents = table(spark, rows).selectExpr("*", "1 AS labels", "2 AS kept", "3 AS `a.b`")
     found = near_duplicate_groups(
@@ -41,18 +25,6 @@ def assert_as_by_all_pairs(spark, rows, width=3, threshold="0.85", **options):
     return sum(not kept for *_, kept in expected)
 
 
-def edited(random, words, edits):
-    words = list(words)
-    for place in random.sample(range(len(words)), edits):
-        words[place] = random.choice(["", "the", *prose(random, 2)])
-    return words
-
-
-def numbered(random, word_lists):
-    ids = random.sample(range(-500, 5000), len(word_lists))
-    return [(doc_id, " ".join(words)) for doc_id, words in zip(ids, word_lists)]
-
-
 def test_the_sample_documents(spark, sample_dir):
     assert_as_in_sql(jobs.near_dedup(spark, sample_dir), NEAR_DUPLICATE_GROUPS, sample_dir)
 
