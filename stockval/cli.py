@@ -13,7 +13,17 @@ from typing import get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from stockval.functions.draws import ValueRange
-from stockval.plans import audit, loading, models, quality, reports, storage, streams, valuation
+from stockval.plans import (
+    audit,
+    incremental,
+    loading,
+    models,
+    quality,
+    reports,
+    storage,
+    streams,
+    valuation,
+)
 from stockval.schema import COST_WORKLIST
 from stockval.session import build_session
 from stockval.sources.external import from_rows
@@ -21,16 +31,21 @@ from stockval.sources.jdbc import Database
 
 Job = Callable[..., DataFrame]
 
+_MODULES = (valuation, audit, reports, quality, loading, incremental, storage, streams, models)
 JOBS: Mapping[str, Job] = {
     name: job
-    for module in (valuation, audit, reports, quality, loading, storage, streams, models)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
 
+def id_list(text: str) -> tuple[int, ...]:
+    return tuple(map(int, text.split(",")))
+
+
 def item_list(text: str) -> list[tuple[int]]:
-    return [(int(item),) for item in text.split(",")]
+    return [(item,) for item in id_list(text)]
 
 
 def assignment(text: str) -> tuple[str, str]:
@@ -45,6 +60,7 @@ _OPTION_TYPES: Mapping[type, tuple[Callable[[str], object], str]] = {
     str: (str, "NAME"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     ValueRange: (ValueRange.parse, "LOW:HIGH:whole|cents"),
+    tuple[int, ...]: (id_list, "ID,ID,..."),
     DataFrame: (item_list, "ITEM,ITEM,..."),
     Database: (Database, "JDBC_URL"),
 }
@@ -59,10 +75,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if hints[name] is bool:
             command.add_argument(flag, action="store_true")
             continue
-        read, shown_as = _OPTION_TYPES[next(iter(get_args(hints[name])), hints[name])]
+        read, shown_as = _OPTION_TYPES.get(hints[name]) or _OPTION_TYPES[get_args(hints[name])[0]]
         default = parameter.default
         note = None if default is None else f"default: {default}"
-        shown_as = "FOLDER" if name in ("folder", "warehouse") else shown_as
+        shown_as = "FOLDER" if name in ("folder", "warehouse", "ledger", "feeds") else shown_as
         command.add_argument(flag, type=read, default=default, metavar=shown_as, help=note)
         if read is Database:
             _add_connection_options(command)

@@ -19,11 +19,30 @@ HISTORIES = OrderedGroups(HISTORY, LAYER_ORDER)
 
 @dataclass(frozen=True)
 class Excerpt:
-    """Some whole histories of a ledger, with the attributes that a valuation reads."""
+    """Whole histories of a ledger, with the lines joined to their headers. It is valued like one."""
 
     purchases: DataFrame
     inventory: DataFrame
-    histories: OrderedGroups
+    known_histories: OrderedGroups | None = None
+
+    @cached_property
+    def histories(self) -> OrderedGroups:
+        return self.known_histories or HISTORIES.cut_for(self.purchases)
+
+    def for_unit(self, unit_id: int) -> Excerpt:
+        in_unit = F.col("unit_id") == unit_id
+        return Excerpt(self.purchases.where(in_unit), self.inventory.where(in_unit))
+
+    def at_start_of(self, day: date) -> Excerpt:
+        business_date = F.col("business_date")
+        return replace(
+            self,
+            purchases=self.purchases.where(business_date < day),
+            inventory=self.inventory.where(business_date <= day),
+        )
+
+    def narrowed_to(self, wanted: DataFrame) -> Excerpt:
+        return Excerpt(_narrowed(self.purchases, wanted), _narrowed(self.inventory, wanted))
 
 
 @dataclass(frozen=True)
@@ -84,14 +103,14 @@ class Ledger:
 
     def narrowed_to(self, wanted: DataFrame) -> Ledger:
         """A ledger that holds at least the items, and any units, that ``wanted`` names."""
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            for column in HISTORY:
-                if column in rows.columns and column in wanted.columns:
-                    rows = narrowed(rows, wanted, column)
-            return rows
-
-        headers, lines, inventory = map(narrow, self.tables.values())
+        headers, lines, inventory = (_narrowed(rows, wanted) for rows in self.tables.values())
         if headers is not self.headers:
             headers = broadcast_if_few(headers)
         return Ledger(headers, lines, inventory)
+
+
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    for column in HISTORY:
+        if column in rows.columns and column in wanted.columns:
+            rows = narrowed(rows, wanted, column)
+    return rows

@@ -23,10 +23,10 @@ from stockval.schema import (
     LEDGER_TABLES,
     PURCHASE_HEADER,
     PURCHASE_LINE,
-    Feed,
     Table,
 )
-from stockval.sources.scratch import materialize
+from stockval.sources.deliveries import Delivery
+from stockval.sources.scratch import leaves_only_result, materialize
 from stockval.sources.warehouse import Append, Replace, Upsert, Warehouse
 
 COMPUTED_COSTS = "computed_cost"
@@ -74,13 +74,13 @@ def add_opening_counts(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
 
 def refresh_costs(warehouse: Warehouse) -> None:
     """Write every count's FIFO cost to ``count_cost``, unless that is as recent as the ledger."""
-    ledger_version = max(1, *(warehouse.version_of(table.name) for table in LEDGER_TABLES))
-    if warehouse.version_of(COUNT_COSTS) < ledger_version:
+    if not warehouse.is_as_recent(COUNT_COSTS, LEDGER_TABLES):
         costs = value_counts(Ledger.from_reader(warehouse.read)).select(*COUNT_KEY, "fifo")
         warehouse.commit({COUNT_COSTS: Replace(costs)})
 
 
-def load_and_restate(warehouse: Warehouse, purchase_feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+@leaves_only_result
+def load_and_restate(warehouse: Warehouse, purchase_feeds: Delivery) -> DataFrame:
     """Load the header and line feeds, and update ``count_cost`` in the same commit.
 
     Only the histories on the accepted documents are revalued, and only costs that differ are

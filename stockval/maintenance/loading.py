@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockval.maintenance.purchases import PurchaseStore
 from stockval.operators.admission import BATCH, describe_batches, in_batches, judge_batches
 from stockval.operators.feeds import conform, malformed, parse, quarantined
 from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
 from stockval.operators.quality import constraint_audit
 from stockval.operators.rows import as_lookup, first_per_key, matching, union_all
-from stockval.schema import COST_WORKLIST, COUNT_FEED, INVENTORY, PURCHASE_HEADER, Feed, Table
+from stockval.schema import (
+    COST_WORKLIST,
+    COUNT_FEED,
+    INVENTORY,
+    PURCHASE_HEADER,
+    PURCHASE_LINE,
+    Feed,
+    Table,
+)
 from stockval.session import run_each
-from stockval.sources.scratch import materialize, materialize_all
+from stockval.sources.deliveries import Delivery
+from stockval.sources.layout import Layout
+from stockval.sources.scratch import materialize, materialize_all, temporary_stages
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
 QUARANTINE = "quarantine"
@@ -22,23 +33,37 @@ BATCH_LOG = "batch_log"
 LOADED_ROWS = "loaded_feed_row"
 
 _FEED_ROW = ["feed", "feed_id"]
+_BY_BATCH = Layout(("batch_id",))
 
 
 def create_missing(
-    warehouse: Warehouse, tables: Iterable[Table], initial_rows: Callable[[Table], DataFrame]
+    warehouse: Warehouse,
+    tables: Iterable[Table],
+    initial_rows: Callable[[Table], DataFrame],
+    layouts: Mapping[Table, Layout] | None = None,
 ) -> None:
     """Create and fill those of ``tables`` that the warehouse lacks; leave the others alone."""
     if missing := [table for table in tables if table.name not in warehouse]:
-        warehouse.commit({table.name: Replace(initial_rows(table)) for table in missing})
+        layouts = layouts or {}
+        warehouse.commit({t.name: Replace(initial_rows(t), layouts.get(t)) for t in missing})
 
 
-def set_aside(
-    warehouse: Warehouse, rows: DataFrame, lookup: Sequence[str] = ()
-) -> dict[str, Change]:
+def appended(warehouse: Warehouse, new_rows: Mapping[Table, DataFrame]) -> dict[str, Change]:
+    """The changes that add checked rows to their tables, and to the purchase store if it is kept."""
+    changes: dict[str, Change] = {table.name: Append(rows) for table, rows in new_rows.items()}
+    store, sources = PurchaseStore(warehouse), (PURCHASE_HEADER, PURCHASE_LINE)
+    if store.is_current and new_rows.keys() & sources:
+        parts = (new_rows[t] if t in new_rows else warehouse.read(t).limit(0) for t in sources)
+        changes |= store.additions(*parts)
+    return changes
+
+
+def set_aside(warehouse: Warehouse, rows: DataFrame) -> dict[str, Change]:
     """The change that adds ``rows`` to the quarantine, unless they are in it already."""
     if QUARANTINE in warehouse:
-        rows = rows.join(warehouse.read(QUARANTINE, near=rows), _FEED_ROW, "left_anti")
-    return {QUARANTINE: Append(rows, lookup)}
+        held = matching(warehouse.read(QUARANTINE, near=rows), rows, ["batch_id"])
+        rows = rows.join(held, _FEED_ROW, "left_anti")
+    return {QUARANTINE: Append(rows, _BY_BATCH)}
 
 
 def stage_feeds(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -58,12 +83,14 @@ def stage_feeds(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataFram
     return rows
 
 
-def load_batches(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
+def load_batches(warehouse: Warehouse, delivery: Delivery) -> None:
     """Append the batches that break no constraint, and quarantine the rows of the others."""
-    warehouse.commit(batch_changes(warehouse, raw))
+    if delivery.is_new:
+        with temporary_stages():
+            warehouse.commit(batch_changes(warehouse, delivery))
 
 
-def batch_changes(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> dict[str, Change]:
+def batch_changes(warehouse: Warehouse, delivery: Delivery) -> dict[str, Change]:
     """What ``load_batches`` commits. A rerun on the same rows adds nothing.
 
     ``loaded_feed_row`` lists the rows accepted so far, and ``batch_log`` has every verdict with a
@@ -71,34 +98,52 @@ def batch_changes(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> dict[s
     own. If one of them is bad, they are all refused, and what was stored before stays. A refusal is
     final: it also holds for any rows of that batch that are still to come.
     """
+    conformed = materialize_all({feed: conform(raw, feed) for feed, raw in delivery.rows.items()})
+    judged = _earlier_verdicts(warehouse, conformed)
+    if judged is not None:
+        conformed = _not_yet_judged(warehouse, conformed, judged)
 
-    def not_loaded(feed: Feed) -> DataFrame:
-        rows = conform(raw[feed], feed)
-        if LOADED_ROWS not in warehouse:
-            return rows
-        return rows.join(warehouse.read(LOADED_ROWS), _FEED_ROW, "left_anti")
-
-    conformed, judged = materialize_all({feed: not_loaded(feed) for feed in raw}), None
-    if BATCH_LOG in warehouse:
-        judged = warehouse.read(BATCH_LOG)
-        unseen = describe_batches(conformed).join(judged, [*BATCH, "fingerprint"], "left_anti")
-        conformed = materialize_all(in_batches(conformed, materialize(unseen.select(*BATCH))))
-
-    stored = {feed.target: warehouse.read(feed.target) for feed in raw}
+    stored = {feed.target: warehouse.read(feed.target, near=conformed[feed]) for feed in conformed}
     verdicts = materialize(judge_batches(conformed, stored, judged))
     accepted = in_batches(conformed, verdicts.where("verdict = 'accepted'"))
     refused = union_all(
         quarantined(rows, F.col("verdict"))
         for rows in in_batches(conformed, verdicts.where("verdict != 'accepted'")).values()
     )
+    typed = {feed.target: rows.select(*feed.target.columns) for feed, rows in accepted.items()}
+    loaded = union_all(rows.select(*_FEED_ROW, "batch_id") for rows in accepted.values())
     return {
-        **{f.target.name: Append(rows.select(*f.target.columns)) for f, rows in accepted.items()},
-        LOADED_ROWS: Append(union_all(rows.select(*_FEED_ROW) for rows in accepted.values())),
-        BATCH_LOG: Append(verdicts),
+        **appended(warehouse, typed),
+        LOADED_ROWS: Append(loaded, _BY_BATCH),
+        BATCH_LOG: Append(verdicts, _BY_BATCH),
         **set_aside(warehouse, refused),
+        **delivery.receipt,
     }
 
 
+def _earlier_verdicts(
+    warehouse: Warehouse, conformed: Mapping[Feed, DataFrame]
+) -> DataFrame | None:
+    """What earlier loads decided about these rows' batches, if they have met any of them."""
+    if BATCH_LOG not in warehouse:
+        return None
+    offered = describe_batches(conformed)
+    judged = materialize(matching(warehouse.read(BATCH_LOG, near=offered), offered, BATCH))
+    return None if judged.isEmpty() else judged
+
+
+def _not_yet_judged(
+    warehouse: Warehouse, conformed: Mapping[Feed, DataFrame], judged: DataFrame
+) -> dict[Feed, DataFrame]:
+    """Leave out the rows that are loaded, and batches that were refused exactly as they are."""
+    loaded = matching(warehouse.read(LOADED_ROWS, near=judged), judged, ["batch_id"])
+    rest = materialize_all(
+        {feed: rows.join(loaded, _FEED_ROW, "left_anti") for feed, rows in conformed.items()}
+    )
+    unseen = describe_batches(rest).join(judged, [*BATCH, "fingerprint"], "left_anti")
+    return materialize_all(in_batches(rest, materialize(unseen.select(*BATCH))))
+
+
 def latest_counts(raw: DataFrame) -> DataFrame:
     """Of the count feed's well-formed rows, the last one received for each unit, date and item."""
     rows = parse(raw, COUNT_FEED).where("well_formed").select(*COUNT_FEED.columns)
@@ -170,24 +215,14 @@ def insert_rows(warehouse: Warehouse, new_rows: Mapping[Table, DataFrame]) -> Da
         return rows
 
     tables = run_each(warehouse.spark, checked, new_rows)
-    warehouse.commit({table.name: Append(rows) for table, rows in tables.items()})
+    warehouse.commit(appended(warehouse, tables))
     return union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
         for table, rows in tables.items()
     )
 
 
-def reset(warehouse: Warehouse) -> None:
-    """Empty all tables at once and keep their schemas, so that nothing loaded so far blocks a load.
-
-    That includes results and the records of earlier loads. An empty warehouse is left untouched.
-    """
-    is_empty = run_each(warehouse.spark, lambda name: warehouse.read(name).isEmpty(), warehouse)
-    if filled := [name for name in warehouse if not is_empty[name]]:
-        emptied = {name: Replace(warehouse.read(name).limit(0)) for name in filled}
-        warehouse.commit(emptied, progress={COST_WORKLIST.name: 0})
-
-
+@temporary_stages()
 def seed(warehouse: Warehouse, units: DataFrame, spec: SeedSpec) -> None:
     """Add a generated ledger for the distinct ``units``, and merge its items into the worklist.
 
@@ -198,4 +233,4 @@ def seed(warehouse: Warehouse, units: DataFrame, spec: SeedSpec) -> None:
             raise ValueError(f"{name} already holds rows of a unit that is to be seeded")
     items = _unlisted(warehouse, generate_worklist(warehouse.spark, spec))
     generated = {**generate_ledger(units, spec).tables, COST_WORKLIST: shuffled(items, spec.seed)}
-    warehouse.commit({table.name: Append(rows) for table, rows in generated.items()})
+    warehouse.commit(appended(warehouse, generated))

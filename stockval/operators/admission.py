@@ -7,7 +7,8 @@ but the batch and the ledger. Only batches that claim the same key depend on one
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import date
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -39,6 +40,13 @@ def in_batches(feeds: Mapping[Feed, DataFrame], batches: DataFrame) -> dict[Feed
     return {feed: with_kind(rows, feed).join(batches, BATCH) for feed, rows in feeds.items()}
 
 
+def delivery_numbers(raw: Mapping[Feed, DataFrame], cutoffs: Sequence[date]) -> DataFrame:
+    """Per batch its ``delivery``: 1, and one more for each cutoff (UTC) that its last row missed."""
+    rows = union_all(with_kind(feed_rows, feed) for feed, feed_rows in raw.items())
+    missed = (f"int(max(received_at) >= TIMESTAMP '{day} 00:00:00Z')" for day in cutoffs)
+    return rows.groupBy(*BATCH).agg(F.expr(" + ".join(["min(1)", *missed])).alias("delivery"))
+
+
 def describe_batches(conformed: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per batch: ``row_count``, a ``fingerprint`` of its rows, and if all are ``well_formed``."""
     rows = union_all(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockval.functions.money import as_quantity, as_value
-from stockval.ledger import Ledger
+from stockval.ledger import Excerpt, Ledger
 from stockval.operators.lookups import counts_on, timeline
 from stockval.operators.ordered import LastSeen, OrderedGroups, RunningSum
 from stockval.schema import HISTORY, LAYER_COLUMNS
@@ -71,7 +71,7 @@ def stack_layers(histories: OrderedGroups, rows: DataFrame) -> DataFrame:
     return layers.withColumn("taken_quantity", taken)
 
 
-def stocktake_layers(ledger: Ledger, count_date: date) -> DataFrame:
+def stocktake_layers(ledger: Ledger | Excerpt, count_date: date) -> DataFrame:
     """``stack_layers`` for every history bought before ``count_date`` or counted by then."""
     ledger = ledger.at_start_of(count_date)
     counts = counts_on(ledger.inventory, count_date)

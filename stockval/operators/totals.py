@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.functions.money import as_quantity
-from stockval.ledger import Ledger
+from stockval.ledger import Excerpt, Ledger
 from stockval.operators.bands import meet_in_bands
 from stockval.operators.crossings import sum_crossings
 from stockval.operators.lookups import as_counts, timeline, with_previous, with_previous_count
@@ -105,7 +105,7 @@ def _kept_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFra
     return _total_runs(histories, accumulate(histories, purchases, counts), counts.columns)
 
 
-def stored_count_totals(ledger: Ledger) -> DataFrame:
+def stored_count_totals(ledger: Ledger | Excerpt) -> DataFrame:
     """``kept_totals`` of every stored count, each with its previous count."""
 
     def totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:

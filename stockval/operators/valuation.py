@@ -19,14 +19,19 @@ from stockval.schema import COUNT_KEY
 
 
 def _worklist_totals(
-    ledger: Ledger, worklist: DataFrame, unit_id: int, count_date: date
+    ledger: Ledger | Excerpt, worklist: DataFrame, unit_id: int, count_date: date
 ) -> DataFrame:
     layers = stocktake_layers(ledger.for_unit(unit_id).narrowed_to(worklist), count_date)
     return worklist.select("item_id").join(stack_totals(layers), "item_id", "left")
 
 
 def value_worklist(
-    ledger: Ledger, worklist: DataFrame, unit_id: int, count_date: date, *, strict: bool = False
+    ledger: Ledger | Excerpt,
+    worklist: DataFrame,
+    unit_id: int,
+    count_date: date,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """``item_id`` and ``fifo`` for every worklist row, in one unit on one date."""
     totals = _worklist_totals(ledger, worklist, unit_id, count_date)
@@ -34,7 +39,7 @@ def value_worklist(
 
 
 def value_worklist_since_count(
-    ledger: Ledger,
+    ledger: Ledger | Excerpt,
     worklist: DataFrame,
     unit_id: int,
     count_date: date,
@@ -84,7 +89,7 @@ def value_stocktake_net(ledger: Ledger, count_date: date) -> DataFrame:
     return price(stack_totals(layers)).where("base_quantity IS NOT NULL")
 
 
-def value_counts(ledger: Ledger) -> DataFrame:
+def value_counts(ledger: Ledger | Excerpt) -> DataFrame:
     """Every stored count with its layer totals, its previous count and its price."""
     return price(stored_count_totals(ledger))
 

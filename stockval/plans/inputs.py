@@ -7,10 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockval.ledger import Ledger
+from stockval.ledger import Excerpt, Ledger
 from stockval.maintenance.loading import create_missing
+from stockval.maintenance.purchases import PurchaseStore
 from stockval.schema import Feed, Table
 from stockval.sources.catalog import read_named
+from stockval.sources.deliveries import Delivery, new_files
 from stockval.sources.parquet import read_table
 from stockval.sources.scratch import fresh_folder
 from stockval.sources.warehouse import Replace, Warehouse
@@ -36,17 +38,50 @@ def open_tables(spark: SparkSession, data_dir: str) -> Reader:
     return _preferring(Warehouse(spark, data_dir), lambda table: read_table(spark, data_dir, table))
 
 
+def open_loaded_tables(spark: SparkSession, data_dir: str) -> Reader:
+    """Like ``open_tables``, but it refuses a table that has not been loaded since a reset.
+
+    A stream that started on such a table would use up its files against nothing.
+    """
+    read = open_tables(spark, data_dir)
+    if data_dir.startswith(CATALOG_PREFIX):
+        return read
+    warehouse = Warehouse(spark, data_dir)
+
+    def read_loaded(table: Table) -> DataFrame:
+        if warehouse.is_cleared(table.name):
+            raise ValueError(f"{table.name} has not been loaded since {data_dir} was reset")
+        return read(table)
+
+    return read_loaded
+
+
 def open_ledger(spark: SparkSession, data_dir: str, changed: Warehouse | None = None) -> Ledger:
     """The ledger in ``data_dir``, but for the tables of which ``changed`` holds a newer copy."""
     read = open_tables(spark, data_dir)
     return Ledger.from_reader(read if changed is None else _preferring(changed, read))
 
 
+def open_unit(spark: SparkSession, data_dir: str, unit_id: int) -> Ledger | Excerpt:
+    """At least one unit of the ledger in ``data_dir``: from its purchase store, if it keeps one."""
+    if not data_dir.startswith(CATALOG_PREFIX):
+        if (store := PurchaseStore(Warehouse(spark, data_dir))).is_current:
+            return store.excerpt(spark.sql("SELECT :id AS unit_id", {"id": unit_id}))
+    return open_ledger(spark, data_dir)
+
+
 def open_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> dict[Feed, DataFrame]:
     read = open_tables(spark, data_dir)
     return {feed: read(feed) for feed in feeds}
 
 
+def open_delivery(warehouse: Warehouse, data_dir: str, *feeds: Feed) -> Delivery:
+    """What ``warehouse`` may still have to load: a folder's new files, or whole catalog tables."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return Delivery(open_feeds(warehouse.spark, data_dir, *feeds))
+    return new_files(warehouse, data_dir, feeds)
+
+
 def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or fresh_folder(spark, "warehouse"))
 

@@ -12,6 +12,7 @@ from stockval.operators.rows import union_all
 from stockval.operators.valuation import value_listed_counts
 from stockval.plans.inputs import (
     STOCKTAKE_DATE,
+    open_delivery,
     open_feeds,
     open_ledger,
     open_tables,
@@ -48,10 +49,11 @@ def append_purchases(
 ) -> DataFrame:
     """Load incoming documents batch by batch, refusing any batch that breaks a constraint.
 
-    Returns the stored lines, with their header's unit and date where they have one.
+    Only the feed files that no earlier load has completed are read. Returns the stored lines, with
+    their header's unit and date where they have one.
     """
     store = working_copy(spark, data_dir, warehouse, PURCHASE_HEADER, PURCHASE_LINE)
-    loading.load_batches(store, open_feeds(spark, data_dir, HEADER_FEED, LINE_FEED))
+    loading.load_batches(store, open_delivery(store, data_dir, HEADER_FEED, LINE_FEED))
     lines, headers = store.read(PURCHASE_LINE), store.read(PURCHASE_HEADER)
     return lines.join(headers, "purchase_header_id", "left").select(*LEDGER_TYPES)
 
@@ -59,7 +61,7 @@ def append_purchases(
 def append_counts(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Load incoming count sheets, refusing any that breaks a constraint. Returns all counts."""
     store = working_copy(spark, data_dir, warehouse, INVENTORY)
-    loading.load_batches(store, open_feeds(spark, data_dir, COUNT_FEED))
+    loading.load_batches(store, open_delivery(store, data_dir, COUNT_FEED))
     return store.read(INVENTORY)
 
 
@@ -94,7 +96,7 @@ def load_and_value(
     every step recognises what it has already committed.
     """
     store = working_copy(spark, data_dir, warehouse, *STORED_TABLES)
-    loading.load_batches(store, open_feeds(spark, data_dir, *FEEDS))
+    loading.load_batches(store, open_delivery(store, data_dir, *FEEDS))
     loading.merge_worklist_once(store, open_tables(spark, data_dir)(WORKLIST_FEED))
     valued = value_listed_counts(Ledger.from_reader(store.read), store.read(COST_WORKLIST))
     return publish(store, "worklist_valuation", valued.select(*COUNT_KEY, "quantity", "fifo"))
@@ -109,7 +111,7 @@ def backdated_restatement(
     ledger, that table is first brought up to date. Returns the counts that this load restated.
     """
     store = working_copy(spark, data_dir, warehouse, *LEDGER_TABLES)
-    return closing.load_and_restate(store, open_feeds(spark, data_dir, HEADER_FEED, LINE_FEED))
+    return closing.load_and_restate(store, open_delivery(store, data_dir, HEADER_FEED, LINE_FEED))
 
 
 def count_cost_writeback(

@@ -2,15 +2,23 @@
 
 Run one again on the same ``warehouse`` and it goes on where it stopped. ``files_per_batch`` limits
 the size of a micro-batch. To run a stream continuously, start its ``StreamJob`` with an interval.
+
+A stream that looks into stored ledger tables finds them in ``data_dir`` too, unless ``ledger`` names
+another folder, warehouse or catalog database.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockval.plans.inputs import STOCKTAKE_DATE, open_ledger, open_tables, open_warehouse
+from stockval.ledger import Ledger
+from stockval.maintenance import loading
+from stockval.operators.rows import union_all
+from stockval.plans.inputs import STOCKTAKE_DATE, open_loaded_tables, open_tables, open_warehouse
+from stockval.plans.storage import reset_ledger
 from stockval.schema import (
     COUNT_FEED,
     COUNT_KEY,
@@ -73,13 +81,15 @@ def stream_count_valuation(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger: str | None = None,
     warehouse: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Value counts as their sheets arrive, and revalue them when corrections follow."""
     store = open_warehouse(spark, warehouse)
     counts = stream_table(spark, data_dir, COUNT_FEED, files_per_batch)
-    valuation.count_valuation(store, open_ledger(spark, data_dir), counts).catch_up()
+    read = open_loaded_tables(spark, ledger or data_dir)
+    valuation.count_valuation(store, Ledger.from_reader(read), counts).catch_up()
     return store.read(valuation.VALUED_COUNTS).select(*COUNT_KEY, "quantity", "fifo")
 
 
@@ -87,13 +97,15 @@ def stream_valuation_requests(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger: str | None = None,
     warehouse: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Answer cost requests as they arrive, each exactly once."""
     store = open_warehouse(spark, warehouse)
     requests = stream_table(spark, data_dir, VALUATION_REQUEST, files_per_batch)
-    valuation.request_answers(store, open_ledger(spark, data_dir), requests).catch_up()
+    read = open_loaded_tables(spark, ledger or data_dir)
+    valuation.request_answers(store, Ledger.from_reader(read), requests).catch_up()
     return store.read(valuation.ANSWERED_REQUESTS)
 
 
@@ -101,13 +113,15 @@ def stream_last_purchase_cost(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger: str | None = None,
     warehouse: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain the latest purchase price of every unit and item from a stream of lines."""
     store = open_warehouse(spark, warehouse)
     lines = stream_table(spark, data_dir, PURCHASE_LINE, files_per_batch)
-    valuation.last_prices(store, open_tables(spark, data_dir)(PURCHASE_HEADER), lines).catch_up()
+    read = open_loaded_tables(spark, ledger or data_dir)
+    valuation.last_prices(store, read(PURCHASE_HEADER), lines).catch_up()
     return store.read(valuation.LAST_PRICES).select(
         "unit_id", "item_id", "purchase_line_id", "business_date", "cost", "line_count"
     )
@@ -118,14 +132,43 @@ def stream_fifo_revaluation(
     data_dir: str,
     *,
     count_date: date = STOCKTAKE_DATE,
+    ledger: str | None = None,
     warehouse: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a stocktake's FIFO costs current while purchase lines arrive out of date order."""
     store = open_warehouse(spark, warehouse)
-    read = open_tables(spark, data_dir)
+    read = open_loaded_tables(spark, ledger or data_dir)
     lines = stream_table(spark, data_dir, PURCHASE_LINE, files_per_batch)
     valuation.stocktake_revaluation(
         store, read(PURCHASE_HEADER), read(INVENTORY), lines, count_date
     ).catch_up()
     return store.read(valuation.STOCKTAKE_COSTS)
+
+
+def stream_reset_replay(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count_date: date = STOCKTAKE_DATE,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Rehearse a restart on a copy of the ledger: stream, reset, reload with recounts, and replay.
+
+    Returns the stocktake's stored costs in each ``phase``: ``before`` the reset, just after the
+    ``reset``, and ``after`` the same stream has run again.
+    """
+    read, root = open_tables(spark, data_dir), open_warehouse(spark, None).root
+    opened = partial(open_warehouse, spark, root)
+    given = {table: read(table) for table in (PURCHASE_HEADER, INVENTORY)}
+    settings = {"count_date": count_date, "files_per_batch": files_per_batch}
+    stream = partial(stream_fifo_revaluation, ledger=root, warehouse=root, **settings)
+
+    loading.insert_rows(opened(), given)
+    costs = {"before": stream(spark, data_dir)}
+    reset_ledger(spark, root)
+    costs["reset"] = opened().read(valuation.STOCKTAKE_COSTS)
+    loading.insert_rows(opened(), given)
+    loading.upsert_counts(opened(), read(COUNT_FEED))
+    costs["after"] = stream(spark, data_dir)
+    return union_all(rows.selectExpr(f"'{phase}' AS phase", "*") for phase, rows in costs.items())

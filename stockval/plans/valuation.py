@@ -12,6 +12,7 @@ from stockval.plans.inputs import (
     STOCKTAKE_DATE,
     open_ledger,
     open_tables,
+    open_unit,
     open_warehouse,
     publish,
 )
@@ -32,11 +33,11 @@ def fifo_cost(
     The stock counted is taken to be the newest purchases. If they fall short, the previous count
     makes up the rest; without a count, the last purchase price is used. ``worklist`` defaults to
     the stored one. With ``strict``, data that cannot be valued fails the job instead of giving
-    null.
+    null. A warehouse on which ``store_purchases`` was run is read for this unit only.
     """
     if worklist is None:
         worklist = open_tables(spark, data_dir)(COST_WORKLIST)
-    ledger = open_ledger(spark, data_dir)
+    ledger = open_unit(spark, data_dir, unit_id)
     return valuation.value_worklist(ledger, worklist, unit_id, count_date, strict=strict)
 
 
@@ -57,7 +58,7 @@ def fifo_cost_since_count(
     """
     if worklist is None:
         worklist = open_tables(spark, data_dir)(COST_WORKLIST)
-    ledger = open_ledger(spark, data_dir)
+    ledger = open_unit(spark, data_dir, unit_id)
     return valuation.value_worklist_since_count(
         ledger, worklist, unit_id, count_date, include_count_day=include_count_day, strict=strict
     )

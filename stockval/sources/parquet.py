@@ -11,9 +11,12 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
-def write_folder(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+def write_folder(
+    rows: DataFrame, folder: str, partition_by: str | None = None, page_rows: int | None = None
+) -> None:
     """Write a new Parquet folder. Zstandard halves the size of GUIDs, which Snappy cannot."""
-    rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
+    pages = {"parquet.page.row.count.limit": page_rows} if page_rows else {}
+    rows.write.options(**pages).parquet(folder, partitionBy=partition_by, compression="zstd")
 
 
 def stream_table(

@@ -7,29 +7,27 @@ lines. Here a job writes new folders under ``data/`` and then publishes one smal
 Nothing is ever overwritten or deleted, so a DataFrame that was read before a commit stays valid.
 One job at a time may write to a warehouse; one that finds itself overtaken fails unpublished.
 
-A table that is created with a ``lookup`` key is partitioned by a hash of that key, so that Spark
-reads only the partitions of the keys that a job asks for.
+A table keeps the ``layout`` that it was created with, so that jobs can look rows up by its key.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stockval.operators.rows import first_per_key, overlay, spread, union_all
+from stockval.operators.rows import first_per_key, overlay, union_all
 from stockval.schema import Table
 from stockval.session import run_each
 from stockval.sources.folder import Folder
+from stockval.sources.layout import Layout
 from stockval.sources.parquet import write_folder
 
-# Session setting for the partitions of a new table with a lookup key. Default: one per core.
-BUCKETS_SETTING = "spark.stockval.buckets"
-
 # A change writes only its own rows, to a folder of its own. So that a long-running stream does not
 # slow its readers down, this many folders that were merged equally often are merged into one.
 FOLDERS_PER_MERGE = 8
@@ -41,7 +39,7 @@ class Replace:
     """The table holds exactly ``rows`` afterwards."""
 
     rows: DataFrame
-    lookup: Sequence[str] = ()
+    layout: Layout | None = None
 
 
 @dataclass(frozen=True)
@@ -49,19 +47,19 @@ class Append:
     """``rows`` are added to the table."""
 
     rows: DataFrame
-    lookup: Sequence[str] = ()
+    layout: Layout | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
     """``rows``, one per ``key``, replace the table's rows of the same key or are added.
 
-    Rows of the same key must agree in the ``lookup`` columns.
+    Rows of the same key must agree in the key of the table's layout.
     """
 
     rows: DataFrame
     key: Sequence[str]
-    lookup: Sequence[str] = ()
+    layout: Layout | None = None
 
 
 Change = Replace | Append | Upsert
@@ -75,52 +73,62 @@ class _Listing:
     folders: list[str]
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
-    lookup: list[str] = field(default_factory=list)
-    buckets: int = 1
+    layout: Layout | None = None
     version: int = 0
 
+    @classmethod
+    def parse(cls, entry: dict) -> _Listing:
+        return cls(**entry | {"layout": entry["layout"] and Layout(**entry["layout"])})
+
 
 class Warehouse:
-    """The tables under ``root`` as of opening, and of this object's own commits since."""
+    """The tables under ``root`` as of opening, and of this object's own commits since.
+
+    ``generation`` counts how often it was cleared. Whatever is kept outside the tables but must
+    agree with them, such as a stream's checkpoint, belongs to one generation.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.generation = 0
         self._commits = Folder(spark, f"{self.root}/commits")
         self._version = 0
         self._tables: dict[str, _Listing] = {}
         self._progress: dict[str, int] = {}
         if published := self._commits.names():
-            latest = json.loads(self._commits.read(published[-1]))
-            self._version, self._progress = latest["version"], latest["progress"]
-            self._tables = {name: _Listing(**entry) for name, entry in latest["tables"].items()}
+            self._adopt(json.loads(self._commits.read(published[-1])))
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+    def is_cleared(self, name: str) -> bool:
+        """Whether a table has not been written to since ``clear`` emptied it."""
+        return name in self and not self._tables[name].folders
 
-    def version_of(self, name: str) -> int:
-        """The number of the commit that last changed a table; 0 if there is none."""
-        return self._tables[name].version if name in self else 0
+    def is_as_recent(self, name: str, sources: Iterable[Table]) -> bool:
+        """Whether a table exists, and none of ``sources`` has changed since it last did."""
+        versions = (self._tables[table.name].version for table in sources if table.name in self)
+        return name in self and self._tables[name].version >= max(versions, default=0)
 
     def progress(self, task: str) -> int | None:
         """The number last committed for ``task``, such as a stream's micro-batch."""
         return self._progress.get(task)
 
     def read(self, table: Table | str, *, near: DataFrame | None = None) -> DataFrame:
-        """A table's rows: all, or at least those whose lookup key occurs in ``near``."""
+        """A table's rows: all, or at least those whose layout key occurs in ``near``."""
         name = table if isinstance(table, str) else table.name
         if name not in self:
             raise KeyError(f"there is no table {name} in {self.root}")
-        listing, buckets = self._tables[name], None
-        if near is not None and listing.lookup:
-            buckets = near.agg(F.collect_set(spread(listing.buckets, *listing.lookup))).first()[0]
-        rows = self._load(listing, listing.folders, buckets)
+        listing, wanted = self._tables[name], None
+        if near is not None and listing.layout:
+            columns = StructType.fromDDL(listing.schema)
+            key = StructType([columns[column] for column in listing.layout.key])
+            wanted = listing.layout.holding(near.select(*key.names).to(key))
+        rows = self._load(listing, listing.folders, wanted)
         if not listing.upserts:
             return rows
-        upserts = [self._load(listing, [folder], buckets) for folder in listing.upserts]
+        upserts = [self._load(listing, [folder], wanted) for folder in listing.upserts]
         return overlay(rows, _latest(upserts, listing.key), listing.key)
 
     def commit(
@@ -128,54 +136,79 @@ class Warehouse:
     ) -> None:
         """Apply all ``changes``, creating tables as needed, and record ``progress`` with them."""
         written = run_each(self.spark, lambda name: self._write(name, changes[name]), changes)
-        version = self._version + 1
-        written = {name: replace(listing, version=version) for name, listing in written.items()}
-        tables = {**self._tables, **written}
-        progress = {**self._progress, **(progress or {})}
-        listings = {name: asdict(listing) for name, listing in tables.items()}
-        content = {"version": version, "progress": progress, "tables": listings}
-        self._commits.publish(f"{version:012d}.json", json.dumps(content, indent=1))
-        self._version, self._tables, self._progress = version, tables, progress
+        self._publish(written, {**self._progress, **(progress or {})}, self.generation)
+
+    def clear(self) -> None:
+        """Begin a new generation: every table is empty, and all progress is forgotten.
+
+        Tables keep their columns and layouts. If nothing was written since, nothing changes.
+        """
+        if self._progress or not all(map(self.is_cleared, self._tables)):
+            empty = {name: replace(old, folders=[], upserts=[]) for name, old in self._tables.items()}
+            self._publish(empty, {}, self.generation + 1)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, safe to remove while no job is running."""
         used = {f for listing in self._tables.values() for f in listing.folders + listing.upserts}
-        present = Folder(self.spark, f"{self.root}/data").names()
-        return [f"{self.root}/data/{folder}" for folder in present if folder not in used]
+        current = {"data": used, "streams": {str(self.generation)}}
+        return [
+            f"{self.root}/{kind}/{folder}"
+            for kind in current
+            for folder in Folder(self.spark, f"{self.root}/{kind}").names()
+            if folder not in current[kind]
+        ]
+
+    def checkpoint_folder(self, stream: str) -> str:
+        return f"{self.root}/streams/{self.generation}/{stream}"
+
+    def _publish(
+        self, changed: Mapping[str, _Listing], progress: Mapping[str, int], generation: int
+    ) -> None:
+        version = self._version + 1
+        tables = self._tables | {name: replace(new, version=version) for name, new in changed.items()}
+        content = {
+            "version": version,
+            "generation": generation,
+            "progress": progress,
+            "tables": {name: asdict(listing) for name, listing in tables.items()},
+        }
+        self._commits.publish(f"{version:012d}.json", json.dumps(content, indent=1))
+        self._adopt(content)
+
+    def _adopt(self, content: dict) -> None:
+        self._version, self.generation = content["version"], content["generation"]
+        self._progress = content["progress"]
+        self._tables = {name: _Listing.parse(entry) for name, entry in content["tables"].items()}
 
     def _load(
-        self, listing: _Listing, folders: Sequence[str], buckets: Sequence[int] | None = None
+        self, listing: _Listing, folders: Sequence[str], wanted: Column | None = None
     ) -> DataFrame:
         data = f"{self.root}/data"
         paths = [f"{data}/{folder}" for folder in folders]
-        if not listing.lookup:
+        if not (listing.layout and paths):
             return self.spark.read.schema(listing.schema).parquet(*paths)
-        reader = self.spark.read.schema(f"{listing.schema}, bucket int").option("basePath", data)
-        rows = reader.parquet(*paths)
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin(buckets))
-        return rows.drop("folder", "bucket")
+        schema = ", ".join([listing.schema, *(f"{column} int" for column in Layout.COLUMNS)])
+        rows = self.spark.read.schema(schema).option("basePath", data).parquet(*paths)
+        return (rows if wanted is None else rows.where(wanted)).drop("folder", *Layout.COLUMNS)
 
     def _save(self, name: str, listing: _Listing, rows: DataFrame, merges: int = 0) -> str:
-        folder, partition = f"{name}-{uuid.uuid4().hex}{_MERGED * merges}", None
-        if listing.lookup:
+        folder, write = f"{name}-{uuid.uuid4().hex}{_MERGED * merges}", write_folder
+        if listing.layout:
             # Named like partitions, all of a table's folders can be read in one scan.
-            folder, partition = f"folder={folder}", "bucket"
-            rows = rows.withColumn(partition, spread(listing.buckets, *listing.lookup))
-            rows = rows.hint("rebalance", partition)
-        write_folder(rows, f"{self.root}/data/{folder}", partition)
+            folder, write = f"folder={folder}", listing.layout.write
+        write(rows, f"{self.root}/data/{folder}")
         return folder
 
     def _write(self, name: str, change: Change) -> _Listing:
         listing, rows = self._tables.get(name), change.rows
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         if listing is None or isinstance(change, Replace):
-            cores = str(self.spark.sparkContext.defaultParallelism)
-            buckets = int(self.spark.conf.get(BUCKETS_SETTING, cores)) if change.lookup else 1
-            listing = _Listing(schema, [], lookup=list(change.lookup), buckets=buckets)
-            return replace(listing, folders=[self._save(name, listing, rows)])
+            layout = change.layout and change.layout.sized_for(self.spark)
+            listing = _Listing(schema, [], layout=layout)
         if schema != listing.schema:
             raise ValueError(f"{name} has the columns {listing.schema}, not {schema}")
+        if not listing.folders:
+            return replace(listing, folders=[self._save(name, listing, rows)])
 
         appending = isinstance(change, Append)
         kept, due, merges = _due_for_merging(listing.folders[1:] if appending else listing.upserts)

@@ -5,6 +5,6 @@ tables end up the same for any order and grouping of the rows.
 
 State that can never expire is kept in those tables and not in Spark's state store. It is then
 committed together with the results, and adaptive execution, which Spark turns off for stateful
-queries, stays available to split hot keys. The tables are partitioned by the key that they are
-looked up by, so a micro-batch reads only the partitions of its own keys.
+queries, stays available to split hot keys. The tables are laid out by the key that they are
+looked up by, so a micro-batch skips the pages and row groups that hold none of its keys.
 """

@@ -13,6 +13,7 @@ from stockval.maintenance.loading import set_aside
 from stockval.operators.feeds import conform, malformed, parse
 from stockval.operators.rows import as_lookup, first_per_key, matching, overlay, union_all
 from stockval.schema import HEADER_FEED, LINE_FEED, Feed
+from stockval.sources.layout import Layout
 from stockval.sources.warehouse import Append, Change, Upsert, Warehouse
 from stockval.streaming.sink import StreamJob, unless_superseded
 
@@ -26,6 +27,7 @@ FEED_HEALTH = "line_feed_health"
 
 _HEADER_ID = ["purchase_header_id"]
 _LINE_ID = ["purchase_line_id"]
+_BY_HEADER = Layout(_HEADER_ID)
 _RECEIVED = "unix_micros(received_at)"
 
 
@@ -52,7 +54,7 @@ def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame)
 
     Waiting lines are held in the table, with a null unit, and not in a stream-stream join. That
     join's state could never be evicted, and it could not retract a row that an earlier delivery,
-    read later, displaces. Purchases are partitioned by line id, so a second table tells a late
+    read later, displaces. Purchases are laid out by line id, so a second table tells a late
     header which lines to look for.
     """
 
@@ -80,10 +82,10 @@ def purchase_ingest(warehouse: Warehouse, headers: DataFrame, lines: DataFrame)
             malformed(conform(_one_feed(batch, feed), feed)) for feed in (HEADER_FEED, LINE_FEED)
         )
         return {
-            RECEIVED_HEADERS: Upsert(new_headers, _HEADER_ID, lookup=_HEADER_ID),
-            RECEIVED_PURCHASES: Upsert(purchases, _LINE_ID, lookup=_LINE_ID),
-            DOCUMENT_LINES: Append(new_lines.select(*_HEADER_ID, *_LINE_ID), lookup=_HEADER_ID),
-            **set_aside(warehouse, rejects, lookup=["feed_id"]),
+            RECEIVED_HEADERS: Upsert(new_headers, _HEADER_ID, _BY_HEADER),
+            RECEIVED_PURCHASES: Upsert(purchases, _LINE_ID, Layout(_LINE_ID)),
+            DOCUMENT_LINES: Append(new_lines.select(*_HEADER_ID, *_LINE_ID), _BY_HEADER),
+            **set_aside(warehouse, rejects),
         }
 
     return StreamJob("purchase_ingest", warehouse, _both_feeds(headers, lines), changes)
@@ -157,8 +159,8 @@ def unmatched_line_alerts(
             .select(*line_columns, (F.col("received_at") + tolerance).alias("due_at"), "matched")
         )
         return {
-            HEADER_ARRIVALS: Append(new_arrivals, lookup=_HEADER_ID),
-            LINE_ALERTS: Upsert(alerts, ["feed_id"], lookup=_HEADER_ID),
+            HEADER_ARRIVALS: Append(new_arrivals, _BY_HEADER),
+            LINE_ALERTS: Upsert(alerts, ["feed_id"], _BY_HEADER),
         }
 
     return StreamJob("unmatched_line_alerts", warehouse, rows, changes)

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockval.sources.scratch import temporary_stages
 from stockval.sources.warehouse import Change, Warehouse
 
 
-@dataclass(frozen=True)
+@dataclass
 class StreamJob:
     """A stream of ``rows``, and the ``changes`` that a micro-batch of them makes to the warehouse.
 
     A micro-batch's number is committed together with its changes. When Spark replays it after a
     stop, it is therefore either applied for the first time or recognised and skipped.
 
+    The job and its checkpoint belong to one generation of the warehouse. After a reset, a job that
+    is set up anew starts from the first file, and one from before the reset can commit nothing.
+
     ``prepare`` is for work that ``changes`` would otherwise repeat: its result is cached and passed
     on in place of the micro-batch.
     """
@@ -29,13 +33,18 @@ class StreamJob:
     rows: DataFrame
     changes: Callable[[DataFrame], Mapping[str, Change]]
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    generation: int = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.generation = self.warehouse.generation
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute"."""
+        self._check_generation()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.rows.writeStream.foreachBatch(self._apply_once)
-            .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
+            .option("checkpointLocation", self.warehouse.checkpoint_folder(self.name))
             .trigger(**trigger)
             .start()
         )
@@ -48,7 +57,12 @@ class StreamJob:
             no_rows = self.warehouse.spark.createDataFrame([], self.rows.schema)
             self._apply(no_rows, number=-1)
 
+    def _check_generation(self) -> None:
+        if self.generation != self.warehouse.generation:
+            raise RuntimeError(f"{self.warehouse.root} was reset; set up {self.name} again")
+
     def _apply_once(self, batch: DataFrame, number: int) -> None:
+        self._check_generation()
         committed = self.warehouse.progress(self.name)
         if committed is None or number > committed:
             self._apply(batch, number)
@@ -56,7 +70,7 @@ class StreamJob:
             raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with ExitStack() as cleanup:
+        with temporary_stages(), ExitStack() as cleanup:
             if self.prepare:
                 batch = self.prepare(batch).persist()
                 cleanup.callback(batch.unpersist)

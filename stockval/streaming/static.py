@@ -1,8 +1,8 @@
 """Stored tables as a stream looks things up in them, at a cost that follows the micro-batch.
 
 The first micro-batch of a run reads the tables as they are, since a run may have no other. The
-second makes a copy that is partitioned by the lookup key, and from then on a micro-batch reads only
-the partitions of its own keys.
+second makes a copy that is laid out by the lookup key, and from then on a micro-batch reads only
+the pages of its own keys.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from stockval.ledger import Excerpt, Ledger
 from stockval.operators.rows import matching
 from stockval.schema import HISTORY
+from stockval.sources.layout import Layout
 from stockval.sources.scratch import fresh_folder
 from stockval.sources.warehouse import Replace, Warehouse
 
@@ -26,16 +27,16 @@ class StaticTable:
     def near(self, batch: DataFrame) -> DataFrame:
         """At least the rows whose key occurs in ``batch``."""
         used, self._used = self._used, True
-        return self.partitions_of(batch) if used else self._rows
+        return self.pages_of(batch) if used else self._rows
 
-    def partitions_of(self, batch: DataFrame) -> DataFrame:
+    def pages_of(self, batch: DataFrame) -> DataFrame:
         return self._copy.read("rows", near=batch)
 
     @cached_property
     def _copy(self) -> Warehouse:
         spark = self._rows.sparkSession
         copy = Warehouse(spark, fresh_folder(spark, "lookup"))
-        copy.commit({"rows": Replace(self._rows, lookup=self._key)})
+        copy.commit({"rows": Replace(self._rows, Layout(self._key))})
         return copy
 
 
@@ -51,5 +52,5 @@ class StaticLedger:
         used, self._used = self._used, True
         if not used:
             return self._ledger.narrowed_to(batch)
-        tables = (matching(table.partitions_of(batch), batch, HISTORY) for table in self._tables)
+        tables = (matching(table.pages_of(batch), batch, HISTORY) for table in self._tables)
         return Excerpt(*tables, self._ledger.histories.limited_to(batch))

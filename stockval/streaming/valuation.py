@@ -19,6 +19,7 @@ from stockval.operators.pricing import price
 from stockval.operators.rows import matching
 from stockval.operators.valuation import answer_requests, value_new_counts
 from stockval.schema import COUNT_FEED, COUNT_KEY, HISTORY, LAYER_ORDER
+from stockval.sources.layout import Layout
 from stockval.sources.scratch import materialize
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 from stockval.streaming.sink import StreamJob, unless_superseded
@@ -42,8 +43,8 @@ def count_valuation(warehouse: Warehouse, ledger: Ledger, count_feed: DataFrame)
         valued = value_new_counts(stored.near(batch), counts).selectExpr(
             *COUNT_KEY, "base_quantity AS quantity", "fifo", "received_at", "feed_id"
         )
-        rejects = set_aside(warehouse, malformed(conform(batch, COUNT_FEED)), lookup=["feed_id"])
-        return {VALUED_COUNTS: Upsert(valued, COUNT_KEY, lookup=COUNT_KEY), **rejects}
+        rejects = set_aside(warehouse, malformed(conform(batch, COUNT_FEED)))
+        return {VALUED_COUNTS: Upsert(valued, COUNT_KEY, Layout(COUNT_KEY)), **rejects}
 
     return StreamJob("count_valuation", warehouse, count_feed, changes)
 
@@ -78,7 +79,7 @@ def last_prices(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> S
         if LAST_PRICES in warehouse:
             held = warehouse.read(LAST_PRICES, near=purchases)
             prices = newest(matching(held, prices, HISTORY).union(prices))
-        return {LAST_PRICES: Upsert(prices, HISTORY, lookup=HISTORY)}
+        return {LAST_PRICES: Upsert(prices, HISTORY, Layout(HISTORY))}
 
     return StreamJob("last_prices", warehouse, lines, changes)
 
@@ -96,7 +97,7 @@ def stocktake_revaluation(
     table and not in per-key state, where one history would have to fit into a single value. A
     micro-batch revalues only the histories that it touches. Until then, a count's cost is null.
     """
-    if STOCKTAKE_COSTS not in warehouse:
+    if warehouse.progress(STOCKTAKE_COUNTS) is None:
         counted = counts_on(inventory, count_date).where("base_quantity IS NOT NULL")
         unvalued = inventory.where(F.col("business_date") == count_date).selectExpr(
             "unit_id", "item_id", "quantity", "CAST(NULL AS decimal(38,6)) AS fifo"
@@ -126,7 +127,7 @@ def stocktake_revaluation(
             "unit_id", "item_id", "base_quantity AS quantity", "fifo"
         )
         return {
-            STOCKTAKE_LAYERS: Append(new_layers, lookup=HISTORY),
+            STOCKTAKE_LAYERS: Append(new_layers, Layout(HISTORY)),
             STOCKTAKE_COSTS: Upsert(costs, HISTORY),
         }
 

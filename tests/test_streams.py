@@ -12,7 +12,7 @@ from stockval.cli import JOBS
 from stockval.maintenance.loading import QUARANTINE
 from stockval.plans.inputs import STOCKTAKE_DATE, open_ledger
 from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, PURCHASE_LINE, VALUATION_REQUEST
-from stockval.sources.warehouse import BUCKETS_SETTING
+from stockval.sources.layout import BUCKETS_SETTING
 from stockval.streaming import valuation
 from tests.awkward import awkward_tables
 from tests.compare import (

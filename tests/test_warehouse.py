@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from stockval.sources.warehouse import BUCKETS_SETTING, Append, Replace, Upsert, Warehouse
+from stockval.sources.layout import BUCKETS_SETTING, Layout
+from stockval.sources.warehouse import Append, Replace, Upsert, Warehouse
 from tests.compare import partitions_read, rows_of
 
 
@@ -58,7 +59,7 @@ def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, monkeyp
     warehouse = Warehouse(session, str(tmp_path))
     for turn in range(6):
         changed = prices(session, 0, 100 * (turn % 5), f"turn {turn}")
-        warehouse.commit({"prices": Upsert(changed, ["id"], lookup=["id"])})
+        warehouse.commit({"prices": Upsert(changed, ["id"], Layout(["id"]))})
     near = warehouse.read("prices", near=prices(session, 7, 8, ""))
     assert (7, "turn 4") in rows_of(near)
     assert len(partitions_read(near)) == 1
