@@ -129,11 +129,14 @@ def license_scan(spark: SparkSession, data_dir: str, *, min_coverage: float = 0.
 
 
 def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
-    """Per document: the probability of good quality, and 1 if that reaches ``threshold``."""
+    """Per document: the probability of good quality, and 1 if that reaches ``threshold``.
+
+    A repeated label row counts once. A repeated document is learned from, and returned, each time.
+    """
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
     # Labels meet the statistics rather than the texts, which are far too large to shuffle for it.
-    model = train_quality_model(with_statistics(documents).join(labels, "doc_id"))
+    model = train_quality_model(with_statistics(documents).join(labels.distinct(), "doc_id"))
     return score_quality(documents, model).select(
         "doc_id", held_out(), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import blocks, column, described, text_of
-from stockval.llm.sampling import balanced_draw, bounded_sample, fit_in_task
+from stockval.llm.sampling import LABEL_ROWS, balanced_draw, bounded_sample, fit_in_task
 from stockval.llm.words import LETTERS, Words
+from stockval.sources.scratch import temporary_stages
 
 UNDETERMINED = "und"
 
@@ -40,30 +41,32 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``votes`` holds each bucket's embedding times the softmax weights, one row per language.
+    """``embeddings`` has one column per bucket, and ``output`` one row of weights per language.
 
-    Both steps are linear, so averaging votes equals classifying the averaged embedding. The logits
-    of a text with ``n`` subwords are scaled by ``sharpness * n / (n + half_trust)``.
+    Only the directions that the softmax looks at are kept, so there are no more than languages. The
+    logits of a text with ``n`` subwords are scaled by ``sharpness * n / (n + half_trust)``.
     """
 
     languages: tuple[str, ...]
-    votes: np.ndarray
+    embeddings: np.ndarray
+    output: np.ndarray
     sharpness: float = 1.0
     half_trust: float = 16.0
     reject_below: float = MIN_SCORE
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The uncalibrated logits of the texts, and their numbers of subwords."""
-        totals, sizes = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        totals, sizes = np.zeros((len(self.embeddings), len(texts))), np.zeros((len(texts), 1))
         for buckets, offsets in _subwords(texts):
-            totals += np.column_stack([ragged.sums(own[buckets], offsets) for own in self.votes])
+            totals += [ragged.sums(own[buckets], offsets) for own in self.embeddings]
             sizes[:, 0] += np.diff(offsets)
-        return totals / np.maximum(sizes, 1), sizes
+        return np.einsum("dt,ld->tl", totals, self.output) / np.maximum(sizes, 1), sizes
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return _softmax(logits * self.sharpness * sizes / (sizes + self.half_trust))
 
 
+@temporary_stages()
 def train_language_model(
     labelled: DataFrame,
     *,
@@ -71,13 +74,17 @@ def train_language_model(
     label_column: str = "lang",
     max_rows: int = 5_000,
     max_bytes: int = 32 * 2**20,
+    label_rows: int = LABEL_ROWS,
     dimensions: int = 16,
     epochs: int = 5,
     learning_rate: float = 0.5,
     precision: float = 0.98,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit a model to a sample of at most ``max_rows`` whole texts and about ``max_bytes``.
+    """Fit a model to a sample of at most ``max_rows`` whole texts and ``max_bytes``.
+
+    The languages share both budgets evenly, and a text too long for its language's share is not
+    drawn. With more labels than can have ``label_rows`` each, the most frequent ones are learned.
 
     The rejection threshold is the lowest at which ``precision`` of the accepted calibration texts
     are right. Rows without a label or a letter are not used, and repeated rows count once. Without
@@ -87,7 +94,8 @@ def train_language_model(
         text_of(text_column).alias("text"), column(label_column).cast("string").alias("label")
     )
     usable = F.col("label").isNotNull() & F.col("text").rlike(_ANY_LETTER)
-    sample = bounded_sample(balanced_draw(examples.where(usable), "text", max_rows), max_bytes)
+    drawn = balanced_draw(examples.where(usable), "text", max_rows, label_rows)
+    sample = bounded_sample(drawn, max_rows, max_bytes)
 
     def fit(rows: pa.Table) -> dict:
         return vars(_fit(rows, dimensions, epochs, learning_rate, precision, seed))
@@ -113,8 +121,9 @@ def _fit(
     rng = np.random.default_rng(seed)
     output = rng.normal(0, dimensions**-0.5, (len(languages), dimensions)).astype(np.float32)
     bags = [bag for bag, spared in zip(_bags(texts), set_aside) if not spared]
-    votes = _descend(bags, targets[~set_aside], output, epochs, learning_rate, rng)
-    model = LanguageModel(tuple(languages), votes)
+    embeddings, output = _descend(bags, targets[~set_aside], output, epochs, learning_rate, rng)
+    rotated_output, directions = np.linalg.qr(output)
+    model = LanguageModel(tuple(languages), directions @ embeddings.T, rotated_output)
     if not set_aside.any():
         return model
     return _calibrated(model, texts.filter(set_aside), targets[set_aside], precision)
@@ -125,9 +134,10 @@ def identify_language(
 ) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and whether it is ``rejected``.
 
-    Whole texts are read, every row is kept and nothing is shuffled. A text that is null or has no
-    letter is ``und`` with score 0 and rejected, as are all texts if the model knows no language.
-    Ties go to the language first in the alphabet. Input columns of the three names are replaced.
+    Every row is kept, so an empty table stays empty, and nothing is shuffled. A very long text is
+    read whole, a stretch at a time. A text that is null or has no letter is ``und`` with score 0
+    and rejected, as are all texts if the model knows no language. Ties go to the language first in
+    the alphabet. Input columns of the three names are replaced.
     """
 
     def predict(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -185,8 +195,8 @@ def _descend(
     epochs: int,
     learning_rate: float,
     rng: np.random.Generator,
-) -> np.ndarray:
-    """Stochastic gradient descent on the cross-entropy, from the softmax weights ``output``."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Embeddings and softmax weights, by stochastic gradient descent on the cross-entropy."""
     embeddings = np.zeros((2**BUCKET_BITS, output.shape[1]), np.float32)
     turns = np.concatenate([rng.permutation(len(bags)) for _ in range(epochs)])
     for step, row in enumerate(turns):
@@ -200,7 +210,7 @@ def _descend(
         # Both steps are normalised, so that long and short texts move their logits equally far.
         embeddings[buckets] = used - np.outer(shares * (rate / (shares @ shares)), error @ output)
         output = output - np.outer(error, mean * (rate / (1 + mean @ mean)))
-    return output @ embeddings.T
+    return embeddings, output
 
 
 def _calibrated(

@@ -122,8 +122,9 @@ def score_quality(
 ) -> DataFrame:
     """Add or replace ``score``, the probability that the whole text is of good quality.
 
-    Every row is kept and nothing is shuffled. A null text scores like an empty one, whose
-    statistics are all 0.
+    Every row is kept, so an empty table stays empty, and nothing is shuffled. A null text scores
+    like an empty one, whose statistics are all 0. A very long one needs about twenty times its size
+    in memory.
     """
 
     def describe(texts: pa.Array) -> dict[str, np.ndarray]:

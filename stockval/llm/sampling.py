@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.operators.rows import spread
+from stockval.sources.scratch import materialize
 
-MAX_CLASSES = 1024
+LABEL_ROWS = 20
 
 _DRAWS = 2**31 - 1
 
 
-def balanced_draw(rows: DataFrame, by: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, about as many of each ``label``, by a hash of ``by``.
+def balanced_draw(
+    rows: DataFrame, by: str, max_rows: int, label_rows: int = LABEL_ROWS
+) -> DataFrame:
+    """About ``max_rows`` distinct rows, as many of each ``label`` as it has, by a hash of ``by``.
 
-    The added ``weight`` is the number of rows that one stands for. The draw depends on the rows
-    alone, not on their order or partitioning.
+    Each label is offered at least ``label_rows``. If that budget does not reach all labels, it goes
+    to the most frequent ones, so stray labels cannot crowd them out. The added ``weight`` is the
+    number of rows that one stands for. The draw does not depend on order or partitioning.
     """
-    counted = rows.groupBy("label").count().orderBy("count", "label").limit(MAX_CLASSES + 1)
-    classes = counted.toArrow()
-    if classes.num_rows > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} different labels")
+    commonest_first = rows.groupBy("label").count().orderBy(F.desc("count"), "label")
+    classes = commonest_first.limit(max(1, max_rows // label_rows)).toArrow().sort_by("count")
 
     # Small classes go first, and leave what they do not need to the larger ones.
     weights, room = [], max_rows
@@ -34,35 +37,46 @@ def balanced_draw(rows: DataFrame, by: str, max_rows: int) -> DataFrame:
         weights.append(size / quota)
         room -= quota
     weighted = classes.select(["label"]).append_column("weight", pa.array(weights, pa.float64()))
+    labelled = rows.join(F.broadcast(rows.sparkSession.createDataFrame(weighted)), "label")
+    return labelled.where(spread(_DRAWS, by) * F.col("weight") < _DRAWS).distinct()
 
-    return (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(weighted)), "label")
-        .withColumn("draw", spread(_DRAWS, by) * F.col("weight"))
-        .where(F.col("draw") < _DRAWS)
-        .distinct()
-        .orderBy("draw", *rows.columns)
-        .limit(max_rows)
-    )
 
+def at_most(rows: DataFrame, max_rows: int) -> DataFrame:
+    """A repeatable choice among narrow ``rows``, which turns an expected size into a bound."""
+    return rows.orderBy(F.hash(*rows.columns), *rows.columns).limit(max_rows)
 
-def bounded_sample(drawn: DataFrame, max_bytes: int) -> DataFrame:
-    """The distinct drawn ``(text, label, weight)``, shuffled, until they fill ``max_bytes``."""
-    size, shuffled = F.octet_length("text"), Window.orderBy(F.crc32("text"), "label", "text")
-    return (
-        drawn.select("text", "label", "weight")
-        .distinct()
-        .withColumn("bytes_before", F.sum(size).over(shuffled) - size)
-        .where(F.col("bytes_before") < max_bytes)
-        .drop("bytes_before")
-    )
+
+def bounded_sample(drawn: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Distinct drawn ``(text, label, weight)`` within both bounds, each with a random ``key``.
+
+    Every label has its own share of the bytes. A text that does not fit into what is left of that
+    share is passed over. The choice is made from sizes alone, before any text is gathered.
+    """
+    rows = drawn.select("text", "label", "weight").distinct()
+    rows = materialize(rows.withColumn("key", F.xxhash64("label", "text")))
+    sizes = rows.selectExpr("xxhash64(label) AS label", "key", "octet_length(text) AS size")
+    classes: dict[int, dict[int, int]] = defaultdict(dict)
+    for label, key, size in at_most(sizes, max_rows).collect():
+        classes[label][key] = size
+
+    chosen, room = [], max_bytes
+    for served, own in enumerate(sorted(classes.values(), key=lambda own: sum(own.values()))):
+        share = room // (len(classes) - served)
+        for key, size in own.items():
+            if size <= share:
+                chosen.append(key)
+                share, room = share - size, room - size
+    keys = rows.sparkSession.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}))
+    return rows.join(F.broadcast(keys), "key", "left_semi")
 
 
 def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], dict]) -> dict:
-    """The plain values that ``fit`` makes of a bounded sample, computed on an executor."""
+    """The plain values that ``fit`` makes of a shuffled ``bounded_sample``, on an executor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
-            yield pa.record_batch({"values": [pickle.dumps(fit(pa.Table.from_batches(parts)))]})
+            values = fit(pa.Table.from_batches(parts).sort_by("key"))
+            yield pa.record_batch({"values": [pickle.dumps(values)]})
 
     fitted = sample.coalesce(1).mapInArrow(run, "values binary").collect()
     return pickle.loads(fitted[0][0]) if fitted else fit(sample.limit(0).toArrow())

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import blocks, column, described, identified, text_of
-from stockval.llm.sampling import balanced_draw, bounded_sample
+from stockval.llm.sampling import LABEL_ROWS, at_most, balanced_draw, bounded_sample, fit_in_task
 from stockval.llm.words import LETTERS_AND_DIGITS, Words, byte_class, find_hashes, slice_hashes
+from stockval.sources.scratch import temporary_stages
 
 # Terms are words, their stems of these lengths in bytes, and runs of ASCII punctuation.
 STEM_BYTES = (4, 6)
 _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
 
-TERMS_PER_LINK = 2_000
 _STEPS = 300
 _UNKNOWN = -1
 
@@ -78,6 +78,7 @@ class ClassifierChain:
         return known
 
 
+@temporary_stages()
 def train_classifier_chain(
     documents: DataFrame,
     labels: DataFrame,
@@ -87,14 +88,17 @@ def train_classifier_chain(
     text_column: str = "text",
     max_rows: int = 6_000,
     max_bytes: int = 32 * 2**20,
+    label_rows: int = LABEL_ROWS,
     folds: int = 3,
     penalty: float = 0.03,
 ) -> ClassifierChain:
-    """Fit a chain to a sample of at most ``max_rows`` whole texts and about ``max_bytes``.
+    """Fit a chain to a sample of at most ``max_rows`` whole texts and ``max_bytes``.
 
     ``categories`` names columns of ``labels`` (0/1 or boolean), in the order of the chain. The
-    sample is drawn from the labels, so that no other text is shuffled. Rare combinations of labels
-    are drawn more densely and weighted back. ``penalty`` is the L1 penalty on terms.
+    sample is drawn from the labels, so that no other text is shuffled. Each combination of labels
+    has an equal share of both budgets and is weighted back; a text too long for that share is not
+    drawn. With more combinations than can have ``label_rows`` each, the most frequent are drawn
+    from. ``penalty`` is the L1 penalty on terms.
 
     A null label leaves its row out of that link only. Repeated rows count once, and rows without an
     id not at all. A category without any labelled row is predicted never to apply.
@@ -102,11 +106,20 @@ def train_classifier_chain(
     marks = (column(name).cast("boolean").cast("int") for name in categories)
     label = F.array(*(F.coalesce(mark, F.lit(_UNKNOWN)) for mark in marks))
     known = labels.select(column(id_column).cast("long").alias("doc_id"), label.alias("label"))
-    drawn = balanced_draw(known.where(F.array_max("label") != _UNKNOWN), "doc_id", max_rows)
-    texts = identified(documents, id_column, text_column)
-    sample = bounded_sample(texts.join(F.broadcast(drawn), "doc_id"), max_bytes).toArrow()
+    known = known.where(F.array_max("label") != _UNKNOWN)
+    drawn = at_most(balanced_draw(known, "doc_id", max_rows, label_rows), max_rows)
+    texts = identified(documents, id_column, text_column).join(F.broadcast(drawn), "doc_id")
+
+    def fit(sample: pa.Table) -> dict:
+        return dict(zip(categories, map(vars, _fit_chain(sample, len(categories), folds, penalty))))
+
+    links = fit_in_task(bounded_sample(texts, max_rows, max_bytes), fit)
+    return ClassifierChain(tuple(links), tuple(Link(**link) for link in links.values()))
+
+
+def _fit_chain(sample: pa.Table, length: int, folds: int, penalty: float) -> list[Link]:
     sets, weights = TermSets.of(sample["text"].combine_chunks()), sample["weight"].to_numpy()
-    answers = ragged.from_arrow(sample["label"])[0].reshape(-1, len(categories))
+    answers = ragged.from_arrow(sample["label"])[0].reshape(-1, length)
     fold = np.arange(sample.num_rows) % folds
 
     links, earlier = [], np.empty((sample.num_rows, 0))
@@ -117,13 +130,13 @@ def train_classifier_chain(
             return _fit_link(sets.rows(rows), earlier[rows], targets[rows], weights[rows], penalty)
 
         links.append(fit(True))
-        if len(links) < len(categories):
+        if len(links) < length:
             out_of_fold = np.empty(sample.num_rows)
             for held in range(folds):
                 rows = np.flatnonzero(fold == held)
                 out_of_fold[rows] = fit(fold != held).probabilities(sets.rows(rows), earlier[rows])
             earlier = np.column_stack([earlier, out_of_fold])
-    return ClassifierChain(tuple(categories), tuple(links))
+    return links
 
 
 def score_toxicity(
@@ -131,8 +144,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``CATEGORY_score`` for each category, its probability given the whole text.
 
-    Every row is kept and nothing is shuffled. A null or empty text scores like one without any
-    known term. Input columns of the same names are replaced.
+    Every row is kept, so an empty table stays empty, and nothing is shuffled. A null or empty text
+    scores like one without any known term. A very long one needs about thirty times its size in
+    memory. Input columns of the same names are replaced.
     """
     fields = [f"p{number}" for number in range(len(chain.links))]
     scores = described(
@@ -164,7 +178,7 @@ class _Design:
 def _fit_link(
     sets: TermSets, earlier: np.ndarray, targets: np.ndarray, importance: np.ndarray, penalty: float
 ) -> Link:
-    """Elastic-net logistic regression on the most telling terms, by proximal AdaGrad."""
+    """Elastic-net logistic regression on the telling terms, by proximal AdaGrad."""
     terms = _telling_terms(sets, targets)
     weights = np.zeros(len(terms) + earlier.shape[1] + 1)
     if not len(targets):
@@ -186,7 +200,7 @@ def _fit_link(
 
 
 def _telling_terms(sets: TermSets, targets: np.ndarray) -> np.ndarray:
-    """The sorted terms whose presence speaks most for the category, by a likelihood-ratio test."""
+    """The sorted terms whose presence speaks for the category, by a likelihood-ratio test."""
     in_positive = np.repeat(targets == 1, np.diff(sets.offsets))
     terms, hits = np.unique(sets.terms[in_positive], return_counts=True)
     misses = np.bincount(find_hashes(sets.terms[~in_positive], terms)[1], minlength=len(terms))
@@ -195,8 +209,7 @@ def _telling_terms(sets: TermSets, targets: np.ndarray) -> np.ndarray:
     evidence = hits * np.log(share / usual) + misses * np.log((1 - share) / (1 - usual))
     # Among so many terms, some reach this much evidence by chance.
     by_chance = np.log1p(len(terms)) / 2
-    telling = np.flatnonzero((share > usual) & (evidence > by_chance))
-    return np.sort(terms[telling[np.argsort(-evidence[telling], kind="stable")[:TERMS_PER_LINK]]])
+    return terms[(share > usual) & (evidence > by_chance)]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

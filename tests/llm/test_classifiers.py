@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from random import Random
 from statistics import mean
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from stockval.llm import jobs
+from stockval.llm import jobs, language, toxicity
 from stockval.llm.language import identify_language, train_language_model
 from stockval.llm.quality import (
     score_quality,
@@ -19,7 +22,8 @@ from stockval.llm.quality import (
 )
 from stockval.llm.sampling import balanced_draw, bounded_sample
 from stockval.llm.toxicity import score_toxicity, train_classifier_chain
-from tests.compare import rows_of
+from stockval.llm.words import slice_hashes
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, sample_rows, table
 
 pytestmark = pytest.mark.side_by_side
@@ -46,13 +50,15 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
         "IF(id % 3 = 0, 'copy', string(id)) AS text", "IF(id % 300 = 1, 'rare', 'common') AS label"
     )
     drawn = balanced_draw(examples, "text", 100)
-    sample = bounded_sample(drawn, 10**6).toArrow()
+    sample = bounded_sample(drawn, 100, 10**6).toArrow().sort_by("key")
     weights = dict(zip(sample["label"].to_pylist(), sample["weight"].to_pylist()))
     assert 50 < len(set(sample["text"].to_pylist())) == sample.num_rows <= 100
     assert weights == {"rare": 1, "common": pytest.approx(4983 / 83)}
     drawn_again = balanced_draw(examples.repartition(5), "text", 100)
-    assert bounded_sample(drawn_again, 10**6).toArrow() == sample
-    assert bounded_sample(drawn, 1).count() == 1
+    assert bounded_sample(drawn_again, 100, 10**6).toArrow().sort_by("key") == sample
+    small = bounded_sample(drawn, 100, 40).groupBy("label").agg(F.sum(F.length("text")))
+    sizes = dict(rows_of(small))
+    assert sum(sizes.values()) <= 40 and min(sizes["rare"], sizes["common"]) > 15
 
 
 def test_languages_of_the_sample_documents(spark, sample_dir):
@@ -78,6 +84,61 @@ def test_unknown_scripts_and_odd_texts_are_rejected(spark):
     assert identify_language(table(spark, []), model).collect() == []
 
 
+def four_languages(random, rows_each):
+    alphabets = {"aa": "abcdef", "bb": "defghi", "cc": "àéîöüß", "dd": "uvwxyz"}
+    return [(babble(random, letters, 20), name) for name, letters in [*alphabets.items()] * rows_each]
+
+
+def test_very_long_texts_leave_every_language_learned(spark):
+    random = Random(3)
+    rows = four_languages(random, 30) + [(babble(random, "abcdef", 9_000), "aa") for _ in range(30)]
+    model = train_language_model(table(spark, rows, "text string, lang string"), max_bytes=40_000)
+    identified = identify_language(table(spark, rows, "text string, lang string"), model)
+    assert model.languages == ("aa", "bb", "cc", "dd")
+    assert identified.where("rejected OR lang != lang_pred").isEmpty()
+
+
+def test_thousands_of_stray_labels_do_not_crowd_out_the_languages(spark):
+    random = Random(4)
+    strays = [(text, f"x{n}") for n, (text, _) in enumerate(four_languages(random, 500))]
+    labelled = table(spark, four_languages(random, 750) + strays, "text string, lang string")
+    unseen = table(spark, four_languages(random, 50), "text string, lang string")
+    identified = identify_language(unseen, train_language_model(labelled))
+    assert identified.where("rejected OR lang != lang_pred").count() <= 2
+
+
+def test_language_scores_against_a_word_by_word_computation(spark):
+    def bucket(gram):
+        hashed = int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32
+        return (hashed ^ hashed >> 15) * 0x9E3779B1 % 2**32 >> 32 - language.BUCKET_BITS
+
+    def predicted(text):
+        words = [b" %s " % word for word in re.findall(rb"[a-z\x80-\xFF]+", text.encode().lower())]
+        grams = [w[at : at + n] for w in words for n in (2, 3, 4) for at in range(len(w) - n + 1)]
+        logits = model.output @ model.embeddings[:, list(map(bucket, grams))].mean(axis=1)
+        powers = np.exp(logits * model.sharpness * len(grams) / (len(grams) + model.half_trust))
+        return model.languages[powers.argmax()], pytest.approx(max(powers) / sum(powers), rel=1e-3)
+
+    random = Random(5)
+    model = train_language_model(table(spark, four_languages(random, 20), "text string, lang string"))
+    texts = [babble(random, "abcDEFghi,9àu", words) for words in (1, 2, 3, 9, 40, 20_000, 5)]
+    documents = table(spark, enumerate(texts))
+    found = identify_language(documents, model).orderBy("doc_id").select("lang_pred", "score")
+    assert rows_of(found) == list(map(predicted, texts))
+
+    tied = identify_language(documents, replace(model, output=model.output[[2, 2, 2, 2]]))
+    assert set(rows_of(tied.select("lang_pred", "score", "rejected"))) == {("aa", 0.25, True)}
+
+
+@pytest.mark.parametrize("job", [jobs.language_id, jobs.toxicity, jobs.quality_scores])
+def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path, job):
+    changes = {"documents": {"lang": "'xx'"}, "labels": {"quality": "1 - quality", "toxic": "1"}}
+    for name, columns in changes.items():
+        wrong = {c: F.when(jobs.held_out(), F.expr(v)).otherwise(F.col(c)) for c, v in columns.items()}
+        jobs.read(spark, tiny_dir, name).withColumns(wrong).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(rows_of(job(spark, str(tmp_path))), rows_of(job(spark, tiny_dir)))
+
+
 def test_a_language_model_of_one_row_or_none(spark):
     labelled = table(spark, [("some text", "en")], "text string, lang string")
     for rows, expected in [(1, ("en", 1, False)), (0, ("und", 0, True))]:
@@ -114,6 +175,31 @@ def test_a_later_link_learns_from_the_earlier_ones(spark):
     assert accuracy("toxic") < 0.8
 
 
+def test_chain_scores_against_a_term_by_term_computation(spark):
+    """The abusive words are made up."""
+
+    def scores(text):
+        words = re.findall(rb"[0-9a-z\x80-\xFF]+", text.encode().lower())
+        terms = {word[:n] for word in words for n in (*toxicity.STEM_BYTES, None)}
+        terms.update(re.findall(rb"[!-/:-@\[-`{-~]+", text.encode()))
+        hashes, known = [slice_hashes(t, np.array([0]), np.array([len(t)]))[0] for t in terms], []
+        for link in chain.links:
+            inputs = [*(term in hashes for term in link.terms), *known, 1]
+            known.append(1 / (1 + np.exp(-link.weights @ inputs)))
+        return pytest.approx(tuple(known), abs=1e-9)
+
+    random = Random(7)
+    endings = ["", "", " Grumphing", " grumphers!!", " zork you", " GRUMPH, zork!!"]
+    texts = [" ".join(prose(random, 9, 50)) + random.choice(endings) for _ in range(300)]
+    texts.append("calm " * 300_000 + "zork")
+    rows = [(n, text, "rumph" in text.lower(), "zork" in text) for n, text in enumerate(texts)]
+    labelled = table(spark, rows, "doc_id long, text string, insult boolean, threat boolean")
+    chain = train_classifier_chain(labelled, labelled, ["insult", "threat"], max_bytes=10**6)
+    found = rows_of(score_toxicity(labelled, chain).orderBy("doc_id"))
+    assert [row[4:] for row in found] == list(map(scores, texts))
+    assert all((row[4] > 0.5, row[5] > 0.5) == row[2:4] for row in found)
+
+
 def test_toxicity_of_odd_rows_and_without_examples(spark):
     # "grumph" is a made-up insult.
     rows = [(n, f"text {n} {'grumph' * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(80)]
@@ -143,10 +229,14 @@ def test_quality_scores_are_the_posteriors_of_two_gaussians(spark):
     labelled = with_statistics(table(spark, rows, "text string, quality int")).repartition(3)
     model, points = train_quality_model(labelled), text_statistics(pa.array(texts))
 
-    densities = []
-    for gaussian, own in [(model.poor, ~labels), (model.good, labels)]:
-        assert gaussian.mean == pytest.approx(points[own].mean(axis=0))
-        precision, away = gaussian.whitener.T @ gaussian.whitener, points - gaussian.mean
+    densities, classes = [], (~labels, labels)
+    pooled = sum(own.mean() * np.cov(points[own].T, bias=True) for own in classes)
+    for own in classes:
+        trust = own.sum() / (own.sum() + points.shape[1])
+        blended = pooled + 0.8 * trust * (np.cov(points[own].T, bias=True) - pooled)
+        diagonal = np.diag(np.diag(blended))
+        covariance = diagonal + 0.95 * trust * (blended - diagonal) + 1e-6 * np.eye(len(pooled))
+        precision, away = np.linalg.inv(covariance), points - points[own].mean(axis=0)
         height = np.exp(-np.einsum("ij,jk,ik->i", away, precision, away) / 2)
         densities.append((own.sum() + 1) * np.sqrt(np.linalg.det(precision)) * height)
     scores = score_quality(table(spark, enumerate(texts)), model).orderBy("doc_id").collect()
