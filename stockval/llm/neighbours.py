@@ -1,13 +1,14 @@
 """Approximate search for the largest inner products, with a forest of hash prefixes.
 
-Each tree hashes every vector to a long string of bits, one per random hyperplane, and is stored as
-the sorted array of those strings. A query descends to its longest prefix match in each tree, and
-then ascends in all trees together, scoring the rows that it meets. It stops as soon as a row better
-than its k-th best would have been met with the chance asked for (Aumüller et al., 2019). Easy
-queries thus stop deep in the trees, and the recall holds for any data without tuning.
-
-The rows are dealt into shards of bounded size, each with a forest of its own. Every block of
-queries searches every shard, and the shards' best rows are merged.
+Each tree hashes every vector once to a long string of bits, one per random hyperplane. A tree is
+the sorted array of those strings, cut into *cells* of bounded size that are spread over the tasks.
+A prefix is an interval of that array, so a query travels only to the cells of its prefixes.
+
+A query first descends to its longest prefix match in each tree and scores the rows around it. It
+then ascends in all trees together, a few levels per round. It stops as soon as a row better than
+its k-th best would have been met with the chance asked for (Aumüller et al., 2019). Queries in
+clusters thus stop deep in the trees, and the recall holds for any data without tuning. Where the
+prefixes of all trees would cover more than a whole tree, one tree is ascended to its root instead.
 """
 
 from __future__ import annotations
@@ -21,81 +22,161 @@ from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import column
-from stockval.operators.rows import spread
+from stockval.llm.tree_cells import HIT_LIST, HITS_SCHEMA, search_cells
+from stockval.operators.rows import spread, union_all
+from stockval.sources.scratch import leaves_only_result, materialize
 
-# A string shares a 64-bit number with the number of its tree.
-STRING_BITS = 48
+# A key is the tree's number, the string, and a hash of the id that lets cells part equal strings.
+STRING_BITS, TIE_BITS = 36, 20
+MAX_TREES = 2 ** (63 - STRING_BITS - TIE_BITS) - 1
+LEVELS_PER_ROUND = 6
 
-
-class PrefixForest:
-    """An index over the rows of ``vectors``, none of which is zero."""
-
-    def __init__(self, vectors: np.ndarray, trees: int, seed: int) -> None:
-        self._vectors = vectors
-        norms = np.linalg.norm(vectors, axis=1)
-        self._radius = norms.max()
-        # Candidates are compared in single precision, which halves the memory that they touch.
-        self._coarse = (vectors / self._radius).astype(np.float32)
-        self._tolerance = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
-        # One more coordinate puts all rows on a sphere, where angles order inner products.
-        lifted = np.column_stack([vectors, np.sqrt(self._radius**2 - norms**2)])
-        shape = (trees, lifted.shape[1], STRING_BITS)
-        self._planes = np.random.default_rng(seed).standard_normal(shape)
-        self._tree_numbers = np.arange(trees) << STRING_BITS
-        strings = np.stack([_bit_strings(lifted @ planes) for planes in self._planes])
-        strings += self._tree_numbers[:, None]
-        self._rows = np.argsort(strings, axis=1).ravel()
-        # The extra string belongs to no tree, and ends the array in both directions.
-        self._strings = np.append(np.sort(strings, axis=1), trees << STRING_BITS)
-
-    def search(
-        self, query: np.ndarray, excluded: np.ndarray, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` rows met, and any that may tie with the last, with their exact scores."""
-        strings = _bit_strings(query @ self._planes[:, :-1]) + self._tree_numbers
-        low = high = np.searchsorted(self._strings, strings)
-        unseen, best, cosines = ~excluded, np.empty(0, np.int64), np.empty(0, np.float32)
-        direction = (query / np.linalg.norm(query)).astype(np.float32)
-        while True:
-            # The strings just outside the searched ranges tell how deep all trees are searched.
-            outside = np.minimum(self._strings[low - 1] ^ strings, self._strings[high] ^ strings)
-            outside.sort()
-            depth = STRING_BITS + 1 - int(outside[0]).bit_length()
-            if depth <= 0 or len(best) >= k and self._missed(cosines.min(), depth) < 1 - recall:
-                return best, np.einsum("ij,j->i", self._vectors[best], query)
-
-            # Ascend to the next level at which half of the trees have something new.
-            dropped = min(STRING_BITS, int(outside[len(outside) // 2]).bit_length())
-            prefixes = strings >> dropped
-            wider_low = np.searchsorted(self._strings, prefixes << dropped)
-            wider_high = np.searchsorted(self._strings, (prefixes + 1) << dropped)
-            starts, ends = np.concatenate([wider_low, high]), np.concatenate([low, wider_high])
-            met = np.zeros_like(unseen)
-            met[self._rows[ragged.ranges(starts, ends - starts)]] = True
-            met &= unseen
-            new = np.flatnonzero(met)
-            low, high, unseen = wider_low, wider_high, unseen ^ met
-
-            best = np.concatenate([best, new])
-            cosines = np.concatenate([cosines, self._coarse.take(new, axis=0) @ direction])
-            if len(best) > k:
-                top = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k] - self._tolerance)
-                best, cosines = best[top], cosines[top]
-
-    def _missed(self, cosine: float, depth: int) -> float:
-        """The chance that a row at this angle shares ``depth`` bits with the query in no tree."""
-        same_bit = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
-        return (1 - same_bit**depth) ** len(self._planes)
+# Bounds the cut points that are sent to the tasks. Beyond this many, cells grow instead.
+MAX_CELLS = 2**20
+_DRAWS_PER_CELL = 8
 
 
+class PrefixForest:
+    """An index over ``corpus``, which has distinct rows of an ``id`` and a usable ``vector``."""
+
+    def __init__(self, corpus: DataFrame, trees: int, cell_rows: int, seed: int) -> None:
+        if not 1 <= trees <= MAX_TREES:
+            raise ValueError(f"a forest has 1 to {MAX_TREES} trees")
+        self._trees, self._seed = trees, seed
+        self._rows, self._radius = corpus.agg(F.count("*"), F.max(_norm())).fillna(1.0).first()
+        self._hashed = materialize(corpus.withColumn("strings", self._strings(self._radius)))
+        self._cuts = corpus.sparkSession.sparkContext.broadcast(self._cut_points(cell_rows))
+
+    def search(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """Per query row: its ``id``, its ``best`` rows in order, and how many it ``scored``."""
+        waiting = materialize(
+            queries.withColumn("strings", self._strings(radius=0.0)).selectExpr(
+                "*",
+                "monotonically_increasing_id() AS query",
+                f"{STRING_BITS + 1} AS depth",
+                f"{STRING_BITS + 1} AS next_depth",
+                f"CAST(array() AS {HIT_LIST}) AS best",
+                "0L AS scored",
+            )
+        )
+        finished = [waiting.limit(0)]
+        while not waiting.isEmpty():
+            searched = materialize(self._with_next_depth(self._round(waiting, k), k, recall))
+            finished.append(searched.where("next_depth IS NULL"))
+            waiting = searched.where("next_depth IS NOT NULL")
+        return union_all(finished).select("id", "best", "scored")
+
+    def _round(self, queries: DataFrame, k: int) -> DataFrame:
+        """Search each query's prefixes of ``next_depth`` bits, and merge the hits into ``best``."""
+        dropped = f"{STRING_BITS + TIE_BITS} - next_depth"
+        cells = F.sequence(self._cell_of("low"), self._cell_of("greatest(low, high - 1)"))
+        visits = (
+            queries.select("*", F.posexplode("strings").alias("tree", "string"))
+            .where(f"next_depth > 0 OR tree = pmod(xxhash64(id), {self._trees})")
+            .withColumn("low", F.expr(f"shiftleft(shiftright(string, {dropped}), {dropped})"))
+            # An empty interval asks for the rows next to it, which are the longest matches.
+            .withColumn("high", F.expr(f"low + shiftleft(bigint(next_depth < depth), {dropped})"))
+            .withColumn("cell", F.explode(cells))
+            .withColumn("floor", F.expr(f"coalesce(-get(best, {k - 1}).loss, double('-inf'))"))
+            .select("cell", "id", "vector", "query", "low", "high", "floor")
+        )
+        entries = self._entries().withColumn("cell", self._cell_of("low"))
+        place = ("cell", F.size("vector"))
+        hits = (
+            union_all([entries, visits])
+            .repartition(*place)
+            .sortWithinPartitions(*place, F.isnotnull("query"), "low", "high")
+            .mapInArrow(lambda batches: search_cells(batches, k), HITS_SCHEMA)
+        )
+        # Many cells may answer one query, so their lists are merged in two steps.
+        hits = hits.withColumn("share", F.expr("cell % 1024"))
+        for key in (["query", "share"], ["query"]):
+            hits = hits.groupBy(*key).agg(
+                F.expr(f"{_first_distinct('flatten(collect_list(more))', k)} AS more"),
+                F.sum("seen").alias("seen"),
+            )
+        return (
+            queries.join(hits, "query", "left")
+            .withColumns(
+                {
+                    "best": F.expr(_first_distinct("coalesce(concat(best, more), best)", k)),
+                    "scored": F.expr("scored + coalesce(seen, 0)"),
+                    "depth": F.col("next_depth"),
+                }
+            )
+            .select(*queries.columns)
+        )
+
+    def _with_next_depth(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """``next_depth`` is null once ``depth`` assures the recall at the k-th best's angle."""
+        score = -F.get("best", k - 1)["loss"]
+        cosine = F.coalesce(F.try_divide(score, _norm() * self._radius), F.lit(-1.0))
+        same_bit = 1 - F.acos(F.greatest(F.lit(-0.99), F.least(cosine, F.lit(1 - 1e-9)))) / math.pi
+        per_tree = 1 - (1 - recall) ** (1 / self._trees)
+        assuring = F.least(F.floor(math.log(per_tree) / F.ln(same_bit)), F.lit(STRING_BITS))
+        # Below this level, prefixes of evenly spread strings hold no more than the first round met.
+        start = F.least("depth", F.lit((self._rows // k).bit_length()))
+        step = F.greatest(assuring, start - LEVELS_PER_ROUND)
+        step = F.when(F.pow(2, step) > self._trees, step).otherwise(0).cast("int")
+        return queries.withColumn("next_depth", F.when(assuring < F.col("depth"), step))
+
+    def _strings(self, radius: float) -> Column:
+        """Each tree's string of ``vector``, placed as in a key.
+
+        One more coordinate lifts rows onto a sphere of ``radius``, where angles order inner
+        products. For a query it stays 0.
+        """
+        trees, seed = self._trees, self._seed
+
+        @F.arrow_udf("array<long>")
+        def hashed(vectors: pa.Array) -> pa.Array:
+            values, offsets = ragged.from_arrow(vectors)
+            strings = np.empty((len(vectors), trees), np.int64)
+            for length in np.unique(np.diff(offsets)):
+                own = np.flatnonzero(np.diff(offsets) == length)
+                rows = ragged.take(values, offsets, own)[0].reshape(-1, length).astype(np.float64)
+                lift = np.sqrt(np.maximum(radius**2 - np.square(rows).sum(axis=1), 0))
+                lifted, rng = np.column_stack([rows, lift]), np.random.default_rng(seed)
+                for tree in range(trees):
+                    sides = lifted @ rng.standard_normal((length + 1, STRING_BITS)) > 0
+                    strings[own, tree] = sides @ 2.0 ** np.arange(STRING_BITS)
+            return ragged.matrix_to_arrow((np.arange(trees) << STRING_BITS | strings) << TIE_BITS)
+
+        return hashed("vector")
+
+    def _entries(self) -> DataFrame:
+        """Every row once per tree, with its key as ``low``."""
+        entries = self._hashed.select("id", "vector", F.explode("strings").alias("low"))
+        return entries.withColumn("low", F.col("low") + spread(2**TIE_BITS, "id"))
+
+    def _cut_points(self, cell_rows: int) -> np.ndarray:
+        """The keys at which cells begin. They are drawn at random, and decide only who does what."""
+        cells = min(MAX_CELLS, math.ceil(self._rows * self._trees / cell_rows))
+        stride = max(1, self._rows * self._trees // max(1, cells * _DRAWS_PER_CELL))
+        drawn = self._entries().select("low").where(spread(stride, "low") == 0)
+        keys = np.sort(drawn.limit(4 * cells * _DRAWS_PER_CELL).toArrow()["low"].to_numpy())
+        roots = np.arange(1, self._trees) << (STRING_BITS + TIE_BITS)
+        return np.union1d(keys[_DRAWS_PER_CELL::_DRAWS_PER_CELL], roots)
+
+    def _cell_of(self, key: str) -> Column:
+        cuts = self._cuts
+
+        @F.arrow_udf("long")
+        def cell(keys: pa.Array) -> pa.Array:
+            return pa.array(np.searchsorted(cuts.value, keys.to_numpy(), side="right"))
+
+        return cell(F.expr(key))
+
+
+@leaves_only_result
 def nearest_neighbours(
     queries: DataFrame,
     corpus: DataFrame,
     *,
     k: int,
     recall: float = 0.95,
-    trees: int = 64,
-    shard_rows: int = 32_768,
+    trees: int = 8,
+    cell_rows: int = 32_768,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -103,45 +184,27 @@ def nearest_neighbours(
     """Each query's ``k`` rows of largest inner product: ``query_id, rank, vec_id, score``.
 
     Each true neighbour is found with a chance of at least ``recall``; 1 makes the search exact.
-    Scores are exact, in double precision. Ranks start at 1, and ties go to the smaller id.
+    Scores are exact, in double precision. Ranks start at 1, and ties go to the smaller id. More
+    ``trees`` mean more copies of the corpus, and fewer rows scored.
 
     A query never finds a row with its own id, or one of another length. Rows without an id take no
     part, nor do vectors that are null, zero, or hold a null or non-finite number. Rows with the
-    same id count as one, with their best score. Other columns are ignored.
+    same id count as one, with their best score. If either table is empty, so is the result. Other
+    columns are ignored.
     """
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     queries, corpus = (_usable(rows, id_column, vector_column) for rows in (queries, corpus))
-    shards = max(1, math.ceil(corpus.count() / shard_rows))
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    query_blocks = math.ceil(max(queries.count() / shard_rows, cores / shards))
-
-    def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if asked.num_rows and rows.num_rows:
-            ids, forest = rows["id"].to_numpy(), PrefixForest(_matrix(rows), trees, seed)
-            repeats = len(ids) - len(np.unique(ids))
-            for query_id, query in zip(asked["id"].to_pylist(), _matrix(asked)):
-                best, scores = forest.search(query, ids == query_id, k + repeats, recall)
-                first = np.lexsort((ids[best], -scores))[: k + repeats]
-                found["query_id"] += [query_id] * len(first)
-                found["vec_id"] += ids[best[first]].tolist()
-                found["score"] += scores[first].tolist()
-        types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-        return pa.table(found, schema=pa.schema(types))
-
-    cell = ("shard", "block", "length")
-    queries = queries.select("*", spread(query_blocks, "id").alias("block"), _each(shards, "shard"))
-    corpus = corpus.select("*", _each(query_blocks, "block"))
-    corpus = corpus.withColumn("shard", spread(shards, "id", "vector"))
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # Ties go to the smaller id, so later copies of a vector can never be among the k nearest.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    corpus = corpus.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    forest = PrefixForest(materialize(corpus), trees, cell_rows, seed)
     return (
-        queries.groupBy(*cell)
-        .cogroup(corpus.groupBy(*cell))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+        forest.search(queries.distinct(), k, recall)
+        .groupBy("id")
+        .agg(F.expr(f"{_first_distinct('flatten(collect_list(best))', k)} AS best"))
+        .select("id", F.posexplode("best"))
+        .selectExpr("id AS query_id", "pos + 1 AS rank", "col.vec_id", "0 - col.loss AS score")
     )
 
 
@@ -153,22 +216,20 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    typed = rows.select(
-        column(id_column).cast("long").alias("id"),
-        column(vector_column).cast("array<double>").alias("vector"),
-    )
+    """Vectors in single precision stay so until they are scored, which halves all shuffles."""
+    typed = rows.select(column(id_column).cast("long"), column(vector_column)).toDF("id", "vector")
+    if typed.dtypes[1][1] != "array<float>":
+        typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
-    return typed.where(usable).withColumn("length", F.size("vector"))
-
-
-def _each(count: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+    return typed.where(F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return ragged.from_arrow(rows["vector"])[0].reshape(rows.num_rows, -1)
+def _norm() -> Column:
+    return F.expr("sqrt(aggregate(vector, 0D, (total, value) -> total + double(value) * value))")
 
 
-def _bit_strings(projections: np.ndarray) -> np.ndarray:
-    return ((projections > 0) @ 2.0 ** np.arange(STRING_BITS)).astype(np.int64)
+def _first_distinct(hits: str, k: int) -> str:
+    """SQL for the ``k`` best of an array of ``(loss, vec_id)``, counting each id once."""
+    is_new = f"size(kept) < {k} AND NOT array_contains(kept.vec_id, hit.vec_id)"
+    return f"""aggregate(sort_array({hits}), CAST(array() AS {HIT_LIST}),
+        (kept, hit) -> IF({is_new}, array_append(kept, hit), kept))"""
