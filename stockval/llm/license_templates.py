@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from importlib import resources
+from pathlib import Path
 
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of ``license``. A match must include every word of ``essential``."""
+    """One wording of ``license``. A match has every word of ``essential``, and none of ``vetoes``."""
 
     license: str
     text: str
     essential: str = ""
+    vetoes: str = ""
+
+
+def whole_texts(folder: Path) -> tuple[Template, ...]:
+    """A template for each file ``IDENTIFIER.txt``, as in the SPDX license list's folder of texts."""
+    files = sorted((file for file in folder.iterdir() if file.name.endswith(".txt")), key=str)
+    return tuple(Template(f.name.removesuffix(".txt"), f.read_text("utf-8").strip()) for f in files)
 
 
 # Standard grants and file headers, as their stewards publish them, under their SPDX identifiers.
@@ -38,6 +47,13 @@ _STANDARD_TEXTS = (
         except in compliance with the License. You may obtain a copy of the License at""",
         "Apache",
     ),
+    Template(
+        "MPL-1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License.""",
+        "Mozilla 1",
+        vetoes="0 2",
+    ),
     Template(
         "MPL-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
@@ -66,8 +82,10 @@ _GNU_HEADER = """is free software: you can redistribute it and/or modify it unde
 
 # The GNU licenses: identifier, the word before "General", and version.
 _GNU_LICENSES = (
+    ("GPL-1.0", "", "1"),
     ("GPL-2.0", "", "2"),
     ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library", "2"),
     ("LGPL-2.1", "Lesser", "2.1"),
     ("LGPL-3.0", "Lesser", "3"),
     ("AGPL-3.0", "Affero", "3"),
@@ -83,25 +101,32 @@ _COMMONS_TERMS = {
 }
 
 
-def _notice(license_id: str, name: str, essential: str) -> Template:
+def _notice(license_id: str, name: str, essential: str, vetoes: str = "") -> Template:
     """The core of a one-line notice, whether it says "licensed", "released" or "distributed"."""
-    return Template(license_id, f"under {name}", essential)
+    return Template(license_id, f"under {name}", essential, vetoes)
 
 
 def _gnu(license_id: str, kind: str, version: str) -> tuple[Template, Template]:
-    essential = f"GNU {kind} {version}"
+    """The GNU notices differ in a word or two, so those of the other licenses veto a match."""
+    others = {word for _, *words in _GNU_LICENSES for word in ".".join(words).split(".")}
+    rules = f"GNU {kind} {version}", " ".join(sorted(others - {kind, *version.split(".")}))
     return (
-        Template(license_id, _GNU_HEADER.format(kind=kind, version=version), essential),
-        _notice(license_id, f"the GNU {kind} General Public License, version {version}", essential),
+        Template(license_id, _GNU_HEADER.format(kind=kind, version=version), *rules),
+        _notice(license_id, f"the GNU {kind} General Public License, version {version}", *rules),
     )
 
 
+def _documentation(version: str) -> Template:
+    name = f"GNU Free Documentation License, Version {version}"
+    return Template(f"GFDL-{version}", name, name)
+
+
 def _commons(short: str, long: str) -> tuple[Template, Template]:
     license_id, name = f"CC-{short}-4.0", f"Creative Commons {long} 4.0"
     return _notice(license_id, license_id, license_id), Template(license_id, name, name)
 
 
-_WORDINGS = (
+DEFAULT_TEMPLATES = (
     *_STANDARD_TEXTS,
     Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
     Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse"),
@@ -109,12 +134,9 @@ _WORDINGS = (
     _notice("Apache-2.0", "the Apache License, Version 2.0", "Apache 2"),
     *(template for entry in _GNU_LICENSES for template in _gnu(*entry)),
     *(template for entry in _COMMONS_TERMS.items() for template in _commons(*entry)),
+    *map(_documentation, ("1.2", "1.3")),
     _notice("CC0-1.0", "CC0 1.0", "CC0"),
-)
-_TAGS = {own.license: f"SPDX-License-Identifier: {own.license}" for own in _WORDINGS}
-
-DEFAULT_TEMPLATES = (
-    *_WORDINGS,
-    *(Template(license_id, tag, tag) for license_id, tag in _TAGS.items()),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    # Verbatim copies of licenses that are usually distributed whole.
+    *whole_texts(resources.files(__package__) / "license_texts"),
 )

@@ -1,15 +1,17 @@
 """Scanning documents for license wordings by patience alignment.
 
-An alignment is tried only where one could succeed: in a window with enough of a template's words,
-including a long one that no sufficient match can do without. Arrays find those windows for a whole
-block of texts at once, so ordinary prose never reaches the word-by-word alignment.
+An alignment is tried only where one could succeed. For a short wording, that is a window with
+enough of its words, including a long one that no sufficient match can do without. For a whole
+license, it is where many of its word triples agree on a starting point. Arrays find those places
+for a block of texts at once, so ordinary prose never reaches the word-by-word alignment.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +21,24 @@ from pyspark.sql import DataFrame
 from stockval.llm.alignment import Pair, patience_alignment
 from stockval.llm.frames import described, text_of
 from stockval.llm.license_templates import DEFAULT_TEMPLATES, Template
-from stockval.llm.words import Words, byte_class, find_hashes
+from stockval.llm.words import Words, byte_class, find_hashes, window_hashes
 
 # The bytes of words: ASCII letters and digits. So typographic quotes and dashes separate words too.
 _ALPHABET = byte_class(rb"[0-9A-Za-z]")
 
+# Templates of at least this many words are located by their triples.
+WHOLE_TEXT_WORDS = 200
+
+# An SPDX tag, in lower case: identifiers joined by operators, with any parentheses, on one line.
+_IDENTIFIER = rb"[a-z0-9]+(?:[-.:][a-z0-9]+)*\+?"
+_OPERATORS = (b"or", b"and", b"with")
+_TAG = re.compile(
+    rb"spdx-license-identifier:[ \t(]*(%s(?:[ \t)]+(?:%s)[ \t(]+%s)*)"
+    % (_IDENTIFIER, b"|".join(_OPERATORS), _IDENTIFIER)
+)
+# A tag counts like a wording of this many words: more than a one-line notice, less than a header.
+_TAG_MERIT = 12
+
 _RESULT = (
     "license string, coverage double,"
     " matches array<struct<license: string, coverage: double, start: long, end: long>>"
@@ -32,35 +47,51 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class _Match:
-    """``found`` of a template's words lie between the words ``first`` and ``last`` of a block."""
+    """A match from the word ``first`` of a block to the word ``last``."""
 
     license: str
-    found: int
-    missing: int
+    coverage: float
+    merit: int
     first: int
     last: int
 
-    @property
-    def merit(self) -> int:
-        inserted = self.last - self.first + 1 - self.found
-        return self.found - self.missing - inserted
-
 
 class _Matcher:
-    """One template, prepared for the search."""
+    """One template, prepared for the alignment."""
 
     def __init__(self, template: Template, min_coverage: float) -> None:
-        split = Words.split(pa.array([template.text, template.essential]), _ALPHABET, lower=True)
-        size, hashes = split.counts[0], split.hashes()
-        self._license, self.words = template.license, hashes[:size]
-        self._essential = set(hashes[size:].tolist())
-        if not size or not self._essential <= set(self.words.tolist()):
+        parts = (template.text, template.essential, template.vetoes)
+        text, essential, vetoes = (Words.split(pa.array([p]), _ALPHABET, lower=True) for p in parts)
+        self._license, self.words = template.license, text.hashes()
+        self._essential, self._vetoes = (set(own.hashes().tolist()) for own in (essential, vetoes))
+        if not (size := len(self.words)) or not self._essential <= set(self.words.tolist()):
             raise ValueError(f"a {template.license} template is empty or lacks an essential word")
         self._needed = math.ceil(round(min_coverage * size, 6))
         self._span = math.floor(round(size / min_coverage, 6))
         # A match has every essential word, and one of any more words than it may leave out.
-        longest = self.words[np.argsort(-split.lengths[:size])[: size - self._needed + 1]]
-        self._one_of_each = [*hashes[size:, None], longest]
+        longest = self.words[np.argsort(-text.lengths)[: size - self._needed + 1]]
+        self._one_of_each = [*essential.hashes()[:, None], longest]
+        triples, places, counts = np.unique(window_hashes(self.words, 3), True, return_counts=True)
+        self.triples, self._triple_places = triples[counts == 1], places[counts == 1]
+        # Half of the triples that survive if words are edited at random, as many as may be.
+        self.votes_needed = math.ceil(len(self.triples) * min_coverage**3 / 2)
+
+    def whole_matches(
+        self, text: range, hashes: np.ndarray, places: np.ndarray, triples: np.ndarray
+    ) -> Iterator[_Match]:
+        """The matches among the words of one ``text``, given its known ``triples`` at ``places``."""
+        own, indexes = find_hashes(triples, self.triples)
+        starts = np.sort(places[own] - self._triple_places[indexes])
+        while len(starts):
+            ends = np.searchsorted(starts, starts + self._span - len(self.words), side="right")
+            first = np.argmax(ends - np.arange(len(starts)))
+            agreeing = starts[first : ends[first]]
+            if len(agreeing) < self.votes_needed:
+                return
+            start, end = max(agreeing[0], text.start), agreeing[-1] + len(self.words)
+            if pairs := self._align(hashes, start, min(end, text.stop)):
+                yield self._match(pairs)
+            starts = np.delete(starts, slice(first, ends[first]))
 
     def matches(self, words: Words, hashes: np.ndarray, known: np.ndarray) -> Iterator[_Match]:
         """The matches in a block, given the places of the words ``known`` to some template."""
@@ -72,8 +103,13 @@ class _Matcher:
             if pairs[0][0] > start:
                 pairs = max(pairs, self._align(hashes, pairs[0][0], end), key=len)
             position = pairs[-1][0] + 1
-            missing = len(self.words) - len(pairs)
-            yield _Match(self._license, len(pairs), missing, pairs[0][0], pairs[-1][0])
+            yield self._match(pairs)
+
+    def _match(self, pairs: list[Pair]) -> _Match:
+        found, first, last = len(pairs), pairs[0][0], pairs[-1][0]
+        missing, inserted = len(self.words) - found, last - first + 1 - found
+        merit = found - missing - inserted
+        return _Match(self._license, found / len(self.words), merit, first, last)
 
     def _windows(
         self, words: Words, known: np.ndarray, known_hashes: np.ndarray
@@ -99,6 +135,8 @@ class _Matcher:
         pairs = patience_alignment(window, self.words.tolist())
         if len(pairs) < self._needed or not self._essential <= {window[i] for i, _ in pairs}:
             return []
+        if not self._vetoes.isdisjoint(window[pairs[0][0] : pairs[-1][0]]):
+            return []
         return [(start + i, j) for i, j in pairs]
 
 
@@ -117,19 +155,25 @@ def scan_licenses(
     one stays that has the most aligned words less missing and inserted ones; ties go to the earlier
     place, then to the earlier template.
 
-    Every row is kept and nothing is shuffled. Without a match, as for a null or empty text, the
-    license is null, the coverage 0 and the list empty. Input columns of these names are replaced.
+    Every identifier in an ``SPDX-License-Identifier`` expression is a match too, as it is written.
+
+    Every row is kept, so an empty table stays empty, and nothing is shuffled. A very long text needs
+    about twenty times its size in memory. Without a match, as for a null or empty text, the license
+    is null, the coverage 0 and the list empty. Input columns of these names are replaced.
     """
     matchers = [_Matcher(template, min_coverage) for template in templates]
-    vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *(m.words for m in matchers)]))
+    short = [matcher for matcher in matchers if len(matcher.words) < WHOLE_TEXT_WORDS]
+    whole = [matcher for matcher in matchers if len(matcher.words) >= WHOLE_TEXT_WORDS]
+    known_words, known_triples = _union(m.words for m in short), _union(m.triples for m in whole)
 
     def scan(texts: pa.Array) -> dict[str, list]:
         words = Words.split(texts, _ALPHABET, lower=True)
         hashes = words.hashes()
-        known, by_text = find_hashes(hashes, vocabulary)[0], defaultdict(list)
-        for matcher in matchers:
-            for match in matcher.matches(words, hashes, known):
-                by_text[np.searchsorted(words.offsets, match.first, side="right") - 1].append(match)
+        known, by_text = find_hashes(hashes, known_words)[0], defaultdict(list)
+        notices = (match for matcher in short for match in matcher.matches(words, hashes, known))
+        licenses = _whole_matches(whole, known_triples, words, hashes)
+        for match in (*notices, *licenses, *_tagged(texts, words)):
+            by_text[np.searchsorted(words.offsets, match.first, side="right") - 1].append(match)
 
         found = [[] for _ in range(len(texts))]
         for row, matches in by_text.items():
@@ -143,6 +187,35 @@ def scan_licenses(
     return documents.withColumns(described(text_of(text_column), _RESULT, scan))
 
 
+def _union(hashes: Iterable[np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]))
+
+
+def _whole_matches(
+    matchers: Sequence[_Matcher], known_triples: np.ndarray, words: Words, hashes: np.ndarray
+) -> Iterator[_Match]:
+    triples = window_hashes(hashes, 3)
+    places = find_hashes(triples, known_triples)[0]
+    bounds = np.searchsorted(places, words.offsets)
+    for matcher in matchers:
+        for row in np.flatnonzero(np.diff(bounds) >= matcher.votes_needed):
+            text, own = range(*words.offsets[row : row + 2]), places[bounds[row] : bounds[row + 1]]
+            yield from matcher.whole_matches(text, hashes, own, triples[own])
+
+
+def _tagged(texts: pa.Array, words: Words) -> Iterator[_Match]:
+    """The identifiers in SPDX tags."""
+    tags = [tag.start() for tag in re.finditer(b"spdx-", words.data)]
+    for row in np.unique(np.searchsorted(words.text_starts, tags, side="right") - 1):
+        text, (origin, end) = texts[row].as_py().encode(), words.text_starts[row : row + 2]
+        for tag in _TAG.finditer(words.data, origin, end):
+            for name in re.compile(_IDENTIFIER).finditer(words.data, *tag.span(1)):
+                if name[0] not in _OPERATORS:
+                    first, after = np.searchsorted(words.starts, name.span())
+                    written = text[name.start() - origin : name.end() - origin].decode()
+                    yield _Match(written, 1.0, _TAG_MERIT, first, after - 1)
+
+
 def _without_overlaps(matches: list[_Match]) -> Iterator[_Match]:
     """The best match first, then each next best that shares no word with a better one."""
     taken: set[int] = set()
@@ -157,7 +230,7 @@ def _report(match: _Match, words: Words, row: int) -> dict[str, object]:
     origin = words.text_starts[row]
     return {
         "license": match.license,
-        "coverage": match.found / (match.found + match.missing),
+        "coverage": match.coverage,
         "start": words.starts[match.first] - origin,
         "end": words.starts[match.last] + words.lengths[match.last] - origin,
     }

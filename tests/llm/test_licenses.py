@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+import textwrap
 from itertools import combinations, pairwise
 from random import Random
 
@@ -95,3 +97,68 @@ def test_own_templates_odd_rows_and_no_rows(spark):
     assert scan_licenses(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="essential"):
         scan_licenses(documents, [Template("Own", "some words", essential="other")])
+
+
+def test_whole_rewrapped_and_edited_licenses_give_their_own_ids(spark):
+    random, whole = Random(4), [own for own in DEFAULT_TEMPLATES if len(own.text) > 5000]
+    assert {"LGPL-2.0", "LGPL-3.0", "MPL-1.1", "CC0-1.0", "GFDL-1.3"} <= {t.license for t in whole}
+
+    def variants(text):
+        edits = [[word] for word in text.split()]
+        for place in random.sample(range(len(edits)), len(edits) // 12):
+            edits[place] = prose(random, random.randrange(3))
+        yield text
+        yield textwrap.fill(text, 50, initial_indent=" * ", subsequent_indent=" * ")
+        yield "Copyright 2020. All rights reserved. " + " ".join(sum(edits, []))
+
+    rows = scanned(spark, [text for template in whole for text in variants(template.text)])
+    assert [row.license for row in rows] == [own.license for own in whole for _ in range(3)]
+    assert all(0.85 < row.coverage < 1 for row in rows[2::3])
+
+    (bundle,) = scanned(spark, ["\n".join(template.text for template in whole * 2)])
+    assert [match[:2] for match in bundle.matches] == [(own.license, 1) for own in whole * 2]
+
+
+def test_a_word_of_another_license_vetoes_a_notice(spark):
+    notice = "Distributed under the GNU {} General Public License, version {}."
+    kinds = [("", "2"), ("Library", "2"), ("Lesser", "2.1"), ("Affero", "2"), ("Library", "3")]
+    rows = scanned(spark, [notice.format(*kind) for kind in kinds])
+    assert [row.license for row in rows] == ["GPL-2.0", "LGPL-2.0", "LGPL-2.1", None, None]
+
+
+def test_every_identifier_of_a_tag_is_reported(spark):
+    tags = {
+        "Apache-2.0 OR GPL-3.0": ["Apache-2.0", "GPL-3.0"],
+        "MIT-0 */ int main": ["MIT-0"],
+        "EPL-2.0.\nOR not": ["EPL-2.0"],
+        "(GPL-2.0+ WITH Linux-syscall-note) and (LicenseRef-x OR MIT)": [
+            *("GPL-2.0+", "Linux-syscall-note", "LicenseRef-x", "MIT")
+        ],
+        "": [],
+    }
+    rows = scanned(spark, [f"é // SPDX-License-Identifier: {tag}" for tag in tags])
+    assert [[match.license for match in row.matches] for row in rows] == list(tags.values())
+    assert rows[0].license == "Apache-2.0"
+
+
+def test_ties_go_to_the_earlier_place_and_then_the_earlier_template(spark):
+    templates = [Template("A", "keep it"), Template("B", "use it"), Template("C", "use it")]
+    (row,) = scanned(spark, ["use it, keep it"], templates)
+    assert (row.license, [match.license for match in row.matches]) == ("B", ["B", "A"])
+
+
+def test_the_window_filter_against_aligning_at_every_word(spark):
+    random, wording = Random(5), "you may copy and change this work as you please".split()
+
+    def has_match(text):
+        words = re.findall(r"\w+", text)
+        windows = (words[start : start + 12] for start, w in enumerate(words) if w in wording)
+        return any(len(patience_alignment(window, wording)) >= 8 for window in windows)
+
+    def garbled():
+        edits = (random.choice([[word]] * 7 + [[], [word, "x"], ["you"]]) for word in wording)
+        return " ".join([*random.choices(["x", *wording], k=4), *sum(edits, []), "x"])
+
+    texts = [garbled() for _ in range(1000)]
+    found = [bool(row.matches) for row in scanned(spark, texts, [Template("A", " ".join(wording))])]
+    assert found == list(map(has_match, texts)) and 300 < sum(found) < 900
