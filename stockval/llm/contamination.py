@@ -4,6 +4,9 @@ Of the k-grams within any stretch of ``span`` words, winnowing keeps the one wit
 (Schleimer, Wilkerson and Aiken, 2003). Two texts that share such a stretch keep the same k-gram of
 it. So joining the kept fingerprints finds every shared window, from a fraction of the k-grams. Each
 hit is then extended to the windows around it, and those are compared word for word.
+
+Many items may share a window, such as an instruction. So a window carries only the name of its set
+of items, and each combination of such sets is spelled out once, however many documents have it.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockval.llm.frames import column, text_of
 from stockval.operators.rows import as_lookup, broadcast_if_few
-from stockval.sources.scratch import materialize
+from stockval.sources.scratch import leaves_only_result, materialize
 
 # Digits, lower-case letters and everything beyond ASCII. Written as a negated class, the same
 # pattern splits texts several times slower.
@@ -28,6 +31,7 @@ MAX_GRAM_WORDS = 5
 _POSITION_BITS = 2**31 - 1
 
 
+@leaves_only_result
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -49,7 +53,8 @@ def find_contamination(
 
     Every row is judged on its own text and returned, also with a null or repeated id. Null texts
     have no words, and items without words match nothing. Items of the same id count as one; an item
-    without an id hits words but is not listed.
+    without an id hits words but is not listed. A very long text is held as one array of words. No
+    documents give no rows, and no items give no hits.
     """
     text = text_of(text_column)
     key = F.struct(column(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
@@ -58,9 +63,11 @@ def find_contamination(
     spans = sorted(windows.agg(F.collect_set("span")).first()[0]) or [window_words]
 
     hits = materialize(_fingerprint_hits(texts, _window_fingerprints(windows, spans), spans))
-    found = _extended(texts, hits.where("starts IS NOT NULL"), windows)
+    owners = materialize(_window_owners(windows))
+    found = materialize(_found(_occurrences(texts, hits.where("starts IS NOT NULL"), owners)))
+    found = found.join(as_lookup(_item_lists(found, owners)), "item_sets")
     rows, n_hit = hits.where("stands_for_row"), F.coalesce("n_hit", F.lit(0))
-    return rows.join(as_lookup(found), "key", "left").select(
+    return rows.join(found, "key", "left").select(
         "key.doc_id",
         "n_words",
         n_hit.alias("n_hit"),
@@ -178,17 +185,30 @@ def _fingerprint_hits(texts: DataFrame, fingerprints: DataFrame, spans: Sequence
     )
 
 
-def _extended(texts: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFrame:
-    """The windows that really occur around the hits, gathered once per id and text."""
+def _window_owners(windows: DataFrame) -> DataFrame:
+    """Each distinct window and item, with ``item_set``, a name for all items of that window."""
+    window = ["window", "length"]
+    owners = windows.select(
+        "item_id", F.size("words").alias("length"), F.array_join("words", " ").alias("window")
+    ).distinct()
+    names = owners.groupBy(window).agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+    return owners.join(as_lookup(names), window)
+
+
+def _occurrences(texts: DataFrame, hits: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per id, text and window that really occurs around one of its hits."""
+    # Start and length are packed into one number, whose repeats are dropped in linear time.
+    places = """flatten(transform(hits, hit -> transform(
+        sequence(hit.first, hit.last), start -> shiftleft(bigint(start), 32) + hit.length)))"""
     hits = hits.groupBy("key").agg(F.flatten(F.collect_set("starts")).alias("hits"))
     candidates = (
         texts.join(broadcast_if_few(hits.select("key")), "key", "left_semi")
         .dropDuplicates(["key"])
         .join(hits, "key")
         .select("key", "hits", _words(F.col("text")).alias("words"))
-        .select("key", "words", F.inline("hits"))
-        .select("key", "words", "length", F.explode(F.sequence("first", "last")).alias("start"))
-        .where("start >= 1")
+        .selectExpr("key", "words", f"explode(array_distinct({places})) AS place")
+        .where(f"place >= {2**32}")
+        .selectExpr("*", f"int(place div {2**32}) AS start", f"int(place % {2**32}) AS length")
         .select(
             "key",
             (F.col("start") - 1).alias("start"),
@@ -196,20 +216,32 @@ def _extended(texts: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFram
             F.array_join(F.slice("words", F.col("start"), F.col("length")), " ").alias("window"),
         )
     )
-    wanted = windows.select(
-        "item_id", F.size("words").alias("length"), F.array_join("words", " ").alias("window")
-    )
+    return candidates.join(as_lookup(owners.drop("item_id").distinct()), ["window", "length"])
+
+
+def _found(occurrences: DataFrame) -> DataFrame:
     return (
-        candidates.join(as_lookup(wanted.distinct()), ["window", "length"])
-        .groupBy("key")
+        occurrences.groupBy("key")
         .agg(
-            F.sort_array(F.collect_set(F.struct("start", "length"))).alias("matches"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_list(F.struct("start", "length"))).alias("matches"),
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
         )
         .withColumn("n_hit", _covered(F.col("matches")))
     )
 
 
+def _item_lists(found: DataFrame, owners: DataFrame) -> DataFrame:
+    """The ``item_ids`` of each combination of ``item_sets`` that some document has."""
+    return (
+        found.select("item_sets")
+        .distinct()
+        .withColumn("item_set", F.explode("item_sets"))
+        .join(as_lookup(owners.select("item_set", "item_id").distinct()), "item_set")
+        .groupBy("item_sets")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+
+
 def _covered(matches: Column) -> Column:
     """The number of words in the union of sorted, possibly overlapping matches."""
 

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from stockval.llm import jobs
+from stockval.llm import contamination, jobs
 from stockval.llm.contamination import find_contamination
 from stockval.llm.sql import BENCHMARK_OVERLAP
 from tests.compare import assert_same_rows, rows_of
@@ -87,6 +87,23 @@ def test_every_repeat_of_a_frequent_row_is_returned(spark):
     assert_same_rows(rows_of(counted), [(41, 40, True, 10_000), (1, 0, False, 20_000)])
 
 
+def test_an_instruction_that_thousands_of_items_share(spark):
+    random = Random(1)
+    instruction = " ".join(prose(random, 30))
+    items = [(number, f"{instruction} q{number // 2} now") for number in range(2000)]
+    rows = [(number, f"see {instruction} q{number * 9}") for number in range(200)]
+    documents, benchmark = table(spark, rows), table(spark, items, ITEMS)
+    found = find_contamination(documents, benchmark).drop("matches").collect()
+    assert_same_rows([(*r[:3], tuple(r[3]), r[4]) for r in found], by_all_windows(rows, items))
+
+    windows = contamination._item_windows(benchmark, "item_id", "text", 13)
+    everywhere = "array(named_struct('first', -5, 'last', 40, 'length', 13)) AS starts"
+    texts = documents.selectExpr("doc_id AS key", "text")
+    hits = texts.selectExpr("key", everywhere)
+    joined = contamination._occurrences(texts, hits, contamination._window_owners(windows))
+    assert joined.count() == sum(row.n_hit - 12 for row in found)
+
+
 def test_empty_tables(spark):
     clean = find_contamination(table(spark, [(1, "a b")]), table(spark, [], ITEMS))
     assert rows_of(clean) == [(1, 2, 0, [], [], False)]
