@@ -4,7 +4,8 @@
 2. The forest (``minhash``) proposes a bounded number of partners for each representative.
 3. Pairs are confirmed on their full sets, the most promising first. A pair whose documents are
    already connected is never compared, so the work on a group follows its size, not its pairs.
-4. Regions too crowded to be searched whole are completed exactly (``crowds``).
+4. A region crowded by near copies or by a common template is too large to be searched whole. If it
+   is not connected by then, it is completed exactly (``prefix_join``).
 """
 
 from __future__ import annotations
@@ -12,20 +13,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockval.llm import crowds, minhash
-from stockval.llm.crowds import at_least
+from stockval.llm import minhash
 from stockval.llm.frames import identified
+from stockval.llm.prefix_join import PrefixJoin
+from stockval.llm.shingles import exact_threshold, with_shingles
 from stockval.operators.components import connected_components, with_component
-from stockval.operators.rows import as_lookup, broadcast_if_few, union_all
-from stockval.sources.scratch import materialize
+from stockval.operators.rows import as_lookup, broadcast_if_few, matching
+from stockval.sources.scratch import leaves_only_result, materialize
 
 # How many of its closest candidates each component tries before all that remain are tried.
 FIRST_CHOICES = 2
 
 
+@leaves_only_result
 def near_duplicate_groups(
     documents: DataFrame,
     *,
@@ -43,14 +46,12 @@ def near_duplicate_groups(
     smallest id reachable over links, and its document is the one ``kept``. No link is false, and
     one exactly at the threshold is overlooked with a chance of at most ``miss_rate``.
 
-    A text shorter than a shingle is one shingle. A null or blank text has none and stays alone.
-    Rows without an id are left out. Rows with the same id are all returned, in one component, which
-    any of their texts can link. Other columns are ignored.
+    A text shorter than a shingle is one shingle. A null or blank text has none and stays alone. A
+    very long text is read whole, at about a hundred bytes of memory per word. Rows without an id
+    are left out. Rows with the same id are all returned, in one component, which any of their texts
+    can link. An empty table gives an empty one, and other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    texts = identified(documents, id_column, text_column)
-    share = Fraction(threshold).limit_denominator()
+    texts, share = identified(documents, id_column, text_column), exact_threshold(threshold)
     trees = minhash.trees_needed(threshold, miss_rate / 2)
     signatures = materialize(minhash.with_signatures(texts, shingle_words, trees))
     filled = signatures.where("n_shingles > 0")
@@ -64,15 +65,12 @@ def near_duplicate_groups(
     members = proposed.where("b IS NULL").selectExpr("crowd", "a AS doc_id")
     involved = _only(texts, _ids(pairs).union(members.select("doc_id")))
     # A pair would otherwise be compared once for every combination of its repeated rows.
-    sets = materialize(minhash.with_shingles(involved, shingle_words).distinct())
+    sets = materialize(with_shingles(involved, shingle_words).distinct())
 
     components = pairs.selectExpr("a AS node", "b AS root").limit(0)
     components = _merge(components, _first_choices(_open(pairs, components)), sets, share)
-    entries = materialize(crowds.prefix_entries(members, sets, components, share))
-    central = _open(screen.plausible(crowds.centre_pairs(entries, share)), components)
-    second_choices = union_all([central, _first_choices(_open(pairs, components))])
-    components = _merge(components, second_choices, sets, share)
-    pairs = pairs.union(screen.plausible(crowds.remaining_pairs(entries, components, share)))
+    if not (crowded := materialize(_in_open_crowds(members, components))).isEmpty():
+        components = PrefixJoin(_only(sets, crowded), share).connecting_links(components)
     components = _merge(components, _open(pairs, components), sets, share)
 
     first_copy = as_lookup(originals.selectExpr("digest", "doc_id AS root"))
@@ -95,7 +93,7 @@ class _Screen:
         sizes = ("n_shingles_a", "n_shingles_b")
         return (
             _with_both(pairs.select("a", "b"), self.signatures, "n_shingles", "labels")
-            .where(at_least(F.least(*sizes), self.threshold, F.greatest(*sizes)))
+            .where(_at_least(F.least(*sizes), self.threshold, F.greatest(*sizes)))
             .select("a", "b", minhash.label_distance("labels_a", "labels_b").alias("distance"))
             .where(F.col("distance") <= self.distance_limit)
         )
@@ -124,6 +122,13 @@ def _open(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.where("component_a != component_b")
 
 
+def _in_open_crowds(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The ids of the members of those crowds that still span several components."""
+    members = with_component(members, components, "doc_id", "component")
+    crowds = members.groupBy("crowd").agg(F.expr("min(component) != max(component) AS mixed"))
+    return matching(members, crowds.where("mixed"), ["crowd"]).select("doc_id").distinct()
+
+
 def _first_choices(open_pairs: DataFrame) -> DataFrame:
     closest_first = Window.partitionBy("chooser").orderBy("distance", "a", "b")
     return (
@@ -142,6 +147,11 @@ def _merge(
         return components
     overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
     both_sizes = F.size("shingles_a").cast("long") + F.size("shingles_b")
-    similar = at_least(overlap, threshold / (1 + threshold), both_sizes)
+    similar = _at_least(overlap, threshold / (1 + threshold), both_sizes)
     links = _with_both(pairs, _only(sets, _ids(pairs)), "shingles").where(similar)
     return connected_components(components.union(links.select("a", "b")))
+
+
+def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    """``part >= share * whole`` in whole numbers."""
+    return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator

@@ -10,7 +10,8 @@ from stockval.llm.near_duplicates import near_duplicate_groups
 from stockval.llm.sql import NEAR_DUPLICATE_GROUPS
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_as_in_sql, prose, table
-from tests.llm.similar import by_all_pairs, edited, numbered
+from tests.llm.similar import by_all_pairs, edited, numbered, templated
+from tests.reads import stages_left, with_own_scratch
 
 pytestmark = pytest.mark.side_by_side
 
@@ -52,6 +53,12 @@ def test_crowded_regions_lose_no_link(spark):
     assert 350 < assert_as_by_all_pairs(spark, numbered(random, word_lists), leaf_size=2) < 900
 
 
+def test_templated_pages_lose_no_link_and_leave_only_the_result(spark, tmp_path):
+    rows = numbered(Random(5), templated(Random(5), 900, values=8))
+    assert 20 < assert_as_by_all_pairs(with_own_scratch(spark, tmp_path), rows) < 800
+    assert stages_left(tmp_path) == 1
+
+
 def test_the_forest_proposes_a_bounded_number_of_partners(spark):
     random = Random(3)
     base = prose(random, 200)
