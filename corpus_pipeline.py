@@ -2,8 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return the documents that they keep, with the columns that they were given. Extra
-columns pass through whatever their names. A null text counts as an empty one, and an empty table
-stays empty.
+columns pass through whatever their names. A null text counts as an empty one, a very long one is
+read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,23 +19,37 @@ from stockval.llm.near_duplicates import near_duplicate_groups
 from stockval.llm.packing import cut_into_pieces, pack
 from stockval.llm.substrings import remove_repeated_passages
 from stockval.operators.rows import broadcast_if_few, first_per_key
-from stockval.sources.scratch import materialize
+from stockval.sources.scratch import leaves_only_result, materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language a model learned from their ``lang`` labels rejects.
 
-    That includes null texts and those without a letter, and all documents if none is labelled.
+    That includes null texts and those without a letter. If no document is labelled there is nothing
+    to judge by, and all are kept.
     """
-    identified = identify_language(aside(docs, "text"), train_language_model(docs))
-    return restored(identified.where("NOT rejected"), docs)
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    return restored(identify_language(aside(docs, "text"), model).where("NOT rejected"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, with its smallest id. Rows without id go."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    rows = aside(docs, "doc_id", "text").join(kept, "doc_id", "left_semi")
-    return restored(first_per_key(rows, ["doc_id"], F.desc("text")), docs)
+    """Keep one row of each group of near duplicates, with its smallest id. Rows without id go.
+
+    Of several rows with that id, the one with the greatest text stays, and then the one whose other
+    columns are greatest when written as JSON. Only such rows are shuffled to be compared.
+    """
+    ids = materialize(near_duplicate_groups(docs).groupBy("doc_id", "kept").count())
+    rows = aside(docs, "doc_id", "text").where("doc_id IS NOT NULL")
+
+    def with_ids(condition: str, how: str) -> DataFrame:
+        return rows.join(broadcast_if_few(ids.where(condition).select("doc_id")), "doc_id", how)
+
+    single = with_ids("NOT kept OR count > 1", "left_anti")
+    repeated = with_ids("kept AND count > 1", "left_semi")
+    chosen = first_per_key(repeated, ["doc_id"], F.desc("text"), F.to_json("others").desc())
+    return restored(single.unionByName(chosen), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +88,10 @@ STAGES = [
 ]
 
 
+@leaves_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
     docs = jobs.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = leaves_only_result(stage)(spark, docs, sf_dir)
     return docs

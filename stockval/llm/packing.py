@@ -27,7 +27,7 @@ from stockval.llm import ragged
 from stockval.llm.frames import aside, blocks, column, identified, restored
 from stockval.llm.tokens import TOKEN_BLOCK_BYTES, Vocabulary
 from stockval.operators.rows import union_all
-from stockval.sources.scratch import materialize
+from stockval.sources.scratch import leaves_only_result, materialize
 
 ID_BYTES = 4
 
@@ -48,8 +48,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is just ``end_id``.
-    Rows without an id are left out, and repeated rows give repeated pieces. Other columns are
-    ignored.
+    Rows without an id are left out, and repeated rows give repeated pieces. A very long text is
+    encoded whole before it is cut. An empty table gives no pieces. Other columns are ignored.
     """
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -112,6 +112,7 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_result
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     """The ``sequence_id`` of every piece ``(id, size)``."""
     is_piece, is_placed = F.col("step") == _PIECE, F.col("sequence_id").isNotNull()

@@ -27,6 +27,7 @@ def write_inputs(spark, folder, rows, items):
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     random = Random(0)
     texts = {i: babble(random, "abcdefgh" if i % 2 else "stuvwxyz", 120) for i in range(30)}
+    texts[31] = babble(random, "abcdefgh", 40_000)
     clean, item, own = set(texts), babble(random, "abcdefgh", 20), babble(random, "abcdefgh", 90)
     texts |= {
         101: None,
@@ -51,8 +52,20 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert kept == [(i, text, len(text), 1, 2, 3) for i, text in expected]
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, data).collect()
-    assert sorted(row.doc_id for row in packed) == [i for i, _ in expected]
-    assert sequences_used(packed, 4096) <= 3
+    assert sorted(row.doc_id for row in packed if row.piece == 0) == [i for i, _ in expected]
+    long = [row.length for row in packed if row.doc_id == 31]
+    assert sum(long) > 40_000 and sequences_used(packed, 4096) <= 3 + len(long)
+
+
+def test_an_unlabelled_corpus_passes_the_language_stage(spark):
+    docs = table(spark, [(1, "some text"), (2, None)]).selectExpr("*", "string(NULL) AS lang")
+    assert corpus_pipeline.keep_identified_languages(spark, docs, "").collect() == docs.collect()
+
+
+def test_of_rows_with_one_id_the_greatest_stays(spark):
+    rows = [(1, "a", "zz"), (1, "b", "de"), (1, "b", "en"), (1, "b", "en"), (2, "c", None)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == rows[3:]
 
 
 def test_no_documents(spark, tmp_path):
