@@ -92,9 +92,8 @@ def jaccard_pairs(
 @leaves_only_result
 def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Per row: ``n_shingles``, the first id with its set, and whether it could have a partner."""
-    rows = materialize(
-        _with_hash_prefix(texts, width, threshold).withColumn("row", F.monotonically_increasing_id())
-    )
+    rows = _with_hash_prefix(texts, width, threshold)
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     firsts = rows.where("n_shingles > 0").groupBy("digest")
     firsts = firsts.agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("rows"))
     copies = materialize(

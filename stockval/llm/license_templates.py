@@ -9,7 +9,7 @@ from pathlib import Path
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of ``license``. A match has every word of ``essential``, and none of ``vetoes``."""
+    """One wording of ``license``. A match has all ``essential`` words and none of ``vetoes``."""
 
     license: str
     text: str
@@ -18,7 +18,7 @@ class Template:
 
 
 def whole_texts(folder: Path) -> tuple[Template, ...]:
-    """A template for each file ``IDENTIFIER.txt``, as in the SPDX license list's folder of texts."""
+    """A template for each file ``IDENTIFIER.txt``, such as the texts of the SPDX license list."""
     files = sorted((file for file in folder.iterdir() if file.name.endswith(".txt")), key=str)
     return tuple(Template(f.name.removesuffix(".txt"), f.read_text("utf-8").strip()) for f in files)
 

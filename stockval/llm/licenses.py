@@ -79,7 +79,7 @@ class _Matcher:
     def whole_matches(
         self, text: range, hashes: np.ndarray, places: np.ndarray, triples: np.ndarray
     ) -> Iterator[_Match]:
-        """The matches among the words of one ``text``, given its known ``triples`` at ``places``."""
+        """The matches in the words of one ``text``, given its known ``triples`` at ``places``."""
         own, indexes = find_hashes(triples, self.triples)
         starts = np.sort(places[own] - self._triple_places[indexes])
         while len(starts):
@@ -157,9 +157,9 @@ def scan_licenses(
 
     Every identifier in an ``SPDX-License-Identifier`` expression is a match too, as it is written.
 
-    Every row is kept, so an empty table stays empty, and nothing is shuffled. A very long text needs
-    about twenty times its size in memory. Without a match, as for a null or empty text, the license
-    is null, the coverage 0 and the list empty. Input columns of these names are replaced.
+    Every row is kept, so an empty table stays empty, and nothing is shuffled. A very long text
+    needs about twenty times its size in memory. Without a match, as for a null or empty text, the
+    license is null, the coverage 0 and the list empty. Input columns of these names are replaced.
     """
     matchers = [_Matcher(template, min_coverage) for template in templates]
     short = [matcher for matcher in matchers if len(matcher.words) < WHOLE_TEXT_WORDS]

@@ -150,7 +150,7 @@ class PrefixForest:
         return entries.withColumn("low", F.col("low") + spread(2**TIE_BITS, "id"))
 
     def _cut_points(self, cell_rows: int) -> np.ndarray:
-        """The keys at which cells begin. They are drawn at random, and decide only who does what."""
+        """The keys at which cells begin, from a small random draw."""
         cells = min(MAX_CELLS, math.ceil(self._rows * self._trees / cell_rows))
         stride = max(1, self._rows * self._trees // max(1, cells * _DRAWS_PER_CELL))
         drawn = self._entries().select("low").where(spread(stride, "low") == 0)

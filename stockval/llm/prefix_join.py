@@ -112,9 +112,8 @@ class PrefixJoin:
             entries.join(as_lookup(buckets), "bucket")
             .withColumn("needed", needed)
             .where("reach >= needed")
-            .selectExpr(
-                *_ENTRY, "component", "best.set_id AS centre", "component = best.component AS inside"
-            )
+            .withColumn("inside", F.expr("component = best.component"))
+            .selectExpr(*_ENTRY, "component", "inside", "best.set_id AS centre")
         )
         mixed = viable.groupBy("bucket").agg(F.expr("min(component) != max(component) AS mixed"))
         return matching(viable, mixed.where("mixed"), ["bucket"])

@@ -70,8 +70,8 @@ def remove_repeated_passages(
 
     A null text is an empty one. A text shorter than a window stays, as do repeats within one
     document. Rows with the same id are all returned and take nothing from each other. A null id
-    counts as larger than any other. A text longer than a block is still read whole, and needs memory
-    in proportion. An empty table stays empty.
+    counts as larger than any other. A text longer than a block is still read whole, and needs
+    memory in proportion. An empty table stays empty.
     """
     others = [name for name in documents.columns if name != text_column]
     doc_id = F.coalesce(column(id_column).cast("long"), F.lit(np.iinfo(np.int64).max))

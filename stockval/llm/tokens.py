@@ -169,7 +169,7 @@ def count_tokens(
     """Add ``n_tokens``, the number of tokens of each whole text. Nothing is shuffled.
 
     Every row is kept, also a repeated one, and an empty table stays empty. A null or empty text has
-    0 tokens. A very long one is encoded whole, in about thirty times its size of memory. An input
+    0 tokens. A very long one is encoded whole, in about twenty times its size of memory. An input
     column named ``n_tokens`` is replaced.
     """
 

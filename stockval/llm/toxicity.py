@@ -145,7 +145,7 @@ def score_toxicity(
     """Add ``CATEGORY_score`` for each category, its probability given the whole text.
 
     Every row is kept, so an empty table stays empty, and nothing is shuffled. A null or empty text
-    scores like one without any known term. A very long one needs about thirty times its size in
+    scores like one without any known term. A very long one needs about twenty times its size in
     memory. Input columns of the same names are replaced.
     """
     fields = [f"p{number}" for number in range(len(chain.links))]

@@ -28,6 +28,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, sample_rows, table
 
 pytestmark = pytest.mark.side_by_side
 
+LABELLED = "text string, lang string"
+
 
 def held_out_with(result, data_dir, name):
     known = {row["doc_id"]: row for row in sample_rows(data_dir, name)}
@@ -73,7 +75,7 @@ def test_unknown_scripts_and_odd_texts_are_rejected(spark):
     random, alphabets = Random(0), {"aa": "abcdef", "bb": "defghi", "cc": "àéîöüß"}
     rows = [(babble(random, letters, 30), name) for name, letters in [*alphabets.items()] * 40]
     rows += [("abc", None), (None, "dd"), ("1", "dd")]
-    model = train_language_model(table(spark, rows, "text string, lang string"))
+    model = train_language_model(table(spark, rows, LABELLED))
     assert model.languages == ("aa", "bb", "cc")
     unseen = table(spark, enumerate(babble(random, letters, 30) for letters in ("ABCDEF", "жщюя")))
     known, foreign = identify_language(unseen, model).orderBy("doc_id").collect()
@@ -86,14 +88,14 @@ def test_unknown_scripts_and_odd_texts_are_rejected(spark):
 
 def four_languages(random, rows_each):
     alphabets = {"aa": "abcdef", "bb": "defghi", "cc": "àéîöüß", "dd": "uvwxyz"}
-    return [(babble(random, letters, 20), name) for name, letters in [*alphabets.items()] * rows_each]
+    return [(babble(random, alphabets[name], 20), name) for name in [*alphabets] * rows_each]
 
 
 def test_very_long_texts_leave_every_language_learned(spark):
     random = Random(3)
     rows = four_languages(random, 30) + [(babble(random, "abcdef", 9_000), "aa") for _ in range(30)]
-    model = train_language_model(table(spark, rows, "text string, lang string"), max_bytes=40_000)
-    identified = identify_language(table(spark, rows, "text string, lang string"), model)
+    model = train_language_model(table(spark, rows, LABELLED), max_bytes=40_000)
+    identified = identify_language(table(spark, rows, LABELLED), model)
     assert model.languages == ("aa", "bb", "cc", "dd")
     assert identified.where("rejected OR lang != lang_pred").isEmpty()
 
@@ -101,8 +103,8 @@ def test_very_long_texts_leave_every_language_learned(spark):
 def test_thousands_of_stray_labels_do_not_crowd_out_the_languages(spark):
     random = Random(4)
     strays = [(text, f"x{n}") for n, (text, _) in enumerate(four_languages(random, 500))]
-    labelled = table(spark, four_languages(random, 750) + strays, "text string, lang string")
-    unseen = table(spark, four_languages(random, 50), "text string, lang string")
+    labelled = table(spark, four_languages(random, 750) + strays, LABELLED)
+    unseen = table(spark, four_languages(random, 50), LABELLED)
     identified = identify_language(unseen, train_language_model(labelled))
     assert identified.where("rejected OR lang != lang_pred").count() <= 2
 
@@ -120,7 +122,7 @@ def test_language_scores_against_a_word_by_word_computation(spark):
         return model.languages[powers.argmax()], pytest.approx(max(powers) / sum(powers), rel=1e-3)
 
     random = Random(5)
-    model = train_language_model(table(spark, four_languages(random, 20), "text string, lang string"))
+    model = train_language_model(table(spark, four_languages(random, 20), LABELLED))
     texts = [babble(random, "abcDEFghi,9àu", words) for words in (1, 2, 3, 9, 40, 20_000, 5)]
     documents = table(spark, enumerate(texts))
     found = identify_language(documents, model).orderBy("doc_id").select("lang_pred", "score")
@@ -134,13 +136,16 @@ def test_language_scores_against_a_word_by_word_computation(spark):
 def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path, job):
     changes = {"documents": {"lang": "'xx'"}, "labels": {"quality": "1 - quality", "toxic": "1"}}
     for name, columns in changes.items():
-        wrong = {c: F.when(jobs.held_out(), F.expr(v)).otherwise(F.col(c)) for c, v in columns.items()}
-        jobs.read(spark, tiny_dir, name).withColumns(wrong).write.parquet(f"{tmp_path}/{name}.parquet")
+        rows = jobs.read(spark, tiny_dir, name)
+        for label, wrong in columns.items():
+            changed = F.when(jobs.held_out(), F.expr(wrong)).otherwise(F.col(label))
+            rows = rows.withColumn(label, changed)
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert_same_rows(rows_of(job(spark, str(tmp_path))), rows_of(job(spark, tiny_dir)))
 
 
 def test_a_language_model_of_one_row_or_none(spark):
-    labelled = table(spark, [("some text", "en")], "text string, lang string")
+    labelled = table(spark, [("some text", "en")], LABELLED)
     for rows, expected in [(1, ("en", 1, False)), (0, ("und", 0, True))]:
         identified = identify_language(labelled, train_language_model(labelled.limit(rows)))
         assert identified.first()[2:] == expected
@@ -245,6 +250,16 @@ def test_quality_scores_are_the_posteriors_of_two_gaussians(spark):
     assert score_quality(table(spark, []), model).collect() == []
 
 
+def test_repeated_label_rows_count_once(spark, tiny_dir, tmp_path):
+    documents, labels = (jobs.read(spark, tiny_dir, name) for name in ("documents", "labels"))
+    repeated = documents.where(jobs.held_out())
+    documents.union(repeated).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.union(labels.where("quality = 0")).write.parquet(f"{tmp_path}/labels.parquet")
+    plain = rows_of(jobs.quality_scores(spark, tiny_dir))
+    expected = plain + [row for row in plain if row[1]]
+    assert_same_rows(rows_of(jobs.quality_scores(spark, str(tmp_path))), expected)
+
+
 def test_quality_without_both_classes(spark):
     labelled = with_statistics(table(spark, [("fine", 1), (None, 1)], "text string, quality int"))
     for rows, share in [(2, 0.75), (0, 0.5)]:

@@ -83,7 +83,7 @@ def expected_report(rows, costs=EditCosts()):
 
 def random_rows(random, lengths):
     return [
-        (conv_id, random.choice([None, *range(-1, 2 * length)]), *map(random.choice, (ROLES, TEXTS)))
+        (conv_id, *map(random.choice, ([None, *range(-1, 2 * length)], ROLES, TEXTS)))
         for conv_id, length in enumerate(lengths)
         for _ in range(length)
     ]
@@ -93,7 +93,8 @@ def test_the_auction_finds_the_first_of_the_cheapest_paths():
     random, states = Random(0), range(3)
 
     def arcs():
-        return [Arc(to, random.randrange(4), name) for to, name in zip(random.sample(states, 2), "ab")]
+        exits = random.sample(states, 2)
+        return [Arc(state, random.randrange(4), label) for state, label in zip(exits, "ab")]
 
     for length in [1, 2, 5, 17, 40] * 20:
         layers, best = [[arcs() for _ in states] for _ in range(length)], {0: (0, "")}
