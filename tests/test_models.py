@@ -112,6 +112,16 @@ def test_planted_miscounts_rank_first(slicing_spark):
     assert {(row.item_id, row.count_date) for row in ranked[: len(planted)]} == planted
 
 
+def test_miscounts_that_auditors_found_rank_near_the_top(spark, sample_dir):
+    audits = spark.read.parquet(f"{sample_dir}/count_audit.parquet")
+    scores = models.miscount_risk_scores(spark, sample_dir)
+    key = ["unit_id", "count_date", "item_id"]
+    audited = scores.join(audits.withColumnRenamed("business_date", "count_date"), key)
+    gross = "abs(quantity - audited_quantity) > greatest(abs(quantity), abs(audited_quantity)) / 2"
+    ranks = np.array([row.risk_rank for row in audited.where(gross).collect()]) / scores.count()
+    assert len(ranks) >= 10 and np.mean(ranks <= 0.05) >= 0.9
+
+
 def test_segments_are_compact_and_well_separated(spark, sample_dir):
     segments = models.purchase_pattern_segments(spark, sample_dir).toPandas()
     receipts = open_ledger(spark, sample_dir).priced_receipts.toPandas()
