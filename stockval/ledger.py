@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from stockval.operators.ordered import OrderedGroups
 from stockval.operators.rows import broadcast_if_few, narrowed
 from stockval.schema import HISTORY, LAYER_ORDER, LEDGER_TABLES, Table
+from stockval.sources.scratch import materialize
 
 HISTORIES = OrderedGroups(HISTORY, LAYER_ORDER)
 
 
 @dataclass(frozen=True)
 class Excerpt:
-    """Whole histories of a ledger, with the lines joined to their headers. It is valued like one."""
+    """Whole histories of a ledger, with lines joined to their headers. It is valued like one."""
 
     purchases: DataFrame
     inventory: DataFrame
@@ -44,6 +45,9 @@ class Excerpt:
     def narrowed_to(self, wanted: DataFrame) -> Excerpt:
         return Excerpt(_narrowed(self.purchases, wanted), _narrowed(self.inventory, wanted))
 
+    def unit_excerpt(self, unit_id: int, day: date, items: DataFrame) -> Excerpt:
+        return self.for_unit(unit_id).at_start_of(day).narrowed_to(items)
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -108,6 +112,17 @@ class Ledger:
             headers = broadcast_if_few(headers)
         return Ledger(headers, lines, inventory)
 
+    def unit_excerpt(self, unit_id: int, day: date, items: DataFrame) -> Excerpt:
+        """What it takes to value ``items`` in one unit on one day.
+
+        The lines are read twice at most, and the first time only their item column. If that shows a
+        history could need slicing, the unit's purchases are copied out and sized from the copy.
+        """
+        own = self.for_unit(unit_id).at_start_of(day).narrowed_to(items)
+        if HISTORIES.could_need_cuts(self.lines):
+            return Excerpt(materialize(own.purchases), own.inventory)
+        return Excerpt(own.purchases, own.inventory, HISTORIES)
+
 
 def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     for column in HISTORY:

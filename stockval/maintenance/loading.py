@@ -49,7 +49,7 @@ def create_missing(
 
 
 def appended(warehouse: Warehouse, new_rows: Mapping[Table, DataFrame]) -> dict[str, Change]:
-    """The changes that add checked rows to their tables, and to the purchase store if it is kept."""
+    """The changes that add checked rows to their tables, and to any current purchase store."""
     changes: dict[str, Change] = {table.name: Append(rows) for table, rows in new_rows.items()}
     store, sources = PurchaseStore(warehouse), (PURCHASE_HEADER, PURCHASE_LINE)
     if store.is_current and new_rows.keys() & sources:

@@ -29,6 +29,25 @@ BY_UNIT_AND_DATE = Layout(("unit_id",), order=LAYER_ORDER, page_rows=1000)
 BY_DOCUMENT = Layout(PURCHASE_HEADER.key)
 
 _DOCUMENT = list(PURCHASE_HEADER.key)
+_VALUED = (UNIT_PURCHASES, INVENTORY.name)
+
+
+@dataclass(frozen=True, kw_only=True)
+class StoredLedger(Excerpt):
+    """All stored purchases and counts. Asking for some units reads only their part of the files."""
+
+    warehouse: Warehouse
+
+    def for_unit(self, unit_id: int) -> Excerpt:
+        unit = self.warehouse.spark.sql("SELECT :id AS unit_id", {"id": unit_id})
+        return self._near(unit).for_unit(unit_id)
+
+    def narrowed_to(self, wanted: DataFrame) -> Excerpt:
+        units = self._near(wanted) if "unit_id" in wanted.columns else super()
+        return units.narrowed_to(wanted)
+
+    def _near(self, units: DataFrame) -> Excerpt:
+        return Excerpt(*(self.warehouse.read(name, near=units) for name in _VALUED))
 
 
 @dataclass(frozen=True)
@@ -59,12 +78,10 @@ class PurchaseStore:
         released = self.warehouse.read(HEADERLESS_LINES, near=headers).join(headers, _DOCUMENT)
         return _sorted_out(arrived.unionByName(released), Append)
 
-    def excerpt(self, wanted: DataFrame) -> Excerpt:
-        """At least the purchases and counts of the units that occur in ``wanted``."""
+    def ledger(self) -> StoredLedger:
         if not self.is_current:
             raise ValueError(f"the purchases stored in {self.warehouse.root} are not current")
-        purchases = self.warehouse.read(UNIT_PURCHASES, near=wanted)
-        return Excerpt(purchases, self.warehouse.read(INVENTORY, near=wanted))
+        return StoredLedger(*map(self.warehouse.read, _VALUED), warehouse=self.warehouse)
 
 
 def _sorted_out(lines: DataFrame, change: type[Append | Replace]) -> dict[str, Change]:

@@ -68,7 +68,7 @@ def refresh(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 @temporary_stages()
 def _value_everything(warehouse: Warehouse) -> None:
-    changed = valued = materialize(_valued(*map(warehouse.read, (UNIT_PURCHASES, INVENTORY))))
+    changed = valued = materialize(_valued(PurchaseStore(warehouse).ledger()))
     if CURRENT_VALUATION in warehouse:
         changed = _differing(valued, warehouse.read(CURRENT_VALUATION))
     _commit_run(warehouse, changed, {CURRENT_VALUATION: Replace(valued, _VALUATION_LAYOUT)})
@@ -86,13 +86,13 @@ def _load_and_revalue(warehouse: Warehouse, delivery: Delivery) -> None:
         return warehouse.read(name, near=histories).join(histories, list(HISTORY), "left_semi")
 
     after = materialize_all({name: affected(name).unionByName(new) for name, new in added.items()})
-    changed = materialize(_differing(_valued(*after.values()), affected(CURRENT_VALUATION)))
+    valued = _valued(Excerpt(*after.values()))
+    changed = materialize(_differing(valued, affected(CURRENT_VALUATION)))
     _commit_run(warehouse, changed, {**load, CURRENT_VALUATION: Upsert(changed, COUNT_KEY)})
 
 
-def _valued(purchases: DataFrame, inventory: DataFrame) -> DataFrame:
-    valued = value_counts(Excerpt(purchases, inventory))
-    return valued.selectExpr(*COUNT_KEY, "base_quantity AS quantity", "fifo")
+def _valued(ledger: Excerpt) -> DataFrame:
+    return value_counts(ledger).selectExpr(*COUNT_KEY, "base_quantity AS quantity", "fifo")
 
 
 def _differing(valued: DataFrame, before: DataFrame) -> DataFrame:

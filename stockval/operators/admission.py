@@ -41,7 +41,7 @@ def in_batches(feeds: Mapping[Feed, DataFrame], batches: DataFrame) -> dict[Feed
 
 
 def delivery_numbers(raw: Mapping[Feed, DataFrame], cutoffs: Sequence[date]) -> DataFrame:
-    """Per batch its ``delivery``: 1, and one more for each cutoff (UTC) that its last row missed."""
+    """Per batch its ``delivery``: 1, plus one for each cutoff (UTC) that its last row missed."""
     rows = union_all(with_kind(feed_rows, feed) for feed, feed_rows in raw.items())
     missed = (f"int(max(received_at) >= TIMESTAMP '{day} 00:00:00Z')" for day in cutoffs)
     return rows.groupBy(*BATCH).agg(F.expr(" + ".join(["min(1)", *missed])).alias("delivery"))

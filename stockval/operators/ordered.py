@@ -150,6 +150,11 @@ class OrderedGroups:
     def most_cuts(self) -> int:
         return 0 if self.cuts is None else max(len(points) for points in self.cuts["_cuts"])
 
+    def could_need_cuts(self, rows: DataFrame) -> bool:
+        """Whether a group may be too large for one task, by those of its keys that ``rows`` has."""
+        total, largest = self._sizes(rows)
+        return largest >= MIN_SLICES_PER_GROUP * _slice_rows(rows.sparkSession, total)
+
     def cut_for(
         self, rows: DataFrame, locate: Callable[[DataFrame], DataFrame] | None = None
     ) -> OrderedGroups:
@@ -158,8 +163,7 @@ class OrderedGroups:
         If ``rows`` lack key or order columns, ``locate`` joins them to the few rows drawn, which is
         far cheaper than drawing from the result of a large join.
         """
-        sizes = rows.groupBy(*(key for key in self.keys if key in rows.columns)).count()
-        total, largest = sizes.selectExpr("sum(count)", "max(count)").fillna(0).first()
+        total, largest = self._sizes(rows)
         slice_rows = _slice_rows(rows.sparkSession, total)
         if largest < MIN_SLICES_PER_GROUP * slice_rows:
             return self
@@ -241,6 +245,10 @@ class OrderedGroups:
         slices = F.expr(f"explode(IF({condition}, sequence(0, {last}), array(_slice)))")
         return self._join_cuts(rows, "left").withColumn("_slice", slices).drop("_cuts")
 
+    def _sizes(self, rows: DataFrame) -> tuple[int, int]:
+        sizes = rows.groupBy(*(key for key in self.keys if key in rows.columns)).count()
+        return sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+
     def _with_cuts(self, cuts: DataFrame) -> OrderedGroups:
         found = cuts.toArrow()
         return replace(self, cuts=found if found.num_rows else None)

@@ -21,7 +21,7 @@ from stockval.schema import COUNT_KEY
 def _worklist_totals(
     ledger: Ledger | Excerpt, worklist: DataFrame, unit_id: int, count_date: date
 ) -> DataFrame:
-    layers = stocktake_layers(ledger.for_unit(unit_id).narrowed_to(worklist), count_date)
+    layers = stocktake_layers(ledger.unit_excerpt(unit_id, count_date, worklist), count_date)
     return worklist.select("item_id").join(stack_totals(layers), "item_id", "left")
 
 
@@ -53,7 +53,7 @@ def value_worklist_since_count(
     return priced.select("item_id", "fifo")
 
 
-def value_stocktake(ledger: Ledger, count_date: date) -> DataFrame:
+def value_stocktake(ledger: Ledger | Excerpt, count_date: date) -> DataFrame:
     """Every history bought before ``count_date`` or counted by then, priced on that date."""
     return price(stack_totals(stocktake_layers(ledger, count_date)))
 
@@ -94,7 +94,7 @@ def value_counts(ledger: Ledger | Excerpt) -> DataFrame:
     return price(stored_count_totals(ledger))
 
 
-def value_listed_counts(ledger: Ledger, worklist: DataFrame) -> DataFrame:
+def value_listed_counts(ledger: Ledger | Excerpt, worklist: DataFrame) -> DataFrame:
     """Every stored count of a worklist item, once, with its ``quantity``, ``cost`` and ``fifo``."""
     valued = matching(value_counts(ledger.narrowed_to(worklist)), worklist, ["item_id"])
     return valued.selectExpr(*COUNT_KEY, "base_quantity AS quantity", "booked_cost AS cost", "fifo")
@@ -107,7 +107,9 @@ def _request_totals(ledger: Ledger | Excerpt, requests: DataFrame) -> DataFrame:
     return requests.select(*COUNT_KEY).join(totals, list(COUNT_KEY), "left")
 
 
-def value_requests(ledger: Ledger, requests: DataFrame, *, strict: bool = False) -> DataFrame:
+def value_requests(
+    ledger: Ledger | Excerpt, requests: DataFrame, *, strict: bool = False
+) -> DataFrame:
     """Every request row with its ``fifo``, for any mix of units, dates and items."""
     return answer_requests(ledger.narrowed_to(requests), requests, strict=strict)
 

@@ -25,7 +25,7 @@ from stockval.schema import COST_WORKLIST, FEEDS, HEADER_FEED, LEDGER_TABLES, LI
 from stockval.session import run_each
 from stockval.sources.folder import Folder
 from stockval.sources.parquet import write_folder
-from stockval.sources.scratch import fresh_folder, materialize, temporary_stages
+from stockval.sources.scratch import materialize, temporary_folder, temporary_stages
 from stockval.sources.warehouse import Warehouse
 
 
@@ -110,23 +110,23 @@ def incremental_ledger_refresh(
     after them. Each month is handed to ``refresh_ledger`` as files, which ends with a call that
     finds nothing new. After a stop, it goes on with the first month that has no run.
     """
-    store, inbox = open_warehouse(spark, warehouse), fresh_folder(spark, "inbox")
-    run = partial(refresh_ledger, spark, data_dir, feeds=inbox, warehouse=store.root)
-    backlog, cutoffs = open_feeds(spark, data_dir, *FEEDS), [first_month]
-    while len(cutoffs) < months:
-        cutoffs.append((cutoffs[-1].replace(day=1) + timedelta(days=31)).replace(day=1))
+    store = open_warehouse(spark, warehouse)
+    backlog, starts = open_feeds(spark, data_dir, *FEEDS), [first_month.replace(day=1)]
+    while len(starts) < months:
+        starts.append((starts[-1] + timedelta(days=31)).replace(day=1))
 
     def deliver(month: int, feed: Feed) -> None:
         rows = in_batches(backlog, batches.where(F.col("delivery") == month))[feed]
         write_folder(rows.select(*feed.columns), f"{inbox}/{feed.name}.parquet/month-{month}")
 
-    for feed in FEEDS:
-        Folder(spark, f"{inbox}/{feed.name}.parquet").create()
-    run()
-    with temporary_stages():
-        batches = materialize(delivery_numbers(backlog, cutoffs[1:]))
+    with temporary_folder(spark, "inbox") as inbox, temporary_stages():
+        batches = materialize(delivery_numbers(backlog, starts[1:]))
+        for feed in FEEDS:
+            Folder(spark, f"{inbox}/{feed.name}.parquet").create()
+        run = partial(refresh_ledger, spark, data_dir, feeds=inbox, warehouse=store.root)
+        run()
         for month in range(max(refresh.last_run(store), 0) + 1, months + 1):
             run_each(spark, partial(deliver, month), FEEDS)
             run()
-    run()
+        run()
     return Warehouse(spark, store.root).read(refresh.VALUATION_CHANGES)

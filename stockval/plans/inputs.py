@@ -38,22 +38,16 @@ def open_tables(spark: SparkSession, data_dir: str) -> Reader:
     return _preferring(Warehouse(spark, data_dir), lambda table: read_table(spark, data_dir, table))
 
 
-def open_loaded_tables(spark: SparkSession, data_dir: str) -> Reader:
-    """Like ``open_tables``, but it refuses a table that has not been loaded since a reset.
+def loaded(spark: SparkSession, data_dir: str, *tables: Table) -> str:
+    """``data_dir``, unless one of its ``tables`` was reset and has not been loaded since.
 
     A stream that started on such a table would use up its files against nothing.
     """
-    read = open_tables(spark, data_dir)
-    if data_dir.startswith(CATALOG_PREFIX):
-        return read
-    warehouse = Warehouse(spark, data_dir)
-
-    def read_loaded(table: Table) -> DataFrame:
-        if warehouse.is_cleared(table.name):
-            raise ValueError(f"{table.name} has not been loaded since {data_dir} was reset")
-        return read(table)
-
-    return read_loaded
+    if not data_dir.startswith(CATALOG_PREFIX):
+        warehouse = Warehouse(spark, data_dir)
+        if cleared := [table.name for table in tables if warehouse.is_cleared(table.name)]:
+            raise ValueError(f"{cleared[0]} has not been loaded since {data_dir} was reset")
+    return data_dir
 
 
 def open_ledger(spark: SparkSession, data_dir: str, changed: Warehouse | None = None) -> Ledger:
@@ -62,11 +56,11 @@ def open_ledger(spark: SparkSession, data_dir: str, changed: Warehouse | None =
     return Ledger.from_reader(read if changed is None else _preferring(changed, read))
 
 
-def open_unit(spark: SparkSession, data_dir: str, unit_id: int) -> Ledger | Excerpt:
-    """At least one unit of the ledger in ``data_dir``: from its purchase store, if it keeps one."""
+def open_for_valuation(spark: SparkSession, data_dir: str) -> Ledger | Excerpt:
+    """The purchases and counts in ``data_dir``, from its purchase store if it keeps one."""
     if not data_dir.startswith(CATALOG_PREFIX):
         if (store := PurchaseStore(Warehouse(spark, data_dir))).is_current:
-            return store.excerpt(spark.sql("SELECT :id AS unit_id", {"id": unit_id}))
+            return store.ledger()
     return open_ledger(spark, data_dir)
 
 

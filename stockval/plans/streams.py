@@ -3,8 +3,8 @@
 Run one again on the same ``warehouse`` and it goes on where it stopped. ``files_per_batch`` limits
 the size of a micro-batch. To run a stream continuously, start its ``StreamJob`` with an interval.
 
-A stream that looks into stored ledger tables finds them in ``data_dir`` too, unless ``ledger`` names
-another folder, warehouse or catalog database.
+A stream that looks into stored ledger tables finds them in ``data_dir`` too, unless ``ledger``
+names another folder, warehouse or catalog database.
 """
 
 from __future__ import annotations
@@ -14,16 +14,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockval.ledger import Ledger
 from stockval.maintenance import loading
 from stockval.operators.rows import union_all
-from stockval.plans.inputs import STOCKTAKE_DATE, open_loaded_tables, open_tables, open_warehouse
+from stockval.plans.inputs import (
+    STOCKTAKE_DATE,
+    loaded,
+    open_for_valuation,
+    open_tables,
+    open_warehouse,
+)
 from stockval.plans.storage import reset_ledger
 from stockval.schema import (
     COUNT_FEED,
     COUNT_KEY,
     HEADER_FEED,
     INVENTORY,
+    LEDGER_TABLES,
     LINE_FEED,
     PURCHASE_HEADER,
     PURCHASE_LINE,
@@ -88,8 +94,8 @@ def stream_count_valuation(
     """Value counts as their sheets arrive, and revalue them when corrections follow."""
     store = open_warehouse(spark, warehouse)
     counts = stream_table(spark, data_dir, COUNT_FEED, files_per_batch)
-    read = open_loaded_tables(spark, ledger or data_dir)
-    valuation.count_valuation(store, Ledger.from_reader(read), counts).catch_up()
+    stored = open_for_valuation(spark, loaded(spark, ledger or data_dir, *LEDGER_TABLES))
+    valuation.count_valuation(store, stored, counts).catch_up()
     return store.read(valuation.VALUED_COUNTS).select(*COUNT_KEY, "quantity", "fifo")
 
 
@@ -104,8 +110,8 @@ def stream_valuation_requests(
     """Answer cost requests as they arrive, each exactly once."""
     store = open_warehouse(spark, warehouse)
     requests = stream_table(spark, data_dir, VALUATION_REQUEST, files_per_batch)
-    read = open_loaded_tables(spark, ledger or data_dir)
-    valuation.request_answers(store, Ledger.from_reader(read), requests).catch_up()
+    stored = open_for_valuation(spark, loaded(spark, ledger or data_dir, *LEDGER_TABLES))
+    valuation.request_answers(store, stored, requests).catch_up()
     return store.read(valuation.ANSWERED_REQUESTS)
 
 
@@ -120,7 +126,7 @@ def stream_last_purchase_cost(
     """Maintain the latest purchase price of every unit and item from a stream of lines."""
     store = open_warehouse(spark, warehouse)
     lines = stream_table(spark, data_dir, PURCHASE_LINE, files_per_batch)
-    read = open_loaded_tables(spark, ledger or data_dir)
+    read = open_tables(spark, loaded(spark, ledger or data_dir, PURCHASE_HEADER))
     valuation.last_prices(store, read(PURCHASE_HEADER), lines).catch_up()
     return store.read(valuation.LAST_PRICES).select(
         "unit_id", "item_id", "purchase_line_id", "business_date", "cost", "line_count"
@@ -138,7 +144,7 @@ def stream_fifo_revaluation(
 ) -> DataFrame:
     """Keep a stocktake's FIFO costs current while purchase lines arrive out of date order."""
     store = open_warehouse(spark, warehouse)
-    read = open_loaded_tables(spark, ledger or data_dir)
+    read = open_tables(spark, loaded(spark, ledger or data_dir, PURCHASE_HEADER, INVENTORY))
     lines = stream_table(spark, data_dir, PURCHASE_LINE, files_per_batch)
     valuation.stocktake_revaluation(
         store, read(PURCHASE_HEADER), read(INVENTORY), lines, count_date

@@ -10,9 +10,9 @@ from stockval.operators import carry, lookups, valuation
 from stockval.plans.inputs import (
     DEFAULT_UNIT,
     STOCKTAKE_DATE,
+    open_for_valuation,
     open_ledger,
     open_tables,
-    open_unit,
     open_warehouse,
     publish,
 )
@@ -37,7 +37,7 @@ def fifo_cost(
     """
     if worklist is None:
         worklist = open_tables(spark, data_dir)(COST_WORKLIST)
-    ledger = open_unit(spark, data_dir, unit_id)
+    ledger = open_for_valuation(spark, data_dir)
     return valuation.value_worklist(ledger, worklist, unit_id, count_date, strict=strict)
 
 
@@ -58,7 +58,7 @@ def fifo_cost_since_count(
     """
     if worklist is None:
         worklist = open_tables(spark, data_dir)(COST_WORKLIST)
-    ledger = open_unit(spark, data_dir, unit_id)
+    ledger = open_for_valuation(spark, data_dir)
     return valuation.value_worklist_since_count(
         ledger, worklist, unit_id, count_date, include_count_day=include_count_day, strict=strict
     )
@@ -69,7 +69,7 @@ def fifo_cost_batch(
 ) -> DataFrame:
     """Answer cost requests for any mix of units, dates and items, replacing ``request_cost``."""
     requests = open_tables(spark, data_dir)(VALUATION_REQUEST)
-    answers = valuation.value_requests(open_ledger(spark, data_dir), requests, strict=strict)
+    answers = valuation.value_requests(open_for_valuation(spark, data_dir), requests, strict=strict)
     return publish(open_warehouse(spark, warehouse), "request_cost", answers)
 
 
@@ -77,7 +77,7 @@ def count_valuation(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Value every count ever taken, with the method that applied, replacing ``count_valuation``."""
-    valued = valuation.value_counts(open_ledger(spark, data_dir)).selectExpr(
+    valued = valuation.value_counts(open_for_valuation(spark, data_dir)).selectExpr(
         *COUNT_KEY, "base_quantity AS quantity", "method", "fifo", "stock_value"
     )
     return publish(open_warehouse(spark, warehouse), "count_valuation", valued)
@@ -86,14 +86,14 @@ def count_valuation(
 def listed_count_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every stored count of the items on the worklist."""
     worklist = open_tables(spark, data_dir)(COST_WORKLIST)
-    return valuation.value_listed_counts(open_ledger(spark, data_dir), worklist)
+    return valuation.value_listed_counts(open_for_valuation(spark, data_dir), worklist)
 
 
 def fifo_cost_detail(
     spark: SparkSession, data_dir: str, *, count_date: date = STOCKTAKE_DATE
 ) -> DataFrame:
     """Explain a stocktake in all units: the method for each item, and why a cost is missing."""
-    return valuation.value_stocktake(open_ledger(spark, data_dir), count_date).select(
+    return valuation.value_stocktake(open_for_valuation(spark, data_dir), count_date).select(
         "unit_id", "item_id", "base_quantity", "method", "fifo", "null_reason"
     )
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockval.operators.rows import union_all
 from stockval.schema import Feed
@@ -64,7 +65,8 @@ def _files_of(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return (
         reader.load(f"{folder}/{feed.name}.parquet")
-        .selectExpr(f"'{feed.name}' AS feed", "path", "length AS bytes", "modificationTime modified")
+        .select(F.lit(feed.name), "path", "length", "modificationTime")
+        .toDF("feed", "path", "bytes", "modified_at")
         .coalesce(spark.sparkContext.defaultParallelism)
     )
 

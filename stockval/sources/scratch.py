@@ -46,18 +46,35 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/stockval/{purpose}-{uuid.uuid4().hex}"
 
 
-class _Stage(Folder):
-    """An intermediate result. It names its own new folder, so it can remove nothing else."""
+class _OwnFolder(Folder):
+    """A folder that gives itself a new name, so it can remove nothing that was there before."""
 
-    def __init__(self, rows: DataFrame) -> None:
-        super().__init__(rows.sparkSession, fresh_folder(rows.sparkSession, "stage"))
-        write_folder(rows, self.path)
-        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, fresh_folder(spark, purpose))
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``fresh_folder`` that is removed at the end of the block."""
+    folder = _OwnFolder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+class _Stage(_OwnFolder):
+    """An intermediate result."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        super().__init__(rows.sparkSession, "stage")
+        write_folder(rows, self.path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+
 _TEMPORARY_STAGES: ContextVar[list[_Stage]] = ContextVar("temporary_stages")
 
 

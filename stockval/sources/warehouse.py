@@ -144,7 +144,7 @@ class Warehouse:
         Tables keep their columns and layouts. If nothing was written since, nothing changes.
         """
         if self._progress or not all(map(self.is_cleared, self._tables)):
-            empty = {name: replace(old, folders=[], upserts=[]) for name, old in self._tables.items()}
+            empty = {name: replace(t, folders=[], upserts=[]) for name, t in self._tables.items()}
             self._publish(empty, {}, self.generation + 1)
 
     def unused_folders(self) -> list[str]:
@@ -165,7 +165,7 @@ class Warehouse:
         self, changed: Mapping[str, _Listing], progress: Mapping[str, int], generation: int
     ) -> None:
         version = self._version + 1
-        tables = self._tables | {name: replace(new, version=version) for name, new in changed.items()}
+        tables = self._tables | {name: replace(t, version=version) for name, t in changed.items()}
         content = {
             "version": version,
             "generation": generation,

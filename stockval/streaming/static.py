@@ -43,7 +43,7 @@ class StaticTable:
 class StaticLedger:
     """A ledger whose lines are joined to their headers, and whose slices are found, only once."""
 
-    def __init__(self, ledger: Ledger) -> None:
+    def __init__(self, ledger: Ledger | Excerpt) -> None:
         self._ledger, self._used = ledger, False
         self._tables = [StaticTable(rows, HISTORY) for rows in (ledger.purchases, ledger.inventory)]
 

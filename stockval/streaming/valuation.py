@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockval.ledger import HISTORIES, Ledger
+from stockval.ledger import HISTORIES, Excerpt, Ledger
 from stockval.maintenance.loading import latest_counts, set_aside
 from stockval.operators.feeds import conform, malformed
 from stockval.operators.layers import stack_layers, stack_totals
@@ -33,7 +33,9 @@ STOCKTAKE_LAYERS = "stocktake_layer"
 STOCKTAKE_COSTS = "stocktake_cost"
 
 
-def count_valuation(warehouse: Warehouse, ledger: Ledger, count_feed: DataFrame) -> StreamJob:
+def count_valuation(
+    warehouse: Warehouse, ledger: Ledger | Excerpt, count_feed: DataFrame
+) -> StreamJob:
     """Value counts as they arrive, and again whenever a later delivery corrects them."""
     stored = StaticLedger(ledger)
 
@@ -49,7 +51,9 @@ def count_valuation(warehouse: Warehouse, ledger: Ledger, count_feed: DataFrame)
     return StreamJob("count_valuation", warehouse, count_feed, changes)
 
 
-def request_answers(warehouse: Warehouse, ledger: Ledger, requests: DataFrame) -> StreamJob:
+def request_answers(
+    warehouse: Warehouse, ledger: Ledger | Excerpt, requests: DataFrame
+) -> StreamJob:
     """Append one answer per request row."""
     stored = StaticLedger(ledger)
 

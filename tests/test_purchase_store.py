@@ -6,14 +6,22 @@ from datetime import date
 
 import pytest
 
-from stockval import Warehouse
+from stockval import Warehouse, value_requests
+from stockval.cli import JOBS
 from stockval.maintenance.loading import insert_rows
 from stockval.maintenance.purchases import UNIT_PURCHASES, PurchaseStore
 from stockval.plans import loading, storage
 from stockval.plans.incremental import store_purchases, unit_purchase_store
-from stockval.plans.inputs import open_ledger, open_tables
+from stockval.plans.inputs import STOCKTAKE_DATE, open_for_valuation, open_ledger, open_tables
 from stockval.plans.valuation import fifo_cost, fifo_cost_since_count
-from stockval.schema import COST_WORKLIST, HEADER_FEED, LINE_FEED, PURCHASE_HEADER, PURCHASE_LINE
+from stockval.schema import (
+    COST_WORKLIST,
+    HEADER_FEED,
+    LINE_FEED,
+    PURCHASE_HEADER,
+    PURCHASE_LINE,
+    VALUATION_REQUEST,
+)
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.reads import rows_scanned
 from tests.tables import LedgerBuilder, deliver, frame, guid, received, write_tables
@@ -41,6 +49,10 @@ def test_a_small_unit_reads_a_small_share_and_gets_the_same_costs(spark, sample_
         assert 0 < rows_scanned(stored) < rows_scanned(plain) / 10
         assert not any(PURCHASE_LINE.name in file for file in stored.inputFiles())
 
+    request = frame(spark, VALUATION_REQUEST, [(5, STOCKTAKE_DATE, 1)])
+    answer = value_requests(open_for_valuation(spark, root), request)
+    assert 0 < rows_scanned(answer) < rows_scanned(plain) / 10
+
     early, late = (
         rows_scanned(fifo_cost(spark, root, count_date=day, worklist=worklist))
         for day in (date(2022, 8, 1), date(2024, 1, 1))
@@ -48,6 +60,15 @@ def test_a_small_unit_reads_a_small_share_and_gets_the_same_costs(spark, sample_
     assert early < late / 2, "a large unit is pruned by date as well"
 
 
+def test_other_valuations_and_streams_use_the_store_too(slicing_spark, awkward_dir, tmp_path):
+    spark, root = slicing_spark, str(tmp_path)
+    store_purchases(spark, awkward_dir, warehouse=root)
+    for job in ("count_valuation", "fifo_cost_detail"):
+        assert_as_defined(JOBS[job](spark, root), job, awkward_dir)
+    job = "stream_valuation_requests"
+    assert_as_defined(JOBS[job](spark, awkward_dir, ledger=root), job, awkward_dir)
+
+
 def test_a_line_enters_once_it_and_its_header_are_loaded(spark, tmp_path):
     def header(batch, number):
         return HEADER_FEED, (batch, batch, received(batch), guid(number), 2, "2024-01-01")

@@ -78,7 +78,9 @@ def test_slicing_reads_the_lines_only_once_more(spark, awkward_dir, monkeypatch,
     monkeypatch.setattr(scratch, "write_folder", note_and_write)
     plans.append(physical_plan(JOBS[job](session, awkward_dir)))
     assert "_slice" in plans[-1]
-    assert sum(plan.count("purchase_line.parquet") for plan in plans) == 2
+    # One unit is sliced from a copy of its purchases.
+    reads = 1 if job == "fifo_cost" else 2
+    assert sum(plan.count("purchase_line.parquet") for plan in plans) == reads
 
 
 def test_unit_and_date_filters_reach_the_files(plan_of):

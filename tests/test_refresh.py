@@ -89,7 +89,7 @@ def test_late_rows_restate_their_own_counts_only(spark, tmp_path):
     deliver(inbox, LINE_FEED, [(1, 1, received(1), guid(10**7), guid(0), 1, "5", "8")])
     deliver(inbox, LINE_FEED, [(2, 2, received(2), guid(12), guid(0), 4, "5", "99")])
     deliver(inbox, HEADER_FEED, [(3, 3, received(3), guid(70), 1, "2023-05-02")])
-    deliver(inbox, COUNT_FEED, [sheet(1, item=3, quantity="10"), sheet(2, item=5), sheet(3, 1, JULY)])
+    deliver(inbox, COUNT_FEED, [sheet(1, 3, quantity="10"), sheet(2, 5), sheet(3, 1, JULY)])
     assert changes() == [
         (1, 1, JULY, 6),
         (1, 2, JULY, 6),
