@@ -16,6 +16,7 @@ from stockval.sources.deliveries import Delivery, new_files
 from stockval.sources.parquet import read_table
 from stockval.sources.scratch import fresh_folder
 from stockval.sources.warehouse import Replace, Warehouse
+from stockval.streaming.tables import StreamTables, check_follows
 
 # A ``data_dir`` that starts like this names a database in Spark's catalog instead of a folder.
 CATALOG_PREFIX = "catalog:"
@@ -30,6 +31,13 @@ def _preferring(warehouse: Warehouse, otherwise: Reader) -> Reader:
     return lambda table: warehouse.read(table) if table.name in warehouse else otherwise(table)
 
 
+def _warehouse_in(spark: SparkSession, data_dir: str) -> Warehouse | None:
+    if data_dir.startswith(CATALOG_PREFIX):
+        return None
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse if warehouse.exists else None
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> Reader:
     """A reader of the tables in ``data_dir``, each with its declared schema."""
     if data_dir.startswith(CATALOG_PREFIX):
@@ -38,18 +46,6 @@ def open_tables(spark: SparkSession, data_dir: str) -> Reader:
     return _preferring(Warehouse(spark, data_dir), lambda table: read_table(spark, data_dir, table))
 
 
-def loaded(spark: SparkSession, data_dir: str, *tables: Table) -> str:
-    """``data_dir``, unless one of its ``tables`` was reset and has not been loaded since.
-
-    A stream that started on such a table would use up its files against nothing.
-    """
-    if not data_dir.startswith(CATALOG_PREFIX):
-        warehouse = Warehouse(spark, data_dir)
-        if cleared := [table.name for table in tables if warehouse.is_cleared(table.name)]:
-            raise ValueError(f"{cleared[0]} has not been loaded since {data_dir} was reset")
-    return data_dir
-
-
 def open_ledger(spark: SparkSession, data_dir: str, changed: Warehouse | None = None) -> Ledger:
     """The ledger in ``data_dir``, but for the tables of which ``changed`` holds a newer copy."""
     read = open_tables(spark, data_dir)
@@ -58,9 +54,9 @@ def open_ledger(spark: SparkSession, data_dir: str, changed: Warehouse | None =
 
 def open_for_valuation(spark: SparkSession, data_dir: str) -> Ledger | Excerpt:
     """The purchases and counts in ``data_dir``, from its purchase store if it keeps one."""
-    if not data_dir.startswith(CATALOG_PREFIX):
-        if (store := PurchaseStore(Warehouse(spark, data_dir))).is_current:
-            return store.ledger()
+    warehouse = _warehouse_in(spark, data_dir)
+    if warehouse and PurchaseStore(warehouse).is_current:
+        return PurchaseStore(warehouse).ledger()
     return open_ledger(spark, data_dir)
 
 
@@ -80,6 +76,27 @@ def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or fresh_folder(spark, "warehouse"))
 
 
+def open_stream_tables(
+    spark: SparkSession, stream: str, ledger: str, root: str | None, *needed: Table
+) -> Warehouse:
+    """Where a stream writes: at ``root``, or else inside its ``ledger`` if that is a warehouse.
+
+    It raises if a reset has emptied one of the ``needed`` tables and nothing was loaded since. The
+    stream would use up its files against nothing.
+    """
+    owner = _warehouse_in(spark, ledger)
+    if owner is None:
+        return open_warehouse(spark, root)
+    if cleared := [table.name for table in needed if owner.is_cleared(table.name)]:
+        raise ValueError(f"{cleared[0]} has not been loaded since {ledger} was reset")
+    if root is None:
+        return StreamTables(owner, stream)
+    tables = Warehouse(spark, root)
+    if tables.root != owner.root:
+        check_follows(tables, owner)
+    return tables
+
+
 def working_copy(spark: SparkSession, data_dir: str, root: str | None, *tables: Table) -> Warehouse:
     """The warehouse at ``root``, with the ``tables`` that it lacks copied from ``data_dir``."""
     warehouse = open_warehouse(spark, root)

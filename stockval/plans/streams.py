@@ -3,8 +3,9 @@
 Run one again on the same ``warehouse`` and it goes on where it stopped. ``files_per_batch`` limits
 the size of a micro-batch. To run a stream continuously, start its ``StreamJob`` with an interval.
 
-A stream that looks into stored ledger tables finds them in ``data_dir`` too, unless ``ledger``
-names another folder, warehouse or catalog database.
+``ledger`` names the stored ledger that a stream belongs to and looks things up in, by default
+``data_dir``. If that is a warehouse and no other is given, the stream keeps its tables inside it,
+under the job's name (``StreamTables``). Resetting a warehouse restarts every stream that it holds.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from stockval.maintenance import loading
 from stockval.operators.rows import union_all
 from stockval.plans.inputs import (
     STOCKTAKE_DATE,
-    loaded,
     open_for_valuation,
+    open_stream_tables,
     open_tables,
     open_warehouse,
 )
@@ -43,11 +44,12 @@ def stream_purchase_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger: str | None = None,
     warehouse: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Turn the header and line feeds into clean purchases, whichever side arrives first."""
-    store = open_warehouse(spark, warehouse)
+    store = open_stream_tables(spark, "stream_purchase_ingest", ledger or data_dir, warehouse)
     headers = stream_table(spark, data_dir, HEADER_FEED, files_per_batch)
     lines = stream_table(spark, data_dir, LINE_FEED, files_per_batch)
     feeds.purchase_ingest(store, headers, lines).catch_up()
@@ -59,11 +61,12 @@ def stream_unmatched_lines(
     data_dir: str,
     *,
     tolerance_hours: int = 24,
+    ledger: str | None = None,
     warehouse: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Alert on incoming lines whose header does not arrive in time: no valuation can see them."""
-    store = open_warehouse(spark, warehouse)
+    store = open_stream_tables(spark, "stream_unmatched_lines", ledger or data_dir, warehouse)
     headers = stream_table(spark, data_dir, HEADER_FEED, files_per_batch)
     lines = stream_table(spark, data_dir, LINE_FEED, files_per_batch)
     feeds.unmatched_line_alerts(store, headers, lines, timedelta(hours=tolerance_hours)).catch_up()
@@ -74,11 +77,12 @@ def stream_feed_health(
     spark: SparkSession,
     data_dir: str,
     *,
+    ledger: str | None = None,
     warehouse: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Monitor the line feed per day: volume, repeated deliveries, bad rows and value received."""
-    store = open_warehouse(spark, warehouse)
+    store = open_stream_tables(spark, "stream_feed_health", ledger or data_dir, warehouse)
     feeds.feed_health(store, stream_table(spark, data_dir, LINE_FEED, files_per_batch)).catch_up()
     return store.read(feeds.FEED_HEALTH)
 
@@ -92,10 +96,10 @@ def stream_count_valuation(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Value counts as their sheets arrive, and revalue them when corrections follow."""
-    store = open_warehouse(spark, warehouse)
+    ledger = ledger or data_dir
+    store = open_stream_tables(spark, "stream_count_valuation", ledger, warehouse, *LEDGER_TABLES)
     counts = stream_table(spark, data_dir, COUNT_FEED, files_per_batch)
-    stored = open_for_valuation(spark, loaded(spark, ledger or data_dir, *LEDGER_TABLES))
-    valuation.count_valuation(store, stored, counts).catch_up()
+    valuation.count_valuation(store, open_for_valuation(spark, ledger), counts).catch_up()
     return store.read(valuation.VALUED_COUNTS).select(*COUNT_KEY, "quantity", "fifo")
 
 
@@ -108,10 +112,10 @@ def stream_valuation_requests(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Answer cost requests as they arrive, each exactly once."""
-    store = open_warehouse(spark, warehouse)
+    ledger, needed = ledger or data_dir, LEDGER_TABLES
+    store = open_stream_tables(spark, "stream_valuation_requests", ledger, warehouse, *needed)
     requests = stream_table(spark, data_dir, VALUATION_REQUEST, files_per_batch)
-    stored = open_for_valuation(spark, loaded(spark, ledger or data_dir, *LEDGER_TABLES))
-    valuation.request_answers(store, stored, requests).catch_up()
+    valuation.request_answers(store, open_for_valuation(spark, ledger), requests).catch_up()
     return store.read(valuation.ANSWERED_REQUESTS)
 
 
@@ -124,10 +128,10 @@ def stream_last_purchase_cost(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain the latest purchase price of every unit and item from a stream of lines."""
-    store = open_warehouse(spark, warehouse)
+    ledger, needed = ledger or data_dir, (PURCHASE_HEADER,)
+    store = open_stream_tables(spark, "stream_last_purchase_cost", ledger, warehouse, *needed)
     lines = stream_table(spark, data_dir, PURCHASE_LINE, files_per_batch)
-    read = open_tables(spark, loaded(spark, ledger or data_dir, PURCHASE_HEADER))
-    valuation.last_prices(store, read(PURCHASE_HEADER), lines).catch_up()
+    valuation.last_prices(store, open_tables(spark, ledger)(PURCHASE_HEADER), lines).catch_up()
     return store.read(valuation.LAST_PRICES).select(
         "unit_id", "item_id", "purchase_line_id", "business_date", "cost", "line_count"
     )
@@ -143,8 +147,9 @@ def stream_fifo_revaluation(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a stocktake's FIFO costs current while purchase lines arrive out of date order."""
-    store = open_warehouse(spark, warehouse)
-    read = open_tables(spark, loaded(spark, ledger or data_dir, PURCHASE_HEADER, INVENTORY))
+    ledger, needed = ledger or data_dir, (PURCHASE_HEADER, INVENTORY)
+    store = open_stream_tables(spark, "stream_fifo_revaluation", ledger, warehouse, *needed)
+    read = open_tables(spark, ledger)
     lines = stream_table(spark, data_dir, PURCHASE_LINE, files_per_batch)
     valuation.stocktake_revaluation(
         store, read(PURCHASE_HEADER), read(INVENTORY), lines, count_date

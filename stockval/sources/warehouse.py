@@ -102,6 +102,15 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @property
+    def exists(self) -> bool:
+        return self._version > 0
+
+    def reload(self) -> None:
+        """Take in what other jobs have committed since."""
+        while self._commits.holds(following := f"{self._version + 1:012d}.json"):
+            self._adopt(json.loads(self._commits.read(following)))
+
     def is_cleared(self, name: str) -> bool:
         """Whether a table has not been written to since ``clear`` emptied it."""
         return name in self and not self._tables[name].folders
@@ -158,7 +167,8 @@ class Warehouse:
             if folder not in current[kind]
         ]
 
-    def checkpoint_folder(self, stream: str) -> str:
+    def stream_folder(self, stream: str) -> str:
+        """A place for what a stream keeps outside the tables, valid for this generation only."""
         return f"{self.root}/streams/{self.generation}/{stream}"
 
     def _publish(

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockval.sources.scratch import temporary_stages
 from stockval.sources.warehouse import Change, Warehouse
+from stockval.streaming.tables import Generation
 
 
 @dataclass
@@ -33,18 +34,18 @@ class StreamJob:
     rows: DataFrame
     changes: Callable[[DataFrame], Mapping[str, Change]]
     prepare: Callable[[DataFrame], DataFrame] | None = None
-    generation: int = field(init=False)
+    generation: Generation = field(init=False)
 
     def __post_init__(self) -> None:
-        self.generation = self.warehouse.generation
+        self.generation = Generation(self.warehouse)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute"."""
-        self._check_generation()
+        self.generation.check()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.rows.writeStream.foreachBatch(self._apply_once)
-            .option("checkpointLocation", self.warehouse.checkpoint_folder(self.name))
+            .option("checkpointLocation", self.warehouse.stream_folder(self.name))
             .trigger(**trigger)
             .start()
         )
@@ -57,12 +58,8 @@ class StreamJob:
             no_rows = self.warehouse.spark.createDataFrame([], self.rows.schema)
             self._apply(no_rows, number=-1)
 
-    def _check_generation(self) -> None:
-        if self.generation != self.warehouse.generation:
-            raise RuntimeError(f"{self.warehouse.root} was reset; set up {self.name} again")
-
     def _apply_once(self, batch: DataFrame, number: int) -> None:
-        self._check_generation()
+        self.generation.check()
         committed = self.warehouse.progress(self.name)
         if committed is None or number > committed:
             self._apply(batch, number)

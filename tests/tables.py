@@ -50,10 +50,12 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame
 
 
 def deliver(folder: Path | str, table: Table, rows: Iterable[tuple]) -> None:
-    """Add one file to a table in a data folder."""
+    """Add one file to a table in a data folder. A running stream sees it whole or not at all."""
     target = Path(folder, f"{table.name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, rows), target / f"part-{len(list(target.iterdir()))}.parquet")
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    pq.write_table(as_arrow(table, rows), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_tables(folder: Path, tables: Tables) -> str:

@@ -136,6 +136,14 @@ def test_a_backlog_resumes_after_stops(spark, awkward_dir, tmp_path, stopped_at_
     assert_same_rows(rows_of(current), latest.values())
 
 
+def test_a_batch_belongs_to_the_month_of_its_last_row_even_after_an_empty_one(spark, tmp_path):
+    march = (31 + 29) * 24
+    hours = [(1, 0), (1, march), (2, march - 0.001)]
+    rows = [(n, batch, received(hour), *sheet(n, n)[3:]) for n, (batch, hour) in enumerate(hours)]
+    changes = incremental_ledger_refresh(spark, write_tables(tmp_path, {COUNT_FEED: rows}))
+    assert sorted(rows_of(changes.select("item_id", "run"))) == [(0, 3), (1, 3), (2, 2)]
+
+
 def test_a_small_delivery_reads_a_small_share_of_every_table(spark, tmp_path):
     warehouse = WatchedWarehouse(spark, f"{tmp_path}/ledger")
     create_missing(warehouse, LEDGER_TABLES, partial(numbered, spark), refresh.LEDGER_LAYOUTS)
