@@ -152,7 +152,8 @@ class Warehouse:
 
         Tables keep their columns and layouts. If nothing was written since, nothing changes.
         """
-        if self._progress or not all(map(self.is_cleared, self._tables)):
+        streamed = Folder(self.spark, f"{self.root}/streams").holds(str(self.generation))
+        if streamed or self._progress or not all(map(self.is_cleared, self._tables)):
             empty = {name: replace(t, folders=[], upserts=[]) for name, t in self._tables.items()}
             self._publish(empty, {}, self.generation + 1)
 
