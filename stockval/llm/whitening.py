@@ -32,6 +32,8 @@ from stockval.llm.frames import column
 MAX_ENTRY = 1e140
 # A pass gains about six digits of conditioning. What is left after these is rounding noise.
 MAX_PASSES = 4
+# A task's matrix can be larger than a file of vectors, so each task takes many files.
+TASKS_PER_CORE = 4
 
 _EPSILON = np.finfo(np.float64).eps
 
@@ -188,7 +190,8 @@ def _total(vectors: DataFrame, length: int, term: Callable[[np.ndarray], np.ndar
         cells = np.flatnonzero(own)
         yield pa.record_batch({"cell": cells, "value": own.flat[cells]})
 
-    parts = vectors.mapInArrow(add_up, "cell long, value double")
+    tasks = TASKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    parts = vectors.coalesce(tasks).mapInArrow(add_up, "cell long, value double")
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)
     total.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
