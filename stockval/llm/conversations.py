@@ -31,6 +31,9 @@ _STATES = _START, _PROMPTED, _ASKED, _ANSWERED, _CLOSED = range(5)
 _BLANK, _DUPLICATE, _TRUNCATED, _SOUND = _FAULTS = "bdt-"
 _INITIALS = "sua?"
 _SPACE = r"\x20\x09-\x0D"
+# Spark samples sort keys on the driver, so rows of one turn and role are ordered by a short key.
+_TEXT_KEY = "named_struct('opening', left(text, 40), 'hash', xxhash64(text))"
+_ORDER = ("turn", "role", "text_key")
 
 
 @dataclass(frozen=True)
@@ -59,13 +62,14 @@ def repair_conversations(
 ) -> DataFrame:
     """The repaired ``turns`` of each ``conv_id``, in ``parts`` made from ``part_rows`` rows each.
 
-    Rows are taken by turn, nulls first, then by role and text. A role counts by its first letter.
-    A row's fault is the first that applies: ``blank`` (only white space), ``duplicate`` (of an
-    earlier row's role and text) or ``truncated`` (no ``.``, ``!`` or ``?`` at its end). The first
-    two must be deleted. ``gaps`` counts skipped turn numbers, and ``illegal`` the rows whose role
-    may not follow the one before. ``audit`` spells the cheapest edits by their initials, the first
-    in the alphabet of all that have this ``cost``. A conversation's figures are the sums over its
-    ``part`` numbers, and do not depend on ``part_rows``.
+    Rows are taken by turn, nulls first. Ties go by role, by the first 40 characters of the text,
+    and by its hash. A role counts by its first letter. A row's fault is the first that applies:
+    ``blank`` (only white space), ``duplicate`` (of an earlier row's role and text) or ``truncated``
+    (no ``.``, ``!`` or ``?`` at its end). The first two must be deleted. ``gaps`` counts skipped
+    turn numbers, and ``illegal`` the rows whose role may not follow the one before. ``audit``
+    spells the cheapest edits by their initials, the first in the alphabet of all that have this
+    ``cost``. A conversation's figures are the sums over its ``part`` numbers, and do not depend on
+    ``part_rows``.
 
     Each of ``turns`` has its ``turn`` number (null if inserted), ``role``, ``text`` and ``edit``.
     A null role or text counts as empty. Texts of any length are read whole, and a part's texts must
@@ -81,6 +85,7 @@ def repair_conversations(
         text_of(role_column).alias("role"),
         text_of(text_column).alias("text"),
     )
+    rows = rows.withColumn("text_key", F.expr(_TEXT_KEY))
     too_long = rows.groupBy("conv_id").count().where(F.col("count") > part_rows).drop("count")
     too_long = broadcast_if_few(materialize(too_long))
     parts = _in_one_part(rows.join(too_long, "conv_id", "left_anti"))
@@ -189,7 +194,7 @@ def _due(state: int) -> tuple[str, int]:
 
 def _in_one_part(rows: DataFrame) -> DataFrame:
     """Short conversations, each gathered with a single shuffle."""
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "text")))
     repeats = "transform(said, (words, place) -> array_position(said, words) <= place)"
     parts = (
         rows.groupBy("conv_id")
@@ -209,7 +214,7 @@ def _in_one_part(rows: DataFrame) -> DataFrame:
 @leaves_only_result
 def _cut_into_parts(rows: DataFrame, part_rows: int) -> DataFrame:
     """Conversations of any length. They are sorted in ranges, which even copies of a row span."""
-    order = ("conv_id", "turn", "role", "text", "id")
+    order = ("conv_id", *_ORDER, "id")
     ranked = materialize(
         materialize(rows.withColumn("id", F.monotonically_increasing_id()))
         .repartitionByRange(*order)
@@ -224,7 +229,7 @@ def _cut_into_parts(rows: DataFrame, part_rows: int) -> DataFrame:
         .withColumns({"before": before, "total": F.sum("size").over(ranges)})
     )
     originals = ranked.groupBy("conv_id", "role", F.sha2("text", 256)).agg(F.min("id").alias("id"))
-    row = F.struct("turn", "role", "text").alias("row")
+    row = F.struct(*_ORDER, "text").alias("row")
     marked = F.struct("id", row, F.isnull("original").alias("repeat"))
     return _with_letters(
         ranked.join(as_lookup(runs), ["conv_id", "range"])
