@@ -12,7 +12,7 @@ from stockval.operators.admission import BATCH, describe_batches, in_batches, ju
 from stockval.operators.feeds import conform, malformed, parse, quarantined
 from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
 from stockval.operators.quality import constraint_audit
-from stockval.operators.rows import as_lookup, first_per_key, matching, union_all
+from stockval.operators.rows import as_lookup, first_per_key, matching, sifted, union_all
 from stockval.schema import (
     COST_WORKLIST,
     COUNT_FEED,
@@ -103,7 +103,10 @@ def batch_changes(warehouse: Warehouse, delivery: Delivery) -> dict[str, Change]
     if judged is not None:
         conformed = _not_yet_judged(warehouse, conformed, judged)
 
-    stored = {feed.target: warehouse.read(feed.target, near=conformed[feed]) for feed in conformed}
+    stored = {
+        feed.target: sifted(warehouse.read(feed.target, near=rows), rows, feed.target.key)
+        for feed, rows in conformed.items()
+    }
     verdicts = materialize(judge_batches(conformed, stored, judged))
     accepted = in_batches(conformed, verdicts.where("verdict = 'accepted'"))
     refused = union_all(

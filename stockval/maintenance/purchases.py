@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stockval.ledger import Excerpt
-from stockval.operators.rows import as_lookup, matching
+from stockval.operators.rows import as_lookup, matching, sifted
 from stockval.schema import INVENTORY, LAYER_ORDER, LEDGER_TYPES, PURCHASE_HEADER, PURCHASE_LINE
 from stockval.sources.layout import Layout
 from stockval.sources.scratch import materialize, temporary_stages
@@ -73,8 +73,9 @@ class PurchaseStore:
         A header is loaded only once, so the lines that it finds waiting need not be taken off
         their list.
         """
-        known = matching(self.warehouse.read(PURCHASE_HEADER, near=lines), lines, _DOCUMENT)
-        arrived = lines.join(as_lookup(headers.unionByName(known)), _DOCUMENT, "left")
+        stored = sifted(self.warehouse.read(PURCHASE_HEADER, near=lines), lines, _DOCUMENT)
+        known = headers.unionByName(matching(stored, lines, _DOCUMENT))
+        arrived = lines.join(as_lookup(known), _DOCUMENT, "left")
         released = self.warehouse.read(HEADERLESS_LINES, near=headers).join(headers, _DOCUMENT)
         return _sorted_out(arrived.unionByName(released), Append)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockval.ledger import Excerpt
 from stockval.maintenance.loading import batch_changes
 from stockval.maintenance.purchases import UNIT_PURCHASES, PurchaseStore
-from stockval.operators.rows import broadcast_if_few
+from stockval.operators.rows import sifted
 from stockval.operators.valuation import value_counts
 from stockval.schema import (
     COUNT_KEY,
@@ -80,10 +80,11 @@ def _load_and_revalue(warehouse: Warehouse, delivery: Delivery) -> None:
     load = batch_changes(warehouse, delivery)
     added = {name: load[name].rows for name in (UNIT_PURCHASES, INVENTORY.name)}
     bought, counted = (rows.select(*HISTORY) for rows in added.values())
-    histories = broadcast_if_few(materialize(bought.union(counted).distinct()))
+    histories = materialize(bought.union(counted).distinct())
 
     def affected(name: str) -> DataFrame:
-        return warehouse.read(name, near=histories).join(histories, list(HISTORY), "left_semi")
+        stored = sifted(warehouse.read(name, near=histories), histories, HISTORY)
+        return stored.join(histories, list(HISTORY), "left_semi")
 
     after = materialize_all({name: affected(name).unionByName(new) for name, new in added.items()})
     valued = _valued(Excerpt(*after.values()))

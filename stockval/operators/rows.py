@@ -53,6 +53,22 @@ def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.join(values, column, "left_semi") if fits_broadcast(values) else rows
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose ``key`` occurs in ``wanted``, found without shuffling them.
+
+    It goes before a join with too many keys to broadcast. They are folded into a Bloom filter of
+    fixed size, three bits each in one of its 64-bit words. Of the other rows, one in five hundred
+    passes for a million keys, and a fifth for ten million.
+    """
+    if fits_broadcast(wanted.select(*key)):
+        return rows
+    word, hashed = spread(MAX_BROADCAST_ROWS, *key), f"hash({', '.join(key)})"
+    bits = F.expr(" | ".join(f"shiftleft(1L, ({hashed} >> {shift}) & 63)" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count filtered ``rows`` of fixed width, and have them broadcast if they are few enough.
 

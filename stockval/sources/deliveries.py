@@ -50,7 +50,7 @@ def new_files(warehouse: Warehouse, folder: str, feeds: Sequence[Feed]) -> Deliv
     listed = union_all(_files_of(spark, folder, feed) for feed in present)
     if LOADED_FILES in warehouse:
         listed = listed.join(warehouse.read(LOADED_FILES), listed.columns, "left_anti")
-    # Spark needs the names of all files that it scans on the driver anyway.
+    # To plan a scan, Spark gathers the names of its files anyway.
     files = listed.toArrow()
 
     def rows_of(feed: Feed) -> DataFrame:

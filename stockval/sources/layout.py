@@ -20,7 +20,7 @@ from stockval.sources.parquet import write_folder
 # Session setting for the partition folders of a new table. Default: one per core.
 BUCKETS_SETTING = "spark.stockval.buckets"
 
-# Bounds what a lookup brings to the driver, however many keys it has.
+# Bounds what a lookup collects, however many keys it has.
 SLOTS = 2**18
 # A lookup of more slots than this would skip too little to be worth its filter.
 MAX_FILTER_SLOTS = SLOTS // 16

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockval.sources.scratch import temporary_stages
 from stockval.sources.warehouse import Change, Warehouse
+from stockval.streaming.static import StaticLedger, StaticTable
 from stockval.streaming.tables import Generation
 
 
@@ -26,7 +27,7 @@ class StreamJob:
     is set up anew starts from the first file, and one from before the reset can commit nothing.
 
     ``prepare`` is for work that ``changes`` would otherwise repeat: its result is cached and passed
-    on in place of the micro-batch.
+    on in place of the micro-batch. ``lookups`` are the stored tables that the two look into.
     """
 
     name: str
@@ -34,6 +35,7 @@ class StreamJob:
     rows: DataFrame
     changes: Callable[[DataFrame], Mapping[str, Change]]
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    lookups: Sequence[StaticTable | StaticLedger] = ()
     generation: Generation = field(init=False)
 
     def __post_init__(self) -> None:
@@ -52,11 +54,19 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, and return."""
-        self.start().awaitTermination()
-        if self.warehouse.progress(self.name) is None:
-            # Nothing has ever arrived, but readers should find the tables all the same.
-            no_rows = self.warehouse.spark.createDataFrame([], self.rows.schema)
-            self._apply(no_rows, number=-1)
+        try:
+            self.start().awaitTermination()
+            if self.warehouse.progress(self.name) is None:
+                # Nothing has ever arrived, but readers should find the tables all the same.
+                no_rows = self.warehouse.spark.createDataFrame([], self.rows.schema)
+                self._apply(no_rows, number=-1)
+        finally:
+            self.release()
+
+    def release(self) -> None:
+        """Remove the copies made for lookups. Call it after stopping a continuous run."""
+        for lookup in self.lookups:
+            lookup.release()
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         self.generation.check()

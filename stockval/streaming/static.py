@@ -2,13 +2,13 @@
 
 The first micro-batch of a run reads the tables as they are, since a run may have no other. The
 second makes a copy that is laid out by the lookup key, and from then on a micro-batch reads only
-the pages of its own keys.
+the pages of its own keys. ``release`` removes that copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -16,13 +16,15 @@ from stockval.ledger import Excerpt, Ledger
 from stockval.operators.rows import matching
 from stockval.schema import HISTORY
 from stockval.sources.layout import Layout
-from stockval.sources.scratch import fresh_folder
+from stockval.sources.scratch import temporary_folder
 from stockval.sources.warehouse import Replace, Warehouse
 
 
 class StaticTable:
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         self._rows, self._key, self._used = rows, key, False
+        self._copy: Warehouse | None = None
+        self._cleanup = ExitStack()
 
     def near(self, batch: DataFrame) -> DataFrame:
         """At least the rows whose key occurs in ``batch``."""
@@ -30,14 +32,16 @@ class StaticTable:
         return self.pages_of(batch) if used else self._rows
 
     def pages_of(self, batch: DataFrame) -> DataFrame:
+        if self._copy is None:
+            spark = self._rows.sparkSession
+            copy = Warehouse(spark, self._cleanup.enter_context(temporary_folder(spark, "lookup")))
+            copy.commit({"rows": Replace(self._rows, Layout(self._key))})
+            self._copy = copy
         return self._copy.read("rows", near=batch)
 
-    @cached_property
-    def _copy(self) -> Warehouse:
-        spark = self._rows.sparkSession
-        copy = Warehouse(spark, fresh_folder(spark, "lookup"))
-        copy.commit({"rows": Replace(self._rows, Layout(self._key))})
-        return copy
+    def release(self) -> None:
+        self._copy, self._used = None, False
+        self._cleanup.close()
 
 
 class StaticLedger:
@@ -54,3 +58,8 @@ class StaticLedger:
             return self._ledger.narrowed_to(batch)
         tables = (matching(table.pages_of(batch), batch, HISTORY) for table in self._tables)
         return Excerpt(*tables, self._ledger.histories.limited_to(batch))
+
+    def release(self) -> None:
+        self._used = False
+        for table in self._tables:
+            table.release()

@@ -48,7 +48,7 @@ def count_valuation(
         rejects = set_aside(warehouse, malformed(conform(batch, COUNT_FEED)))
         return {VALUED_COUNTS: Upsert(valued, COUNT_KEY, Layout(COUNT_KEY)), **rejects}
 
-    return StreamJob("count_valuation", warehouse, count_feed, changes)
+    return StreamJob("count_valuation", warehouse, count_feed, changes, lookups=[stored])
 
 
 def request_answers(
@@ -60,7 +60,7 @@ def request_answers(
     def changes(batch: DataFrame) -> dict[str, Change]:
         return {ANSWERED_REQUESTS: Append(answer_requests(stored.near(batch), batch))}
 
-    return StreamJob("request_answers", warehouse, requests, changes)
+    return StreamJob("request_answers", warehouse, requests, changes, lookups=[stored])
 
 
 def last_prices(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> StreamJob:
@@ -85,7 +85,7 @@ def last_prices(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> S
             prices = newest(matching(held, prices, HISTORY).union(prices))
         return {LAST_PRICES: Upsert(prices, HISTORY, Layout(HISTORY))}
 
-    return StreamJob("last_prices", warehouse, lines, changes)
+    return StreamJob("last_prices", warehouse, lines, changes, lookups=[stored_headers])
 
 
 def stocktake_revaluation(
@@ -135,4 +135,5 @@ def stocktake_revaluation(
             STOCKTAKE_COSTS: Upsert(costs, HISTORY),
         }
 
-    return StreamJob("stocktake_revaluation", warehouse, lines, changes, prepare=as_purchases)
+    lookups = [stored_counts, earlier_headers]
+    return StreamJob("stocktake_revaluation", warehouse, lines, changes, as_purchases, lookups)

@@ -8,6 +8,7 @@ import pytest
 
 from stockval import Ledger, Warehouse
 from stockval.operators.components import connected_components
+from stockval.operators.rows import sifted
 from stockval.plans.inputs import STOCKTAKE_DATE
 from stockval.plans.streams import stream_fifo_revaluation
 from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, PURCHASE_LINE
@@ -91,6 +92,13 @@ def test_lookups_of_any_size_and_number_type_find_their_rows(spark, tmp_path):
         assert rows_scanned(near) <= 110 * keys
 
 
+def test_a_million_keys_sift_out_nearly_all_other_rows(spark):
+    rows = spark.range(2_000_000).selectExpr("id", "string(id % 7) AS name")
+    passed = sifted(rows, rows.where("id % 2 = 0"), ["id", "name"])
+    wanted, others = passed.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+    assert wanted == 1_000_000 and others < 2_500
+
+
 def test_micro_batches_leave_no_stages_behind(spark, tmp_path):
     tables = forty_histories().tables
     data = write_tables(tmp_path / "data", {**tables, PURCHASE_LINE: tables[PURCHASE_LINE][::3]})
@@ -98,7 +106,7 @@ def test_micro_batches_leave_no_stages_behind(spark, tmp_path):
         deliver(data, PURCHASE_LINE, tables[PURCHASE_LINE][part::3])
     costs = stream_fifo_revaluation(with_own_scratch(spark, tmp_path), data, files_per_batch=1)
     assert_as_defined(costs, "stream_fifo_revaluation", data)
-    assert list(tmp_path.glob("stockval/*")) and stages_left(tmp_path) == 0
+    assert [left.name.partition("-")[0] for left in tmp_path.glob("stockval/*")] == ["warehouse"]
 
 
 def test_a_step_removes_its_own_stages_and_no_others(spark, tmp_path):

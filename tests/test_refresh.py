@@ -69,7 +69,8 @@ def test_files_are_found_under_any_name_and_again_when_rewritten(spark, tmp_path
     assert new_items() == [0, 9]
 
 
-def test_late_rows_restate_their_own_counts_only(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_late_rows_restate_their_own_counts_only(spark, tmp_path, broadcast_limit):
     built, root = LedgerBuilder(), f"{tmp_path}/ledger"
     for item in (1, 3, 4):
         built.buy(item, date(2023, 5, 1), 10, 4)
@@ -80,6 +81,7 @@ def test_late_rows_restate_their_own_counts_only(spark, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "line_feed.parquet").mkdir(parents=True)
     session = with_own_scratch(spark, tmp_path)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
 
     def changes():
         changed = refresh_ledger(session, data, feeds=str(inbox), warehouse=root)
