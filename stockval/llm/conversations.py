@@ -31,7 +31,7 @@ _STATES = _START, _PROMPTED, _ASKED, _ANSWERED, _CLOSED = range(5)
 _BLANK, _DUPLICATE, _TRUNCATED, _SOUND = _FAULTS = "bdt-"
 _INITIALS = "sua?"
 _SPACE = r"\x20\x09-\x0D"
-# Spark samples sort keys on the driver, so rows of one turn and role are ordered by a short key.
+# Spark gathers a sample of all sort keys, so rows of one turn and role are ordered by a short one.
 _TEXT_KEY = "named_struct('opening', left(text, 40), 'hash', xxhash64(text))"
 _ORDER = ("turn", "role", "text_key")
 
