@@ -7,7 +7,6 @@ and Parquet's statistics prune the row groups and pages within them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -25,9 +24,12 @@ SLOTS = 2**18
 # A lookup of more slots than this would skip too little to be worth its filter.
 MAX_FILTER_SLOTS = SLOTS // 16
 # Parquet skips pages value by value for an IN list up to this length, and only row groups for a
-# longer one. The number of lists is limited by the size of the code that Spark generates.
+# longer one. So few slots are written as many short lists, for as long as those compile quickly.
 SHORT_LIST = 10
-MAX_LISTS = 64
+MAX_SHORT_LISTS = 64
+# Always true. A filter with a lambda is compiled apart from its stage, into small methods. Inlined,
+# the short lists could make the stage's one method too long for the JVM.
+_COMPILED_APART = "exists(array(slot), own -> own >= 0)"
 
 
 @dataclass(frozen=True)
@@ -63,10 +65,11 @@ class Layout:
         slots = sorted(wanted.select(spread(SLOTS, *self.key)).distinct().toArrow()[0].to_pylist())
         if not 0 < len(slots) <= MAX_FILTER_SLOTS:
             return F.lit(bool(slots))
-        length = max(SHORT_LIST, math.ceil(len(slots) / MAX_LISTS))
-        lists = [slots[start : start + length] for start in range(0, len(slots), length)]
-        buckets = sorted({slot * self.buckets // SLOTS for slot in slots})
-        return F.expr(f"{_among('bucket', buckets)} AND ({_search(lists)})")
+        buckets = _among("bucket", sorted({slot * self.buckets // SLOTS for slot in slots}))
+        if len(slots) > SHORT_LIST * MAX_SHORT_LISTS:
+            return F.expr(f"{buckets} AND {_among('slot', slots)}")
+        lists = [slots[start : start + SHORT_LIST] for start in range(0, len(slots), SHORT_LIST)]
+        return F.expr(f"{buckets} AND ({_search(lists)}) AND {_COMPILED_APART}")
 
 
 def _among(column: str, values: Sequence[int]) -> str:

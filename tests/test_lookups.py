@@ -85,11 +85,21 @@ def test_a_hundred_requests_read_under_a_fifth_of_the_ledger(spark, tmp_path):
 def test_lookups_of_any_size_and_number_type_find_their_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.commit({"ids": Replace(spark.range(KEYS), Layout(["id"]))})
-    for keys in (0, 1, 640, 5_000, 50_000):
+    for keys in (0, 1, 640, 700, 1_400, 16_000, 50_000):
         wanted = spark.range(keys).selectExpr("int(id) AS id")
         near = warehouse.read("ids", near=wanted)
         assert near.join(wanted, "id").count() == keys
-        assert rows_scanned(near) <= 110 * keys
+        assert keys > 640 or rows_scanned(near) <= 110 * keys
+
+
+def test_a_long_list_of_keys_still_skips_row_groups(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("parquet.block.size", "8192")
+    warehouse = Warehouse(session, str(tmp_path))
+    rows = session.range(KEYS).selectExpr("id % 100 AS unit", "id")
+    warehouse.commit({"rows": Replace(rows, Layout(["unit"]))})
+    near = warehouse.read("rows", near=session.range(95, 2_000).toDF("unit"))
+    assert near.where("unit >= 95").count() == 5_000 and rows_scanned(near) < KEYS / 5
 
 
 def test_a_million_keys_sift_out_nearly_all_other_rows(spark):
