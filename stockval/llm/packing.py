@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from stockval.llm import ragged
 from stockval.llm.frames import aside, blocks, column, identified, restored
-from stockval.llm.tokens import TOKEN_BLOCK_BYTES, Vocabulary
+from stockval.llm.tokens import Vocabulary
 from stockval.operators.rows import union_all
 from stockval.sources.scratch import leaves_only_result, materialize
 
 ID_BYTES = 4
+# Spelling out token ids takes about twenty times the size of the texts in memory.
+TEXT_BLOCK_BYTES = 2 * 2**20
 
 # The ``step`` of an entry: what it does to the number of free slots as the sweep passes it.
 _GAP, _PIECE = 1, -1
@@ -72,7 +74,7 @@ def cut_into_pieces(
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"], TOKEN_BLOCK_BYTES):
+            for block in blocks(batch["text"], TEXT_BLOCK_BYTES):
                 yield cut(batch["doc_id"][block], batch["text"][block])
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
