@@ -95,7 +95,10 @@ def pack(pieces: DataFrame, capacity: int, *, length_column: str = "length") ->
     places = placed.select(
         "id", "sequence_id", (F.sum("size").over(filled) - F.col("size")).alias("offset")
     )
-    return restored(numbered.join(places, "id", "left"), pieces, "sequence_id", "offset")
+    # The places grow with the corpus, so they are never broadcast. Hashing them spares sorting the
+    # far wider pieces.
+    packed = numbered.join(places.hint("shuffle_hash"), "id", "left")
+    return restored(packed, pieces, "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
