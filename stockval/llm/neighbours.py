@@ -31,8 +31,10 @@ STRING_BITS, TIE_BITS = 36, 20
 MAX_TREES = 2 ** (63 - STRING_BITS - TIE_BITS) - 1
 LEVELS_PER_ROUND = 6
 
-# Bounds the cut points that are sent to the tasks. Beyond this many, cells grow instead.
+# Bounds the cut points and cell numbers that are broadcast. Beyond this many, cells grow instead.
 MAX_CELLS = 2**20
+# A small corpus gets smaller cells, down to this size, so that it occupies all cores.
+MIN_CELL_ROWS = 4096
 _DRAWS_PER_CELL = 8
 
 
@@ -44,7 +46,10 @@ class PrefixForest:
             raise ValueError(f"a forest has 1 to {MAX_TREES} trees")
         self._trees, self._seed = trees, seed
         self._rows, self._radius = corpus.agg(F.count("*"), F.max(_norm())).fillna(1.0).first()
-        self._hashed = materialize(corpus.withColumn("strings", self._strings(self._radius)))
+        hashed = corpus.withColumn("strings", self._strings(self._radius))
+        keys = F.transform("strings", lambda string: string + spread(2**TIE_BITS, "id"))
+        # A row's key in each tree is the ``low`` end of an interval of its own.
+        self._hashed = materialize(hashed.select("id", "vector", keys.alias("low")))
         self._cuts = corpus.sparkSession.sparkContext.broadcast(self._cut_points(cell_rows))
 
     def search(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
@@ -69,18 +74,22 @@ class PrefixForest:
     def _round(self, queries: DataFrame, k: int) -> DataFrame:
         """Search each query's prefixes of ``next_depth`` bits, and merge the hits into ``best``."""
         dropped = f"{STRING_BITS + TIE_BITS} - next_depth"
-        cells = F.sequence(self._cell_of("low"), self._cell_of("greatest(low, high - 1)"))
         visits = (
             queries.select("*", F.posexplode("strings").alias("tree", "string"))
-            .where(f"next_depth > 0 OR tree = pmod(xxhash64(id), {self._trees})")
+            .where("next_depth > 0 OR tree = 0")
             .withColumn("low", F.expr(f"shiftleft(shiftright(string, {dropped}), {dropped})"))
             # An empty interval asks for the rows next to it, which are the longest matches.
             .withColumn("high", F.expr(f"low + shiftleft(bigint(next_depth < depth), {dropped})"))
-            .withColumn("cell", F.explode(cells))
+            .withColumn("ends", self._cells_of("array(low, greatest(low, high - 1))"))
+            .withColumn("cell", F.expr("explode(sequence(ends[0], ends[1]))"))
             .withColumn("floor", F.expr(f"coalesce(-get(best, {k - 1}).loss, double('-inf'))"))
             .select("cell", "id", "vector", "query", "low", "high", "floor")
         )
-        entries = self._entries().withColumn("cell", self._cell_of("low"))
+        entries = (
+            self._hashed.withColumn("cell", self._cells_of("low"))
+            .selectExpr("id", "vector", "inline(arrays_zip(low, cell))")
+            .join(F.broadcast(visits.select("cell").distinct()), "cell", "left_semi")
+        )
         place = ("cell", F.size("vector"))
         hits = (
             union_all([entries, visits])
@@ -144,28 +153,26 @@ class PrefixForest:
 
         return hashed("vector")
 
-    def _entries(self) -> DataFrame:
-        """Every row once per tree, with its key as ``low``."""
-        entries = self._hashed.select("id", "vector", F.explode("strings").alias("low"))
-        return entries.withColumn("low", F.col("low") + spread(2**TIE_BITS, "id"))
-
     def _cut_points(self, cell_rows: int) -> np.ndarray:
         """The keys at which cells begin, from a small random draw."""
+        per_core = self._rows // self._hashed.sparkSession.sparkContext.defaultParallelism
+        cell_rows = min(cell_rows, max(per_core, MIN_CELL_ROWS))
         cells = min(MAX_CELLS, math.ceil(self._rows * self._trees / cell_rows))
         stride = max(1, self._rows * self._trees // max(1, cells * _DRAWS_PER_CELL))
-        drawn = self._entries().select("low").where(spread(stride, "low") == 0)
+        drawn = self._hashed.selectExpr("explode(low) AS low").where(spread(stride, "low") == 0)
         keys = np.sort(drawn.limit(4 * cells * _DRAWS_PER_CELL).toArrow()["low"].to_numpy())
         roots = np.arange(1, self._trees) << (STRING_BITS + TIE_BITS)
         return np.union1d(keys[_DRAWS_PER_CELL::_DRAWS_PER_CELL], roots)
 
-    def _cell_of(self, key: str) -> Column:
+    def _cells_of(self, keys: str) -> Column:
         cuts = self._cuts
 
-        @F.arrow_udf("long")
-        def cell(keys: pa.Array) -> pa.Array:
-            return pa.array(np.searchsorted(cuts.value, keys.to_numpy(), side="right"))
+        @F.arrow_udf("array<long>")
+        def cells(lists: pa.Array) -> pa.Array:
+            values, offsets = ragged.from_arrow(lists)
+            return ragged.to_arrow(np.searchsorted(cuts.value, values, side="right"), offsets)
 
-        return cell(F.expr(key))
+        return cells(F.expr(keys))
 
 
 @leaves_only_result
@@ -196,7 +203,7 @@ def nearest_neighbours(
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     queries, corpus = (_usable(rows, id_column, vector_column) for rows in (queries, corpus))
     # Ties go to the smaller id, so later copies of a vector can never be among the k nearest.
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
     corpus = corpus.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
     forest = PrefixForest(materialize(corpus), trees, cell_rows, seed)
     return (
