@@ -19,6 +19,9 @@ from stockval.sources.parquet import write_folder
 # Session setting for the partition folders of a new table. Default: one per core.
 BUCKETS_SETTING = "spark.stockval.buckets"
 
+# A row group is read by one task. Small ones let several tasks share the rows of a large key.
+ROW_GROUP_BYTES = 4 * 2**20
+
 # Bounds what a lookup collects, however many keys it has.
 SLOTS = 2**18
 # A lookup of more slots than this would skip too little to be worth its filter.
@@ -58,7 +61,9 @@ class Layout:
             .hint("rebalance", "bucket")
             .sortWithinPartitions("bucket", "slot", *self.key, *self.order)
         )
-        write_folder(arranged, folder, "bucket", self.page_rows)
+        group_bytes = rows.sparkSession.conf.get("parquet.block.size", str(ROW_GROUP_BYTES))
+        sizes = {"parquet.block.size": group_bytes, "parquet.page.row.count.limit": self.page_rows}
+        write_folder(arranged, folder, "bucket", **sizes)
 
     def holding(self, wanted: DataFrame) -> Column:
         """A condition that holds at least for the stored rows whose key occurs in ``wanted``."""

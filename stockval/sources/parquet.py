@@ -12,11 +12,10 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def write_folder(
-    rows: DataFrame, folder: str, partition_by: str | None = None, page_rows: int | None = None
+    rows: DataFrame, folder: str, partition_by: str | None = None, **options: object
 ) -> None:
     """Write a new Parquet folder. Zstandard halves the size of GUIDs, which Snappy cannot."""
-    pages = {"parquet.page.row.count.limit": page_rows} if page_rows else {}
-    rows.write.options(**pages).parquet(folder, partitionBy=partition_by, compression="zstd")
+    rows.write.options(**options).parquet(folder, partitionBy=partition_by, compression="zstd")
 
 
 def stream_table(
