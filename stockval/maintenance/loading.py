@@ -9,24 +9,16 @@ from pyspark.sql import functions as F
 
 from stockval.maintenance.purchases import PurchaseStore
 from stockval.operators.admission import BATCH, describe_batches, in_batches, judge_batches
-from stockval.operators.feeds import conform, malformed, parse, quarantined
+from stockval.operators.feeds import conform, quarantined
 from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
 from stockval.operators.quality import constraint_audit
-from stockval.operators.rows import as_lookup, first_per_key, matching, sifted, union_all
-from stockval.schema import (
-    COST_WORKLIST,
-    COUNT_FEED,
-    INVENTORY,
-    PURCHASE_HEADER,
-    PURCHASE_LINE,
-    Feed,
-    Table,
-)
+from stockval.operators.rows import as_lookup, matching, sifted, union_all
+from stockval.schema import COST_WORKLIST, INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, Feed, Table
 from stockval.session import run_each
 from stockval.sources.deliveries import Delivery
 from stockval.sources.layout import Layout
 from stockval.sources.scratch import materialize, materialize_all, temporary_stages
-from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
+from stockval.sources.warehouse import Append, Change, Replace, Warehouse
 
 QUARANTINE = "quarantine"
 BATCH_LOG = "batch_log"
@@ -147,30 +139,6 @@ def _not_yet_judged(
     return materialize_all(in_batches(rest, materialize(unseen.select(*BATCH))))
 
 
-def latest_counts(raw: DataFrame) -> DataFrame:
-    """Of the count feed's well-formed rows, the last one received for each unit, date and item."""
-    rows = parse(raw, COUNT_FEED).where("well_formed").select(*COUNT_FEED.columns)
-    return first_per_key(rows, INVENTORY.key, F.desc("received_at"), F.desc("feed_id"))
-
-
-def upsert_counts(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Merge a count feed into the stored counts row by row, the latest delivery winning.
-
-    Returns the rows that changed, with their ``action``: ``inserted`` or ``updated``.
-    """
-    key = list(INVENTORY.key)
-    stored = warehouse.read(INVENTORY).selectExpr(*key, "struct(quantity, cost) AS held")
-    changes = materialize(
-        latest_counts(raw)
-        .join(stored, key, "left")
-        .where("held IS DISTINCT FROM struct(quantity, cost)")
-        .selectExpr(*INVENTORY.columns, "IF(held IS NULL, 'inserted', 'updated') AS action")
-    )
-    rejects = set_aside(warehouse, malformed(conform(raw, COUNT_FEED)))
-    warehouse.commit({INVENTORY.name: Upsert(changes.drop("action"), key), **rejects})
-    return changes
-
-
 def _unlisted(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     offered = offered.select("item_id")
     if COST_WORKLIST.name not in warehouse:

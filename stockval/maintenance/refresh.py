@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from stockval.ledger import Excerpt
 from stockval.maintenance.loading import batch_changes
 from stockval.maintenance.purchases import UNIT_PURCHASES, PurchaseStore
-from stockval.operators.rows import sifted
+from stockval.maintenance.recounts import changes_with_recounts
+from stockval.operators.rows import overlay, sifted
 from stockval.operators.valuation import value_counts
 from stockval.schema import (
     COUNT_KEY,
@@ -50,19 +51,23 @@ def last_run(warehouse: Warehouse) -> int:
     return -1 if run is None else run
 
 
-def refresh(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Do the runs that are due, and return the counts that they added or gave another cost.
+def refresh(warehouse: Warehouse, delivery: Delivery, *, recounts: bool = False) -> DataFrame:
+    """Do the runs that are due. Returns the counts that are new, or changed in quantity or cost.
 
     ``current_valuation`` then has every stored count's cost, and ``valuation_change`` the changes
     of all runs. If another job has changed the ledger since the last run, a run of its own first
     values all of it again. If nothing is new, nothing is written.
+
+    A count sheet that repeats a stored count is refused, unless ``recounts`` has it merged.
     """
     done = last_run(warehouse)
     PurchaseStore(warehouse).build()
     if done < 0 or not warehouse.is_as_recent(CURRENT_VALUATION, LEDGER_TABLES):
         _value_everything(warehouse)
     if delivery.is_new:
-        _load_and_revalue(warehouse, delivery)
+        changes_for = changes_with_recounts if recounts else batch_changes
+        with temporary_stages():
+            _load_and_revalue(warehouse, changes_for(warehouse, delivery))
     return warehouse.read(VALUATION_CHANGES).where(F.col("run") > done)
 
 
@@ -74,20 +79,20 @@ def _value_everything(warehouse: Warehouse) -> None:
     _commit_run(warehouse, changed, {CURRENT_VALUATION: Replace(valued, _VALUATION_LAYOUT)})
 
 
-@temporary_stages()
-def _load_and_revalue(warehouse: Warehouse, delivery: Delivery) -> None:
+def _load_and_revalue(warehouse: Warehouse, load: Mapping[str, Change]) -> None:
     """Revalue whole histories, since a new row of any date can change all of their later counts."""
-    load = batch_changes(warehouse, delivery)
-    added = {name: load[name].rows for name in (UNIT_PURCHASES, INVENTORY.name)}
-    bought, counted = (rows.select(*HISTORY) for rows in added.values())
-    histories = materialize(bought.union(counted).distinct())
+    bought, counted = load[UNIT_PURCHASES].rows, load[INVENTORY.name].rows
+    histories = materialize(bought.select(*HISTORY).union(counted.select(*HISTORY)).distinct())
 
     def affected(name: str) -> DataFrame:
         stored = sifted(warehouse.read(name, near=histories), histories, HISTORY)
         return stored.join(histories, list(HISTORY), "left_semi")
 
-    after = materialize_all({name: affected(name).unionByName(new) for name, new in added.items()})
-    valued = _valued(Excerpt(*after.values()))
+    after = {
+        "purchases": affected(UNIT_PURCHASES).unionByName(bought),
+        "inventory": overlay(affected(INVENTORY.name), counted, INVENTORY.key),
+    }
+    valued = _valued(Excerpt(**materialize_all(after)))
     changed = materialize(_differing(valued, affected(CURRENT_VALUATION)))
     _commit_run(warehouse, changed, {**load, CURRENT_VALUATION: Upsert(changed, COUNT_KEY)})
 
@@ -97,10 +102,10 @@ def _valued(ledger: Excerpt) -> DataFrame:
 
 
 def _differing(valued: DataFrame, before: DataFrame) -> DataFrame:
-    """The ``valued`` counts that ``before`` lacks or has with another cost. Nulls are equal."""
-    held = before.selectExpr(*COUNT_KEY, "struct(fifo) AS held")
+    """The ``valued`` counts that ``before`` lacks or has with other figures. Nulls are equal."""
+    held = before.selectExpr(*COUNT_KEY, "struct(quantity, fifo) AS held")
     compared = valued.join(held, list(COUNT_KEY), "left")
-    return compared.where("held IS DISTINCT FROM struct(fifo)").drop("held")
+    return compared.where("held IS DISTINCT FROM struct(quantity, fifo)").drop("held")
 
 
 def _commit_run(warehouse: Warehouse, changed: DataFrame, changes: Mapping[str, Change]) -> None:

@@ -84,16 +84,23 @@ def unit_purchase_store(
 
 
 def refresh_ledger(
-    spark: SparkSession, data_dir: str, *, feeds: str | None = None, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feeds: str | None = None,
+    recounts: bool = False,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Load the feed files not seen before, and revalue the counts that they affect.
 
-    ``feeds`` is the folder of the three feeds, by default ``data_dir``. The first call also copies
-    the ledger from ``data_dir`` and values it, as run 0. Returns the counts that this call added or
-    gave another cost, each with its ``run``. After a stop, simply call it again.
+    ``feeds`` is the folder of the three feeds, by default ``data_dir``. With ``recounts``, a count
+    that is sent again replaces the stored one; without, its sheet is refused. The first call also
+    copies the ledger from ``data_dir`` and values it, as run 0. Returns the counts that this call
+    added or changed, each with its ``run``. After a stop, simply call it again.
     """
     store = _laid_out_ledger(spark, data_dir, warehouse)
-    return refresh.refresh(store, open_delivery(store, feeds or data_dir, *FEEDS))
+    delivery = open_delivery(store, feeds or data_dir, *FEEDS)
+    return refresh.refresh(store, delivery, recounts=recounts)
 
 
 def incremental_ledger_refresh(
@@ -111,6 +118,30 @@ def incremental_ledger_refresh(
     finds nothing new. After a stop, it goes on with the first month that has no run.
     """
     store = open_warehouse(spark, warehouse)
+    return _month_by_month(store, data_dir, first_month, months, recounts=False)
+
+
+def refresh_with_recounts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_month: date = date(2024, 1, 1),
+    months: int = 3,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Work off a backlog month by month, letting recounts and corrections replace stored counts.
+
+    Otherwise like ``incremental_ledger_refresh``. Returns per ``run`` the counts that it added, or
+    whose quantity or FIFO cost it changed. A recount also restates the count that it tops up.
+    """
+    store = open_warehouse(spark, warehouse)
+    return _month_by_month(store, data_dir, first_month, months, recounts=True)
+
+
+def _month_by_month(
+    store: Warehouse, data_dir: str, first_month: date, months: int, *, recounts: bool
+) -> DataFrame:
+    spark = store.spark
     backlog, starts = open_feeds(spark, data_dir, *FEEDS), [first_month.replace(day=1)]
     while len(starts) < months:
         starts.append((starts[-1] + timedelta(days=31)).replace(day=1))
@@ -119,11 +150,13 @@ def incremental_ledger_refresh(
         rows = in_batches(backlog, batches.where(F.col("delivery") == month))[feed]
         write_folder(rows.select(*feed.columns), f"{inbox}/{feed.name}.parquet/month-{month}")
 
+    def run() -> None:
+        refresh_ledger(spark, data_dir, feeds=inbox, recounts=recounts, warehouse=store.root)
+
     with temporary_folder(spark, "inbox") as inbox, temporary_stages():
         batches = materialize(delivery_numbers(backlog, starts[1:]))
         for feed in FEEDS:
             Folder(spark, f"{inbox}/{feed.name}.parquet").create()
-        run = partial(refresh_ledger, spark, data_dir, feeds=inbox, warehouse=store.root)
         run()
         for month in range(max(refresh.last_run(store), 0) + 1, months + 1):
             run_each(spark, partial(deliver, month), FEEDS)

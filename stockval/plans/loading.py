@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockval.ledger import Ledger
-from stockval.maintenance import closing, loading
+from stockval.maintenance import closing, loading, recounts
 from stockval.operators.rows import union_all
 from stockval.operators.valuation import value_listed_counts
 from stockval.plans.inputs import (
@@ -70,7 +70,7 @@ def upsert_recounts(
 ) -> DataFrame:
     """Merge recounts and corrections into the stored counts, and tell what happened to each."""
     store = working_copy(spark, data_dir, warehouse, INVENTORY)
-    changes = loading.upsert_counts(store, open_tables(spark, data_dir)(COUNT_FEED))
+    changes = recounts.upsert_counts(store, open_tables(spark, data_dir)(COUNT_FEED))
     return (
         store.read(INVENTORY)
         .join(changes.select(*INVENTORY.key, "action"), list(INVENTORY.key), "left")

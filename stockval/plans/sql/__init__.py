@@ -37,7 +37,8 @@ def definition(job: str) -> str:
     """A job's statement, over views named like the tables.
 
     ``$quotient`` in a file stands for ``EXACT_QUOTIENT``. ``$valuation`` and ``$returns`` repeat
-    those shared subqueries, for a statement that applies them to a ledger of its own.
+    those shared subqueries, for a statement that applies them to a ledger of its own. ``$runs``
+    stands for the subqueries that load the feeds month by month.
     """
 
     def expanded(name: str, **parts: str) -> str:
@@ -49,4 +50,4 @@ purchase AS (FROM purchase_line JOIN purchase_header USING (purchase_header_id))
 stock_count AS (FROM inventory),
 {", ".join(shared.values())}
 FROM (
-{expanded(job, **shared)})"""
+{expanded(job, runs=expanded("shared_runs", **shared), **shared)})"""

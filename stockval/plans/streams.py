@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockval.maintenance import loading
+from stockval.maintenance import loading, recounts
 from stockval.operators.rows import union_all
 from stockval.plans.inputs import (
     STOCKTAKE_DATE,
@@ -180,6 +180,6 @@ def stream_reset_replay(
     reset_ledger(spark, root)
     costs["reset"] = opened().read(valuation.STOCKTAKE_COSTS)
     loading.insert_rows(opened(), given)
-    loading.upsert_counts(opened(), read(COUNT_FEED))
+    recounts.upsert_counts(opened(), read(COUNT_FEED))
     costs["after"] = stream(spark, data_dir)
     return union_all(rows.selectExpr(f"'{phase}' AS phase", "*") for phase, rows in costs.items())

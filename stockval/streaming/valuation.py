@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.ledger import HISTORIES, Excerpt, Ledger
-from stockval.maintenance.loading import latest_counts, set_aside
+from stockval.maintenance.loading import set_aside
+from stockval.maintenance.recounts import latest_counts
 from stockval.operators.feeds import conform, malformed
 from stockval.operators.layers import stack_layers, stack_totals
 from stockval.operators.lookups import as_counts, counts_on, timeline

@@ -13,14 +13,15 @@ import pytest
 from stockval import Warehouse
 from stockval.maintenance import refresh
 from stockval.maintenance.loading import QUARANTINE, create_missing, insert_rows
+from stockval.maintenance.recounts import COUNT_SOURCES, upsert_counts
 from stockval.plans import loading, storage
 from stockval.plans.incremental import incremental_ledger_refresh, refresh_ledger
 from stockval.plans.inputs import open_ledger
-from stockval.schema import COUNT_FEED, FEEDS, HEADER_FEED, LEDGER_TABLES, LINE_FEED
+from stockval.schema import COUNT_FEED, FEEDS, HEADER_FEED, INVENTORY, LEDGER_TABLES, LINE_FEED
 from stockval.sources.deliveries import new_files
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.reads import WatchedWarehouse, stages_left, with_own_scratch
-from tests.tables import LedgerBuilder, as_arrow, deliver, guid, received, write_tables
+from tests.tables import LedgerBuilder, as_arrow, deliver, frame, guid, received, write_tables
 from tests.test_lookups import KEYS, numbered
 
 pytestmark = pytest.mark.side_by_side
@@ -126,6 +127,53 @@ def test_a_refresh_catches_up_with_other_jobs_and_starts_over_after_a_reset(spar
     assert_same_rows(rows_of(run()), first)
 
 
+def test_a_recount_restates_the_count_that_it_tops_up(spark, tmp_path, stopped_at_commit):
+    built, root = LedgerBuilder(), f"{tmp_path}/ledger"
+    for item in (1, 2, 3):
+        built.buy(item, date(2023, 5, 1), 10, 4)
+        built.count(item, JUNE, 10, 2)
+        built.count(item, JULY, 20)
+    sheets = [sheet(1, 1, quantity="10", cost="8"), sheet(2, 2, JULY, "30", "0"), sheet(3, 3, "?")]
+    lines = [(3, 3, received(3), "no id", guid(0), 1, "5", "8")]
+    data = write_tables(tmp_path / "data", {**built.tables, COUNT_FEED: sheets, LINE_FEED: lines})
+    run = partial(refresh_ledger, spark, data, recounts=True, warehouse=root)
+    with stopped_at_commit(root, 4, published=False):
+        run()
+    assert sorted(rows_of(run())) == [(1, 1, JULY, 1, 20, 6), (1, 1, JULY, 2, 30, 3)]
+    refused = Warehouse(spark, root).read(QUARANTINE).select("feed", "feed_id")
+    assert sorted(rows_of(refused)) == [("count_feed", 3), ("line_feed", 3)]
+
+
+def test_an_older_recount_that_turns_up_late_changes_nothing(spark, tmp_path):
+    warehouse, built = Warehouse(spark, str(tmp_path)), LedgerBuilder()
+    built.count(1, JUNE, 5, 2)
+    create_missing(warehouse, [INVENTORY], built.ledger(spark).tables.get)
+
+    def merged(*sheets):
+        changed = upsert_counts(warehouse, frame(spark, COUNT_FEED, sheets))
+        return sorted(rows_of(changed.select("item_id", "quantity", "action")))
+
+    def at_hour(hour, row):
+        return (*row[:2], received(hour), *row[3:])
+
+    first = [sheet(5, 1), sheet(6, 2), sheet(7, 3)]
+    assert merged(*first) == [(2, 5, "inserted"), (3, 5, "inserted")]
+    outdated = [sheet(1, 1, quantity="9"), at_hour(2, sheet(8, 2, quantity="9"))]
+    assert merged(*outdated, at_hour(7, sheet(9, 3, quantity="9"))) == [(3, 9, "updated")]
+    assert merged(*first) == []
+
+
+def test_a_small_recount_reads_a_small_share_of_the_counts_and_their_sources(spark, tmp_path):
+    warehouse = WatchedWarehouse(spark, str(tmp_path))
+    create_missing(warehouse, [INVENTORY], partial(numbered, spark), refresh.LEDGER_LAYOUTS)
+    upsert_counts(warehouse, numbered(spark, COUNT_FEED))
+    assert warehouse.read(COUNT_SOURCES).count() == KEYS
+
+    warehouse.reads.clear()
+    assert upsert_counts(warehouse, frame(spark, COUNT_FEED, [sheet(1, item=1)])).count() == 1
+    assert max(warehouse.rows_read().values()) < KEYS / 25
+
+
 def test_a_backlog_resumes_after_stops(spark, awkward_dir, tmp_path, stopped_at_commit):
     run = partial(incremental_ledger_refresh, spark, awkward_dir, warehouse=str(tmp_path))
     for commit, published in [(4, True), (1, False)]:
