@@ -1,18 +1,18 @@
-"""Period-end work on a warehouse: booking costs, restating, archiving and laying out tables."""
+"""Period-end work on a warehouse: booking costs, restating and laying out tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.functions.money import bookable_cost
 from stockval.ledger import Ledger
+from stockval.maintenance.archive import with_archive
 from stockval.maintenance.loading import batch_changes
-from stockval.operators.flows import line_tiers, missing_opening_counts
+from stockval.operators.flows import missing_opening_counts
 from stockval.operators.rows import as_lookup, matching, overlay
 from stockval.operators.valuation import value_counts
 from stockval.schema import (
@@ -32,7 +32,6 @@ from stockval.sources.warehouse import Append, Replace, Upsert, Warehouse
 COMPUTED_COSTS = "computed_cost"
 COUNT_COSTS = "count_cost"
 RESTATED_COSTS = "restated_cost"
-ARCHIVED_LINES = "purchase_line_archive"
 
 # Sort orders that let Parquet's min/max statistics skip all but a few pages for a lookup. Each ends
 # in a unique column, so that even one huge unit or document is spread over files of equal size.
@@ -54,7 +53,7 @@ def book_costs(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
         computed = warehouse.read(COMPUTED_COSTS).join(stored, INVENTORY.columns, "left_semi")
         by_hand = overlay(stored, computed.withColumn("cost", F.lit(0).cast(COST)), INVENTORY.key)
     placeholders = materialize(
-        value_counts(replace(ledger, inventory=by_hand))
+        value_counts(replace(with_archive(warehouse, ledger), inventory=by_hand))
         .where("booked_cost = 0")
         .select(*COUNT_KEY, "base_quantity", bookable_cost(F.col("fifo")))
         .toDF(*INVENTORY.columns)
@@ -67,7 +66,7 @@ def book_costs(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
 
 def add_opening_counts(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
     """Store an opening count for every history that starts without one; return the new counts."""
-    opening = materialize(missing_opening_counts(ledger))
+    opening = materialize(missing_opening_counts(with_archive(warehouse, ledger)))
     warehouse.commit({INVENTORY.name: Append(opening.select(*INVENTORY.columns))})
     return opening
 
@@ -75,8 +74,8 @@ def add_opening_counts(warehouse: Warehouse, ledger: Ledger) -> DataFrame:
 def refresh_costs(warehouse: Warehouse) -> None:
     """Write every count's FIFO cost to ``count_cost``, unless that is as recent as the ledger."""
     if not warehouse.is_as_recent(COUNT_COSTS, LEDGER_TABLES):
-        costs = value_counts(Ledger.from_reader(warehouse.read)).select(*COUNT_KEY, "fifo")
-        warehouse.commit({COUNT_COSTS: Replace(costs)})
+        valued = value_counts(with_archive(warehouse, Ledger.from_reader(warehouse.read)))
+        warehouse.commit({COUNT_COSTS: Replace(valued.select(*COUNT_KEY, "fifo"))})
 
 
 @leaves_only_result
@@ -87,7 +86,8 @@ def load_and_restate(warehouse: Warehouse, purchase_feeds: Delivery) -> DataFram
     written. They are also logged in ``restated_cost``, and returned.
     """
     refresh_costs(warehouse)
-    before, load = Ledger.from_reader(warehouse.read), batch_changes(warehouse, purchase_feeds)
+    before = with_archive(warehouse, Ledger.from_reader(warehouse.read))
+    load = batch_changes(warehouse, purchase_feeds)
     headers, lines = load[PURCHASE_HEADER.name].rows, load[PURCHASE_LINE.name].rows
     ledger = Ledger(before.headers.union(headers), before.lines.union(lines), before.inventory)
 
@@ -106,17 +106,6 @@ def load_and_restate(warehouse: Warehouse, purchase_feeds: Delivery) -> DataFram
     return restated
 
 
-def archive_lines(warehouse: Warehouse, ledger: Ledger, cutoff: date) -> None:
-    """Move the lines that no valuation from ``cutoff`` on needs to ``purchase_line_archive``."""
-    lines = materialize(line_tiers(ledger, cutoff))
-    warehouse.commit(
-        {
-            PURCHASE_LINE.name: Replace(lines.where("tier = 'live'").drop("tier")),
-            ARCHIVED_LINES: Append(lines.where("tier = 'archive'").drop("tier")),
-        }
-    )
-
-
 def write_clustered(warehouse: Warehouse, ledger: Ledger) -> None:
     """Store the ledger in ``CLUSTERING`` order, every file covering a range of its own."""
 

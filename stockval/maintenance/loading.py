@@ -13,7 +13,15 @@ from stockval.operators.feeds import conform, quarantined
 from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
 from stockval.operators.quality import constraint_audit
 from stockval.operators.rows import as_lookup, matching, sifted, union_all
-from stockval.schema import COST_WORKLIST, INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, Feed, Table
+from stockval.schema import (
+    COST_WORKLIST,
+    INVENTORY,
+    LINE_ARCHIVE,
+    PURCHASE_HEADER,
+    PURCHASE_LINE,
+    Feed,
+    Table,
+)
 from stockval.session import run_each
 from stockval.sources.deliveries import Delivery
 from stockval.sources.layout import Layout
@@ -95,10 +103,7 @@ def batch_changes(warehouse: Warehouse, delivery: Delivery) -> dict[str, Change]
     if judged is not None:
         conformed = _not_yet_judged(warehouse, conformed, judged)
 
-    stored = {
-        feed.target: sifted(warehouse.read(feed.target, near=rows), rows, feed.target.key)
-        for feed, rows in conformed.items()
-    }
+    stored = {feed.target: _rivals(warehouse, feed.target, new) for feed, new in conformed.items()}
     verdicts = materialize(judge_batches(conformed, stored, judged))
     accepted = in_batches(conformed, verdicts.where("verdict = 'accepted'"))
     refused = union_all(
@@ -116,6 +121,14 @@ def batch_changes(warehouse: Warehouse, delivery: Delivery) -> dict[str, Change]
     }
 
 
+def _rivals(warehouse: Warehouse, table: Table, new_rows: DataFrame) -> DataFrame:
+    """At least the stored rows that have a key of ``new_rows``. An archived line keeps its id."""
+    stored = warehouse.read(table, near=new_rows)
+    if table == PURCHASE_LINE and LINE_ARCHIVE.name in warehouse:
+        stored = stored.unionByName(warehouse.read(LINE_ARCHIVE, near=new_rows))
+    return sifted(stored, new_rows, table.key)
+
+
 def _earlier_verdicts(
     warehouse: Warehouse, conformed: Mapping[Feed, DataFrame]
 ) -> DataFrame | None:
@@ -176,7 +189,7 @@ def insert_rows(warehouse: Warehouse, new_rows: Mapping[Table, DataFrame]) -> Da
         if not table.key:
             return rows
         if table.name in warehouse:
-            together = rows.unionByName(matching(warehouse.read(table), rows, table.key))
+            together = rows.unionByName(matching(_rivals(warehouse, table, rows), rows, table.key))
         audit = constraint_audit(together, table).first()
         if audit.incomplete_rows or audit.surplus_rows:
             raise ValueError(

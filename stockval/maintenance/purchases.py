@@ -2,11 +2,12 @@
 
 In the ledger a line knows only its header, so finding one unit's lines takes a scan of them all.
 ``unit_purchase`` holds that join ready made. Lines whose header is still to come wait in
-``headerless_line``, where the header finds them by its id.
+``headerless_line``, where the header finds them by its id. ``archived_purchase`` is the same join
+for archived lines.
 
-Both tables change in the same commit as the ledger, so they agree with it after any stop, repeated
-load or reset. Only a job that replaces the headers or lines as a whole leaves them behind. They are
-then not used until they are built again.
+These tables change in the same commit as the ledger, so they agree with it after any stop, repeated
+load, archiving or reset. Only a job that replaces the headers or lines as a whole leaves them
+behind. They are then not used until they are built again.
 """
 
 from __future__ import annotations
@@ -16,14 +17,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stockval.ledger import Excerpt
-from stockval.operators.rows import as_lookup, matching, sifted
-from stockval.schema import INVENTORY, LAYER_ORDER, LEDGER_TYPES, PURCHASE_HEADER, PURCHASE_LINE
+from stockval.operators.rows import as_lookup, matching, sifted, union_all
+from stockval.schema import (
+    INVENTORY,
+    LAYER_ORDER,
+    LEDGER_TYPES,
+    LINE_ARCHIVE,
+    PURCHASE_HEADER,
+    PURCHASE_LINE,
+)
 from stockval.sources.layout import Layout
 from stockval.sources.scratch import materialize, temporary_stages
 from stockval.sources.warehouse import Append, Change, Replace, Warehouse
 
 UNIT_PURCHASES = "unit_purchase"
 HEADERLESS_LINES = "headerless_line"
+ARCHIVED_PURCHASES = "archived_purchase"
 
 BY_UNIT_AND_DATE = Layout(("unit_id",), order=LAYER_ORDER, page_rows=1000)
 BY_DOCUMENT = Layout(PURCHASE_HEADER.key)
@@ -60,12 +69,17 @@ class PurchaseStore:
     def is_current(self) -> bool:
         return self.warehouse.is_as_recent(UNIT_PURCHASES, [PURCHASE_HEADER, PURCHASE_LINE])
 
+    @temporary_stages()
     def build(self) -> None:
         """Store all purchases of the ledger, unless the store is current already."""
-        if not self.is_current:
-            lines, headers = map(self.warehouse.read, (PURCHASE_LINE, PURCHASE_HEADER))
-            with temporary_stages():
-                self.warehouse.commit(_sorted_out(lines.join(headers, _DOCUMENT, "left"), Replace))
+        if self.is_current:
+            return
+        lines, headers = map(self.warehouse.read, (PURCHASE_LINE, PURCHASE_HEADER))
+        changes = _sorted_out(lines.join(headers, _DOCUMENT, "left"), Replace)
+        if LINE_ARCHIVE.name in self.warehouse:
+            archived = self.warehouse.read(LINE_ARCHIVE).join(headers, _DOCUMENT)
+            changes[ARCHIVED_PURCHASES] = Replace(archived.select(*LEDGER_TYPES), BY_UNIT_AND_DATE)
+        self.warehouse.commit(changes)
 
     def additions(self, headers: DataFrame, lines: DataFrame) -> dict[str, Change]:
         """The changes to commit together with new ``headers`` and ``lines``.
@@ -79,6 +93,11 @@ class PurchaseStore:
         released = self.warehouse.read(HEADERLESS_LINES, near=headers).join(headers, _DOCUMENT)
         return _sorted_out(arrived.unionByName(released), Append)
 
+    def live_and_archived(self, near: DataFrame | None = None) -> DataFrame:
+        """The purchases of all times: of every unit, or at least of those in ``near``."""
+        tiers = (name for name in (UNIT_PURCHASES, ARCHIVED_PURCHASES) if name in self.warehouse)
+        return union_all(self.warehouse.read(name, near=near) for name in tiers)
+
     def ledger(self) -> StoredLedger:
         if not self.is_current:
             raise ValueError(f"the purchases stored in {self.warehouse.root} are not current")

@@ -4,6 +4,8 @@ Run 0 values the whole ledger. Each later run loads one delivery, and its work f
 delivery: the stored tables are laid out by the keys that it looks up, and only the histories that
 its accepted rows belong to are valued again. A run is one commit. It holds the new rows, the
 refused ones, the files done, the changed costs and the run's number.
+
+Archived lines are valued like live ones, so archiving changes no stored cost.
 """
 
 from __future__ import annotations
@@ -73,7 +75,8 @@ def refresh(warehouse: Warehouse, delivery: Delivery, *, recounts: bool = False)
 
 @temporary_stages()
 def _value_everything(warehouse: Warehouse) -> None:
-    changed = valued = materialize(_valued(PurchaseStore(warehouse).ledger()))
+    ledger = Excerpt(PurchaseStore(warehouse).live_and_archived(), warehouse.read(INVENTORY))
+    changed = valued = materialize(_valued(ledger))
     if CURRENT_VALUATION in warehouse:
         changed = _differing(valued, warehouse.read(CURRENT_VALUATION))
     _commit_run(warehouse, changed, {CURRENT_VALUATION: Replace(valued, _VALUATION_LAYOUT)})
@@ -84,16 +87,17 @@ def _load_and_revalue(warehouse: Warehouse, load: Mapping[str, Change]) -> None:
     bought, counted = load[UNIT_PURCHASES].rows, load[INVENTORY.name].rows
     histories = materialize(bought.select(*HISTORY).union(counted.select(*HISTORY)).distinct())
 
-    def affected(name: str) -> DataFrame:
-        stored = sifted(warehouse.read(name, near=histories), histories, HISTORY)
-        return stored.join(histories, list(HISTORY), "left_semi")
+    def affected(stored: DataFrame) -> DataFrame:
+        return sifted(stored, histories, HISTORY).join(histories, list(HISTORY), "left_semi")
 
+    purchases = affected(PurchaseStore(warehouse).live_and_archived(near=histories))
+    counts = affected(warehouse.read(INVENTORY, near=histories))
+    before = affected(warehouse.read(CURRENT_VALUATION, near=histories))
     after = {
-        "purchases": affected(UNIT_PURCHASES).unionByName(bought),
-        "inventory": overlay(affected(INVENTORY.name), counted, INVENTORY.key),
+        "purchases": purchases.unionByName(bought),
+        "inventory": overlay(counts, counted, INVENTORY.key),
     }
-    valued = _valued(Excerpt(**materialize_all(after)))
-    changed = materialize(_differing(valued, affected(CURRENT_VALUATION)))
+    changed = materialize(_differing(_valued(Excerpt(**materialize_all(after))), before))
     _commit_run(warehouse, changed, {**load, CURRENT_VALUATION: Upsert(changed, COUNT_KEY)})
 
 

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockval.ledger import Ledger
-from stockval.maintenance import closing, loading, recounts
-from stockval.operators.rows import union_all
+from stockval.maintenance import archive, closing, loading, recounts
+from stockval.operators.rows import overlay, union_all
 from stockval.operators.valuation import value_listed_counts
 from stockval.plans.inputs import (
     STOCKTAKE_DATE,
@@ -29,12 +29,14 @@ from stockval.schema import (
     INVENTORY,
     LEDGER_TABLES,
     LEDGER_TYPES,
+    LINE_ARCHIVE,
     LINE_FEED,
     PURCHASE_HEADER,
     PURCHASE_LINE,
     STORED_TABLES,
     WORKLIST_FEED,
 )
+from stockval.sources.warehouse import Warehouse
 
 
 def conform_feeds(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -98,7 +100,8 @@ def load_and_value(
     store = working_copy(spark, data_dir, warehouse, *STORED_TABLES)
     loading.load_batches(store, open_delivery(store, data_dir, *FEEDS))
     loading.merge_worklist_once(store, open_tables(spark, data_dir)(WORKLIST_FEED))
-    valued = value_listed_counts(Ledger.from_reader(store.read), store.read(COST_WORKLIST))
+    ledger = archive.with_archive(store, Ledger.from_reader(store.read))
+    valued = value_listed_counts(ledger, store.read(COST_WORKLIST))
     return publish(store, "worklist_valuation", valued.select(*COUNT_KEY, "quantity", "fifo"))
 
 
@@ -147,9 +150,50 @@ def archive_spent_layers(
 ) -> DataFrame:
     """Archive lines that no valuation from ``cutoff`` on reaches. Returns each line's tier."""
     store = open_warehouse(spark, warehouse)
-    closing.archive_lines(store, open_ledger(spark, data_dir, store), cutoff)
-    tiers = {"live": PURCHASE_LINE.name, "archive": closing.ARCHIVED_LINES}
+    archive.archive_lines(store, open_ledger(spark, data_dir, store), cutoff)
+    return _line_tiers(store)
+
+
+def restore_archived_layers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = STOCKTAKE_DATE,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Bring back the archived lines that valuations from ``cutoff`` on reach. Returns them.
+
+    Run it after late returns or recounts, or with an earlier ``cutoff`` to reopen a period.
+    ``warehouse`` holds the archive, and is ``data_dir`` by default.
+    """
+    store = open_warehouse(spark, warehouse or data_dir)
+    return archive.restore_lines(store, open_ledger(spark, data_dir, store), cutoff)
+
+
+def archive_load_and_restore(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = STOCKTAKE_DATE,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Keep an archived ledger right through a load: archive once, load all feeds, and restore.
+
+    A batch that repeats the id of an archived line is refused like any other repeat. Returns each
+    line's ``tier``: ``live``, ``archive``, or ``restored`` if this call brought it back. Afterwards
+    the live lines give all valuations from ``cutoff`` on the cost that the whole ledger gives.
+    """
+    store = working_copy(spark, data_dir, warehouse, PURCHASE_HEADER, INVENTORY)
+    if LINE_ARCHIVE.name not in store:
+        archive.archive_lines(store, open_ledger(spark, data_dir, store), cutoff)
+    loading.load_batches(store, open_delivery(store, data_dir, *FEEDS))
+    back = archive.restore_lines(store, Ledger.from_reader(store.read), cutoff)
+    restored = back.selectExpr("purchase_line_id", "'restored' AS tier")
+    return overlay(_line_tiers(store), restored, PURCHASE_LINE.key)
+
+
+def _line_tiers(store: Warehouse) -> DataFrame:
     return union_all(
         store.read(table).selectExpr("purchase_line_id", f"'{tier}' AS tier")
-        for tier, table in tiers.items()
+        for tier, table in {"live": PURCHASE_LINE, "archive": LINE_ARCHIVE}.items()
     )

@@ -19,7 +19,7 @@ EXACT_QUOTIENT = f"""((sign(dividend) * sign(divisor)
     * 0.000001)::DECIMAL(38,6)"""
 
 # Named subqueries that every statement may use, each group in a file ``shared_NAME.sql``.
-_SHARED = ("valuation", "returns", "feeds")
+_SHARED = ("valuation", "returns", "feeds", "archive")
 
 
 def _text(name: str) -> str:
@@ -36,8 +36,8 @@ def defined_jobs() -> list[str]:
 def definition(job: str) -> str:
     """A job's statement, over views named like the tables.
 
-    ``$quotient`` in a file stands for ``EXACT_QUOTIENT``. ``$valuation`` and ``$returns`` repeat
-    those shared subqueries, for a statement that applies them to a ledger of its own. ``$runs``
+    ``$quotient`` in a file stands for ``EXACT_QUOTIENT``. ``$valuation`` and the other shared names
+    repeat those subqueries, for a statement that applies them to a ledger of its own. ``$runs``
     stands for the subqueries that load the feeds month by month.
     """
 

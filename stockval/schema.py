@@ -83,6 +83,8 @@ PURCHASE_LINE = _table(
     ["purchase_line_id", "purchase_header_id", "item_id", "quantity", "cost"],
     key=["purchase_line_id"],
 )
+# The lines that current valuations no longer reach. A line is in one of the two tables only.
+LINE_ARCHIVE = Table("purchase_line_archive", PURCHASE_LINE.schema, PURCHASE_LINE.key)
 INVENTORY = _table(
     "inventory",
     ["unit_id", "business_date", "item_id", "quantity", "cost"],

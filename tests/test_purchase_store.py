@@ -10,6 +10,7 @@ from stockval import Warehouse, value_requests
 from stockval.cli import JOBS
 from stockval.maintenance.loading import insert_rows
 from stockval.maintenance.purchases import UNIT_PURCHASES, PurchaseStore
+from stockval.operators.flows import line_tiers
 from stockval.plans import loading, storage
 from stockval.plans.incremental import store_purchases, unit_purchase_store
 from stockval.plans.inputs import STOCKTAKE_DATE, open_for_valuation, open_ledger, open_tables
@@ -22,6 +23,7 @@ from stockval.schema import (
     PURCHASE_LINE,
     VALUATION_REQUEST,
 )
+from stockval.sources.warehouse import Replace
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.reads import rows_scanned
 from tests.tables import LedgerBuilder, deliver, frame, guid, received, write_tables
@@ -121,7 +123,8 @@ def test_the_store_follows_a_reset_a_seed_and_typed_inserts(spark, tiny_dir, tmp
 def test_a_store_that_was_left_behind_is_not_used_until_rebuilt(spark, tiny_dir, tmp_path):
     root, worklist = str(tmp_path), open_tables(spark, tiny_dir)(COST_WORKLIST)
     before = store_purchases(spark, tiny_dir, warehouse=root).count()
-    loading.archive_spent_layers(spark, tiny_dir, warehouse=root)
+    needed = line_tiers(open_ledger(spark, root), STOCKTAKE_DATE).where("tier = 'live'")
+    Warehouse(spark, root).commit({PURCHASE_LINE.name: Replace(needed.drop("tier"))})
     costs = fifo_cost(spark, root, worklist=worklist)
     assert not any(UNIT_PURCHASES in file for file in costs.inputFiles())
     assert_as_defined(costs, "fifo_cost", tiny_dir)
