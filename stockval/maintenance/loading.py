@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockval.maintenance.purchases import PurchaseStore
 from stockval.operators.admission import BATCH, describe_batches, in_batches, judge_batches
-from stockval.operators.feeds import conform, quarantined
+from stockval.operators.feeds import conform, malformed, quarantined
 from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
 from stockval.operators.quality import constraint_audit
 from stockval.operators.rows import as_lookup, matching, sifted, union_all
