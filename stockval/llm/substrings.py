@@ -19,6 +19,7 @@ repeat an id and text often enough to overfill a block send only one of them the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockval.llm import ragged
+from stockval.llm import frames, ragged
 from stockval.llm.frames import column, group_count, text_of
 from stockval.llm.words import Words, combine, mix, window_hashes
 from stockval.operators.rows import broadcast_if_few, spread
@@ -65,7 +66,7 @@ def remove_repeated_passages(
     Words are what lies between ASCII white space, compared as they are. Adds ``n_words``,
     ``n_removed``, ``removed`` (the runs of removed words, numbered from 0) and ``kept_text``, in
     which the remaining words keep their spacing. Input columns of these names are replaced. A task
-    needs about twenty times ``block_bytes`` of memory. ``documents`` must give the same rows each
+    needs about ten times ``block_bytes`` of memory. ``documents`` must give the same rows each
     time that it is read, in any order.
 
     A null text is an empty one. A text shorter than a window stays, as do repeats within one
@@ -123,35 +124,57 @@ def _cut_with_stand_ins(rows: DataFrame, frequent: DataFrame, width: int, groups
     return cut.join(frequent, _SAME_ROW, "anti").unionByName(repeated.join(shared, _SAME_ROW))
 
 
+def _portions(block: pa.Table) -> Iterator[tuple[pa.Table, Words]]:
+    """A block's rows and their words, a few at a time, so that the work arrays stay small."""
+    # A reused worker would otherwise hold on to the memory of the blocks before this one.
+    pa.default_memory_pool().release_unused()
+    for rows in frames.blocks(block["text"]):
+        yield block[rows], Words.split(block["text"][rows].combine_chunks())
+
+
+def _window_keys(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The high and low halves of all windows' keys, and the number of windows of each text."""
+    first_words, offsets = words.windows(width)
+    half = (width + 1) // 2
+    halves = window_hashes(words.hashes(), half)
+    low = halves[first_words]
+    return combine(low, halves[first_words + (width - half)]), low, np.diff(offsets)
+
+
 class _BlockWindows:
     """The distinct windows of a block, numbered in key order, which its row order cannot change.
 
-    ``high`` and ``low`` are their keys, and ``owners`` the smallest ids that have them.
+    ``high`` and ``low`` are their keys.
     """
 
     def __init__(self, block: pa.Table, width: int) -> None:
-        self.words = Words.split(block["text"].combine_chunks())
-        first_words, offsets = self.words.windows(width)
-        half = (width + 1) // 2
-        halves = window_hashes(self.words.hashes(), half)
-        low = halves[first_words]
-        high = combine(low, halves[first_words + (width - half)])
-
-        order = _key_order(high, low)
-        self._first_words = first_words[order]
-        self._doc_ids = np.repeat(block["doc_id"].to_numpy(), np.diff(offsets))[order]
-        high, low = high[order], low[order]
+        keys = (_window_keys(words, width) for _, words in _portions(block))
+        high, low, counts = map(np.concatenate, zip(*keys))
+        self._order = _key_order(high, low).astype(np.min_scalar_type(len(high)))
+        # One array after the other, so that only one of them exists twice at a time.
+        high = high[self._order]
+        low = low[self._order]
         self._runs = ragged.runs(high, low)
-        self.high, self.low = high[self._runs[:-1]], low[self._runs[:-1]]
-        self.owners = ragged.reduce_rows(np.minimum, self._doc_ids, self._runs)
+        self.high = high = high[self._runs[:-1]]
+        self.low = low = low[self._runs[:-1]]
+
+        self._ids, ranks = np.unique(block["doc_id"].to_numpy(), return_inverse=True)
+        self._ranks = np.repeat(ranks.astype(np.min_scalar_type(len(ranks))), counts)[self._order]
+        self._earliest = np.minimum.reduceat(self._ranks, self._runs[:-1])
+
+    def owners(self, numbers: np.ndarray) -> np.ndarray:
+        """The smallest id that has each of the given windows."""
+        return self._ids[self._earliest[numbers]]
 
     def repeats(self, owned_elsewhere: np.ndarray) -> np.ndarray:
-        """The sorted first words of all occurrences outside a window's earliest document."""
-        foreign = np.zeros(len(self.owners), bool)
+        """For all occurrences in text order, whether one lies outside its earliest document."""
+        foreign = np.zeros(len(self._earliest), bool)
         foreign[owned_elsewhere] = True
         sizes = np.diff(self._runs)
-        later = np.repeat(foreign, sizes) | (self._doc_ids > np.repeat(self.owners, sizes))
-        return np.sort(self._first_words[later])
+        later = np.repeat(foreign, sizes) | (self._ranks > np.repeat(self._earliest, sizes))
+        repeated = np.empty_like(later)
+        repeated[self._order] = later
+        return repeated
 
 
 def _sketch(block: pa.Table, width: int, shards: int) -> pa.Table:
@@ -169,14 +192,23 @@ def _suspects(block: pa.Table, estimated: pa.Table, width: int, shards: int) ->
         "numbers": numbers,
         "high": windows.high[numbers].view(np.int64),
         "low": windows.low[numbers].view(np.int64),
-        "owners": windows.owners[numbers],
+        "owners": windows.owners(numbers),
     }
     return pa.table(address | {k: ragged.to_arrow(v, offsets) for k, v in lists.items()})
 
 
 def _cut(block: pa.Table, copied: pa.Table, width: int) -> pa.Table:
-    windows = _BlockWindows(block, width)
-    words, repeats = windows.words, windows.repeats(ragged.from_arrow(copied["numbers"])[0])
+    repeated = _BlockWindows(block, width).repeats(ragged.from_arrow(copied["numbers"])[0])
+    parts = []
+    for rows, words in _portions(block):
+        first_words, _ = words.windows(width)
+        own, repeated = np.split(repeated, [len(first_words)])
+        parts.append(_cut_rows(rows, words, first_words[own], width))
+    return pa.concat_tables(parts)
+
+
+def _cut_rows(block: pa.Table, words: Words, repeats: np.ndarray, width: int) -> pa.Table:
+    """The result for some rows, given the sorted first words of the windows that they lose."""
     rows = np.searchsorted(words.offsets, repeats, side="right") - 1
     passages = ragged.runs(rows, np.cumsum(np.diff(repeats, prepend=0) > width))
     rows, starts = rows[passages[:-1]], repeats[passages[:-1]]
@@ -213,11 +245,13 @@ def estimated_counts(marks: np.ndarray) -> np.ndarray:
     estimates = np.full(len(marks), len(marks), np.uint32)
     hashes = marks.astype(np.uint64)
     for _ in range(SKETCH_ROWS):
-        hashes = mix(hashes + np.uint64(1))
+        hashes += np.uint64(1)
+        hashes = mix(hashes)
         cells = (hashes % width).view(np.int64)
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, np.uint32(1))
         np.minimum(estimates, counters[cells], out=estimates)
+        del cells, counters
     return estimates
 
 
