@@ -1,8 +1,8 @@
 """Keeping a ledger and the cost of all its counts current, run after run.
 
 Run 0 values the whole ledger. Each later run loads one delivery, and its work follows that
-delivery: the stored tables are laid out by the keys that it looks up, and only the histories that
-its accepted rows belong to are valued again. A run is one commit. It holds the new rows, the
+delivery: the stored tables are laid out by the keys that it looks up, and only the counts that
+its accepted rows can change are valued again. A run is one commit. It holds the new rows, the
 refused ones, the files done, the changed costs and the run's number.
 
 Archived lines are valued like live ones, so archiving changes no stored cost.
@@ -19,7 +19,9 @@ from stockval.ledger import Excerpt
 from stockval.maintenance.loading import batch_changes
 from stockval.maintenance.purchases import UNIT_PURCHASES, PurchaseStore
 from stockval.maintenance.recounts import changes_with_recounts
-from stockval.operators.rows import overlay, sifted
+from stockval.operators.lookups import as_counts
+from stockval.operators.restating import counts_to_restate, first_days_affected
+from stockval.operators.rows import overlay, thinned
 from stockval.operators.valuation import value_counts
 from stockval.schema import (
     COUNT_KEY,
@@ -32,7 +34,7 @@ from stockval.schema import (
 )
 from stockval.sources.deliveries import Delivery
 from stockval.sources.layout import Layout
-from stockval.sources.scratch import materialize, materialize_all, temporary_stages
+from stockval.sources.scratch import materialize, temporary_stages
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
 CURRENT_VALUATION = "current_valuation"
@@ -76,33 +78,29 @@ def refresh(warehouse: Warehouse, delivery: Delivery, *, recounts: bool = False)
 @temporary_stages()
 def _value_everything(warehouse: Warehouse) -> None:
     ledger = Excerpt(PurchaseStore(warehouse).live_and_archived(), warehouse.read(INVENTORY))
-    changed = valued = materialize(_valued(ledger))
+    changed = valued = materialize(_costs(value_counts(ledger)))
     if CURRENT_VALUATION in warehouse:
         changed = _differing(valued, warehouse.read(CURRENT_VALUATION))
     _commit_run(warehouse, changed, {CURRENT_VALUATION: Replace(valued, _VALUATION_LAYOUT)})
 
 
 def _load_and_revalue(warehouse: Warehouse, load: Mapping[str, Change]) -> None:
-    """Revalue whole histories, since a new row of any date can change all of their later counts."""
+    """Revalue each history from its earliest new row on. Its purchases of all dates take part."""
     bought, counted = load[UNIT_PURCHASES].rows, load[INVENTORY.name].rows
-    histories = materialize(bought.select(*HISTORY).union(counted.select(*HISTORY)).distinct())
-
-    def affected(stored: DataFrame) -> DataFrame:
-        return sifted(stored, histories, HISTORY).join(histories, list(HISTORY), "left_semi")
-
-    purchases = affected(PurchaseStore(warehouse).live_and_archived(near=histories))
-    counts = affected(warehouse.read(INVENTORY, near=histories))
-    before = affected(warehouse.read(CURRENT_VALUATION, near=histories))
-    after = {
-        "purchases": purchases.unionByName(bought),
-        "inventory": overlay(counts, counted, INVENTORY.key),
-    }
-    changed = materialize(_differing(_valued(Excerpt(**materialize_all(after))), before))
+    first_days = materialize(first_days_affected(bought, counted))
+    stored = counts_to_restate(warehouse.read(INVENTORY, near=first_days), first_days)
+    counts = materialize(overlay(stored, counted.withColumn("due", F.lit(True)), INVENTORY.key))
+    due = as_counts(counts.where("due"))
+
+    purchases = PurchaseStore(warehouse).live_and_archived(near=due).unionByName(bought)
+    valued = value_counts(Excerpt(thinned(purchases, due, HISTORY), counts)).where("due")
+    before = thinned(warehouse.read(CURRENT_VALUATION, near=due), due, COUNT_KEY)
+    changed = materialize(_differing(_costs(valued), before))
     _commit_run(warehouse, changed, {**load, CURRENT_VALUATION: Upsert(changed, COUNT_KEY)})
 
 
-def _valued(ledger: Excerpt) -> DataFrame:
-    return value_counts(ledger).selectExpr(*COUNT_KEY, "base_quantity AS quantity", "fifo")
+def _costs(valued: DataFrame) -> DataFrame:
+    return valued.selectExpr(*COUNT_KEY, "base_quantity AS quantity", "fifo")
 
 
 def _differing(valued: DataFrame, before: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockval.operators.ids import packed, unpacked
 from stockval.operators.rows import union_all
 from stockval.sources.scratch import materialize, materialize_all
 
@@ -195,6 +196,12 @@ class OrderedGroups:
             return self
         return self._with_cuts(self._join_cuts(wanted.select(*self.keys).distinct(), "inner"))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Within ``apart``, do the shuffle of a first scan ahead of it, with the ids packed."""
+        if self.cuts is not None:
+            return rows
+        return unpacked(packed(rows).repartition(*self.keys))
+
     def scan(self, rows: DataFrame, *, descending: bool = False, **measures: Measure) -> DataFrame:
         """Add one column per measure. Put several scans of the same rows within one ``apart``."""
         if self.cuts is not None and not self.all_sliced:

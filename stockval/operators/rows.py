@@ -60,13 +60,20 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     fixed size, three bits each in one of its 64-bit words. Of the other rows, one in five hundred
     passes for a million keys, and a fifth for ten million.
     """
-    if fits_broadcast(wanted.select(*key)):
-        return rows
+    return rows if fits_broadcast(wanted.select(*key)) else thinned(rows, wanted, key)
+
+
+def thinned(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``sifted`` for few keys too, where no join follows. A key keeps all its rows or none."""
+    return _join_filter(rows, wanted, key, "left_semi")
+
+
+def _join_filter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     word, hashed = spread(MAX_BROADCAST_ROWS, *key), f"hash({', '.join(key)})"
     bits = F.expr(" | ".join(f"shiftleft(1L, ({hashed} >> {shift}) & 63)" for shift in (0, 6, 12)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ _RUN_COST = _run_part("bought_value", "cost_base + cost_slope * level")
 def accumulate(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
     """The timeline, oldest first, with what was bought up to each row and each count's level."""
     rows = histories.scan(
-        timeline(purchases, counts),
+        histories.gather(timeline(purchases, counts)),
         bought_layers=RunningSum("int(NOT is_count)"),
         bought_quantity=RunningSum("quantity"),
         bought_value=RunningSum("quantity * cost"),

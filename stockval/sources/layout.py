@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockval.operators.ids import packed, unpacked
 from stockval.operators.rows import spread
 from stockval.sources.parquet import write_folder
 
@@ -55,10 +56,11 @@ class Layout:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write a new folder. Adaptive execution splits a hot key over several files."""
+        slot, bucket = spread(SLOTS, *self.key), f"bigint(slot) * {self.buckets} div {SLOTS}"
+        dealt = rows.withColumn("slot", slot).withColumn("bucket", F.expr(bucket)).drop("slot")
         arranged = (
-            rows.withColumn("slot", spread(SLOTS, *self.key))
-            .withColumn("bucket", F.expr(f"bigint(slot) * {self.buckets} div {SLOTS}"))
-            .hint("rebalance", "bucket")
+            unpacked(packed(dealt).hint("rebalance", "bucket"))
+            .withColumn("slot", slot)
             .sortWithinPartitions("bucket", "slot", *self.key, *self.order)
         )
         group_bytes = rows.sparkSession.conf.get("parquet.block.size", str(ROW_GROUP_BYTES))
