@@ -10,9 +10,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockval.operators.ids import packed, unpacked
 from stockval.operators.ordered import OrderedGroups
 from stockval.operators.rows import broadcast_if_few, narrowed
-from stockval.schema import HISTORY, LAYER_ORDER, LEDGER_TABLES, Table
+from stockval.schema import HISTORY, LAYER_ORDER, LEDGER_TABLES, PURCHASE_LINE, Table
+from stockval.session import fits_broadcast
 from stockval.sources.scratch import materialize
 
 HISTORIES = OrderedGroups(HISTORY, LAYER_ORDER)
@@ -71,6 +73,14 @@ class Ledger:
         """Each line with its header's unit and date. A line without a header is no purchase."""
         return self.with_headers(self.lines)
 
+    @cached_property
+    def headerless_lines(self) -> DataFrame:
+        """The lines that are no purchases. In one query, the two share their shuffle."""
+        named = F.isnotnull("purchase_header_id")
+        known = self.headers.selectExpr("purchase_header_id", "true AS known")
+        unknown = join_headers(self.lines.where(named), known, "left").where("known IS NULL")
+        return self.lines.where(~named).unionByName(unknown.drop("known"))
+
     @cached_property
     def priced_receipts(self) -> DataFrame:
         """The purchases that tell a price: those whose quantity and cost are both positive."""
@@ -83,7 +93,7 @@ class Ledger:
 
     def with_headers(self, lines: DataFrame) -> DataFrame:
         """Those of ``lines`` that have a header in this ledger, with its unit and date."""
-        return lines.join(self.headers, "purchase_header_id")
+        return join_headers(lines, self.headers)
 
     def for_unit(self, unit_id: int) -> Ledger:
         """The purchases and counts of one unit. Other units' lines are dropped as they are read,
@@ -124,6 +134,14 @@ class Ledger:
         return Excerpt(own.purchases, own.inventory, HISTORIES)
 
 
+def join_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join lines to their headers. If that may take a shuffle, the line ids pass it packed."""
+    if fits_broadcast(headers):
+        return lines.join(headers, "purchase_header_id", how)
+    joined = packed(lines, PURCHASE_LINE.key).join(headers, "purchase_header_id", how)
+    return unpacked(joined, PURCHASE_LINE.key)
+
+
 def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     for column in HISTORY:
         if column in rows.columns and column in wanted.columns:

@@ -15,7 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from stockval.ledger import Ledger
+from stockval.ledger import Excerpt, Ledger
 from stockval.maintenance.purchases import (
     ARCHIVED_PURCHASES,
     BY_UNIT_AND_DATE,
@@ -23,7 +23,8 @@ from stockval.maintenance.purchases import (
     PurchaseStore,
 )
 from stockval.maintenance.refresh import LEDGER_LAYOUTS
-from stockval.operators.flows import line_tiers
+from stockval.operators.flows import line_tiers, purchase_tiers
+from stockval.operators.rows import sifted, sifted_apart, union_all
 from stockval.schema import LINE_ARCHIVE, PURCHASE_LINE
 from stockval.sources.layout import Layout
 from stockval.sources.scratch import leaves_only_result, materialize, temporary_stages
@@ -36,15 +37,21 @@ def with_archive(warehouse: Warehouse, ledger: Ledger) -> Ledger:
     """``ledger`` with all lines that ``warehouse`` has archived from it."""
     if LINE_ARCHIVE.name not in warehouse:
         return ledger
-    return replace(ledger, lines=ledger.lines.unionByName(warehouse.read(LINE_ARCHIVE)))
+    archived = warehouse.read(LINE_ARCHIVE).select(*PURCHASE_LINE.columns)
+    return replace(ledger, lines=ledger.lines.unionByName(archived))
 
 
 @temporary_stages()
 def archive_lines(warehouse: Warehouse, ledger: Ledger, cutoff: date) -> None:
     """Archive the lines that no valuation from ``cutoff`` on needs. The archive is not read."""
-    lines = materialize(line_tiers(ledger, cutoff))
-    live, spent = (lines.where(f"tier = '{tier}'").drop("tier") for tier in ("live", "archive"))
-    layout = _line_layout(warehouse)
+    lines, layout = line_tiers(ledger, cutoff, LINE_ARCHIVE.columns), _line_layout(warehouse)
+    archive = warehouse.read(LINE_ARCHIVE) if LINE_ARCHIVE.name in warehouse else LINE_ARCHIVE
+    tiers = {"live": PURCHASE_LINE.columns, "archive": archive.columns}
+    if layout:
+        lines = materialize(lines)
+        live, spent = (lines.where(f"tier = '{tier}'").select(*tiers[tier]) for tier in tiers)
+    else:
+        live, spent = warehouse.write_parts(lines, "tier", tiers)
     changes = {PURCHASE_LINE.name: Replace(live, layout), LINE_ARCHIVE.name: Append(spent, layout)}
     if PurchaseStore(warehouse).is_current:
         changes |= _moved(warehouse, spent, UNIT_PURCHASES, ARCHIVED_PURCHASES, BY_UNIT_AND_DATE)
@@ -59,8 +66,15 @@ def restore_lines(warehouse: Warehouse, ledger: Ledger, cutoff: date) -> DataFra
     """
     if LINE_ARCHIVE.name not in warehouse:
         return ledger.lines.limit(0)
-    needed = line_tiers(with_archive(warehouse, ledger), cutoff).where("tier = 'live'")
-    back = materialize(warehouse.read(LINE_ARCHIVE).join(needed, _LINE, "left_semi"))
+    archive = warehouse.read(LINE_ARCHIVE)
+    # An archive that an earlier version began holds no units and dates.
+    dated = archive if "unit_id" in archive.columns else ledger.with_headers(archive)
+    purchases = union_all([ledger.purchases, dated.selectExpr("*", "true AS archived")])
+    whole = Excerpt(purchases, ledger.inventory, with_archive(warehouse, ledger).histories)
+    reached = purchase_tiers(whole, cutoff).where("archived AND tier = 'live'")
+    needed = materialize(reached.select(*_LINE))
+    lines = sifted(archive.select(*PURCHASE_LINE.columns), needed, _LINE)
+    back = materialize(lines.join(needed, _LINE, "left_semi"))
     if back.isEmpty():
         return back
     layout = _line_layout(warehouse)
@@ -80,8 +94,9 @@ def _moved(
     warehouse: Warehouse, lines: DataFrame, source: str, target: str, layout: Layout | None
 ) -> dict[str, Change]:
     """The changes that move the rows with the ids of ``lines`` from one table to another."""
-    rows = warehouse.read(source)
+    near, others = sifted_apart(warehouse.read(source), lines, _LINE)
+    columns = warehouse.read(target if target in warehouse else source).columns
     return {
-        source: Replace(rows.join(lines, _LINE, "left_anti"), layout),
-        target: Append(rows.join(lines, _LINE, "left_semi"), layout),
+        source: Replace(others.unionByName(near.join(lines, _LINE, "left_anti")), layout),
+        target: Append(near.join(lines, _LINE, "left_semi").select(*columns), layout),
     }

@@ -125,7 +125,8 @@ def _rivals(warehouse: Warehouse, table: Table, new_rows: DataFrame) -> DataFram
     """At least the stored rows that have a key of ``new_rows``. An archived line keeps its id."""
     stored = warehouse.read(table, near=new_rows)
     if table == PURCHASE_LINE and LINE_ARCHIVE.name in warehouse:
-        stored = stored.unionByName(warehouse.read(LINE_ARCHIVE, near=new_rows))
+        archived = warehouse.read(LINE_ARCHIVE, near=new_rows)
+        stored = stored.unionByName(archived.select(*table.columns))
     return sifted(stored, new_rows, table.key)
 
 

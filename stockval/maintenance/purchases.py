@@ -77,7 +77,8 @@ class PurchaseStore:
         lines, headers = map(self.warehouse.read, (PURCHASE_LINE, PURCHASE_HEADER))
         changes = _sorted_out(lines.join(headers, _DOCUMENT, "left"), Replace)
         if LINE_ARCHIVE.name in self.warehouse:
-            archived = self.warehouse.read(LINE_ARCHIVE).join(headers, _DOCUMENT)
+            spent = self.warehouse.read(LINE_ARCHIVE).select(*PURCHASE_LINE.columns)
+            archived = spent.join(headers, _DOCUMENT)
             changes[ARCHIVED_PURCHASES] = Replace(archived.select(*LEDGER_TYPES), BY_UNIT_AND_DATE)
         self.warehouse.commit(changes)
 

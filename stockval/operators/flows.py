@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.functions.money import as_quantity, as_value
-from stockval.ledger import Ledger
+from stockval.ledger import Excerpt, Ledger
 from stockval.operators.bands import band_of, meet_in_bands
 from stockval.operators.lookups import as_counts
 from stockval.operators.ordered import EarlierMax, GroupMin, GroupSum, OrderedGroups, RunningSum
+from stockval.operators.rows import union_all
 from stockval.operators.totals import accumulate
 from stockval.schema import HISTORY, PURCHASE_LINE
 
@@ -69,12 +71,21 @@ def with_net_quantity(histories: OrderedGroups, rows: DataFrame) -> DataFrame:
     return rows.withColumn("net_quantity", F.expr(net_quantity))
 
 
-def line_tiers(ledger: Ledger, cutoff: date) -> DataFrame:
+def line_tiers(
+    ledger: Ledger, cutoff: date, columns: Sequence[str] = tuple(PURCHASE_LINE.columns)
+) -> DataFrame:
     """Every line with its ``tier``: ``archive`` if no valuation from ``cutoff`` on needs it.
 
     A valuation needs the layers that it keeps, all newer ones, and the newest one as a fallback
-    price. Lines still waiting for their header stay ``live`` as well.
+    price. Lines still waiting for their header stay ``live`` as well. ``columns`` may include the
+    header's unit and date.
     """
+    waiting = ledger.headerless_lines.selectExpr("*", "'live' AS tier")
+    return union_all([purchase_tiers(ledger, cutoff), waiting]).select(*columns, "tier")
+
+
+def purchase_tiers(ledger: Ledger | Excerpt, cutoff: date) -> DataFrame:
+    """``line_tiers`` of the lines that have a header, with all columns of their purchases."""
 
     def tiers(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
         rows = histories.scan(
@@ -85,13 +96,11 @@ def line_tiers(ledger: Ledger, cutoff: date) -> DataFrame:
         )
         needed = "bought_layers >= old_layers OR greatest(peak, bought_quantity) > lowest_level"
         return rows.where("NOT is_count").selectExpr(
-            *PURCHASE_LINE.columns, f"IF({needed}, 'live', 'archive') AS tier"
+            *purchases.columns, f"IF({needed}, 'live', 'archive') AS tier"
         )
 
     counts = as_counts(ledger.inventory).where(F.col("count_date") >= cutoff)
-    placed = ledger.histories.apart(tiers, ledger.purchases, counts)
-    waiting = ledger.lines.join(ledger.headers, "purchase_header_id", "left_anti")
-    return placed.unionByName(waiting.selectExpr("*", "'live' AS tier"))
+    return ledger.histories.apart(tiers, ledger.purchases, counts)
 
 
 def missing_opening_counts(ledger: Ledger) -> DataFrame:

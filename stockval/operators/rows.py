@@ -68,6 +68,13 @@ def thinned(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame
     return _join_filter(rows, wanted, key, "left_semi")
 
 
+def sifted_apart(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``thinned`` rows, and all the others, whose key is sure not to occur in ``wanted``."""
+    return thinned(rows, wanted, key), _join_filter(rows, wanted, key, "left_anti")
+
+
 def _join_filter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     word, hashed = spread(MAX_BROADCAST_ROWS, *key), f"hash({', '.join(key)})"
     bits = F.expr(" | ".join(f"shiftleft(1L, ({hashed} >> {shift}) & 63)" for shift in (0, 6, 12)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockval.ledger import Ledger
 from stockval.maintenance import archive, closing, loading, recounts
-from stockval.operators.rows import overlay, union_all
+from stockval.operators.rows import overlay, sifted_apart, union_all
 from stockval.operators.valuation import value_listed_counts
 from stockval.plans.inputs import (
     STOCKTAKE_DATE,
@@ -189,7 +189,8 @@ def archive_load_and_restore(
     loading.load_batches(store, open_delivery(store, data_dir, *FEEDS))
     back = archive.restore_lines(store, Ledger.from_reader(store.read), cutoff)
     restored = back.selectExpr("purchase_line_id", "'restored' AS tier")
-    return overlay(_line_tiers(store), restored, PURCHASE_LINE.key)
+    near, others = sifted_apart(_line_tiers(store), restored, PURCHASE_LINE.key)
+    return overlay(near, restored, PURCHASE_LINE.key).unionByName(others)
 
 
 def _line_tiers(store: Warehouse) -> DataFrame:

@@ -84,7 +84,12 @@ PURCHASE_LINE = _table(
     key=["purchase_line_id"],
 )
 # The lines that current valuations no longer reach. A line is in one of the two tables only.
-LINE_ARCHIVE = Table("purchase_line_archive", PURCHASE_LINE.schema, PURCHASE_LINE.key)
+# It keeps its header's unit and date here, so that it need not be joined to it again.
+LINE_ARCHIVE = _table(
+    "purchase_line_archive",
+    [*PURCHASE_LINE.columns, "unit_id", "business_date"],
+    key=PURCHASE_LINE.key,
+)
 INVENTORY = _table(
     "inventory",
     ["unit_id", "business_date", "item_id", "quantity", "cost"],

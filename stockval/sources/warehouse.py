@@ -96,6 +96,7 @@ class Warehouse:
         self._version = 0
         self._tables: dict[str, _Listing] = {}
         self._progress: dict[str, int] = {}
+        self._parts: dict[str, DataFrame] = {}
         if published := self._commits.names():
             self._adopt(json.loads(self._commits.read(published[-1])))
 
@@ -140,6 +141,24 @@ class Warehouse:
         upserts = [self._load(listing, [folder], wanted) for folder in listing.upserts]
         return overlay(rows, _latest(upserts, listing.key), listing.key)
 
+    def write_parts(
+        self, rows: DataFrame, column: str, parts: Mapping[str, Sequence[str]]
+    ) -> list[DataFrame]:
+        """Divide ``rows`` by the plain words in ``column``; ``parts`` names each word's columns.
+
+        The rows are computed and written once. A table without a layout to which this object then
+        commits a part takes over its folder, instead of writing it again.
+        """
+        parent, found = f"parts-{uuid.uuid4().hex}", {}
+        write_folder(rows, f"{self.root}/data/{parent}", column)
+        for word, names in parts.items():
+            folder = f"{parent}/{column}={word}"
+            files = Folder(self.spark, f"{self.root}/data/{folder}")
+            files.create()
+            found[folder] = self.spark.read.schema(rows.select(*names).schema).parquet(files.path)
+        self._parts |= found
+        return list(found.values())
+
     def commit(
         self, changes: Mapping[str, Change], progress: Mapping[str, int] | None = None
     ) -> None:
@@ -160,7 +179,10 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, safe to remove while no job is running."""
         used = {f for listing in self._tables.values() for f in listing.folders + listing.upserts}
-        current = {"data": used, "streams": {str(self.generation)}}
+        current = {"data": set(used), "streams": {str(self.generation)}}
+        for parent, part in (folder.split("/") for folder in sorted(used) if "/" in folder):
+            current["data"].add(parent)
+            current.setdefault(f"data/{parent}", {"_SUCCESS"}).add(part)
         return [
             f"{self.root}/{kind}/{folder}"
             for kind in current
@@ -203,6 +225,9 @@ class Warehouse:
         return (rows if wanted is None else rows.where(wanted)).drop("folder", *Layout.COLUMNS)
 
     def _save(self, name: str, listing: _Listing, rows: DataFrame, merges: int = 0) -> str:
+        for folder, part in self._parts.items():
+            if part is rows and not listing.layout:
+                return folder
         folder, write = f"{name}-{uuid.uuid4().hex}{_MERGED * merges}", write_folder
         if listing.layout:
             # Named like partitions, all of a table's folders can be read in one scan.

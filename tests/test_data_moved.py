@@ -7,11 +7,13 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from stockval import value_counts
+from stockval import Warehouse, value_counts
+from stockval.cli import JOBS
 from stockval.maintenance import refresh
 from stockval.operators.ids import packed, unpacked
 from stockval.plans.incremental import refresh_ledger
-from stockval.schema import LINE_FEED
+from stockval.schema import LINE_ARCHIVE, LINE_FEED, PURCHASE_LINE
+from stockval.sources.warehouse import Replace
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import LedgerBuilder, guid, received, write_tables
 
@@ -97,3 +99,31 @@ def test_a_refresh_values_only_the_counts_after_a_new_line(spark, tmp_path, monk
     changes = refresh_ledger(spark, two_histories(tmp_path, {LINE_FEED: LATE_LINES}))
     assert rows_of(changes.where("run = 1")) == [(1, 1, AUGUST, 1, 10, 8)]
     assert seen[-1] == ({1}, {JUNE, AUGUST})
+
+
+def test_archiving_joins_and_writes_the_lines_once(session, tmp_path, written):
+    data, root = two_histories(tmp_path / "data", {}), str(tmp_path / "ledger")
+    tiers = JOBS["archive_spent_layers"](session, data, cutoff=AUGUST, warehouse=root)
+    assert tiers.where("tier = 'archive'").count() == 6
+    (lines,) = written
+    lines.collect()
+    assert "ReusedExchange" in lines._jdf.queryExecution().executedPlan().toString()
+    assert Warehouse(session, root).unused_folders() == []
+
+    back = JOBS["restore_archived_layers"](session, data, cutoff=JUNE, warehouse=root)
+    assert back.columns == PURCHASE_LINE.columns
+    assert sorted(rows_of(back.select("item_id", "cost"))) == [(1, 5), (2, 5)]
+    assert not any(LINE_AS_TEXT in columns for columns in shuffles(written[1]))
+    (superseded,) = Warehouse(session, root).unused_folders()
+    assert superseded.endswith("/tier=archive")
+
+
+def test_an_archive_without_units_and_dates_stays_usable(spark, tmp_path):
+    data, root = two_histories(tmp_path / "data", {}), str(tmp_path / "ledger")
+    JOBS["archive_spent_layers"](spark, data, cutoff=FEBRUARY, warehouse=root)
+    warehouse = Warehouse(spark, root)
+    bare = warehouse.read(LINE_ARCHIVE).select(*PURCHASE_LINE.columns)
+    assert bare.isEmpty()
+    warehouse.commit({LINE_ARCHIVE.name: Replace(bare)})
+    JOBS["archive_spent_layers"](spark, data, cutoff=AUGUST, warehouse=root)
+    assert JOBS["restore_archived_layers"](spark, data, cutoff=APRIL, warehouse=root).count() == 4
