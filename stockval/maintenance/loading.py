@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockval.maintenance.purchases import PurchaseStore
 from stockval.operators.admission import BATCH, describe_batches, in_batches, judge_batches
-from stockval.operators.feeds import conform, malformed, quarantined
+from stockval.operators.feeds import conform, conform_stored, malformed, quarantined
 from stockval.operators.generate import SeedSpec, generate_ledger, generate_worklist, shuffled
 from stockval.operators.quality import constraint_audit
 from stockval.operators.rows import as_lookup, matching, sifted, union_all
@@ -98,7 +98,9 @@ def batch_changes(warehouse: Warehouse, delivery: Delivery) -> dict[str, Change]
     own. If one of them is bad, they are all refused, and what was stored before stays. A refusal is
     final: it also holds for any rows of that batch that are still to come.
     """
-    conformed = materialize_all({feed: conform(raw, feed) for feed, raw in delivery.rows.items()})
+    conformed = materialize_all(
+        {feed: conform_stored(raw, feed) for feed, raw in delivery.rows.items()}
+    )
     judged = _earlier_verdicts(warehouse, conformed)
     if judged is not None:
         conformed = _not_yet_judged(warehouse, conformed, judged)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockval.operators.components import connected_components, with_component
 from stockval.operators.feeds import key_clashes, key_text
+from stockval.operators.ids import packed, unpacked
 from stockval.operators.rows import as_lookup, union_all
 from stockval.schema import COUNT_FEED, HEADER_FEED, LINE_FEED, Feed, Table
 from stockval.sources.scratch import materialize
@@ -99,10 +100,10 @@ def judge_batches(
 
 def _clashing_claims(conformed: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:
     """One row per batch and key, for the keys that occur more than once in table and feed."""
-    table = feed.target
+    table, offered = feed.target, packed(conformed)
+    clashes = as_lookup(key_clashes(offered, packed(stored), table))
     return (
-        with_kind(conformed, feed)
-        .join(as_lookup(key_clashes(conformed, stored, table)), list(table.key))
+        unpacked(with_kind(offered, feed).join(clashes, list(table.key)))
         .groupBy(*BATCH, F.lit(table.name).alias("table_name"), key_text(table), "stored_rows")
         .agg(F.expr("count(*) AS copies"))
     )

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from stockval.functions.money import as_value
 from stockval.functions.parsing import is_amount, parse_field
-from stockval.operators.rows import narrowed, union_all
+from stockval.operators.rows import narrowed, sifted_apart, union_all
 from stockval.schema import DELIVERY_TYPES, Feed, Table
+from stockval.session import fits_broadcast
 
 
 def parse(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -38,6 +39,15 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     return parse(raw.distinct(), feed)
 
 
+def conform_stored(raw: DataFrame, feed: Feed) -> DataFrame:
+    """``conform`` for rows that are cheap to read again. Of many, only the copies are shuffled."""
+    if fits_broadcast(raw):
+        return conform(raw, feed)
+    repeated = raw.groupBy(*feed.key).count().where("count > 1")
+    maybe_copies, single = sifted_apart(raw, repeated, feed.key)
+    return parse(single, feed).unionByName(conform(maybe_copies, feed))
+
+
 def quarantined(rows: DataFrame, reason: Column) -> DataFrame:
     """Parsed rows in the form in which they are set aside for their sender."""
     return rows.select(

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrameWriter
 from stockval import Warehouse, value_counts
 from stockval.cli import JOBS
 from stockval.maintenance import refresh
+from stockval.operators.feeds import conform, conform_stored
 from stockval.operators.ids import packed, unpacked
 from stockval.plans.incremental import refresh_ledger
-from stockval.schema import LINE_ARCHIVE, LINE_FEED, PURCHASE_LINE
+from stockval.schema import COUNT_FEED, LINE_ARCHIVE, LINE_FEED, PURCHASE_LINE
 from stockval.sources.warehouse import Replace
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import LedgerBuilder, guid, received, write_tables
+from tests.tables import LedgerBuilder, frame, guid, received, write_tables
 
 FEBRUARY, APRIL, JUNE, AUGUST = (date(2023, month, 1) for month in (2, 4, 6, 8))
 LINE_AS_TEXT = ("purchase_line_id", "string")
@@ -127,3 +128,20 @@ def test_an_archive_without_units_and_dates_stays_usable(spark, tmp_path):
     warehouse.commit({LINE_ARCHIVE.name: Replace(bare)})
     JOBS["archive_spent_layers"](spark, data, cutoff=AUGUST, warehouse=root)
     assert JOBS["restore_archived_layers"](spark, data, cutoff=APRIL, warehouse=root).count() == 4
+
+
+def test_a_recount_is_valued_without_the_counts_long_before_it(session, tmp_path, monkeypatch):
+    seen = watch_valuations(monkeypatch, refresh)
+    recount = (1, 1, received(1), 1, str(JUNE), 1, "20", "0")
+    data = two_histories(tmp_path, {COUNT_FEED: [recount] * 2})
+    changes = refresh_ledger(session, data, recounts=True)
+    assert rows_of(changes.where("run = 1")) == [(1, 1, JUNE, 1, 20, 4)]
+    assert seen[-1] == ({1}, {APRIL, JUNE, AUGUST})
+
+
+def test_a_large_delivery_loses_its_copies_and_nothing_else(session):
+    first, second = LATE_LINES
+    others = [(1, *second[1:]), (None, *first[1:]), (None, *first[1:]), (None, *second[1:])]
+    raw = frame(session, LINE_FEED, [first, first, second, *others])
+    found, expected = (rows(raw, LINE_FEED).drop("raw_row") for rows in (conform_stored, conform))
+    assert_same_rows(rows_of(found), rows_of(expected))
