@@ -10,7 +10,7 @@ layers overlap, see ``stockval.operators.totals``.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,12 @@ from stockval.functions.money import as_quantity, as_value
 from stockval.ledger import Excerpt, Ledger
 from stockval.operators.lookups import counts_on, timeline
 from stockval.operators.ordered import LastSeen, OrderedGroups, RunningSum
+from stockval.operators.rows import thinned
 from stockval.schema import HISTORY, LAYER_COLUMNS
+from stockval.sources.scratch import materialize
+
+# Most stock is younger than this. It decides only how many layers are sorted, never a cost.
+USUAL_STOCK_AGE = timedelta(days=90)
 
 # Which kept layers each pair of totals covers: all of them, those dated after the previous count,
 # or those dated on or after it.
@@ -71,6 +76,25 @@ def stack_layers(histories: OrderedGroups, rows: DataFrame) -> DataFrame:
     return layers.withColumn("taken_quantity", taken)
 
 
+def within_reach(
+    purchases: DataFrame, counts: DataFrame, count_date: date
+) -> tuple[DataFrame, DataFrame]:
+    """Of the ``purchases`` before a stocktake, those that its costs may need, and their counts.
+
+    A history's old layers are left out if its recent ones cover the count even after all old
+    returns are taken off. Then none of the old ones can be kept, or be the last purchase.
+    """
+    recent = f"business_date >= DATE '{(count_date - USUAL_STOCK_AGE).isoformat()}'"
+    bought = purchases.groupBy(*HISTORY).agg(
+        F.expr(f"bool_or({recent}) AS has_recent"),
+        F.expr(f"sum(IF({recent}, quantity, least(quantity, 0))) AS assured"),
+    )
+    counted = materialize(counts.join(bought, list(HISTORY)))
+    uncovered = counted.where("(has_recent AND assured >= base_quantity) IS NOT TRUE")
+    old = thinned(purchases.where(f"NOT {recent}"), uncovered, HISTORY)
+    return purchases.where(recent).unionByName(old), counted.select(*counts.columns)
+
+
 def stocktake_layers(ledger: Ledger | Excerpt, count_date: date) -> DataFrame:
     """``stack_layers`` for every history bought before ``count_date`` or counted by then."""
     ledger = ledger.at_start_of(count_date)

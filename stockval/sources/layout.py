@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockval.operators.ids import packed, unpacked
 from stockval.operators.rows import spread
+from stockval.schema import GUID_COLUMNS
 from stockval.sources.parquet import write_folder
 
 # Session setting for the partition folders of a new table. Default: one per core.
@@ -41,12 +42,14 @@ class Layout:
     """Rows are looked up by ``key``, and sorted by ``order`` within a key.
 
     A lookup reads at least one page of ``page_rows`` per key; larger pages make full scans faster.
+    ``kept_packed`` names ids, other than those of ``key`` and ``order``, to be stored as bytes.
     """
 
     key: Sequence[str]
     order: Sequence[str] = ()
     page_rows: int = 100
     buckets: int | None = None
+    kept_packed: Sequence[str] = ()
 
     COLUMNS = ("slot", "bucket")
 
@@ -58,8 +61,9 @@ class Layout:
         """Write a new folder. Adaptive execution splits a hot key over several files."""
         slot, bucket = spread(SLOTS, *self.key), f"bigint(slot) * {self.buckets} div {SLOTS}"
         dealt = rows.withColumn("slot", slot).withColumn("bucket", F.expr(bucket)).drop("slot")
+        as_text = [name for name in GUID_COLUMNS if name not in self.kept_packed]
         arranged = (
-            unpacked(packed(dealt).hint("rebalance", "bucket"))
+            unpacked(packed(dealt).hint("rebalance", "bucket"), as_text)
             .withColumn("slot", slot)
             .sortWithinPartitions("bucket", "slot", *self.key, *self.order)
         )

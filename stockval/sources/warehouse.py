@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockval.operators.ids import unpacked
 from stockval.operators.rows import first_per_key, overlay, union_all
 from stockval.schema import Table
 from stockval.session import run_each
@@ -221,8 +222,11 @@ class Warehouse:
         if not (listing.layout and paths):
             return self.spark.read.schema(listing.schema).parquet(*paths)
         schema = ", ".join([listing.schema, *(f"{column} int" for column in Layout.COLUMNS)])
+        for column in listing.layout.kept_packed:
+            schema = schema.replace(f"`{column}` string", f"`{column}` binary")
         rows = self.spark.read.schema(schema).option("basePath", data).parquet(*paths)
-        return (rows if wanted is None else rows.where(wanted)).drop("folder", *Layout.COLUMNS)
+        rows = (rows if wanted is None else rows.where(wanted)).drop("folder", *Layout.COLUMNS)
+        return unpacked(rows, listing.layout.kept_packed)
 
     def _save(self, name: str, listing: _Listing, rows: DataFrame, merges: int = 0) -> str:
         for folder, part in self._parts.items():

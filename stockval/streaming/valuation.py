@@ -10,16 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockval.ledger import HISTORIES, Excerpt, Ledger
+from stockval.ledger import HISTORIES, Excerpt, Ledger, join_headers
 from stockval.maintenance.loading import set_aside
 from stockval.maintenance.recounts import latest_counts
 from stockval.operators.feeds import conform, malformed
-from stockval.operators.layers import stack_layers, stack_totals
+from stockval.operators.layers import stack_layers, stack_totals, within_reach
 from stockval.operators.lookups import as_counts, counts_on, timeline
+from stockval.operators.ordered import OrderedGroups
 from stockval.operators.pricing import price
-from stockval.operators.rows import matching
+from stockval.operators.rows import matching, thinned
 from stockval.operators.valuation import answer_requests, value_new_counts
-from stockval.schema import COUNT_FEED, COUNT_KEY, HISTORY, LAYER_ORDER
+from stockval.schema import COUNT_FEED, COUNT_KEY, GUID_COLUMNS, HISTORY, LAYER_ORDER
 from stockval.sources.layout import Layout
 from stockval.sources.scratch import materialize
 from stockval.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
@@ -118,21 +119,24 @@ def stocktake_revaluation(
     earlier_headers = StaticTable(earlier, ["purchase_header_id"])
 
     def as_purchases(batch: DataFrame) -> DataFrame:
-        return batch.join(earlier_headers.near(batch), "purchase_header_id")
+        return join_headers(batch, earlier_headers.near(batch))
+
+    def stacked(histories: OrderedGroups, rows: DataFrame) -> DataFrame:
+        return stack_layers(histories, histories.gather(rows))
 
     def changes(purchases: DataFrame) -> dict[str, Change]:
-        layers, counts = purchases, stored_counts.near(purchases)
-        new_layers = purchases.join(counts, list(HISTORY), "left_semi")
-        if STOCKTAKE_LAYERS in warehouse:
+        counts, others = stored_counts.near(purchases), purchases.drop(*HISTORY).columns
+        layers = new_layers = thinned(purchases, counts, HISTORY).select(*HISTORY, *others)
+        if STOCKTAKE_LAYERS in warehouse and not warehouse.is_cleared(STOCKTAKE_LAYERS):
             held = warehouse.read(STOCKTAKE_LAYERS, near=purchases)
             layers = materialize(matching(held, purchases, HISTORY).unionByName(new_layers))
-        rows = timeline(layers, matching(counts, purchases, HISTORY))
-        totals = stack_totals(stack_layers(HISTORIES.cut_for(layers), rows))
+        layers, counts = within_reach(layers, counts, count_date)
+        totals = stack_totals(HISTORIES.cut_for(layers).apart(stacked, timeline(layers, counts)))
         costs = price(totals.where("base_quantity IS NOT NULL")).selectExpr(
             "unit_id", "item_id", "base_quantity AS quantity", "fifo"
         )
         return {
-            STOCKTAKE_LAYERS: Append(new_layers, Layout(HISTORY)),
+            STOCKTAKE_LAYERS: Append(new_layers, Layout(HISTORY, kept_packed=GUID_COLUMNS)),
             STOCKTAKE_COSTS: Upsert(costs, HISTORY),
         }
 

@@ -12,10 +12,13 @@ from stockval.cli import JOBS
 from stockval.maintenance import refresh
 from stockval.operators.feeds import conform, conform_stored
 from stockval.operators.ids import packed, unpacked
+from stockval.operators.layers import within_reach
+from stockval.operators.lookups import counts_on
 from stockval.plans.incremental import refresh_ledger
+from stockval.plans.inputs import STOCKTAKE_DATE
 from stockval.schema import COUNT_FEED, LINE_ARCHIVE, LINE_FEED, PURCHASE_LINE
 from stockval.sources.warehouse import Replace
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.tables import LedgerBuilder, frame, guid, received, write_tables
 
 FEBRUARY, APRIL, JUNE, AUGUST = (date(2023, month, 1) for month in (2, 4, 6, 8))
@@ -145,3 +148,22 @@ def test_a_large_delivery_loses_its_copies_and_nothing_else(session):
     raw = frame(session, LINE_FEED, [first, first, second, *others])
     found, expected = (rows(raw, LINE_FEED).drop("raw_row") for rows in (conform_stored, conform))
     assert_same_rows(rows_of(found), rows_of(expected))
+
+
+def test_a_stream_sorts_old_layers_only_where_a_count_may_reach_them(session, tmp_path):
+    built, november = LedgerBuilder(), date(2023, 11, 1)
+    covered, short, with_return, only_old = 1, 2, 3, 4
+    for item, counted in {covered: 10, short: 15, with_return: 10, only_old: 0}.items():
+        built.buy(item, FEBRUARY, 10, 2)
+        built.count(item, STOCKTAKE_DATE, counted)
+    for item in (covered, short, with_return):
+        built.buy(item, november, 10, 5)
+    built.buy(with_return, APRIL, -1, 2)
+    ledger = built.ledger(session)
+    counts = counts_on(ledger.inventory, STOCKTAKE_DATE)
+    layers, _ = within_reach(ledger.purchases, counts, STOCKTAKE_DATE)
+    old = {row.item_id for row in layers.collect() if row.business_date < november}
+    assert old == {short, with_return, only_old}
+
+    data, job = write_tables(tmp_path, built.tables), "stream_fifo_revaluation"
+    assert_as_defined(JOBS[job](session, data), job, data)
