@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockval.functions.money import bookable_cost
-from stockval.ledger import Ledger
+from stockval.ledger import Excerpt, Ledger
 from stockval.maintenance.archive import with_archive
 from stockval.maintenance.loading import batch_changes
 from stockval.operators.flows import missing_opening_counts
-from stockval.operators.rows import as_lookup, matching, overlay
+from stockval.operators.lookups import as_counts
+from stockval.operators.restating import counts_to_restate, first_days_affected
+from stockval.operators.rows import as_lookup, matching, overlay, sifted, thinned
 from stockval.operators.valuation import value_counts
 from stockval.schema import (
     COST,
@@ -82,8 +84,8 @@ def refresh_costs(warehouse: Warehouse) -> None:
 def load_and_restate(warehouse: Warehouse, purchase_feeds: Delivery) -> DataFrame:
     """Load the header and line feeds, and update ``count_cost`` in the same commit.
 
-    Only the histories on the accepted documents are revalued, and only costs that differ are
-    written. They are also logged in ``restated_cost``, and returned.
+    Only the counts that follow an accepted document in its histories are revalued, and only costs
+    that differ are written. They are also logged in ``restated_cost``, and returned.
     """
     refresh_costs(warehouse)
     before = with_archive(warehouse, Ledger.from_reader(warehouse.read))
@@ -93,9 +95,19 @@ def load_and_restate(warehouse: Warehouse, purchase_feeds: Delivery) -> DataFram
 
     documents = headers.select("purchase_header_id").union(lines.select("purchase_header_id"))
     touched = as_lookup(matching(ledger.headers, documents, ["purchase_header_id"]))
-    histories = materialize(replace(ledger, headers=touched).purchases.select(*HISTORY).distinct())
-    current = matching(value_counts(ledger.narrowed_to(histories)), histories, HISTORY)
-    stored = warehouse.read(COUNT_COSTS).withColumnRenamed("fifo", "old_fifo")
+    on_documents = thinned(ledger.lines, documents, ["purchase_header_id"])
+    bought = replace(ledger, headers=touched, lines=on_documents).purchases
+    first_days = materialize(first_days_affected(bought))
+    counts = materialize(counts_to_restate(ledger.inventory, first_days))
+    due = as_counts(counts.where("due"))
+    histories = materialize(due.select(*HISTORY).distinct())
+
+    of_items = sifted(ledger.lines, histories, ["item_id"])
+    near = replace(ledger, lines=of_items).narrowed_to(histories)
+    affected = Excerpt(thinned(near.purchases, histories, HISTORY), counts, near.histories)
+    current = value_counts(affected).where("due")
+    stored = thinned(warehouse.read(COUNT_COSTS), due, COUNT_KEY)
+    stored = stored.withColumnRenamed("fifo", "old_fifo")
     restated = materialize(
         current.join(stored, list(COUNT_KEY), "left")
         .selectExpr(*COUNT_KEY, "old_fifo", "fifo AS new_fifo")

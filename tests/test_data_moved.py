@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from stockval import Warehouse, value_counts
 from stockval.cli import JOBS
-from stockval.maintenance import refresh
+from stockval.maintenance import closing, refresh
 from stockval.operators.feeds import conform, conform_stored
 from stockval.operators.ids import packed, unpacked
 from stockval.operators.layers import within_reach
@@ -167,3 +167,10 @@ def test_a_stream_sorts_old_layers_only_where_a_count_may_reach_them(session, tm
 
     data, job = write_tables(tmp_path, built.tables), "stream_fifo_revaluation"
     assert_as_defined(JOBS[job](session, data), job, data)
+
+
+def test_a_restatement_values_only_the_counts_after_a_new_line(session, tmp_path, monkeypatch):
+    seen = watch_valuations(monkeypatch, closing)
+    data = two_histories(tmp_path, {LINE_FEED: LATE_LINES})
+    assert rows_of(JOBS["backdated_restatement"](session, data)) == [(1, AUGUST, 1, 7, 8)]
+    assert seen[-1] == ({1}, {JUNE, AUGUST})
