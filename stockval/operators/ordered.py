@@ -14,6 +14,7 @@ is kept, and the result is the same for any cuts.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -33,6 +34,10 @@ MAX_SLICE_ROWS = 500_000
 # Slices reach their tasks by hash, so it takes many per core to even out the load.
 SLICES_PER_CORE = 24
 
+# A valuation sorts its rows several times over within one task, so a task that Spark sizes by the
+# compressed bytes of a shuffle would need gigabytes. Large inputs are dealt out by rows instead.
+ROWS_PER_TASK = 250_000
+
 # Slicing costs extra passes, which a group of a few slices does not repay.
 MIN_SLICES_PER_GROUP = 8
 
@@ -135,12 +140,14 @@ class OrderedGroups:
     ``cuts`` has one row per sliced group: its keys, and the ascending positions ``_cuts``. They are
     held as values, so that every use sees the same ones, also after a task is retried.
     ``all_sliced`` is set by ``apart`` for the rows that belong to those groups.
+    ``total`` is the number of rows that ``cut_for`` counted.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: pa.Table | None = None
     all_sliced: bool = False
+    total: int = 0
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -167,7 +174,7 @@ class OrderedGroups:
         total, largest = self._sizes(rows)
         slice_rows = _slice_rows(rows.sparkSession, total)
         if largest < MIN_SLICES_PER_GROUP * slice_rows:
-            return self
+            return replace(self, total=total)
 
         step = int(min(DRAWS_PER_SLICE, slice_rows))
         drawn = rows.sample(fraction=step / slice_rows, seed=0)
@@ -188,19 +195,24 @@ class OrderedGroups:
             .where(f"size(drawn) > {step}")
             .selectExpr(*self.keys, f"{every_step} AS _cuts")
         )
-        return self._with_cuts(cuts)
+        return replace(self._with_cuts(cuts), total=total)
 
     def limited_to(self, wanted: DataFrame) -> OrderedGroups:
         """The same slices, for rows of only those groups that occur in ``wanted``."""
+        uncounted = replace(self, total=0)
         if self.cuts is None:
-            return self
-        return self._with_cuts(self._join_cuts(wanted.select(*self.keys).distinct(), "inner"))
+            return uncounted
+        return uncounted._with_cuts(self._join_cuts(wanted.select(*self.keys).distinct(), "inner"))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Within ``apart``, do the shuffle of a first scan ahead of it, with the ids packed."""
         if self.cuts is not None:
             return rows
-        return unpacked(packed(rows).repartition(*self.keys))
+        spark, tasks = rows.sparkSession, math.ceil(self.total / ROWS_PER_TASK)
+        if tasks <= spark.sparkContext.defaultParallelism:
+            return unpacked(packed(rows).repartition(*self.keys))
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return unpacked(packed(rows).repartition(tasks, *self.keys))
 
     def scan(self, rows: DataFrame, *, descending: bool = False, **measures: Measure) -> DataFrame:
         """Add one column per measure. Put several scans of the same rows within one ``apart``."""

@@ -174,3 +174,18 @@ def test_a_restatement_values_only_the_counts_after_a_new_line(session, tmp_path
     data = two_histories(tmp_path, {LINE_FEED: LATE_LINES})
     assert rows_of(JOBS["backdated_restatement"](session, data)) == [(1, AUGUST, 1, 7, 8)]
     assert seen[-1] == ({1}, {JUNE, AUGUST})
+
+
+def test_more_lines_are_valued_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockval.operators.ordered.ROWS_PER_TASK", 4)
+    for tasks in (spark.sparkContext.defaultParallelism + more for more in (8, 16)):
+        built = LedgerBuilder()
+        for item in range(2 * tasks):
+            built.buy(item, FEBRUARY, 10, 2)
+            built.buy(item, FEBRUARY, 10, 3)
+            built.count(item, APRIL, 15)
+        data = write_tables(tmp_path / str(tasks), built.tables)
+        ties = JOBS["tie_sensitive_costs"](spark, data)
+        plan = ties._jdf.queryExecution().executedPlan().toString()
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan
+        assert assert_as_defined(ties, "tie_sensitive_costs", data) == 2 * tasks
