@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stockval.ledger import Excerpt
+from stockval.operators.ids import packed, unpacked
 from stockval.operators.rows import as_lookup, matching, sifted, union_all
 from stockval.schema import (
     INVENTORY,
@@ -75,7 +76,7 @@ class PurchaseStore:
         if self.is_current:
             return
         lines, headers = map(self.warehouse.read, (PURCHASE_LINE, PURCHASE_HEADER))
-        changes = _sorted_out(lines.join(headers, _DOCUMENT, "left"), Replace)
+        changes = _sorted_out(packed(lines).join(packed(headers), _DOCUMENT, "left"), Replace)
         if LINE_ARCHIVE.name in self.warehouse:
             spent = self.warehouse.read(LINE_ARCHIVE).select(*PURCHASE_LINE.columns)
             archived = spent.join(headers, _DOCUMENT)
@@ -90,9 +91,9 @@ class PurchaseStore:
         """
         stored = sifted(self.warehouse.read(PURCHASE_HEADER, near=lines), lines, _DOCUMENT)
         known = headers.unionByName(matching(stored, lines, _DOCUMENT))
-        arrived = lines.join(as_lookup(known), _DOCUMENT, "left")
+        arrived = packed(lines).join(as_lookup(packed(known)), _DOCUMENT, "left")
         released = self.warehouse.read(HEADERLESS_LINES, near=headers).join(headers, _DOCUMENT)
-        return _sorted_out(arrived.unionByName(released), Append)
+        return _sorted_out(arrived.unionByName(packed(released)), Append)
 
     def live_and_archived(self, near: DataFrame | None = None) -> DataFrame:
         """The purchases of all times: of every unit, or at least of those in ``near``."""
@@ -106,8 +107,8 @@ class PurchaseStore:
 
 
 def _sorted_out(lines: DataFrame, change: type[Append | Replace]) -> dict[str, Change]:
-    """Send ``lines`` that have their header's columns to the store, and the others to wait."""
-    lines = materialize(lines.select(*LEDGER_TYPES))
+    """Send packed ``lines`` with their header's columns to the store, and the others to wait."""
+    lines = unpacked(materialize(lines.select(*LEDGER_TYPES)))
     waiting = lines.where("unit_id IS NULL").select(*PURCHASE_LINE.columns)
     return {
         UNIT_PURCHASES: change(lines.where("unit_id IS NOT NULL"), BY_UNIT_AND_DATE),

@@ -189,3 +189,9 @@ def test_more_lines_are_valued_in_more_tasks(spark, tmp_path, monkeypatch):
         plan = ties._jdf.queryExecution().executedPlan().toString()
         assert f", {tasks}), REPARTITION_BY_NUM" in plan
         assert assert_as_defined(ties, "tie_sensitive_costs", data) == 2 * tasks
+
+
+def test_purchases_are_stored_without_shuffling_their_ids_as_text(session, tmp_path, written):
+    assert JOBS["store_purchases"](session, two_histories(tmp_path, {})).count() == 10
+    moved = {column for rows in written for columns in shuffles(rows) for column in columns}
+    assert {kind for name, kind in moved if name.startswith("purchase_")} == {"binary"}
