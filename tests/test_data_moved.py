@@ -195,3 +195,9 @@ def test_purchases_are_stored_without_shuffling_their_ids_as_text(session, tmp_p
     assert JOBS["store_purchases"](session, two_histories(tmp_path, {})).count() == 10
     moved = {column for rows in written for columns in shuffles(rows) for column in columns}
     assert {kind for name, kind in moved if name.startswith("purchase_")} == {"binary"}
+
+
+def test_neither_valuation_around_a_reset_shuffles_line_ids_as_text(session, tmp_path, written):
+    result = JOBS["reset_seed_and_value"](session, two_histories(tmp_path, {}))
+    moved = [columns for rows in (*written, result) for columns in shuffles(rows)]
+    assert moved and not any(LINE_AS_TEXT in columns for columns in moved)
