@@ -75,6 +75,8 @@ def cut_into_pieces(
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"], TEXT_BLOCK_BYTES):
+                # Arrow would otherwise keep what earlier blocks and tasks of this worker freed.
+                pa.default_memory_pool().release_unused()
                 yield cut(batch["doc_id"][block], batch["text"][block])
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
