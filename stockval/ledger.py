@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from stockval.operators.ids import packed, unpacked
 from stockval.operators.ordered import OrderedGroups
 from stockval.operators.rows import broadcast_if_few, narrowed
+from stockval.operators.tiebreaks import with_place_in_day, without_idle_line_ids
 from stockval.schema import HISTORY, LAYER_ORDER, LEDGER_TABLES, PURCHASE_LINE, Table
-from stockval.session import fits_broadcast
+from stockval.session import estimated_bytes, fits_broadcast
 from stockval.sources.scratch import materialize
 
 HISTORIES = OrderedGroups(HISTORY, LAYER_ORDER)
 
+# Shortening the ids costs an extra pass, which fewer than about a million lines do not repay.
+MIN_BYTES_FOR_SHORT_IDS = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Excerpt:
@@ -50,6 +54,10 @@ class Excerpt:
     def unit_excerpt(self, unit_id: int, day: date, items: DataFrame) -> Excerpt:
         return self.for_unit(unit_id).at_start_of(day).narrowed_to(items)
 
+    def with_short_ids(self) -> Excerpt:
+        """Joined purchases have no table of headers to number, so they keep their ids."""
+        return self
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -133,6 +141,22 @@ class Ledger:
             return Excerpt(materialize(own.purchases), own.inventory)
         return Excerpt(own.purchases, own.inventory, HISTORIES)
 
+    def with_short_ids(self) -> Ledger | Excerpt:
+        """The same purchases in the same layer order, for results that name none of them.
+
+        In a large ledger, a header id becomes the document's place in its unit's day, and a line
+        keeps its id only where its item may be on the document twice.
+        """
+        if estimated_bytes(self.lines) < MIN_BYTES_FOR_SHORT_IDS:
+            return self
+        lines, headers = without_idle_line_ids(self.lines), with_place_in_day(self.headers)
+
+        def with_places(some_lines: DataFrame) -> DataFrame:
+            joined = join_headers(some_lines, headers)
+            return joined.withColumn("purchase_header_id", F.col("place")).drop("place")
+
+        return Excerpt(with_places(lines), self.inventory, HISTORIES.cut_for(lines, with_places))
+
 
 def join_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
     """Join lines to their headers. If that may take a shuffle, the line ids pass it packed."""

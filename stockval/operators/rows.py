@@ -75,6 +75,12 @@ def sifted_apart(
     return thinned(rows, wanted, key), _join_filter(rows, wanted, key, "left_anti")
 
 
+def flagged(rows: DataFrame, wanted: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """All ``rows``, with a column ``flag`` that is true on the ``thinned`` ones."""
+    joined = _join_filter(rows, wanted, key, "left")
+    return joined.select(*rows.columns, F.isnotnull("_word").alias(flag))
+
+
 def _join_filter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     word, hashed = spread(MAX_BROADCAST_ROWS, *key), f"hash({', '.join(key)})"
     bits = F.expr(" | ".join(f"shiftleft(1L, ({hashed} >> {shift}) & 63)" for shift in (0, 6, 12)))

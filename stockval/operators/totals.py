@@ -111,7 +111,8 @@ def stored_count_totals(ledger: Ledger | Excerpt) -> DataFrame:
     def totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:
         return with_previous_count(_kept_totals(histories, purchases, counts))
 
-    return ledger.histories.apart(totals, ledger.purchases, as_counts(ledger.inventory))
+    short = ledger.with_short_ids()
+    return short.histories.apart(totals, short.purchases, as_counts(short.inventory))
 
 
 def period_totals(ledger: Ledger) -> DataFrame:
@@ -120,7 +121,8 @@ def period_totals(ledger: Ledger) -> DataFrame:
     ``since_quantity`` and ``since_cost`` leave out the purchases made on the previous count's day;
     ``inclusive_quantity`` and ``inclusive_cost`` do not.
     """
-    return ledger.histories.apart(_period_totals, ledger.purchases, as_counts(ledger.inventory))
+    short = ledger.with_short_ids()
+    return short.histories.apart(_period_totals, short.purchases, as_counts(short.inventory))
 
 
 def _period_totals(histories: OrderedGroups, purchases: DataFrame, counts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -14,9 +15,17 @@ from stockval.operators.feeds import conform, conform_stored
 from stockval.operators.ids import packed, unpacked
 from stockval.operators.layers import within_reach
 from stockval.operators.lookups import counts_on
+from stockval.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from stockval.plans.incremental import refresh_ledger
-from stockval.plans.inputs import STOCKTAKE_DATE
-from stockval.schema import COUNT_FEED, LINE_ARCHIVE, LINE_FEED, PURCHASE_LINE
+from stockval.plans.inputs import STOCKTAKE_DATE, open_ledger
+from stockval.schema import (
+    COST_WORKLIST,
+    COUNT_FEED,
+    LINE_ARCHIVE,
+    LINE_FEED,
+    PURCHASE_HEADER,
+    PURCHASE_LINE,
+)
 from stockval.sources.warehouse import Replace
 from tests.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.tables import LedgerBuilder, frame, guid, received, write_tables
@@ -201,3 +210,61 @@ def test_neither_valuation_around_a_reset_shuffles_line_ids_as_text(session, tmp
     result = JOBS["reset_seed_and_value"](session, two_histories(tmp_path, {}))
     moved = [columns for rows in (*written, result) for columns in shuffles(rows)]
     assert moved and not any(LINE_AS_TEXT in columns for columns in moved)
+
+
+def take_ledgers_as_large(monkeypatch):
+    monkeypatch.setattr("stockval.ledger.MIN_BYTES_FOR_SHORT_IDS", 0)
+
+
+def test_large_valuations_around_a_reset_shuffle_only_ids_that_break_ties(
+    session, tmp_path, monkeypatch
+):
+    built, shuffled, gather = LedgerBuilder(), [], OrderedGroups.gather
+    document = built.document(1, FEBRUARY)
+    tied = {built.line(document, 1, 10, cost) for cost in (2, 3)}
+    built.line(document, 1000, 10, 4)
+    built.buy(1, FEBRUARY, 10, 5)
+    built.count(1, APRIL, 20)
+    built.tables[COST_WORKLIST] = [(1,), (1000,)]
+
+    def note_and_gather(histories, rows):
+        shuffled.append({value for row in rows_of(rows) for value in row if isinstance(value, str)})
+        return gather(histories, rows)
+
+    take_ledgers_as_large(monkeypatch)
+    monkeypatch.setattr(OrderedGroups, "gather", note_and_gather)
+    result = JOBS["reset_seed_and_value"](session, write_tables(tmp_path, built.tables))
+    assert [len(ids) for ids in shuffled] == [2, 0] and shuffled[0] == tied
+    assert rows_of(result.where("record_type = 'before'")) == [("before", 1, APRIL, 1, 20, 0, 4)]
+
+
+@pytest.mark.parametrize("slice_rows", [3, 100_000])
+@pytest.mark.parametrize("job", ["count_valuation", "fifo_method_comparison"])
+def test_short_ids_give_the_defined_costs(spark, awkward_dir, monkeypatch, job, slice_rows):
+    sliced = spark.newSession()
+    sliced.conf.set(SLICE_ROWS_SETTING, str(slice_rows))
+    take_ledgers_as_large(monkeypatch)
+    assert assert_as_defined(JOBS[job](sliced, awkward_dir), job, awkward_dir)
+
+
+def test_short_ids_keep_the_order_among_nulls_copies_and_ids_of_any_form(
+    session, tmp_path, monkeypatch
+):
+    built, random = LedgerBuilder(), Random(0)
+    # Malformed ids, made up for this test.
+    documents = [guid(2), guid(1), guid(1), guid(1).upper(), "z", "é", "", None]
+    items = [None, 0, 1, 63, 64, -1, -64, 2**62]
+    built.tables[PURCHASE_HEADER] = [(name, 1, FEBRUARY) for name in documents]
+    built.tables[PURCHASE_HEADER] += [("z", 1, None), ("é", 1, None), ("z", None, FEBRUARY)]
+    for cost in range(1, 120):
+        built.line(random.choice(documents), random.choice(items), random.choice([1, 2, -1]), cost)
+    built.tables[PURCHASE_LINE] += built.tables[PURCHASE_LINE][:10]
+    random.shuffle(built.tables[PURCHASE_LINE])
+    for item in items:
+        for quantity in range(20):
+            built.count(item, date(2023, 3, 1 + quantity), quantity)
+        built.count(item, APRIL, 1, unit=None)
+    ledger = open_ledger(session, write_tables(tmp_path, built.tables))
+    expected = rows_of(value_counts(ledger))
+    take_ledgers_as_large(monkeypatch)
+    assert_same_rows(rows_of(value_counts(ledger)), expected)
